@@ -6,15 +6,19 @@ common table expressions of ``_shared.sql``, which are put in front of it.
 
 from importlib import resources
 
+_FOLDER = resources.files(__name__)
 _SHARED = "_shared.sql"
 
 
+def with_shared(query: str) -> str:
+    """A complete statement from a query that uses the shared table expressions."""
+    return f"{(_FOLDER / _SHARED).read_text(encoding='utf-8')}FROM (\n{query})"
+
+
 def statements() -> dict[str, str]:
     """The complete statement of each job that has one, by the job's name."""
-    folder = resources.files(__name__)
-    shared = (folder / _SHARED).read_text(encoding="utf-8")
     return {
-        file.name.removesuffix(".sql"): f"{shared}FROM (\n{file.read_text(encoding='utf-8')})"
-        for file in sorted(folder.iterdir(), key=lambda file: file.name)
+        file.name.removesuffix(".sql"): with_shared(file.read_text(encoding="utf-8"))
+        for file in sorted(_FOLDER.iterdir(), key=lambda file: file.name)
         if file.name.endswith(".sql") and file.name != _SHARED
     }

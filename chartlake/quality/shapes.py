@@ -15,7 +15,6 @@ _KINDS = {
     dict: "object",
     list: "array",
     str: "string",
-    int: "number",
     float: "number",
     bool: "boolean",
     type(None): "null",
@@ -52,11 +51,10 @@ def path_census(bronze: DataFrame) -> DataFrame:
             occurrences, bundles, first_seen = Counter(), Counter(), {}
             latest_first = batch.sort_by([("micros", "descending")])
             for bundle in latest_first.to_pylist():
+                entries = json.loads(bundle["text"], parse_int=float)["entry"]
                 found = [
                     (resource_type, *path)
-                    for resource_type, entry in zip(
-                        bundle["types"], json.loads(bundle["text"])["entry"]
-                    )
+                    for resource_type, entry in zip(bundle["types"], entries)
                     if type(entry) is dict and type(entry.get("resource")) is dict
                     for path in paths_below(entry["resource"])
                 ]

@@ -57,7 +57,7 @@ def refused_files(files: DataFrame, file_format: JsonFormat = STRICT) -> DataFra
 
 def staged_documents(files: DataFrame, file_format: JsonFormat = STRICT) -> DataFrame:
     """The bronze rows that a load would add. Nothing is loaded."""
-    return _as_table_rows(_checked(files, file_format)).where(F.col("status") == "LOADED")
+    return _loaded(_as_table_rows(_checked(files, file_format)))
 
 
 def check_error_mode(refused: DataFrame, on_error: str) -> None:
@@ -79,7 +79,11 @@ class BronzeTable:
 
     def documents(self) -> DataFrame:
         """One row per loaded document."""
-        return self.table.read().where(F.col("status") == "LOADED").drop("status", "reason")
+        return _loaded(self.table.read())
+
+    def stream(self) -> DataFrame:
+        """The documents as a stream, load by load."""
+        return _loaded(self.table.stream())
 
     def quarantine(self) -> DataFrame:
         """One row per skipped file, with the reason and its bytes."""
@@ -138,8 +142,7 @@ class BronzeTable:
         self, files: DataFrame, identity: Sequence[str], version_before: int
     ) -> DataFrame:
         stored = (
-            self.table.read_versioned()
-            .where(F.col("status") == "LOADED")
+            _loaded(self.table.read_versioned())
             .withColumnRenamed("source_file", "file_name")
             .groupBy(*identity)
             .agg(
@@ -195,6 +198,10 @@ def _as_table_rows(checked: DataFrame) -> DataFrame:
     return _conformed(rows)
 
 
+def _loaded(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("status") == "LOADED").drop("status", "reason")
+
+
 def _conformed(rows: DataFrame) -> DataFrame:
     """Exactly the table's columns, with nulls for those that ``rows`` lacks."""
     schema, present = StructType.fromDDL(_SCHEMA), set(rows.columns)

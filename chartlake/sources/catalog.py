@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.sources.bronze import BronzeTable
+from chartlake.sources.paths import FILE_STREAM_OPTIONS
 from chartlake.sources.tables import Table
 
 SCHEMAS = {
@@ -69,14 +70,14 @@ class Sources:
             return rows.repartition(cores, _DOCUMENT_KEYS[name])
         return rows
 
-    def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
-        """A Parquet source or catalog table as a stream of the rows added to it."""
+    def stream(self, name: str) -> DataFrame:
+        """A source as a stream of the rows added to it."""
         location = self.location(name)
-        reader = self.spark.readStream.options(
-            maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
-        )
+        reader = self.spark.readStream.options(**FILE_STREAM_OPTIONS)
         if "/" not in location:
             return reader.table(location)
+        if name == "bundles" and Table(self.spark, location).exists():
+            return BronzeTable(self.spark, location).stream()
         # A file stream wants a folder or a pattern; this pattern matches a single file as well.
         parent, leaf = location.rsplit("/", 1)
         return reader.schema(SCHEMAS[name]).parquet(f"{parent}/{{{leaf}}}")

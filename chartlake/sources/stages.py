@@ -7,6 +7,8 @@ Whether they come from a table of uploads or from a folder, files are rows of ``
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlake.sources.paths import FILE_STREAM_OPTIONS, qualified
+
 JSON_SUFFIXES = (".json", ".json.gz")
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -28,15 +30,11 @@ def read_folder(spark: SparkSession, path: str, stage: str = "internal") -> Data
 def stream_folder(spark: SparkSession, path: str, stage: str = "internal") -> DataFrame:
     """The JSON files under a path as a stream, in which each name arrives once."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    # By default a stream ignores files written over a week before the newest one it has seen.
-    return _as_uploads(reader.load(path, maxFileAge="36500d", **_FOLDER_OPTIONS), path, stage)
+    return _as_uploads(reader.load(path, **FILE_STREAM_OPTIONS, **_FOLDER_OPTIONS), path, stage)
 
 
 def _as_uploads(files: DataFrame, path: str, stage: str) -> DataFrame:
-    spark = files.sparkSession
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    root = folder.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(folder).toString()
-    prefix = root.rstrip("/") + "/"
+    prefix = qualified(files.sparkSession, path).rstrip("/") + "/"
     relative = F.when(
         F.col("path").startswith(prefix), F.substr("path", F.lit(len(prefix) + 1))
     ).otherwise(F.substring_index("path", "/", -1))

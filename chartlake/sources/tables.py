@@ -1,6 +1,6 @@
 """Parquet tables whose writes are all-or-nothing on any file system or object store.
 
-Each write goes to a new numbered folder, and counts once a marker file stands in it. A job that
+Each write goes to a new numbered folder, and counts once Spark has marked it a success. A job that
 stops halfway leaves a folder that nobody reads. Nothing is overwritten or deleted, so a DataFrame
 keeps reading the version that it was made from. A table has one writer at a time.
 """
@@ -17,10 +17,12 @@ from pyspark.sql.types import StructType
 from chartlake.operators.choose import last_per_key
 from chartlake.operators.skew import salted_join
 from chartlake.session import session_settings
+from chartlake.sources.paths import FILE_STREAM_OPTIONS, matching_paths
 
 VERSION = "table_version"
 _WRITE = "table_write"
-_MARKER = "_COMMITTED"
+_MARKER = "_SUCCESS"
+_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _FOLDER = re.compile(rf"/{VERSION}=(\d+)/{_WRITE}=(replace|append)-([\w-]*)-\w+$")
 
 _WRITE_SETTINGS = {
@@ -55,18 +57,18 @@ class Table:
         schema: str | None = None,
         partition_by: Sequence[str] = (),
     ):
+        if re.search(r"[\\*?\[\]{}]", path):
+            raise ValueError(f"a table's path must not be a pattern: {path!r}")
         self.spark = spark
         self.path = path.rstrip("/")
-        self._schema = StructType.fromDDL(schema) if schema else None
+        self._schema = self._declared_schema = StructType.fromDDL(schema) if schema else None
         self._partition_by = list(partition_by)
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
-        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
-        files, pattern = self._locate(f"{literal}/{VERSION}=*/{_WRITE}=*/{_MARKER}")
         commits = []
-        for marker in files.globStatus(pattern) or ():
-            folder = marker.getPath().getParent().toString()
+        for marker in matching_paths(self.spark, f"{self.path}/{VERSION}=*/{_WRITE}=*/{_MARKER}"):
+            folder = marker.removesuffix(f"/{_MARKER}")
             version, mode, label = _FOLDER.search(folder).groups()
             commits.append(Commit(int(version), mode, label, folder))
         return sorted(commits)
@@ -113,6 +115,12 @@ class Table:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         return reader.parquet(*(commit.path for commit in commits)).drop(_WRITE)
 
+    def stream(self) -> DataFrame:
+        """The appended rows as a stream. Compacting the table does not repeat them."""
+        reader = self.spark.readStream.options(**FILE_STREAM_OPTIONS, basePath=self.path)
+        appends = f"{self.path}/{VERSION}=*/{_WRITE}=append-*"
+        return reader.schema(self.read().schema).parquet(appends).drop(VERSION, _WRITE)
+
     def _live_commits(self) -> list[Commit]:
         commits = self.commits()
         base = max((commit.version for commit in commits if commit.mode == "replace"), default=0)
@@ -126,15 +134,9 @@ class Table:
         name = f"{mode}-{label}-{uuid.uuid4().hex[:12]}"
         folder = f"{self.path}/{VERSION}={self.version() + 1}/{_WRITE}={name}"
         with session_settings(rows.sparkSession, _WRITE_SETTINGS):
-            rows.write.parquet(folder, partitionBy=self._partition_by or None)
-        files, marker = self._locate(f"{folder}/{_MARKER}")
-        files.create(marker, False).close()
-        self._schema = rows.schema
-
-    def _locate(self, path: str):
-        """The Hadoop file system and path object for ``path``."""
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
+            writer = rows.write.option(_MARKER_OPTION, "true")
+            writer.parquet(folder, partitionBy=self._partition_by or None)
+        self._schema = self._declared_schema or rows.schema
 
 
 class KeyedTable(Table):
