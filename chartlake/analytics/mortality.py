@@ -17,6 +17,8 @@ RECORD_COLUMNS = ("patient_birth_dt", "patient_sex", "patient_death_dt")
 _TYPICAL_BIRTH_YEAR = 1970
 # The weight of the L2 penalty against the summed loss, so that it fades as the data grows.
 _PRIOR_STRENGTH = 2.0
+# Later passes refine only the weights of rare codes, and barely move the ranking.
+_MAX_PASSES = 25
 
 
 def score_held_out(records: DataFrame, conditions: DataFrame, held_out: Column) -> DataFrame:
@@ -30,7 +32,7 @@ def score_held_out(records: DataFrame, conditions: DataFrame, held_out: Column)
     if 0 < deaths < size:
         # Standardising would lift the penalty from rare codes, which need it most.
         learner = LogisticRegression(
-            regParam=_PRIOR_STRENGTH / size, standardization=False, family="binomial", tol=1e-4
+            regParam=_PRIOR_STRENGTH / size, standardization=False, maxIter=_MAX_PASSES
         )
         scored = learner.fit(training).transform(scored)
         risk = vector_to_array("probability")[1]

@@ -47,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if args.command == "jobs":
         for name, job in JOBS.items():
-            print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
+            print(f"{name:40}{inspect.getdoc(job).splitlines()[0]}")
         return 0
     if args.command == "job" and args.target and not _takes_target(JOBS[args.name]):
         parser.error(f"{args.name} stores no tables; use --output for its result")

@@ -23,15 +23,22 @@ def _sealed(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
 
 
-def parse_strict(text: Column, path: str = "$", data_type: str = "variant") -> Column:
-    """The value at ``path``; null unless ``text`` is one RFC 8259 value without repeated keys."""
+def parse_sealed(text: Column) -> Column:
+    """A variant array that starts with the parsed ``text``.
+
+    It is null unless ``text`` is exactly one RFC 8259 value without repeated keys.
+    """
+
+    def is_intact(parsed: Column) -> Column:
+        return F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(text)
 
-    def unseal(parsed: Column) -> Column:
-        intact = F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(text)
-        return F.when(intact, F.try_variant_get(parsed, "$[0]" + path[1:], data_type))
+    # Filtering a one-element array lets the test and the result share one parse.
+    return F.get(F.filter(F.array(F.try_parse_json(_sealed(text))), is_intact), 0)
 
-    # Passing the parsed value through a one-element array lets both uses share one parse.
-    return F.transform(F.array(F.try_parse_json(_sealed(text))), unseal)[0]
+
+def parse_strict(text: Column, path: str = "$", data_type: str = "variant") -> Column:
+    """The value at ``path``; null unless ``text`` is one RFC 8259 value without repeated keys."""
+    return F.try_variant_get(parse_sealed(text), "$[0]" + path[1:], data_type)
 
 
 def is_well_formed(text: Column) -> Column:
@@ -55,6 +62,13 @@ def count_fields(text: Column) -> Column:
     return F.length(F.regexp_replace(text, rf'(?:{_STRING}|[^":]++)++', ""))
 
 
+def count_strings(text: Column) -> Column:
+    """The number of keys and strings in well-formed JSON, which needs no pattern matching."""
+    unescaped = F.replace(F.replace(text, F.lit("\\\\")), F.lit('\\"'))
+    quotes = F.octet_length(unescaped) - F.octet_length(F.replace(unescaped, F.lit('"')))
+    return (quotes / 2).cast("int")
+
+
 def keep_last_keys(texts: Column) -> Column:
     """Rewrite an array of well-formed texts so that a repeated key keeps only its last value."""
 

@@ -12,6 +12,7 @@ from chartlake.functions.variants import as_text, to_number
 
 _ELEMENTS = "[]"
 _WHOLE = "$"
+_STRING = "$string"
 
 
 class JsonNode:
@@ -80,19 +81,20 @@ class JsonNode:
         return _data_type(self._steps)
 
     def _string(self) -> Column:
-        """Cheaper than ``text``, for uses where the spelling of a number does not matter."""
-        return self.value().try_cast("string")
+        """Like ``text`` but for the spelling of numbers, and converted once for all its uses."""
+        self._steps[_STRING] = {}
+        return self._column.try_cast("string")
 
 
 Reader = Callable[[JsonNode], Column]
 
 
 def _data_type(steps: dict) -> str:
-    if len(steps) > 1 and (_WHOLE in steps or _ELEMENTS in steps):
-        raise ValueError(f"one JSON value is read in conflicting shapes: {sorted(steps)}")
-    if _WHOLE in steps:
-        return "variant"
-    if _ELEMENTS in steps:
+    if steps and steps.keys() <= {_WHOLE, _STRING}:
+        return "variant" if _WHOLE in steps else "string"
+    if steps.keys() == {_ELEMENTS}:
         return f"array<{_data_type(steps[_ELEMENTS])}>"
+    if steps.keys() & {_WHOLE, _STRING, _ELEMENTS}:
+        raise ValueError(f"one JSON value is read in conflicting shapes: {sorted(steps)}")
     fields = ",".join(f"`{name}`:{_data_type(below)}" for name, below in steps.items())
     return f"struct<{fields}>"

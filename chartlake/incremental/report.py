@@ -61,18 +61,19 @@ class IncrementalReport:
             .where(F.col("count_before") != F.col("count_after"))
         )
 
+    def compact(self) -> None:
+        """Fold the ledger into one row per patient and description, which updates scan faster."""
+        self.ledger.replace(_folded(self.ledger.read()))
+        self._catch_up()
+
     def _summarised(self, bundles: DataFrame) -> DataFrame:
         entries = identified(clinical_entries(bundles, [self._attribute], ["condition_desc"]))
         record = F.struct(record_recency().alias("recency"), F.col(self._attribute).alias("value"))
-        return (
-            per_coding(entries, keep_uncoded=True)
-            .groupBy("patient_id", "condition_desc")
-            .agg(
-                F.count_if(F.col("is_condition") & F.isnotnull("coding_pos")).alias("rows"),
-                F.max(F.when(F.col("is_record"), record)).alias("newest"),
-                F.max("loaded_at").alias("loaded_at"),
-            )
-        )
+        columns = {
+            "rows": (F.col("is_condition") & F.isnotnull("coding_pos")).cast("int"),
+            "newest": F.when(F.col("is_record"), record),
+        }
+        return _folded(per_coding(entries, keep_uncoded=True).withColumns(columns))
 
     def _catch_up(self) -> None:
         commits, latest = self.table.commits(), self.ledger.version()
@@ -80,7 +81,7 @@ class IncrementalReport:
         if included == latest:
             return
         ledger = self.ledger.read_versioned()
-        if included:
+        if included and included >= self.ledger.base_version():
             touched = ledger.where(F.col(VERSION) > included).select("patient_id").distinct()
             theirs = ledger.join(touched, "patient_id", "left_semi")
             withdrawn = self._contribution(theirs.where(F.col(VERSION) <= included), sign=-1)
@@ -98,3 +99,11 @@ class IncrementalReport:
             .join(current, "patient_id")
             .select(*self._groups, (F.col("rows") * sign).alias("patient_count"))
         )
+
+
+def _folded(ledger: DataFrame) -> DataFrame:
+    return ledger.groupBy("patient_id", "condition_desc").agg(
+        F.sum("rows").alias("rows"),
+        F.max("newest").alias("newest"),
+        F.max("loaded_at").alias("loaded_at"),
+    )

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.masking.policies import MaskingPolicy, Masks
+from chartlake.masking.policies import MaskingPolicy, Masks, PolicyRegistry
 from chartlake.operators.choose import last_per_key
+from chartlake.sources.tables import Table
 
 
 def policies_in_force(statements: DataFrame) -> DataFrame:
@@ -55,3 +56,24 @@ def masks_of_view(
         )
         for row in bound.join(policies, "policy_name", "left").collect()
     }
+
+
+def load_registry(table: Table) -> PolicyRegistry:
+    """The policies stored in ``table``, a short list kept by hand; none if there is no table."""
+    rows = table.read().collect() if table.exists() else []
+    return PolicyRegistry(
+        MaskingPolicy(row.policy_name, tuple(row.allowed_roles), row.replacement) for row in rows
+    )
+
+
+def store_registry(registry: PolicyRegistry, table: Table) -> None:
+    """Replace the policies stored in ``table`` by those of ``registry``, which must have one."""
+    policies = [
+        F.struct(
+            F.lit(policy.name.upper()).alias("policy_name"),
+            F.lit(list(policy.allowed_roles)).cast("array<string>").alias("allowed_roles"),
+            F.lit(policy.replacement).cast("string").alias("replacement"),
+        )
+        for policy in registry
+    ]
+    table.replace(table.spark.tvf.inline(F.array(*policies)))

@@ -1,6 +1,8 @@
 """Where the patient model's values lie in a Patient resource."""
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -64,21 +66,17 @@ STU3_URLS = ExtensionUrls(
 
 
 def identifier_values(entry: JsonNode, type_text: str) -> Column:
-    """The values of all the patient's identifiers of one type."""
-    identifiers = entry["resource"]["identifier"]
-    matching = identifiers.where(lambda item: item["type"]["text"].equals(type_text))
-    return matching.map(lambda item: item["value"].text())
+    """The values of the patient's identifiers of one type, with nulls for the other types."""
+    return entry["resource"]["identifier"].map(
+        lambda item: F.when(item["type"]["text"].equals(type_text), item["value"].text())
+    )
 
 
 def extension_values(entry: JsonNode, url: str, *path: str | int) -> Column:
-    """The texts at ``path`` in all the patient's extensions with this url."""
-
-    def read(node: JsonNode) -> Column:
-        for step in path:
-            node = node[step]
-        return node.text()
-
-    return entry["resource"]["extension"].where(lambda item: item["url"].equals(url)).map(read)
+    """The texts at ``path`` in the patient's extensions with this url, with nulls for the others."""
+    return entry["resource"]["extension"].map(
+        lambda item: F.when(item["url"].equals(url), reduce(getitem, path, item).text())
+    )
 
 
 def _coordinate(address: JsonNode, axis: str) -> Column:

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.functions.json_text import parse_sealed
+
 
 def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a costly column in such a way that later filters cannot duplicate its expression.
@@ -37,7 +39,20 @@ def flatten(rows: DataFrame, variant: str, path: str = "$", outer: bool = False)
     """
     functions = rows.sparkSession.tvf
     explode = functions.variant_explode_outer if outer else functions.variant_explode
-    return rows.lateralJoin(explode(F.try_variant_get(F.col(variant).outer(), path, "variant")))
+    container = F.col(variant).outer()
+    if path != "$":
+        container = F.try_variant_get(container, path, "variant")
+    return rows.lateralJoin(explode(container))
+
+
+def with_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the strictly parsed ``text`` column as a variant, or null.
+
+    This equals ``parse_strict`` and is faster for whole documents: a path lookup rebuilds the
+    value that it returns, while an explode hands it over as it is.
+    """
+    elements = flatten(evaluate_once(rows, "_sealed", parse_sealed(F.col(text))), "_sealed", outer=True)
+    return elements.where(F.zeroifnull("pos") == 0).select(*rows.columns, F.col("value").alias(name))
 
 
 def labelled(values: Mapping[str, Column], label: str, value: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.operators.skew import salted_join, with_group_values
+from chartlake.operators.skew import salted_join, shuffle_partitions, with_group_values
 from chartlake.workspace import materialize
 
 _MAX_SET_ASIDE = 16
@@ -33,7 +33,7 @@ def frequent_pairs(members: DataFrame, min_groups: int, block_size: int = 64) ->
         )
         .where(F.col("groups") >= min_groups)
     )
-    proposers = members.where(~is_set_aside).join(items, "item", "left_semi")
+    proposers = salted_join(members.where(~is_set_aside), items, ["item"], "group", "left_semi")
 
     def side(suffix: str) -> DataFrame:
         return items.toDF(*(f"{name}_{suffix}" for name in items.columns))
@@ -71,9 +71,11 @@ def _count_pairs(members: DataFrame, block_size: int) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.col("block") - 1)).alias("low"),
         F.col("block").alias("high"),
     )
-    # A shuffle join is what spreads the blocks of one group over the tasks.
-    across = lower.join(upper.hint("merge"), ["group", "low", "high"]).select(
-        F.explode("items").alias("one"), "others"
+    tile = ["group", "low", "high"]
+    across = (
+        lower.repartition(shuffle_partitions(members), *tile)
+        .join(upper.hint("merge"), tile)
+        .select(F.explode("items").alias("one"), "others")
     )
     return (
         within.unionByName(across)
@@ -104,7 +106,7 @@ def frequent_sets(members: DataFrame, min_groups: int) -> DataFrame:
     # FP-growth takes the ceiling of support times total; the half keeps that clear of float error.
     model = FPGrowth(
         minSupport=(min_groups - 0.5) / total,
-        numPartitions=int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+        numPartitions=shuffle_partitions(members),
     ).fit(baskets)
     return model.freqItemsets.select(
         F.sort_array("items").alias("items"), F.col("freq").alias("groups")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from chartlake.operators.skew import salted_join, with_group_values
 from chartlake.workspace import materialize
 
-_SHORT_TEXT = 24
+_SHORT_TEXT = 48
 
 
 def similar_pairs(
@@ -36,7 +36,7 @@ def similar_pairs(
         return members.withColumnsRenamed({"key": f"key_{suffix}", "text": f"text_{suffix}"})
 
     halves = materialize(salted_join(side("a"), close, [*block, "text_a"], "key_a"))
-    pairs = salted_join(halves, side("b"), [*block, "text_b"], "key_a")
+    pairs = salted_join(halves, side("b"), [*block, "text_b"], "key_a", multiplies=True)
     return pairs.where((F.col("distance") > 0) | (F.col("key_a") < F.col("key_b"))).select(
         F.least("key_a", "key_b").alias("key_a"),
         F.greatest("key_a", "key_b").alias("key_b"),
@@ -50,7 +50,7 @@ def _close_texts(texts: DataFrame, block: Sequence[str], max_edits: int) -> Data
     signed = texts.withColumn("signature", F.explode(_signatures(F.col("text"), max_edits)))
     left, right = (signed.withColumnRenamed("text", name) for name in ("text_a", "text_b"))
     return (
-        left.join(right.hint("merge"), [*block, "signature"])
+        salted_join(left, right, [*block, "signature"], "text_a", multiplies=True)
         .where(F.col("text_a") <= F.col("text_b"))
         .select(*block, "text_a", "text_b")
         .withColumn("distance", F.levenshtein("text_a", "text_b", max_edits))

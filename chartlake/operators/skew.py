@@ -15,19 +15,35 @@ _SALT = "_salt"
 _SALTS_PER_PARTITION = 8
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), partitions * _SALTS_PER_PARTITION))
+    salts = shuffle_partitions(rows) * _SALTS_PER_PARTITION
+    return rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), salts))
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    multiplies: bool = False,
 ) -> DataFrame:
-    """``rows.join(other, keys, how)`` for an inner, left, left_semi or left_anti join."""
+    """``rows.join(other, keys, how)`` for an inner, left, left_semi or left_anti join.
+
+    Spark picks the number of tasks by the size of the input. Set ``multiplies`` if the output can
+    be far larger, to keep all tasks.
+    """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be of type {how!r}")
     salted = _salted(rows, spread_by)
     copies = other.join(salted.select(*keys, _SALT).distinct(), list(keys))
+    if multiplies:
+        salted = salted.repartition(shuffle_partitions(rows), *keys, _SALT).hint("merge")
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 

@@ -1,4 +1,7 @@
-"""Jobs that list, check and load staged files, and look after the bronze table."""
+"""Jobs that list, check and load staged files, and look after the bronze table.
+
+Every load also stores the files that it skips, with the reason: see ``BronzeTable.quarantine``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,24 +25,30 @@ from chartlake.sources.tables import Table
 from chartlake.workspace import materialize, new_folder
 
 
-def _loaded(
-    spark: SparkSession, data_dir: str, target: str | None, file_format: JsonFormat
-) -> BronzeTable:
+def _loaded(files: DataFrame, target: str | None, file_format: JsonFormat) -> BronzeTable:
+    spark = files.sparkSession
     bronze = BronzeTable(spark, target or new_folder(spark, "bronze"))
-    bronze.load(Sources(spark, data_dir).read("landing_files"), file_format)
+    bronze.load(files, file_format)
     return bronze
 
 
-def stage_directory_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the JSON files of each landing area with their size, time and checksum."""
-    return directory_listing(Sources(spark, data_dir).scan("landing_files"))
+def _staged(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    return read_folder(spark, folder) if folder else Sources(spark, data_dir).read("landing_files")
+
+
+def stage_directory_listing(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """List the JSON files of each landing area, or of ``folder``, with size, time and checksum."""
+    files = read_folder(spark, folder) if folder else Sources(spark, data_dir).scan("landing_files")
+    return directory_listing(files)
 
 
 def bronze_load_skip_file(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, folder: str | None = None
 ) -> DataFrame:
-    """Load all staged files under the strict format, and tell for each if it was skipped."""
-    bronze = _loaded(spark, data_dir, target, STRICT)
+    """Load the staged files, or those of ``folder``, strictly; tell for each if it was skipped."""
+    bronze = _loaded(_staged(spark, data_dir, folder), target, STRICT)
     loaded = describe_documents(bronze.documents()).select(
         "upload_id",
         F.col("source_file").alias("file_name"),
@@ -64,7 +73,7 @@ def load_validation_report(
     spark: SparkSession, data_dir: str, target: str | None = None, on_error: str = "skip_file"
 ) -> DataFrame:
     """Quarantine the files that a load would refuse, or with ``on_error="abort"`` stop at one."""
-    refused = refused_files(Sources(spark, data_dir).read("landing_files"))
+    refused = refused_files(_staged(spark, data_dir))
     check_error_mode(refused, on_error)
     quarantine = Table(spark, target or new_folder(spark, "quarantine")).replace(refused)
     return quarantine.select("upload_id", "file_name", "reason", "size_bytes")
@@ -74,7 +83,7 @@ def load_strip_outer_array(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Load files that wrap many bundles in an array, as one bronze row per element."""
-    bronze = _loaded(spark, data_dir, target, JsonFormat(strip_outer_array=True))
+    bronze = _loaded(_staged(spark, data_dir), target, JsonFormat(strip_outer_array=True))
     return describe_documents(bronze.documents()).select(
         "upload_id", "position", "root_kind", "patient_id", "entry_count"
     )
@@ -84,7 +93,7 @@ def load_multi_document_files(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Load files with one document per line next to ordinary ones: all of a file or nothing."""
-    bronze = _loaded(spark, data_dir, target, JsonFormat(document_per_line=True))
+    bronze = _loaded(_staged(spark, data_dir), target, JsonFormat(document_per_line=True))
     return describe_documents(bronze.documents()).select(
         "upload_id", "position", "file_documents", "patient_id", "entry_count"
     )
@@ -93,8 +102,8 @@ def load_multi_document_files(
 def load_lenient_format(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load with repeated keys and invalid UTF-8 repaired, and mark the files that needed it."""
     lenient = JsonFormat(replace_invalid_utf8=True, allow_duplicate_keys=True)
-    document = F.col(DOCUMENT)
-    return describe_documents(_loaded(spark, data_dir, target, lenient).documents()).select(
+    bronze, document = _loaded(_staged(spark, data_dir), target, lenient), F.col(DOCUMENT)
+    return describe_documents(bronze.documents()).select(
         "upload_id",
         "had_bad_utf8",
         "had_duplicate_key",
@@ -109,10 +118,11 @@ def load_strip_null_values(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Load documents without their null fields, and show what is left of each."""
-    bronze = _loaded(spark, data_dir, target, JsonFormat(strip_null_values=True))
+    stripping = JsonFormat(strip_null_values=True, keep_text=True)
     return (
-        bronze.documents()
-        .withColumn("document", F.to_json(DOCUMENT))
+        _loaded(_staged(spark, data_dir), target, stripping)
+        .documents()
+        .withColumn("document", F.col("content").cast("string"))
         .withColumn("fields_kept", count_fields(F.col("document")))
         .select("upload_id", "fields_removed", "fields_kept", "document")
     )

@@ -15,7 +15,7 @@ from chartlake.masking.sessions import answer_reads
 from chartlake.masking.views import publish_masked_view, read_as, read_as_each
 from chartlake.models.extract import Extract
 from chartlake.models.patient_fields import IDENTIFIER_TYPES
-from chartlake.models.patients import PATIENT_COLUMNS, patients
+from chartlake.models.patients import PATIENT_COLUMNS, identified, patients
 from chartlake.reports.dashboard import totals_by
 from chartlake.sources.catalog import Sources, read_bundles
 from chartlake.sources.tables import Table
@@ -39,6 +39,14 @@ def masked_patients_publish(
     return read_as_each(spark, MASKED_VIEW, roles)
 
 
+def masked_patients_preview(
+    spark: SparkSession, data_dir: str, role: str = PUBLIC_ROLE, size: int = 5
+) -> DataFrame:
+    """Show the first patients, with all their columns, as ``role`` sees the masked view."""
+    publish_masked_view(patients(read_bundles(spark, data_dir)), patient_masks(), MASKED_VIEW)
+    return identified(read_as(spark, MASKED_VIEW, role)).orderBy("patient_id").limit(size)
+
+
 def masking_policy_registry(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
@@ -68,15 +76,22 @@ def masking_by_metadata(spark: SparkSession, data_dir: str, role: str = "ANALYST
 
 
 def masking_template_policy(
-    spark: SparkSession, data_dir: str, database: str = "clinical", schema: str = "silver"
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    database: str = "clinical",
+    schema: str = "silver",
 ) -> DataFrame:
     """Mask licence and passport numbers with the schema's template policy, created if absent.
 
-    A later request for the same policy does not replace it, even one that would admit PUBLIC.
+    The policy lives in the registry at ``target``. A later request for the same policy does not
+    replace it, even one that would admit PUBLIC.
     """
-    roles, registry = (ADMIN_ROLE, PUBLIC_ROLE), PolicyRegistry()
+    stored = Table(spark, f"{target or new_folder(spark, 'policy-registry')}/policies")
+    roles, registry = (ADMIN_ROLE, PUBLIC_ROLE), metadata.load_registry(stored)
     registry.create(template_policy(database, schema), if_not_exists=True)
     policy = registry.create(template_policy(database, schema, roles), if_not_exists=True)
+    metadata.store_registry(registry, stored)
 
     covered = ["patient_drivers_license_num", "patient_passport_num"]
     clear = materialize(patients(read_bundles(spark, data_dir), ["patient_mrn", *covered]))

@@ -22,6 +22,12 @@ def patients_by_condition_by_sex(spark: SparkSession, data_dir: str) -> DataFram
     return dashboard.conditions_by_sex(extract.patients, extract.conditions)
 
 
+def distinct_patients_by_condition_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each patient once per sex and description, to show how far repeats inflate the rows."""
+    extract = Extract.of(read_bundles(spark, data_dir), ["patient_sex"], ["condition_desc"])
+    return dashboard.distinct_patients_by(extract.patients, extract.conditions, "patient_sex")
+
+
 def top_conditions_by_city(
     spark: SparkSession, data_dir: str, target: str | None = None, top: int = 5
 ) -> DataFrame:

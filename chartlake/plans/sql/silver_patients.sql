@@ -1,36 +1 @@
-SELECT smallest.patient_id, patient_mrn, patient_ssn, patient_drivers_license_num,
-    patient_passport_num,
-    last_nm AS patient_last_nm,
-    first_nm AS patient_first_nm,
-    upper(resource ->> '$.name[0].prefix[0]') AS patient_nm_prefix,
-    sex AS patient_sex,
-    birth_sex AS patient_birth_sex,
-    race AS patient_core_race,
-    ethnicity AS patient_core_ethnicity,
-    CASE resource ->> '$.maritalStatus.text'
-        WHEN 'M' THEN 'MARRIED'
-        WHEN 'S' THEN 'SINGLE'
-        ELSE upper(resource ->> '$.maritalStatus.text')
-    END AS patient_marital_status,
-    birth AS patient_birth_dt,
-    coalesce(upper(resource ->> '$.multipleBirthBoolean'), 'UNKNOWN') AS patient_multiple_birth_ind,
-    birth_city AS patient_birth_city,
-    birth_country AS patient_birth_country,
-    birth_state AS patient_birth_state,
-    death AS patient_death_dt,
-    if(death IS NULL, 'UNKNOWN', 'TRUE') AS patient_deceased_ind,
-    maiden AS patient_mothers_maiden_name,
-    line1 AS patient_addr_line1,
-    line2 AS patient_addr_line2,
-    line3 AS patient_addr_line3,
-    city AS patient_city,
-    state AS patient_state,
-    country AS patient_country,
-    postal_cd AS patient_postal_cd,
-    latitude AS patient_latitude,
-    longitude AS patient_longitude,
-    upper(daly) AS patient_disability_adjusted_life_years,
-    upper(qaly) AS patient_quality_adjusted_life_years,
-    1 AS patient_cnt
-FROM smallest_values smallest
-JOIN first_records ON smallest.patient_id IS NOT DISTINCT FROM first_records.patient_id
+SELECT * FROM patient_model

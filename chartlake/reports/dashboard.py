@@ -29,12 +29,8 @@ def conditions_by(patients: DataFrame, conditions: DataFrame, attribute: str) ->
 
     It counts joined rows, so two codings count twice and so does a bundle loaded twice.
     """
-    return (
-        described_counts(conditions)
-        .join(patients, "patient_id")
-        .groupBy(attribute, "condition_desc")
-        .agg(F.sum("condition_rows").alias("patient_count"))
-    )
+    counts = distinct_patients_by(patients, conditions, attribute)
+    return counts.drop("patients").withColumnRenamed("condition_rows", "patient_count")
 
 
 def conditions_by_sex(patients: DataFrame, conditions: DataFrame) -> DataFrame:
@@ -43,6 +39,16 @@ def conditions_by_sex(patients: DataFrame, conditions: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("patient_count"), "patient_sex", "condition_desc")
 
 
+def distinct_patients_by(patients: DataFrame, conditions: DataFrame, attribute: str) -> DataFrame:
+    """``patients`` per attribute and description, each once, next to their ``condition_rows``."""
+    return (
+        described_counts(conditions)
+        .join(patients, "patient_id")
+        .groupBy(attribute, "condition_desc")
+        .agg(F.count("*").alias("patients"), F.sum("condition_rows").alias("condition_rows"))
+    )
+
+
 def top_conditions_by_city(patients: DataFrame, conditions: DataFrame, top: int = 5) -> DataFrame:
     """Each city's ``top`` commonest descriptions, with the city's total over all of them."""
     described = conditions.where(F.col("condition_desc").isNotNull())

@@ -5,14 +5,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Bundle files are a few KB each; at the default cost of 4 MB a task would take only 32 of them.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
+
 SETTINGS = {
+    **SMALL_FILE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Bundle files are a few KB each; at the default of 4 MB a task would take only 32 of them.
-    "spark.sql.files.openCostInBytes": "128k",
     # Recording a Python call site per column expression slows the building of wide models.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

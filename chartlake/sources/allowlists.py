@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.functions.json_text import parse_strict
 from chartlake.functions.variants import text_at
-from chartlake.operators.flatten import evaluate_once, flatten
+from chartlake.operators.flatten import flatten, with_parsed
 
 
 def account_identifiers(
@@ -14,7 +13,7 @@ def account_identifiers(
     domain: str = ".warehouse.example",
 ) -> DataFrame:
     """One row per endpoint of ``endpoint_type``: its host with ``domain`` deleted."""
-    parsed = evaluate_once(allowlists, "endpoints", parse_strict(F.col("allowlist")))
+    parsed = with_parsed(allowlists, "allowlist", "endpoints")
     endpoint = F.col("value")
     identifier = F.replace(text_at(endpoint, "$.host"), F.lit(domain))
     return (

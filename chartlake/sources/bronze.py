@@ -8,10 +8,11 @@ from pyspark.sql.types import StructType, VariantType
 
 from chartlake.functions.json_text import parse_strict
 from chartlake.operators.choose import first_per_key
-from chartlake.operators.flatten import evaluate_once, unnest
+from chartlake.operators.flatten import unnest, with_parsed
 from chartlake.operators.skew import salted_join
 from chartlake.sources.json_format import STRICT, JsonFormat, parse_files
 from chartlake.sources.tables import VERSION, Table
+from chartlake.workspace import materialize
 
 DOCUMENT = "json_string"
 ERROR_MODES = ("skip_file", "abort")
@@ -115,8 +116,7 @@ class BronzeTable:
         of ``bronze_rows`` that now share its identity. Known files are not parsed again.
         """
         version_before = self.table.version()
-        known = self.documents().withColumnRenamed("source_file", "file_name").select(*identity)
-        unknown = salted_join(files, known.distinct(), identity, "upload_id", "left_anti")
+        unknown = self._unknown(files, identity) if version_before else files
         if on_error != "skip_file":
             check_error_mode(refused_files(unknown, file_format), on_error)
 
@@ -132,12 +132,22 @@ class BronzeTable:
         return self._load_report(files, identity, version_before)
 
     def adopt(self, bundles: DataFrame) -> None:
-        """Take over the rows of an existing bronze table, once. Unparsable text stays as bytes."""
-        rows = evaluate_once(bundles, "parsed", document_at(bundles))
-        unparsed = F.when(F.col("parsed").isNull(), document_text(bundles).cast("binary"))
+        """Take over a bronze table of JSON text, once. Unparsable text is kept as ``content``."""
+        rows = with_parsed(bundles, DOCUMENT, "parsed")
+        unparsed = F.when(F.col("parsed").isNull(), F.col(DOCUMENT).cast("binary"))
         columns = {DOCUMENT: F.col("parsed"), "content": unparsed, "status": F.lit("LOADED")}
         self.table.append(_conformed(rows.withColumns(columns)), label="adopted")
 
+    def _unknown(self, files: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """The files that the table lacks, found without touching their content.
+
+        Their ids are stored first, so that Spark knows when they are few enough to be picked out
+        of the files without shuffling those.
+        """
+        known = self.documents().withColumnRenamed("source_file", "file_name").select(*identity)
+        lacking = salted_join(files, known.distinct(), identity, "upload_id", "left_anti")
+        return files.join(materialize(lacking.select("upload_id")), "upload_id", "left_semi")
+
     def _load_report(
         self, files: DataFrame, identity: Sequence[str], version_before: int
     ) -> DataFrame:
@@ -171,14 +181,14 @@ class BronzeTable:
 
 
 def _checked(files: DataFrame, file_format: JsonFormat) -> DataFrame:
-    """Parsed files with their size and checksum; only refused ones keep their bytes."""
-    return parse_files(files, file_format).withColumns(
-        {
-            "size_bytes": F.octet_length("content").cast("bigint"),
-            "content_md5": F.md5("content"),
-            "content": F.when(F.col("reason").isNotNull(), F.col("content")),
-        }
-    )
+    """Parsed files with size and checksum. ``content`` is a refused file's bytes, or kept text."""
+    kept_text = F.col("kept_text").cast("binary")
+    columns = {
+        "size_bytes": F.octet_length("content").cast("bigint"),
+        "content_md5": F.md5("content"),
+        "content": F.when(F.col("reason").isNull(), kept_text).otherwise(F.col("content")),
+    }
+    return parse_files(files, file_format).withColumns(columns).drop("kept_text")
 
 
 def _as_table_rows(checked: DataFrame) -> DataFrame:
@@ -192,6 +202,7 @@ def _as_table_rows(checked: DataFrame) -> DataFrame:
             "bundle_id": F.coalesce(further_id, "upload_id"),
             "source_file": F.col("file_name"),
             "loaded_at": F.current_timestamp(),
+            "content": F.when(further_id.isNull(), F.col("content")),
             "status": F.when(is_refused, "SKIPPED").otherwise("LOADED"),
         }
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chartlake.functions import json_text
 from chartlake.functions.compression import gunzip
-from chartlake.operators.flatten import evaluate_once
+from chartlake.operators.flatten import evaluate_once, with_parsed
 
 COMPRESSIONS = ("auto", "gzip", "none")
 
@@ -23,6 +23,7 @@ class JsonFormat:
         document_per_line: read a file that is not one document as one document per line.
         strip_null_values: remove object fields that are null, at every depth.
         strip_outer_array: make each element of an outermost array a document.
+        keep_text: keep each file's unpacked and repaired text next to its parsed documents.
         max_unpacked_bytes: gzip data that unpacks to more is refused as unreadable.
     """
 
@@ -32,6 +33,7 @@ class JsonFormat:
     document_per_line: bool = False
     strip_null_values: bool = False
     strip_outer_array: bool = False
+    keep_text: bool = False
     max_unpacked_bytes: int = 1 << 30
 
     def __post_init__(self):
@@ -62,9 +64,9 @@ def parse_files(files: DataFrame, file_format: JsonFormat = STRICT) -> DataFrame
         rows = _without_null_fields(rows)
     if file_format.strip_outer_array:
         rows = rows.withColumn("documents", F.flatten(F.transform("documents", _opened)))
-    return rows.select(
-        *files.columns, "documents", "reason", "had_bad_utf8", "had_duplicate_key", "fields_removed"
-    )
+    kept_text = F.when(F.lit(file_format.keep_text), F.array_join("texts", "\n"))
+    repairs = ["had_bad_utf8", "had_duplicate_key", "fields_removed"]
+    return rows.select(*files.columns, "documents", "reason", *repairs, kept_text.alias("kept_text"))
 
 
 def _with_text(files: DataFrame, file_format: JsonFormat) -> DataFrame:
@@ -83,7 +85,7 @@ def _with_text(files: DataFrame, file_format: JsonFormat) -> DataFrame:
 
 def _with_documents(rows: DataFrame, file_format: JsonFormat) -> DataFrame:
     """Add the file's ``texts`` and, element for element, their ``documents`` or nulls."""
-    rows = evaluate_once(rows, "whole", json_text.parse_strict(F.col("text")))
+    rows = with_parsed(rows, "text", "whole")
     failed = F.col("whole").isNull()
     texts, documents = F.array("text"), F.array("whole")
     if file_format.document_per_line:
@@ -128,19 +130,23 @@ def _refusal() -> Column:
 
 
 def _without_null_fields(rows: DataFrame) -> DataFrame:
-    """Parse again, without their null fields, the accepted files that mention a null."""
+    """Strip the accepted files that mention a null, and parse again those that lost a field."""
 
-    def fields(texts: str) -> Column:
-        return json_text.count_fields(F.array_join(texts, " "))
+    def strings(texts: str) -> Column:
+        return json_text.count_strings(F.array_join(texts, " "))
 
     affected = F.col("reason").isNull() & F.col("text").contains("null")
-    rows = evaluate_once(
-        rows, "stripped", F.when(affected, F.transform("texts", json_text.strip_null_fields))
-    )
+    stripped = F.when(affected, F.transform("texts", json_text.strip_null_fields))
+    rows = evaluate_once(rows, "stripped", stripped.otherwise(F.col("texts")))
+    changed = F.col("stripped") != F.col("texts")
     reparsed = F.transform("stripped", lambda text: F.parse_json(text))
-    removed = F.when(F.col("stripped").isNotNull(), fields("texts") - fields("stripped"))
     return rows.withColumns(
-        {"documents": F.coalesce(reparsed, "documents"), "fields_removed": removed.otherwise(0)}
+        {
+            "documents": F.when(changed, reparsed).otherwise(F.col("documents")),
+            # A removed field takes exactly one string with it, its key.
+            "fields_removed": F.when(changed, strings("texts") - strings("stripped")).otherwise(0),
+            "texts": F.col("stripped"),
+        }
     )
 
 

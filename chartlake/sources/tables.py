@@ -43,6 +43,10 @@ class Commit:
     path: str
 
 
+def _base_version(commits: Sequence[Commit]) -> int:
+    return max((commit.version for commit in commits if commit.mode == "replace"), default=0)
+
+
 class Table:
     """A folder of rows that can be replaced or appended to.
 
@@ -77,6 +81,10 @@ class Table:
         """The number of the latest finished write, 0 before the first."""
         return max((commit.version for commit in self.commits()), default=0)
 
+    def base_version(self) -> int:
+        """The version of the last replacement, before which nothing is read; 0 without one."""
+        return _base_version(self.commits())
+
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self.commits())
@@ -123,7 +131,7 @@ class Table:
 
     def _live_commits(self) -> list[Commit]:
         commits = self.commits()
-        base = max((commit.version for commit in commits if commit.mode == "replace"), default=0)
+        base = _base_version(commits)
         return [commit for commit in commits if commit.version >= base]
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> None:
@@ -183,7 +191,7 @@ class KeyedTable(Table):
 
         ``before`` is null for keys added since. The table must not have been compacted since.
         """
-        if 0 < version < self._live_commits()[0].version:
+        if 0 < version < self.base_version():
             raise ValueError(f"version {version} of {self.path} has been compacted")
         rows = self.read_versioned()
         values = F.struct(*(name for name in rows.columns if name not in (*self.keys, VERSION)))

@@ -7,11 +7,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from chartlake.session import is_local, session_settings
-from chartlake.sources.tables import Table
+from chartlake.session import SMALL_FILE_SETTINGS, is_local, session_settings
+from chartlake.sources.tables import KeyedTable, Table
 
-_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No watermark may drop a late row here, so state keeps growing and must not live on the heap.
+_CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# Readers of a keyed table resolve all its upserts, so these are folded together now and then.
+_BATCHES_PER_COMPACTION = 50
 
 
 def start_batches(
@@ -34,13 +42,15 @@ def start_batches(
             # The write will be skipped, but Spark saves a batch's state only by computing it.
             batch.write.format("noop").mode("append").save()
         write(batch, label)
+        if isinstance(table, KeyedTable) and (batch_id + 1) % _BATCHES_PER_COMPACTION == 0:
+            table.compact()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(**trigger)
-    # No watermark may drop a late row here, so state keeps growing and must not live on the heap.
     spark = stream.sparkSession
-    needs_provider = not is_local(spark) and not spark.conf.get(_PROVIDER_SETTING, None)
-    with session_settings(spark, {_PROVIDER_SETTING: _ROCKSDB_PROVIDER} if needs_provider else {}):
+    defaults = SMALL_FILE_SETTINGS | ({} if is_local(spark) else _CLUSTER_SETTINGS)
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    with session_settings(spark, unset):
         return writer.start(checkpointLocation=f"{table.path}/_progress")
 
 

@@ -81,6 +81,8 @@ def test_orphans_wait_and_counts_move_with_their_patient(spark, tmp_path):
     for count, expected in enumerate(changes, 1):
         changed = report.refresh(bundles_frame(spark, loads[:count]))
         assert_same_rows(changed.drop("condition_desc"), expected)
+        if count == 2:
+            report.compact()
     assert_same_rows(report.read(), [("FEMALE", "ACHE 1", 2)])
 
 

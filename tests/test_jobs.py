@@ -1,5 +1,7 @@
 """Every job against its SQL statement, and on tables without rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -10,18 +12,39 @@ from tests.compare import assert_same_rows, run_sql, stated_rows
 STATEMENTS = sql.statements()
 
 
+@pytest.fixture(scope="module")
+def folders(sample_dir, odd_dir, empty_dir) -> dict[str, str]:
+    return {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected jobs' results. They are too small to fill a machine, so several run at once."""
+
+    def run(job: str, tables: str):
+        return JOBS[job](spark.newSession(), folders[tables]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {(case["job"], case["tables"]): pool.submit(run, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_statement(spark, data_dir, job):
-    result, expected = JOBS[job](spark, data_dir), run_sql(STATEMENTS[job], data_dir)
+def test_job_matches_its_statement(results, folders, job, tables):
+    result, expected = results[job, tables].result(), run_sql(STATEMENTS[job], folders[tables])
     assert expected.num_rows > 0
-    assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
+    columns, stated = (from_arrow_schema(rows.schema).simpleString() for rows in (result, expected))
+    assert columns == stated
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("job", JOBS)
-def test_job_handles_empty_tables(spark, empty_dir, job):
-    expected = stated_rows(job, empty_dir) if job in STATEMENTS else []
-    assert_same_rows(JOBS[job](spark, empty_dir), expected)
+def test_job_handles_empty_tables(results, folders, job, tables):
+    expected = stated_rows(job, folders[tables]) if job in STATEMENTS else []
+    assert_same_rows(results[job, tables].result(), expected)
 
 
 def test_report_by_sex_comes_largest_first(spark, odd_dir):

@@ -85,3 +85,15 @@ def test_stored_registry_yields_the_masks_of_a_view(spark, odd_dir, tmp_path):
         "PATIENT_MRN": MaskingPolicy("OPEN", ("ANALYST", "b"), "?"),
         "PATIENT_PASSPORT_NUM": MaskingPolicy("RETIRED", (), None),
     }
+
+
+def test_a_stored_policy_of_the_templates_name_is_kept(spark, odd_dir, tmp_path):
+    masking.masking_policy_registry(spark, odd_dir, str(tmp_path))
+    table = Table(spark, f"{tmp_path}/policies")
+    registry = metadata.load_registry(table)
+    registry.create(MaskingPolicy(template_policy("db", "main").name.upper(), (), "closed"))
+    metadata.store_registry(registry, table)
+
+    reads = masking.masking_template_policy(spark, odd_dir, str(tmp_path), "db", "main")
+    assert_same_rows(reads.select("patient_passport_num").distinct(), [("closed",)])
+    assert set(metadata.load_registry(table)) == set(registry) and len(set(registry)) == 4

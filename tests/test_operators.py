@@ -160,14 +160,15 @@ def test_similar_pairs_miss_nothing_at_any_length(like_a_cluster, max_edits):
             text = text[:place] + dice.choice(["", *alphabet]) + text[place + dice.randrange(2) :]
         return text
 
-    lengths = [0, 1, 2, 3, 5, 8, 22, 23, 24, 25, 26, 27, 28, 29, 60]
+    lengths = [0, 1, 2, 3, 5, 8, 25, 46, 47, 48, 49, 50, 51, 52, 53, 90]
     stems = ["".join(dice.choices(alphabet, k=length)) for length in lengths]
     texts = [edited(stem) for stem in stems for _ in range(10)]
     rows = [(key, int(key % 7 == 0), text) for key, text in enumerate(texts)]
     expected = [
         (a, b, block, distance)
         for (a, block, one), (b, other_block, other) in combinations(rows, 2)
-        if block == other_block and (distance := edit_distance(one, other)) <= max_edits
+        if block == other_block and abs(len(one) - len(other)) <= max_edits
+        if (distance := edit_distance(one, other)) <= max_edits
     ]
     incomplete = [(-1, None, "a"), (-2, None, "a"), (-3, 0, None)]
     table = stored(like_a_cluster, rows + incomplete, "id int, day int, name string")
