@@ -2,7 +2,7 @@
 
 Random starting points do badly on vectors this sparse, and MLlib's k-means takes no others. So
 this one starts from the commonest codes, which also makes it repeatable. A pass is one scan of the
-distinct code sets; only the centres, ``segments`` by ``DIMENSIONS`` numbers, leave the executors.
+stored vectors; only the centres, ``segments`` by ``DIMENSIONS`` numbers, leave the executors.
 """
 
 import numpy as np

@@ -88,7 +88,7 @@ def common_city_conditions(bronze: DataFrame, one_in: int = 1_000) -> DataFrame:
             F.expr(f"approx_top_k_accumulate({pair}, {tracked})").alias("summary"),
             F.count("*").alias("rows"),
         )
-        # Unlike a global aggregate, a constant key asks for no merge when there is nothing to merge.
+        # The merge fails on no input; with a constant key it is then never asked for.
         .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"),

@@ -27,7 +27,7 @@ from chartlake.session import build_session
 from chartlake.sources.bronze import ERROR_MODES, BronzeTable, LoadAborted
 from chartlake.sources.catalog import Sources
 from chartlake.sources.json_format import COMPRESSIONS, JsonFormat
-from chartlake.sources.stages import directory_listing, read_folder, stream_folder
+from chartlake.sources.stages import directory_listing, list_folder, read_folder, stream_folder
 from chartlake.streaming.feeds import ingest_files
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -73,15 +73,18 @@ def _file_format(args: argparse.Namespace) -> JsonFormat:
 
 
 def _list(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """List the JSON files in a folder with size, time and checksum."""
-    return directory_listing(read_folder(spark, args.source)).orderBy("file_name")
+    """List the JSON files in a folder with their size and time."""
+    if args.checksums:
+        return directory_listing(read_folder(spark, args.source))
+    return list_folder(spark, args.source)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the files of a folder that a bronze table does not have yet."""
-    files = read_folder(spark, args.source)
-    outcomes = BronzeTable(spark, args.target).load_new(files, _file_format(args), args.on_error)
-    return outcomes.groupBy("status").count()
+    bronze, files = BronzeTable(spark, args.target), read_folder(spark, args.source)
+    before = bronze.table.version()
+    bronze.load_new(files, _file_format(args), args.on_error)
+    return bronze.outcomes(files, before).groupBy("status").count()
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -137,7 +140,8 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(handler=handler)
         return command
 
-    add("list", _list, folder)
+    command = add("list", _list, folder)
+    command.add_argument("--checksums", action="store_true", help="also read each file for its MD5")
     command = add("load", _load, folder, load)
     command.add_argument("--on-error", choices=ERROR_MODES, default="skip_file")
     command = add("watch", _watch, folder, load)

@@ -1,12 +1,13 @@
 """A report of conditions by a patient attribute that is updated instead of recomputed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartlake.models.bundles import record_recency
 from chartlake.models.conditions import per_coding
 from chartlake.models.extract import clinical_entries
 from chartlake.models.patients import identified
+from chartlake.operators.skew import restricted_to
 from chartlake.sources.tables import VERSION, Table
 
 
@@ -82,22 +83,30 @@ class IncrementalReport:
             return
         ledger = self.ledger.read_versioned()
         if included and included >= self.ledger.base_version():
-            touched = ledger.where(F.col(VERSION) > included).select("patient_id").distinct()
-            theirs = ledger.join(touched, "patient_id", "left_semi")
-            withdrawn = self._contribution(theirs.where(F.col(VERSION) <= included), sign=-1)
-            counts = self.read().union(withdrawn).union(self._contribution(theirs))
+            is_counted = F.col(VERSION) <= included
+            touched = ledger.where(~is_counted).select("patient_id").distinct()
+            counts = self.read().union(self._changes(restricted_to(ledger, touched), is_counted))
         else:
-            counts = self._contribution(ledger)
+            counts = self._changes(ledger, is_counted=F.lit(False))
         report = counts.groupBy(*self._groups).agg(F.sum("patient_count").alias("patient_count"))
         self.table.replace(report.where(F.col("patient_count") > 0), label=str(latest))
 
-    def _contribution(self, ledger: DataFrame, sign: int = 1) -> DataFrame:
-        records = ledger.where(F.col("newest").isNotNull()).groupBy("patient_id")
-        current = records.agg(F.max("newest")["value"].alias(self._attribute))
+    def _changes(self, ledger: DataFrame, is_counted: Column) -> DataFrame:
+        """Signed counts: all rows under the newest record, less what the counted rows gave."""
+        per_description = ledger.groupBy("patient_id", "condition_desc").agg(
+            F.sum("rows").alias("added"),
+            F.max("newest").alias("newest"),
+            F.sum(F.when(is_counted, -F.col("rows"))).alias("withdrawn"),
+            F.max(F.when(is_counted, F.col("newest"))).alias("newest_counted"),
+        )
+        patient = Window.partitionBy("patient_id")
+        records = {name: F.max(name).over(patient) for name in ("newest", "newest_counted")}
+        signed = F.stack(F.lit(2), "newest", "added", "newest_counted", "withdrawn")
         return (
-            ledger.where(F.col("rows") > 0)
-            .join(current, "patient_id")
-            .select(*self._groups, (F.col("rows") * sign).alias("patient_count"))
+            per_description.withColumns(records)
+            .select("condition_desc", signed.alias("record", "patient_count"))
+            .dropna(subset=["record", "patient_count"])
+            .select(F.col("record.value").alias(self._attribute), "condition_desc", "patient_count")
         )
 
 

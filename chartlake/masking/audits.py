@@ -79,7 +79,7 @@ def _compared_fields(urls: ExtensionUrls) -> dict[str, Reader]:
 
 
 def small_groups(patients: DataFrame, safe_size: int = 5) -> DataFrame:
-    """The combinations of sex, birth year and postal area shared by under ``safe_size`` patients."""
+    """The groups of one sex, birth year and postal area with under ``safe_size`` patients."""
     return (
         identified(patients)
         .groupBy(

@@ -26,7 +26,7 @@ def reads_with_roles(statements: DataFrame) -> DataFrame:
 
 
 def answer_reads(statements: DataFrame, patients: DataFrame, masks: Masks) -> DataFrame:
-    """Each read with ``found`` and the patient's columns as its role saw them, null if not found."""
+    """Each read with ``found`` and the patient's columns as its role saw them, or else nulls."""
     known = patients.withColumn("found", F.lit(True))
     reads = reads_with_roles(statements)
     answers = salted_join(reads, known, ["patient_id"], "statement_id", "left")

@@ -73,7 +73,7 @@ def identifier_values(entry: JsonNode, type_text: str) -> Column:
 
 
 def extension_values(entry: JsonNode, url: str, *path: str | int) -> Column:
-    """The texts at ``path`` in the patient's extensions with this url, with nulls for the others."""
+    """The texts at ``path`` in the patient's extensions with this url; nulls for the others."""
     return entry["resource"]["extension"].map(
         lambda item: F.when(item["url"].equals(url), reduce(getitem, path, item).text())
     )

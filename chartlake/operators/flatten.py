@@ -51,8 +51,9 @@ def with_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
     This equals ``parse_strict`` and is faster for whole documents: a path lookup rebuilds the
     value that it returns, while an explode hands it over as it is.
     """
-    elements = flatten(evaluate_once(rows, "_sealed", parse_sealed(F.col(text))), "_sealed", outer=True)
-    return elements.where(F.zeroifnull("pos") == 0).select(*rows.columns, F.col("value").alias(name))
+    sealed = evaluate_once(rows, "_sealed", parse_sealed(F.col(text)))
+    first = flatten(sealed, "_sealed", outer=True).where(F.zeroifnull("pos") == 0)
+    return first.select(*rows.columns, F.col("value").alias(name))
 
 
 def labelled(values: Mapping[str, Column], label: str, value: str) -> Column:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.operators.skew import salted_join, with_group_values
+from chartlake.operators.skew import salted_join, shuffle_partitions, with_group_values
 from chartlake.workspace import materialize
 
 _SHORT_TEXT = 48
@@ -47,15 +47,24 @@ def similar_pairs(
 
 def _close_texts(texts: DataFrame, block: Sequence[str], max_edits: int) -> DataFrame:
     """The pairs ``text_a`` <= ``text_b`` of a block's distinct texts that are close enough."""
-    signed = texts.withColumn("signature", F.explode(_signatures(F.col("text"), max_edits)))
-    left, right = (signed.withColumnRenamed("text", name) for name in ("text_a", "text_b"))
+    signed = (
+        texts.repartition(shuffle_partitions(texts), "text")
+        .withColumn("signature", F.explode(_signatures(F.col("text"), max_edits)))
+        .withColumn("signature", F.xxhash64(*block, "signature"))
+    )
+    # Nearly every signature belongs to one text only, and leads to no comparison.
+    shared = materialize(signed.groupBy("signature").count().where(F.col("count") > 1))
+    meeting = materialize(signed.join(shared, "signature", "left_semi"))
+    left, right = (meeting.withColumnRenamed("text", name) for name in ("text_a", "text_b"))
+    equal = texts.select(*block, "text", "text", F.lit(0))
     return (
         salted_join(left, right, [*block, "signature"], "text_a", multiplies=True)
-        .where(F.col("text_a") <= F.col("text_b"))
+        .where(F.col("text_a") < F.col("text_b"))
         .select(*block, "text_a", "text_b")
         .withColumn("distance", F.levenshtein("text_a", "text_b", max_edits))
         .where(F.col("distance") >= 0)
         .distinct()
+        .union(equal)
     )
 
 
@@ -74,7 +83,7 @@ def _deletions(text: Column, max_edits: int) -> Column:
 
     remains = F.array(text)
     for _ in range(max_edits):
-        remains = F.array_distinct(F.flatten(F.transform(remains, delete_at_most_one)))
+        remains = F.flatten(F.transform(F.array_distinct(remains), delete_at_most_one))
     return F.transform(remains, lambda word: F.xxhash64(word))
 
 

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.workspace import materialize
+
 _SALT = "_salt"
 _SALTS_PER_PARTITION = 8
 
@@ -35,16 +37,17 @@ def salted_join(
 ) -> DataFrame:
     """``rows.join(other, keys, how)`` for an inner, left, left_semi or left_anti join.
 
-    Spark picks the number of tasks by the size of the input. Set ``multiplies`` if the output can
-    be far larger, to keep all tasks.
+    Spark plans by the size of the stored input. Set ``multiplies`` if the rows can grow far beyond
+    that, to keep all tasks and rule out a broadcast.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be of type {how!r}")
     salted = _salted(rows, spread_by)
-    copies = other.join(salted.select(*keys, _SALT).distinct(), list(keys))
+    salts_in_use = salted.select(*keys, _SALT).distinct()
     if multiplies:
         salted = salted.repartition(shuffle_partitions(rows), *keys, _SALT).hint("merge")
-    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+        other = other.hint("merge")
+    return salted.join(other.join(salts_in_use, list(keys)), [*keys, _SALT], how).drop(_SALT)
 
 
 def with_group_values(
@@ -60,3 +63,12 @@ def with_group_values(
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
     return salted.join(groups.withColumn(_SALT, F.explode(_SALT)), [*keys, _SALT]).drop(_SALT)
+
+
+def restricted_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large stored table that match one of ``keys``, which are usually few.
+
+    The keys are stored first, so that Spark knows their true size. If they are small enough, it
+    filters the table without shuffling it; otherwise it splits a hot key's partition by itself.
+    """
+    return rows.join(materialize(keys), keys.columns, "left_semi")

@@ -20,7 +20,7 @@ from chartlake.sources.bronze import (
 )
 from chartlake.sources.catalog import Sources
 from chartlake.sources.json_format import STRICT, JsonFormat
-from chartlake.sources.stages import directory_listing
+from chartlake.sources.stages import directory_listing, read_folder
 from chartlake.sources.tables import Table
 from chartlake.workspace import materialize, new_folder
 
@@ -65,8 +65,11 @@ def bronze_load_resume(spark: SparkSession, data_dir: str, target: str | None =
     """Add only the staged files that the existing bronze rows lack, so a rerun adds nothing."""
     sources = Sources(spark, data_dir)
     bronze = BronzeTable(spark, target or new_folder(spark, "bronze"))
-    bronze.adopt(sources.read("bundles"))
-    return bronze.load_new(sources.read("landing_files"))
+    if not bronze.table.exists():
+        bronze.adopt(sources.read("bundles"))
+    files, before = sources.read("landing_files"), bronze.table.version()
+    bronze.load_new(files)
+    return bronze.outcomes(files, before)
 
 
 def load_validation_report(

@@ -7,7 +7,6 @@ from chartlake.masking.policies import (
     ADMIN_ROLE,
     PATIENT_BINDINGS,
     PUBLIC_ROLE,
-    PolicyRegistry,
     patient_masks,
     template_policy,
 )

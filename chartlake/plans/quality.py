@@ -75,7 +75,7 @@ def condition_code_dictionary(
 
 
 def json_path_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every JSON path and kind per resource type, to reveal new fields and shape conflicts."""
+    """Count every JSON path and kind per resource type, to show new fields and shape conflicts."""
     return shapes.path_census(read_bundles(spark, data_dir))
 
 

@@ -140,7 +140,8 @@ patient_model AS (
             ELSE upper(resource ->> '$.maritalStatus.text')
         END AS patient_marital_status,
         birth AS patient_birth_dt,
-        coalesce(upper(resource ->> '$.multipleBirthBoolean'), 'UNKNOWN') AS patient_multiple_birth_ind,
+        coalesce(upper(resource ->> '$.multipleBirthBoolean'), 'UNKNOWN')
+            AS patient_multiple_birth_ind,
         birth_city AS patient_birth_city,
         birth_country AS patient_birth_country,
         birth_state AS patient_birth_state,

@@ -97,7 +97,7 @@ def dropped_patient_entries(bronze: DataFrame) -> DataFrame:
     }
     bundles = materialize(bundle_rows(bronze, fields, keep=("bundle_id",)))
     dropped = unnest_structs(bundles, "gaps", "entry_pos").dropna(subset=list(flags))
-    rescuers = bundles.where(F.col("records") > 0).select("patient_id", F.lit(True).alias("rescued"))
+    rescuers = bundles.where("records > 0").select("patient_id", F.lit(True).alias("rescued"))
     return (
         salted_join(dropped, rescuers.distinct(), ["patient_id"], "bundle_id", "left")
         .fillna(False, ["rescued"])

@@ -140,7 +140,8 @@ def timelines(conditions: DataFrame) -> DataFrame:
         )
     )
     element = F.struct("condition_cd", "first_onset", "last_onset", "cases").alias("element")
-    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("first_onset"), "first_onset", element)))
+    sortable = F.struct(F.isnull("first_onset"), "first_onset", element)
+    ordered = F.sort_array(F.collect_list(sortable))
     return per_code.groupBy("patient_id").agg(
         F.count("*").cast("int").alias("code_count"), ordered["element"].alias("timeline")
     )

@@ -52,18 +52,18 @@ def distinct_patients_by(patients: DataFrame, conditions: DataFrame, attribute:
 def top_conditions_by_city(patients: DataFrame, conditions: DataFrame, top: int = 5) -> DataFrame:
     """Each city's ``top`` commonest descriptions, with the city's total over all of them."""
     described = conditions.where(F.col("condition_desc").isNotNull())
-    city = Window.partitionBy("patient_city")
-    rank = F.row_number().over(city.orderBy(F.desc("patient_count"), "condition_desc"))
+    counts = conditions_by(patients, described, "patient_city")
+    totals = counts.groupBy(F.col("patient_city").alias("city")).agg(
+        F.sum("patient_count").alias("city_total")
+    )
+    # With the rank as the only window, Spark keeps just each task's top rows for the shuffle.
+    ranking = Window.partitionBy("patient_city").orderBy(F.desc("patient_count"), "condition_desc")
     return (
-        conditions_by(patients, described, "patient_city")
-        .select(
-            "patient_city",
-            rank.alias("city_rank"),
-            "condition_desc",
-            F.col("patient_count").alias("condition_count"),
-            F.sum("patient_count").over(city).alias("city_total"),
-        )
+        counts.withColumn("city_rank", F.row_number().over(ranking))
         .where(F.col("city_rank") <= top)
+        .join(totals, F.col("patient_city").eqNullSafe(F.col("city")))
+        .withColumnRenamed("patient_count", "condition_count")
+        .select("patient_city", "city_rank", "condition_desc", "condition_count", "city_total")
     )
 
 

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A reader holds a batch of whole documents, some of them megabytes long.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Recording a Python call site per column expression slows the building of wide models.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -9,10 +9,10 @@ from pyspark.sql.types import StructType, VariantType
 from chartlake.functions.json_text import parse_strict
 from chartlake.operators.choose import first_per_key
 from chartlake.operators.flatten import unnest, with_parsed
-from chartlake.operators.skew import salted_join
+from chartlake.operators.skew import restricted_to, salted_join
 from chartlake.sources.json_format import STRICT, JsonFormat, parse_files
-from chartlake.sources.tables import VERSION, Table
-from chartlake.workspace import materialize
+from chartlake.sources.paths import matching_paths
+from chartlake.sources.tables import VERSION, WRITE_FOLDERS, Table
 
 DOCUMENT = "json_string"
 ERROR_MODES = ("skip_file", "abort")
@@ -34,6 +34,11 @@ class LoadAborted(Exception):
     """A load in abort mode met a file that its format refuses."""
 
 
+def is_bronze_table(spark: SparkSession, path: str) -> bool:
+    """Whether a ``BronzeTable`` has stored anything at ``path``."""
+    return bool(matching_paths(spark, f"{path}/{WRITE_FOLDERS}/status=*"))
+
+
 def holds_variants(bronze: DataFrame) -> bool:
     """Whether the documents are stored parsed, as opposed to as JSON text."""
     return isinstance(bronze.schema[DOCUMENT].dataType, VariantType)
@@ -109,14 +114,13 @@ class BronzeTable:
         file_format: JsonFormat = STRICT,
         on_error: str = "skip_file",
         identity: Sequence[str] = SAME_VERSION,
-    ) -> DataFrame:
+    ) -> None:
         """Append one copy of each file that the table lacks, so that a rerun adds nothing.
 
-        Returns each file's ``status`` (ALREADY_LOADED, SKIPPED, REPEAT or LOADED) and the number
-        of ``bronze_rows`` that now share its identity. Known files are not parsed again.
+        Known files are not parsed again. Quarantined ones are, as the format may have changed.
         """
-        version_before = self.table.version()
-        unknown = self._unknown(files, identity) if version_before else files
+        has_history = self.table.exists()
+        unknown = self._unknown(files, identity) if has_history else files
         if on_error != "skip_file":
             check_error_mode(refused_files(unknown, file_format), on_error)
 
@@ -126,31 +130,26 @@ class BronzeTable:
         group = [*identity, "refused_id"]
         if "upload_id" not in identity:
             checked = first_per_key(checked, group, "upload_id")
-        quarantined = self.quarantine().withColumn("refused_id", F.col("upload_id"))
-        unseen = checked.join(quarantined.select(*group), group, "left_anti")
-        self.table.append(_as_table_rows(unseen))
-        return self._load_report(files, identity, version_before)
+        if has_history:
+            quarantined = self.quarantine().withColumn("refused_id", F.col("upload_id"))
+            checked = checked.join(quarantined.select(*group), group, "left_anti")
+        self.table.append(_as_table_rows(checked))
 
     def adopt(self, bundles: DataFrame) -> None:
-        """Take over a bronze table of JSON text, once. Unparsable text is kept as ``content``."""
+        """Append the rows of a bronze table of JSON text. Unparsable text stays as bytes."""
         rows = with_parsed(bundles, DOCUMENT, "parsed")
         unparsed = F.when(F.col("parsed").isNull(), F.col(DOCUMENT).cast("binary"))
         columns = {DOCUMENT: F.col("parsed"), "content": unparsed, "status": F.lit("LOADED")}
-        self.table.append(_conformed(rows.withColumns(columns)), label="adopted")
+        self.table.append(_conformed(rows.withColumns(columns)))
 
-    def _unknown(self, files: DataFrame, identity: Sequence[str]) -> DataFrame:
-        """The files that the table lacks, found without touching their content.
+    def outcomes(
+        self, files: DataFrame, version_before: int, identity: Sequence[str] = SAME_VERSION
+    ) -> DataFrame:
+        """What ``load_new`` has done with each file since the table was at ``version_before``.
 
-        Their ids are stored first, so that Spark knows when they are few enough to be picked out
-        of the files without shuffling those.
+        Gives its ``status`` (ALREADY_LOADED, SKIPPED, REPEAT or LOADED) and the number of
+        ``bronze_rows`` that now share its identity.
         """
-        known = self.documents().withColumnRenamed("source_file", "file_name").select(*identity)
-        lacking = salted_join(files, known.distinct(), identity, "upload_id", "left_anti")
-        return files.join(materialize(lacking.select("upload_id")), "upload_id", "left_semi")
-
-    def _load_report(
-        self, files: DataFrame, identity: Sequence[str], version_before: int
-    ) -> DataFrame:
         stored = (
             _loaded(self.table.read_versioned())
             .withColumnRenamed("source_file", "file_name")
@@ -179,6 +178,12 @@ class BronzeTable:
             )
         )
 
+    def _unknown(self, files: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """The files that the table lacks, found without touching their content."""
+        known = self.documents().withColumnRenamed("source_file", "file_name").select(*identity)
+        lacking = salted_join(files, known.distinct(), identity, "upload_id", "left_anti")
+        return restricted_to(files, lacking.select("upload_id"))
+
 
 def _checked(files: DataFrame, file_format: JsonFormat) -> DataFrame:
     """Parsed files with size and checksum. ``content`` is a refused file's bytes, or kept text."""

@@ -5,9 +5,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartlake.sources.bronze import BronzeTable
+from chartlake.sources.bronze import BronzeTable, is_bronze_table
 from chartlake.sources.paths import FILE_STREAM_OPTIONS
-from chartlake.sources.tables import Table
+from chartlake.sources.tables import Table, is_table
 
 SCHEMAS = {
     "bundles": """bundle_id bigint, source_file string, modified_at timestamp, loaded_at timestamp,
@@ -32,7 +32,7 @@ class Sources:
     """Resolves a source's logical name to its rows.
 
     A source is ``<folder>/<name>.parquet`` unless ``locations`` maps its name to something else:
-    a Parquet path, the path of a bronze table, or (without a slash) a table in Spark's catalog.
+    a Parquet path, the path of a stored table, or (without a slash) a table in Spark's catalog.
     """
 
     spark: SparkSession
@@ -54,8 +54,10 @@ class Sources:
         location = self.location(name)
         if "/" not in location:
             return self.spark.table(location)
-        if name == "bundles" and Table(self.spark, location).exists():
-            return BronzeTable(self.spark, location).documents()
+        if is_table(self.spark, location):
+            if is_bronze_table(self.spark, location):
+                return BronzeTable(self.spark, location).documents()
+            return Table(self.spark, location, SCHEMAS[name]).read()
         return self.spark.read.schema(SCHEMAS[name]).parquet(location)
 
     def read(self, name: str) -> DataFrame:
@@ -76,8 +78,10 @@ class Sources:
         reader = self.spark.readStream.options(**FILE_STREAM_OPTIONS)
         if "/" not in location:
             return reader.table(location)
-        if name == "bundles" and Table(self.spark, location).exists():
-            return BronzeTable(self.spark, location).stream()
+        if is_table(self.spark, location):
+            if is_bronze_table(self.spark, location):
+                return BronzeTable(self.spark, location).stream()
+            return Table(self.spark, location, SCHEMAS[name]).stream()
         # A file stream wants a folder or a pattern; this pattern matches a single file as well.
         parent, leaf = location.rsplit("/", 1)
         return reader.schema(SCHEMAS[name]).parquet(f"{parent}/{{{leaf}}}")
@@ -95,17 +99,20 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
 
 
 def publish_table(rows: DataFrame, name: str, path: str) -> DataFrame:
-    """Store ``rows`` at ``path``, point the catalog table ``name`` at them, and read it."""
+    """Store ``rows`` at ``path``, point the external table ``name`` at them, and read it."""
     spark = rows.sparkSession
-    table = Table(spark, path)
-    table.replace(rows)
-    location = table.commits()[-1].path
     spark.catalog.dropTempView(name)
-    if spark.catalog.tableExists(name):
-        spark.sql(
-            "ALTER TABLE IDENTIFIER(:name) SET LOCATION :location",
-            {"name": name, "location": location},
-        )
+    exists = spark.catalog.tableExists(name)
+    if exists and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is a managed table or a view, which publishing does not replace")
+
+    table = Table(spark, path)
+    stored = table.replace(rows)
+    arguments = {"name": name, "location": table.commits()[-1].path}
+    if exists and spark.table(name).dtypes == stored.dtypes:
+        spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :location", arguments)
     else:
-        spark.catalog.createTable(name, location, "parquet", rows.schema)
+        # Dropping an external table leaves its files alone.
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", arguments)
+        spark.catalog.createTable(name, arguments["location"], "parquet", stored.schema)
     return spark.table(name)

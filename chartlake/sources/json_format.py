@@ -64,9 +64,9 @@ def parse_files(files: DataFrame, file_format: JsonFormat = STRICT) -> DataFrame
         rows = _without_null_fields(rows)
     if file_format.strip_outer_array:
         rows = rows.withColumn("documents", F.flatten(F.transform("documents", _opened)))
-    kept_text = F.when(F.lit(file_format.keep_text), F.array_join("texts", "\n"))
+    kept_text = F.when(F.lit(file_format.keep_text), F.array_join("texts", "\n")).alias("kept_text")
     repairs = ["had_bad_utf8", "had_duplicate_key", "fields_removed"]
-    return rows.select(*files.columns, "documents", "reason", *repairs, kept_text.alias("kept_text"))
+    return rows.select(*files.columns, "documents", "reason", *repairs, kept_text)
 
 
 def _with_text(files: DataFrame, file_format: JsonFormat) -> DataFrame:

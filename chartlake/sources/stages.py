@@ -4,7 +4,7 @@ Whether they come from a table of uploads or from a folder, files are rows of ``
 ``stage``, ``file_name``, ``modified_at``, ``uploaded_at`` and ``content``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.sources.paths import FILE_STREAM_OPTIONS, qualified
@@ -23,8 +23,16 @@ def read_folder(spark: SparkSession, path: str, stage: str = "internal") -> Data
 
     Every call lists the folder anew. Spark leaves out files of zero bytes and hidden names.
     """
-    files = spark.read.format("binaryFile").options(**_FOLDER_OPTIONS).load(path)
-    return _as_uploads(files, path, stage)
+    return _as_uploads(spark.read.load(path, "binaryFile", **_FOLDER_OPTIONS), path, stage)
+
+
+def list_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The name, time and size of the files that ``read_folder`` gives, without opening any."""
+    return spark.read.load(path, "binaryFile", **_FOLDER_OPTIONS).select(
+        _relative_name(spark, path),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("length").alias("size_bytes"),
+    )
 
 
 def stream_folder(spark: SparkSession, path: str, stage: str = "internal") -> DataFrame:
@@ -33,15 +41,17 @@ def stream_folder(spark: SparkSession, path: str, stage: str = "internal") -> Da
     return _as_uploads(reader.load(path, **FILE_STREAM_OPTIONS, **_FOLDER_OPTIONS), path, stage)
 
 
+def _relative_name(spark: SparkSession, folder: str) -> Column:
+    prefix = qualified(spark, folder).rstrip("/") + "/"
+    below = F.when(F.col("path").startswith(prefix), F.substr("path", F.lit(len(prefix) + 1)))
+    return below.otherwise(F.substring_index("path", "/", -1)).alias("file_name")
+
+
 def _as_uploads(files: DataFrame, path: str, stage: str) -> DataFrame:
-    prefix = qualified(files.sparkSession, path).rstrip("/") + "/"
-    relative = F.when(
-        F.col("path").startswith(prefix), F.substr("path", F.lit(len(prefix) + 1))
-    ).otherwise(F.substring_index("path", "/", -1))
     return files.select(
         F.xxhash64("path", "modificationTime", "length").alias("upload_id"),
         F.lit(stage).alias("stage"),
-        relative.alias("file_name"),
+        _relative_name(files.sparkSession, path),
         F.col("modificationTime").alias("modified_at"),
         F.col("modificationTime").alias("uploaded_at"),
         "content",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartlake.operators.choose import last_per_key
-from chartlake.operators.skew import salted_join
+from chartlake.operators.skew import restricted_to
 from chartlake.session import session_settings
 from chartlake.sources.paths import FILE_STREAM_OPTIONS, matching_paths
 
@@ -23,6 +23,7 @@ VERSION = "table_version"
 _WRITE = "table_write"
 _MARKER = "_SUCCESS"
 _MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+WRITE_FOLDERS = f"{VERSION}=*/{_WRITE}=*"
 _FOLDER = re.compile(rf"/{VERSION}=(\d+)/{_WRITE}=(replace|append)-([\w-]*)-\w+$")
 
 _WRITE_SETTINGS = {
@@ -43,6 +44,11 @@ class Commit:
     path: str
 
 
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a table of this kind, as opposed to plain Parquet files."""
+    return bool(matching_paths(spark, f"{path}/{VERSION}=*"))
+
+
 def _base_version(commits: Sequence[Commit]) -> int:
     return max((commit.version for commit in commits if commit.mode == "replace"), default=0)
 
@@ -71,7 +77,7 @@ class Table:
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
         commits = []
-        for marker in matching_paths(self.spark, f"{self.path}/{VERSION}=*/{_WRITE}=*/{_MARKER}"):
+        for marker in matching_paths(self.spark, f"{self.path}/{WRITE_FOLDERS}/{_MARKER}"):
             folder = marker.removesuffix(f"/{_MARKER}")
             version, mode, label = _FOLDER.search(folder).groups()
             commits.append(Commit(int(version), mode, label, folder))
@@ -165,9 +171,8 @@ class KeyedTable(Table):
         return rows.drop(VERSION)
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match one of the distinct ``wanted`` values of leading keys."""
-        rows = self.read_versioned()
-        rows = salted_join(rows, wanted, wanted.columns, self.keys[-1], "left_semi")
+        """The current rows that match a row of ``wanted``, whose columns are some of the keys."""
+        rows = restricted_to(self.read_versioned(), wanted)
         return last_per_key(rows, self.keys, VERSION).drop(VERSION)
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
@@ -175,7 +180,7 @@ class KeyedTable(Table):
         self.append(rows, label)
 
     def merge_newest(self, versions: DataFrame, recency: str) -> None:
-        """Store each key's version with the highest ``recency``, unless the stored one is as new."""
+        """Store each key's version of highest ``recency``, unless the stored one is as new."""
         winners = last_per_key(versions, self.keys, recency)
         if self.exists():
             stored = self.read().select(*self.keys, F.col(recency).alias("_stored"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from chartlake.session import SMALL_FILE_SETTINGS, is_local, session_settings
-from chartlake.sources.tables import KeyedTable, Table
+from chartlake.sources.tables import Table
 
 # No watermark may drop a late row here, so state keeps growing and must not live on the heap.
 _CLUSTER_SETTINGS = {
@@ -18,8 +18,7 @@ _CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Readers of a keyed table resolve all its upserts, so these are folded together now and then.
-_BATCHES_PER_COMPACTION = 50
+BATCHES_PER_COMPACTION = 50
 
 
 def start_batches(
@@ -28,12 +27,14 @@ def start_batches(
     write: Callable[[DataFrame, str], None],
     interval: str | None = None,
     output_mode: str = "append",
+    compact: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Call ``write(batch, label)`` for each micro-batch, which must label its write to ``table``.
 
     The label makes a replayed batch harmless. Progress is kept inside the table's folder, so that
     the two cannot get out of step. Without an ``interval`` the stream takes what has arrived and
-    stops; starting it again carries on from there.
+    stops; starting it again carries on from there. ``compact`` is called now and then, so that
+    small writes do not pile up for readers to resolve.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -42,8 +43,8 @@ def start_batches(
             # The write will be skipped, but Spark saves a batch's state only by computing it.
             batch.write.format("noop").mode("append").save()
         write(batch, label)
-        if isinstance(table, KeyedTable) and (batch_id + 1) % _BATCHES_PER_COMPACTION == 0:
-            table.compact()
+        if compact and (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            compact()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(**trigger)

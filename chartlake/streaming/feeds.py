@@ -78,7 +78,7 @@ def upsert_masked_patients(
         .withColumns({column: F.lit(None) for column in masks})
     )
     public = mask_for_role(patients, masks, PUBLIC_ROLE)
-    return start_batches(public, table, table.upsert, interval, "update")
+    return start_batches(public, table, table.upsert, interval, "update", table.compact)
 
 
 def count_daily_arrivals(
@@ -100,18 +100,19 @@ def count_daily_arrivals(
             F.max("loaded_at").alias("last_loaded_at"),
         )
     )
-    return start_batches(days, table, table.upsert, interval, "update")
+    return start_batches(days, table, table.upsert, interval, "update", table.compact)
 
 
 def update_report(
     bundles: DataFrame, report: IncrementalReport, interval: str | None = None
 ) -> StreamingQuery:
     """Keep an incremental report current."""
-    return start_batches(bundles, report.ledger, report.add, interval)
+    return start_batches(bundles, report.ledger, report.add, interval, compact=report.compact)
 
 
 def track_statuses(
     bundles: DataFrame, history: StatusHistory, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the history of clinical statuses current."""
-    return start_batches(bundles, history.table, history.add, interval)
+    table = history.table
+    return start_batches(bundles, table, history.add, interval, compact=table.compact)

@@ -33,12 +33,12 @@ ODD_FILES = [
     ("scalar.json", b' "null" ', None),
     ("cased-keys.json", b'{"a": 1, "A": null, "": {"": null}, "entry": {"0": 1}}', None),
     ("quoted-null.json", rb'{"a": "\",\"b\":null", "c\\": null, "d": "{\"e\": null}"}', None),
-    ("replacement.json", '{"a": "�"}'.encode(), None),
+    ("replacement.json", '{"a": "\N{REPLACEMENT CHARACTER}"}'.encode(), None),
     ("missing.json", None, "UNREADABLE"),
     ("cut.json.gz", gzip.compress(GOOD_BYTES)[:-5], "UNREADABLE"),
     ("unpacked.json.gz", GOOD_BYTES, "UNREADABLE"),
     ("packed.json", gzip.compress(GOOD_BYTES), "BAD_UTF8"),
-    ("latin.json", GOOD_BYTES.replace(b"Vale", b"\xe9V\xe2\x82a\xf0\x9f\x98l\xc0\xafe"), "BAD_UTF8"),
+    ("bad.json", GOOD_BYTES.replace(b"Vale", b"\xe9V\xe2\x82a\xf0\x9f\x98l\xc0\xafe"), "BAD_UTF8"),
     ("surrogate.json", GOOD_BYTES.replace(b"Vale", b"V\xed\xa0\x80e"), "BAD_UTF8"),
     ("both.json", b'{"a": "\xff", "a": 2}', "BAD_UTF8"),
     ("empty.json", b"", "EMPTY"),
@@ -102,6 +102,22 @@ def odd_tables() -> dict[str, list[tuple]]:
     }
 
 
+def mutated_files(count: int) -> list[tuple]:
+    """Files that differ from a sound one by a few bytes, mostly ones that matter to JSON."""
+    dice = random.Random(11)
+    sound = rb'{"a": [-10.5e2, 0, true, null, {"a": null}], "b": "x\"\\:", "c": null, "ab": {}}'
+    pieces = [bytes([byte]) for byte in b'{}[]",:\\ \t\r\n\x00\x0b\x7f-+.01abe/\'\xc3\xff']
+    pieces += [b"", b"", b"null", b',"a":null', b"\\u0041", "\N{NO-BREAK SPACE}".encode()]
+    rows = []
+    for number in range(count):
+        content = sound
+        for _ in range(dice.randrange(1, 3)):
+            place = dice.randrange(len(content) + 1)
+            content = content[:place] + dice.choice(pieces) + content[place + dice.randrange(2) :]
+        rows.append(file_row(number, content))
+    return rows
+
+
 def _bundles(dice: random.Random) -> list[tuple]:
     texts = [_random_bundle(dice) for _ in range(220)]
     texts += [None, None, "", "{bad", "null", "7", "{}", f"[{GOOD}]", GOOD + "]", GOOD + GOOD]
@@ -134,7 +150,7 @@ def _random_bundle(dice: random.Random) -> str:
         )
         entry["resource"]["code"]["text"] = dice.choice(["Free text", ""])
         for coding in entry["resource"]["code"]["coding"]:
-            coding["display"] = dice.choice(["Chronic ache ", "chronic ache ", "Ache "]) + coding["code"]
+            coding["display"] = dice.choice(["Chronic ", "chronic ", ""]) + coding["display"]
         entry["request"]["url"] = dice.choice(["Condition"] * 6 + ["condition", "Condition/1"])
         entries.append(entry)
     return bundle(*(_damaged(dice, entry) for entry in entries))
@@ -142,7 +158,8 @@ def _random_bundle(dice: random.Random) -> str:
 
 def _random_patient(dice: random.Random, url: str) -> dict:
     def number() -> str:
-        return dice.choice(["000", "", f"{url}-9", f"{url}-9", f"x{url}-9", f"n{dice.randrange(300)}"])
+        own = f"{url}-9"
+        return dice.choice(["000", "", own, own, f"x{own}", f"n{dice.randrange(300)}"])
 
     def place() -> dict:
         axes = dice.sample(["latitude", "longitude", dice.choice(["height", "latitude"])], 3)

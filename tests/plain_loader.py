@@ -66,6 +66,14 @@ def loadable(folder: str, read=strict_document) -> list[tuple]:
     return [(file, read(file)) for file in files if refusal(file, read) is None]
 
 
+def as_bundle_rows(folder: str) -> list[tuple]:
+    """The loadable files as rows of the bundles table, under their upload ids."""
+    return [
+        (file["upload_id"], "", file["modified_at"], file["uploaded_at"], json.dumps(document))
+        for file, document in loadable(folder)
+    ]
+
+
 def at(value, *path):
     for step in path:
         if isinstance(step, str):

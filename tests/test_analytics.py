@@ -74,7 +74,8 @@ def test_common_pairs_on_the_tables(spark, data_dir):
     query = """
         SELECT city, condition_desc
         FROM codings JOIN (
-            SELECT DISTINCT ON (bundle_id) bundle_id, upper(resource ->> '$.address[0].city') AS city
+            SELECT DISTINCT ON (bundle_id) bundle_id,
+                upper(resource ->> '$.address[0].city') AS city
             FROM entries WHERE is_patient ORDER BY entry_pos
         ) USING (bundle_id)
         WHERE city IS NOT NULL AND condition_desc IS NOT NULL

@@ -1,7 +1,5 @@
 """Merges and refreshes: equal to a rebuild, safe to repeat, and safe to stop."""
 
-import json
-
 import pytest
 
 from chartlake.incremental.report import IncrementalReport
@@ -10,7 +8,7 @@ from chartlake.sources.catalog import read_bundles
 from chartlake.sources.tables import Table
 from tests.builders import bundle, bundle_row, bundles_frame, condition, patient, write_tables
 from tests.compare import assert_same_rows, query_rows, source_rows, stated_rows
-from tests.plain_loader import loadable
+from tests.plain_loader import as_bundle_rows
 
 NEWEST_PATIENTS = """
 SELECT DISTINCT ON (patient_id) patient_id,
@@ -31,16 +29,15 @@ WHERE patient_id IS NOT NULL
 ORDER BY modified_at DESC, bundle_id DESC, entry_pos
 """
 CITY_REPORT = """
-SELECT city, condition_desc, count(*) FROM newest_records JOIN codings USING (patient_id) GROUP BY ALL
+SELECT city, condition_desc, count(*)
+FROM newest_records JOIN codings USING (patient_id)
+GROUP BY ALL
 """
 
 
 def test_merged_patients_equal_a_rebuild_and_merge_only_once(spark, data_dir, tmp_path):
     # With ids below those of all bundles, files lose ties in a rebuild from everything.
-    staged = [
-        (file["upload_id"] - 10**15, "", file["modified_at"], file["uploaded_at"], json.dumps(value))
-        for file, value in loadable(data_dir)
-    ]
+    staged = [(key - 10**15, *rest) for key, *rest in as_bundle_rows(data_dir)]
     loaded = [tuple(row.values()) for row in source_rows(data_dir, "bundles")]
     expected = query_rows(NEWEST_PATIENTS, write_tables(tmp_path, bundles=loaded + staged))
     assert {row[1] for row in expected} == {"KEPT", "UPDATED", "INSERTED"}

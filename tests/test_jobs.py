@@ -24,7 +24,8 @@ def results(request, spark, folders):
     def run(job: str, tables: str):
         return JOBS[job](spark.newSession(), folders[tables]).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    tests = request.session.items
+    selected = [test.callspec.params for test in tests if "results" in test.fixturenames]
     with ThreadPoolExecutor(max_workers=4) as pool:
         yield {(case["job"], case["tables"]): pool.submit(run, **case) for case in selected}
         pool.shutdown(cancel_futures=True)

@@ -1,7 +1,5 @@
 """The run from files to reports, called as a function and from the command line."""
 
-import json
-
 import pytest
 
 from chartlake import cli
@@ -10,12 +8,13 @@ from chartlake.plans import reports
 from chartlake.sources.tables import Table
 from tests.builders import bundle, condition, patient, write_tables
 from tests.compare import assert_same_rows, query_rows, stated_rows
-from tests.plain_loader import loadable
+from tests.plain_loader import as_bundle_rows
 
 BOTH_REPORTS = """
 SELECT report, group_value, condition_desc, count(*)
 FROM (
-    SELECT unnest(['by_sex', 'by_city']) AS report, unnest([sex, city]) AS group_value, condition_desc
+    SELECT unnest(['by_sex', 'by_city']) AS report, unnest([sex, city]) AS group_value,
+        condition_desc
     FROM known_patients JOIN codings USING (patient_id)
 )
 GROUP BY ALL
@@ -43,21 +42,19 @@ def command(spark, monkeypatch, capsys):
 
 
 def test_reports_count_every_loaded_file_once_across_restarts(spark, data_dir, tmp_path):
-    loaded = [
-        (file["upload_id"], "", file["modified_at"], file["uploaded_at"], json.dumps(document))
-        for file, document in loadable(data_dir)
-    ]
-    expected = query_rows(BOTH_REPORTS, write_tables(tmp_path, bundles=loaded))
+    expected = query_rows(BOTH_REPORTS, write_tables(tmp_path, bundles=as_bundle_rows(data_dir)))
     for _ in range(2):
         assert_same_rows(reports.files_to_report_run(spark, data_dir, f"{tmp_path}/lake"), expected)
 
 
 @pytest.mark.parametrize(
-    ("role", "shown"), [("PUBLIC", ("***PII MASKED***",) * 3), ("SYSADMIN", ("ssn-of-p", "FEMALE", None))]
+    ("role", "shown"),
+    [("PUBLIC", ("***PII MASKED***",) * 3), ("SYSADMIN", ("ssn-of-p", "FEMALE", None))],
 )
 def test_patients_are_published_for_the_role(spark, landing, tmp_path, role, shown):
     built = build_lakehouse(spark, landing, f"{tmp_path}/lake", role)
-    for patients in (spark.table("patients"), Table(spark, f"{tmp_path}/lake/silver/patients").read()):
+    stored = Table(spark, f"{tmp_path}/lake/silver/patients").read()
+    for patients in (spark.table("patients"), stored):
         assert_same_rows(
             patients.select("patient_ssn", "patient_birth_sex", "patient_birth_city"), [shown]
         )

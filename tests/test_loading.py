@@ -11,16 +11,26 @@ from pyspark.sql import functions as F
 
 from chartlake.plans import loading, streams
 from chartlake.sources.bronze import BronzeTable, LoadAborted, repeated_documents, staged_documents
+from chartlake.sources.catalog import Sources
 from chartlake.sources.json_format import JsonFormat, parse_files
-from chartlake.sources.stages import directory_listing, read_folder
-from chartlake.sources.tables import Table
+from chartlake.sources.stages import directory_listing, list_folder, read_folder
 from tests import plain_loader as plain
-from tests.builders import file_row, files_frame
+from tests.builders import file_row, files_frame, write_tables
 from tests.compare import assert_same_rows, source_rows, tuples
-from tests.odd_tables import GOOD_BYTES, ODD_FILES
+from tests.odd_tables import GOOD_BYTES, ODD_FILES, mutated_files
 from tests.plain_loader import entry_count, loadable, patient_id, refusal, root_kind
 
 
+@pytest.fixture(scope="module")
+def mutated_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("mutated"), landing_files=mutated_files(20_000))
+
+
+@pytest.fixture(params=["sample", "odd", "mutated"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 def test_each_odd_file_gets_its_reason(spark):
     rows = [file_row(number, content, name) for number, (name, content, _) in enumerate(ODD_FILES)]
     assert_same_rows(
@@ -135,10 +145,12 @@ def test_format_switches_combine(spark):
     everything = JsonFormat("gzip", True, True, True, True, True)
     # Made up, with an invalid byte and a repeated key on purpose.
     content = b'[{"a": 1, "a": null, "b": "\xff"}, 0.12345678901234567890123]\n{"c": null}\n'
-    documents = staged_documents(files_frame(spark, [file_row(1, gzip.compress(content))]), everything)
+    files = files_frame(spark, [file_row(1, gzip.compress(content))])
+    documents = staged_documents(files, everything)
+    texts = ['{"b":"\N{REPLACEMENT CHARACTER}"}', "0.12345678901234567890123", "{}"]
     assert_same_rows(
         documents.select("position", F.to_json("json_string"), "fields_removed"),
-        [(0, '{"b":"\N{REPLACEMENT CHARACTER}"}', 2), (1, "0.12345678901234567890123", 2), (2, "{}", 2)],
+        [(position, text, 2) for position, text in enumerate(texts)],
     )
     assert documents.select("bundle_id").distinct().count() == 3
 
@@ -203,9 +215,10 @@ def test_resume_adds_each_new_file_once(spark, data_dir, tmp_path):
 def test_quarantined_file_loads_later_under_a_lenient_format(spark, tmp_path):
     bronze = BronzeTable(spark, str(tmp_path))
     files = files_frame(spark, [file_row(key, '{"a": 1, "a": 2}', "a.json") for key in (1, 2)])
-    assert_same_rows(bronze.load_new(files).select("status"), [("SKIPPED",), ("SKIPPED",)])
-    retried = bronze.load_new(files, JsonFormat(allow_duplicate_keys=True))
-    assert retried.where("upload_id = 1").first().status == "LOADED"
+    bronze.load_new(files)
+    assert_same_rows(bronze.outcomes(files, 0).select("status"), [("SKIPPED",), ("SKIPPED",)])
+    bronze.load_new(files, JsonFormat(allow_duplicate_keys=True))
+    assert bronze.outcomes(files, 1).where("upload_id = 1").first().status == "LOADED"
     assert bronze.documents().count() == 1
 
 
@@ -217,14 +230,17 @@ def test_stream_ingest_loads_each_name_and_content_once(spark, data_dir):
     assert_same_rows(streams.stream_bronze_ingest(spark, data_dir), expected)
 
 
-def test_folder_loads_under_the_same_format(spark, tmp_path):
+def test_folder_loads_under_the_same_format(spark, empty_dir, tmp_path):
     folder = tmp_path / "landing area" / "daily"
     folder.mkdir(parents=True)
     for name, content, _ in ODD_FILES:
         if content:
             (folder / name).write_bytes(content)
+    area = str(folder.parent)
     bronze = BronzeTable(spark, str(tmp_path / "bronze"))
-    bronze.load(read_folder(spark, str(folder.parent)))
+    outcomes = loading.bronze_load_skip_file(spark, empty_dir, bronze.table.path, area)
+    listing = loading.stage_directory_listing(spark, empty_dir, area)
+    assert_same_rows(outcomes.select("file_name"), listing.select("file_name"))
     assert_same_rows(
         bronze.table.read().select("source_file", "reason"),
         [
@@ -248,11 +264,14 @@ def test_folder_listing_shows_new_and_replaced_files(spark, tmp_path):
     (tmp_path / "a 50%.json").write_bytes(b"{bad")
     (tmp_path / "b.json").write_bytes(b"[]")
     assert_same_rows(listed(), [row("a 50%.json", b"{bad"), row("b.json", b"[]")])
+    sizes = list_folder(spark, str(tmp_path)).drop("modified_at")
+    assert_same_rows(sizes, [("a 50%.json", 4), ("b.json", 2)])
 
 
 def test_compaction_keeps_whole_rows_and_is_stable(spark, odd_dir, tmp_path):
     kept = {row[0] for row in tuples(loading.bronze_compact_repeats(spark, odd_dir, str(tmp_path)))}
-    compacted, bundles = Table(spark, str(tmp_path)).read(), source_rows(odd_dir, "bundles")
+    compacted = Sources(spark, locations={"bundles": str(tmp_path)}).read("bundles")
+    bundles = source_rows(odd_dir, "bundles")
     assert len(kept) < len(bundles)
     assert_same_rows(compacted, [row.values() for row in bundles if row["bundle_id"] in kept])
     assert repeated_documents(compacted).count() == len(kept)

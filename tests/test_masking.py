@@ -8,6 +8,7 @@ from chartlake.masking import metadata, policies, views
 from chartlake.masking.policies import MaskingPolicy, PolicyRegistry, template_policy
 from chartlake.plans import masking
 from chartlake.sources.tables import Table
+from chartlake.workspace import materialize
 from tests.compare import assert_same_rows
 
 
@@ -41,7 +42,7 @@ def test_one_view_follows_the_role_of_the_session(spark, people):
     assert matches() == 1
     views.use_role(spark, "ACCOUNTADMIN")
     assert matches() == 0
-    assert_same_rows(views.read_as(spark, "people", "SYSADMIN"), people)
+    assert_same_rows(materialize(views.read_as(spark, "people", "SYSADMIN")), people)
     assert matches() == 0
 
 

@@ -13,7 +13,7 @@ from chartlake.models.patients import patients
 from chartlake.models.runner import run_models
 from chartlake.quality.shapes import path_census
 from chartlake.sources.bronze import BronzeTable
-from chartlake.sources.catalog import Sources, read_bundles
+from chartlake.sources.catalog import Sources, publish_table, read_bundles
 from tests.builders import address, bronze_of, bundle, condition, extension, identifier, patient
 from tests.compare import assert_same_rows, stated_rows
 
@@ -101,6 +101,16 @@ def test_models_run_as_tables_and_a_rerun_replaces_them(spark, odd_dir, empty_di
     assert sorted(os.listdir(tmp_path)) == ["conditions", "patients"]
 
 
+def test_publishing_follows_a_new_schema_but_spares_managed_tables(spark, tmp_path):
+    publish_table(spark.range(1), "numbers", str(tmp_path))
+    widened = publish_table(spark.range(1).withColumn("one", F.lit(1)), "numbers", str(tmp_path))
+    assert_same_rows(widened, [(0, 1)])
+    spark.range(2).write.saveAsTable("managed_numbers")
+    with pytest.raises(ValueError, match="managed"):
+        publish_table(spark.range(1), "managed_numbers", str(tmp_path))
+    assert spark.table("managed_numbers").count() == 2
+
+
 def test_one_model_runs_from_a_catalog_source(spark):
     bronze_of(spark, bundle(patient("p"))).createOrReplaceTempView("raw_documents")
     summary = run_models(Sources(spark, locations={"bundles": "raw_documents"}), ["patients"])

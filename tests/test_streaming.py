@@ -20,6 +20,11 @@ from tests.plain_loader import refusal
 BUNDLE_STREAMS = [name for name in JOBS if name.startswith("stream_") and "ingest" not in name]
 
 
+@pytest.fixture(autouse=True)
+def frequent_compaction(monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_COMPACTION", 2)
+
+
 def run_in_pieces(spark, job, source: Path, scratch: Path):
     """Deliver the rows in three shuffled files, and restart the job after each."""
     rows, arrivals, target = pq.read_table(source), scratch / source.name, scratch / "target"

@@ -33,8 +33,8 @@ def test_unfinished_writes_are_never_read(spark, tmp_path):
     failing = spark.range(9).where(F.assert_true(F.col("id") < 8, "made-up failure").isNull())
     with pytest.raises(Exception, match="made-up failure"):
         table.replace(failing)
-    unmarked = spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(f"{tmp_path}/table_version=2/table_write=append--stopped")
+    writer = spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(f"{tmp_path}/table_version=2/table_write=append--stopped")
 
     table.append(spark.range(5, 6))
     assert_same_rows(table.read(), [(0,), (5,)])
