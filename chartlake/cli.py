@@ -53,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error(f"{args.name} stores no tables; use --output for its result")
 
     try:
-        result = args.handler(build_session(args.local), args)
+        result = args.handler(build_session(args.local, dict(args.set)), args)
     except (LoadAborted, InvalidDates) as refusal:
         print(f"stopped: {refusal}", file=sys.stderr)
         return 1
@@ -121,6 +121,9 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _parser() -> argparse.ArgumentParser:
     common, folder, load, urls = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     common.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    common.add_argument(
+        "--set", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="for Spark"
+    )
     common.add_argument("--output", help="write the result to this new Parquet folder")
     common.add_argument("--rows", type=int, default=20, help="rows to show without --output")
     folder.add_argument("source", help="local or object-store folder of .json and .json.gz files")

@@ -23,23 +23,23 @@ class JsonNode:
     cast and whatever a query does not read is skipped. A value of an unexpected shape is null.
     """
 
-    def __init__(self, column: Column, steps: dict | None = None):
-        self._column = column
+    def __init__(self, place: Column | str, steps: dict | None = None):
+        self._place = place
         self._steps = {} if steps is None else steps
 
     def __getitem__(self, step: str | int) -> JsonNode:
         if isinstance(step, int):
-            return self.element(F.get(self._column, step))
-        return JsonNode(self._column[step], self._steps.setdefault(step, {}))
+            return self.element(F.get(self._place, step))
+        place = f"{self._place}.`{step}`" if isinstance(self._place, str) else self._place[step]
+        return JsonNode(place, self._steps.setdefault(step, {}))
 
-    def element(self, column: Column) -> JsonNode:
+    def element(self, column: Column | str) -> JsonNode:
         """Treat ``column``, such as the output of an explode, as an element of this array."""
         return JsonNode(column, self._steps.setdefault(_ELEMENTS, {}))
 
     def value(self) -> Column:
         """The whole value as a variant."""
-        self._steps[_WHOLE] = {}
-        return self._column
+        return self._read_as(_WHOLE)
 
     def text(self) -> Column:
         """The value as text."""
@@ -66,15 +66,15 @@ class JsonNode:
     def length(self) -> Column:
         """The number of elements of this array, 0 without one."""
         self._steps.setdefault(_ELEMENTS, {})
-        return F.coalesce(F.array_size(self._column), F.lit(0))
+        return F.coalesce(F.array_size(self._place), F.lit(0))
 
     def map(self, read: Reader) -> Column:
         """The array of what ``read`` gives for each element."""
-        return F.transform(self._column, lambda item: read(self.element(item)))
+        return F.transform(self._place, lambda item: read(self.element(item)))
 
     def where(self, keep: Reader) -> JsonNode:
         """This array with only the elements that ``keep`` accepts."""
-        return JsonNode(F.filter(self._column, lambda item: keep(self.element(item))), self._steps)
+        return JsonNode(F.filter(self._place, lambda item: keep(self.element(item))), self._steps)
 
     def data_type(self) -> str:
         """The Spark type that holds everything read from this place so far."""
@@ -82,8 +82,11 @@ class JsonNode:
 
     def _string(self) -> Column:
         """Like ``text`` but for the spelling of numbers, and converted once for all its uses."""
-        self._steps[_STRING] = {}
-        return self._column.try_cast("string")
+        return self._read_as(_STRING).try_cast("string")
+
+    def _read_as(self, form: str) -> Column:
+        self._steps[form] = {}
+        return F.col(self._place) if isinstance(self._place, str) else self._place
 
 
 Reader = Callable[[JsonNode], Column]

@@ -53,7 +53,7 @@ def bundle_rows(
     bronze: DataFrame, fields: Mapping[str, Reader], keep: tuple[str, ...] = LOAD_COLUMNS
 ) -> DataFrame:
     """One row per bronze row, with ``patient_id`` and ``fields`` read from its entry array."""
-    entries = JsonNode(F.col("_entries"))
+    entries = JsonNode("_entries")
     columns = [read(entries).alias(name) for name, read in fields.items()]
     return _with_entries(bronze, entries).select(*keep, "patient_id", *columns)
 
@@ -62,8 +62,8 @@ def entry_rows(
     bronze: DataFrame, fields: Mapping[str, Reader], where: Reader | None = None
 ) -> DataFrame:
     """One row per entry that ``where`` accepts: its bundle, position, patient id and ``fields``."""
-    entries = JsonNode(F.col("_entries"))
-    entry = entries.element(F.col("_entry"))
+    entries = JsonNode("_entries")
+    entry = entries.element("_entry")
     columns = [read(entry).alias(name) for name, read in fields.items()]
     wanted = where(entry) if where else F.lit(True)
     return (

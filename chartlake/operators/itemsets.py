@@ -3,7 +3,8 @@
 Both operators take ``members``: a stored table of distinct, non-null (``group``, ``item``) rows.
 """
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,24 +91,35 @@ def _count_pairs(members: DataFrame, block_size: int) -> DataFrame:
 def frequent_sets(members: DataFrame, min_groups: int) -> DataFrame:
     """Every set of items that at least ``min_groups`` groups share: sorted ``items``, ``groups``.
 
-    Rare items are dropped before a group's items are gathered, so a basket is never longer than
-    the list of frequent items.
+    Sets grow by one item per pass. A group proposes a larger set only from two frequent sets of
+    its own that differ in their last item, so no list is longer than that of the frequent items.
+    MLlib's FP-growth is not used: it recurses along a group's items, and fails on a catch-all.
     """
-    frequent = members.groupBy("item").count().where(F.col("count") >= min_groups)
-    baskets = materialize(
-        salted_join(members, frequent, ["item"], "group", "left_semi")
-        .groupBy("group")
-        .agg(F.collect_list("item").alias("items"))
-        .select("items")
+    itemset = ["prefix", "item"]
+    held = members.withColumn("prefix", F.array_repeat("item", 0))
+    levels = []
+    while True:
+        frequent = materialize(held.groupBy(*itemset).count().where(F.col("count") >= min_groups))
+        levels.append(frequent)
+        # A frequent set with one item more would have that many frequent subsets at this level.
+        if frequent.count() < len(levels) + 1:
+            break
+        siblings = (
+            held.join(frequent, itemset, "left_semi")
+            .groupBy("group", "prefix")
+            .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        )
+        held = _extended(materialize(siblings.where(F.array_size("items") > 1)))
+    return reduce(DataFrame.union, levels).select(
+        F.array_append("prefix", F.col("item")).alias("items"), F.col("count").alias("groups")
     )
-    total = baskets.count()
-    if total == 0:
-        return baskets.withColumn("groups", F.lit(0).cast("bigint"))
-    # FP-growth takes the ceiling of support times total; the half keeps that clear of float error.
-    model = FPGrowth(
-        minSupport=(min_groups - 0.5) / total,
-        numPartitions=shuffle_partitions(members),
-    ).fit(baskets)
-    return model.freqItemsets.select(
-        F.sort_array("items").alias("items"), F.col("freq").alias("groups")
+
+
+def _extended(siblings: DataFrame) -> DataFrame:
+    """Move each of the sorted ``items`` into the prefix, and follow it by each later one."""
+    later = F.slice("items", F.col("index") + 2, F.array_size("items"))
+    return siblings.select("*", F.posexplode("items").alias("index", "last")).select(
+        "group",
+        F.array_append("prefix", F.col("last")).alias("prefix"),
+        F.explode(later).alias("item"),
     )

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 # Bundle files are a few KB each; at the default cost of 4 MB a task would take only 32 of them.
-SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "1m"}
 
 SETTINGS = {
     **SMALL_FILE_SETTINGS,

@@ -31,6 +31,8 @@ _WRITE_SETTINGS = {
     "spark.sql.variant.writeShredding.enabled": "false",
     # With a writer open per partition value, tasks need not sort their documents first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Unlike the default type, this one has statistics, so filters on a load time skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
@@ -118,19 +120,14 @@ class Table:
 
     def read_versioned(self) -> DataFrame:
         """Everything written since the last replacement, with the version that wrote each row."""
-        commits = self._live_commits()
-        reader = self.spark.read.option("basePath", self.path)
-        if self._schema is not None:
-            schema = StructType(list(self._schema)).add(VERSION, "integer")
-            if not commits:
-                return self.spark.createDataFrame([], schema).limit(0)
-            reader = reader.schema(schema)
-        elif not commits:
-            raise FileNotFoundError(f"no table has been written at {self.path}")
-        return reader.parquet(*(commit.path for commit in commits)).drop(_WRITE)
+        return self._scan(self._live_commits())
 
     def stream(self) -> DataFrame:
-        """The appended rows as a stream. Compacting the table does not repeat them."""
+        """The appended rows as a stream. Compacting the table does not repeat them.
+
+        Like any file stream it sees files rather than markers: if a writer dies just while Spark
+        moves its finished files into place, those files arrive in addition to the retry's.
+        """
         reader = self.spark.readStream.options(**FILE_STREAM_OPTIONS, basePath=self.path)
         appends = f"{self.path}/{VERSION}=*/{_WRITE}=append-*"
         return reader.schema(self.read().schema).parquet(appends).drop(VERSION, _WRITE)
@@ -140,6 +137,17 @@ class Table:
         base = _base_version(commits)
         return [commit for commit in commits if commit.version >= base]
 
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        reader = self.spark.read.option("basePath", self.path)
+        if self._schema is not None:
+            schema = StructType(list(self._schema)).add(VERSION, "integer")
+            if not commits:
+                return self.spark.createDataFrame([], schema).limit(0)
+            reader = reader.schema(schema)
+        elif not commits:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        return reader.parquet(*(commit.path for commit in commits)).drop(_WRITE)
+
     def _write(self, rows: DataFrame, mode: str, label: str) -> None:
         if not re.fullmatch(r"[\w-]*", label):
             raise ValueError(f"a label may hold only letters, digits, _ and -: {label!r}")
@@ -165,8 +173,9 @@ class KeyedTable(Table):
         self.keys = list(keys)
 
     def read(self) -> DataFrame:
-        rows = self.read_versioned()
-        if len(self._live_commits()) > 1:
+        commits = self._live_commits()
+        rows = self._scan(commits)
+        if len(commits) > 1:
             rows = last_per_key(rows, self.keys, VERSION)
         return rows.drop(VERSION)
 

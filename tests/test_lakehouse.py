@@ -32,7 +32,7 @@ def landing(tmp_path) -> str:
 
 @pytest.fixture
 def command(spark, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "build_session", lambda cores: spark)
+    monkeypatch.setattr(cli, "build_session", lambda cores, settings: spark)
 
     def run(*words) -> tuple[int, str]:
         status = cli.main([str(word) for word in words])

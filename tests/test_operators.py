@@ -141,6 +141,14 @@ def test_frequent_sets_of_any_size(like_a_cluster, baskets):
     assert_same_rows(frequent_sets(members_of(like_a_cluster, baskets), 4), expected.items())
 
 
+def test_frequent_sets_with_a_group_that_has_every_item(like_a_cluster):
+    items = [f"i{number}" for number in range(1500)]
+    baskets = {group: {item} for group, item in enumerate(items * 2)} | {-1: set(items)}
+    assert_same_rows(
+        frequent_sets(members_of(like_a_cluster, baskets), 3), [([item], 3) for item in items]
+    )
+
+
 def edit_distance(one: str, other: str) -> int:
     costs = list(range(len(other) + 1))
     for row, letter in enumerate(one, 1):
