@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.lakehouse import build_lakehouse
 from chartlake.masking.policies import PUBLIC_ROLE
-from chartlake.models.patient_fields import SAMPLE_URLS, STU3_URLS
+from chartlake.models.patient_fields import NAMED_URLS, URLS_SETTING
 from chartlake.models.runner import MODELS, run_models
 from chartlake.plans import (
     analytics,
@@ -23,9 +23,9 @@ from chartlake.plans import (
     streams,
 )
 from chartlake.quality.dates import InvalidDates
-from chartlake.session import build_session
+from chartlake.session import build_session, session_settings
 from chartlake.sources.bronze import ERROR_MODES, BronzeTable, LoadAborted
-from chartlake.sources.catalog import Sources
+from chartlake.sources.catalog import SOURCE_SETTING, Sources
 from chartlake.sources.json_format import COMPRESSIONS, JsonFormat
 from chartlake.sources.stages import directory_listing, list_folder, read_folder, stream_folder
 from chartlake.streaming.feeds import ingest_files
@@ -37,7 +37,6 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
 
-_EXTENSION_URLS = {"sample": SAMPLE_URLS, "stu3": STU3_URLS}
 _FORMAT_SWITCHES = [option.name for option in fields(JsonFormat) if option.type is bool]
 
 
@@ -52,8 +51,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.command == "job" and args.target and not _takes_target(JOBS[args.name]):
         parser.error(f"{args.name} stores no tables; use --output for its result")
 
+    spark = build_session(args.local, dict(args.set))
+    chosen = {URLS_SETTING: args.urls, SOURCE_SETTING + "bundles": args.bundles}
     try:
-        result = args.handler(build_session(args.local, dict(args.set)), args)
+        with session_settings(spark, {key: value for key, value in chosen.items() if value}):
+            result = args.handler(spark, args)
     except (LoadAborted, InvalidDates) as refusal:
         print(f"stopped: {refusal}", file=sys.stderr)
         return 1
@@ -96,21 +98,15 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Go from a folder of files to bronze, the masked models and both reports."""
-    return build_lakehouse(
-        spark,
-        args.source,
-        args.target,
-        args.role,
-        _file_format(args),
-        _EXTENSION_URLS[args.urls],
-        args.strict_dates,
-    ).conditions_by_sex.orderBy("patient_count", ascending=False)
+    built = build_lakehouse(
+        spark, args.source, args.target, args.role, _file_format(args), args.strict_dates
+    )
+    return built.conditions_by_sex.orderBy("patient_count", ascending=False)
 
 
 def _models(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish silver models by name and count what they hold."""
-    sources = Sources(spark, locations={"bundles": args.bundles})
-    return run_models(sources, args.names, args.target, _EXTENSION_URLS[args.urls])
+    return run_models(Sources(spark), args.names, args.target)
 
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -131,11 +127,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--compression", choices=COMPRESSIONS, default="auto")
     for switch in _FORMAT_SWITCHES:
         load.add_argument("--" + switch.replace("_", "-"), action="store_true")
-    urls.add_argument(
-        "--urls", choices=_EXTENSION_URLS, default="sample", help="the feed's extension urls"
-    )
+    urls.add_argument("--urls", choices=NAMED_URLS, help="the feed's patient extension urls")
 
     parser = argparse.ArgumentParser(prog="chartlake", description=__doc__)
+    parser.set_defaults(urls=None, bundles=None)
     commands = parser.add_subparsers(dest="command", required=True)
 
     def add(name: str, handler: Callable, *parents: argparse.ArgumentParser):
@@ -156,9 +151,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("names", nargs="+", choices=MODELS)
     command.add_argument("--bundles", required=True, help="path (with a slash) or catalog table")
     command.add_argument("--target", help="store tables in this folder instead of making views")
-    command = add("job", _job)
+    command = add("job", _job, urls)
     command.add_argument("name", choices=JOBS, metavar="name")
     command.add_argument("data", help="folder of the source tables")
+    command.add_argument("--bundles", help="read the bundles from this path or table instead")
     command.add_argument("--target", help="folder for the tables that the job stores")
     commands.add_parser("jobs", help="List the ready-made jobs.")
     return parser

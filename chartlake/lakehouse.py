@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from chartlake.masking.policies import PUBLIC_ROLE, patient_masks
 from chartlake.masking.views import mask_for_role
 from chartlake.models.conditions import conditions
-from chartlake.models.patient_fields import SAMPLE_URLS, ExtensionUrls
 from chartlake.models.patients import patients
 from chartlake.quality.dates import date_failures, require_valid_dates
 from chartlake.reports.dashboard import conditions_by
@@ -36,7 +35,6 @@ def build_lakehouse(
     target: str,
     role: str = PUBLIC_ROLE,
     file_format: JsonFormat = STRICT,
-    urls: ExtensionUrls = SAMPLE_URLS,
     strict_dates: bool = False,
 ) -> Lakehouse:
     """Load a folder or a table of uploads, then rebuild both models and both reports.
@@ -56,7 +54,7 @@ def build_lakehouse(
     if strict_dates:
         require_valid_dates(date_failures(documents))
 
-    masked = mask_for_role(patients(documents, urls=urls), patient_masks(), role)
+    masked = mask_for_role(patients(documents), patient_masks(), role)
     models = (
         store(masked, "silver", "patients"),
         store(conditions(documents), "silver", "conditions"),

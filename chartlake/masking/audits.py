@@ -12,9 +12,9 @@ from chartlake.models.patient_fields import (
     ADDRESS_FIELDS,
     BIRTH_SEXES,
     IDENTIFIER_TYPES,
-    SAMPLE_URLS,
     SINGLE_FIELDS,
     ExtensionUrls,
+    configured_urls,
     extension_values,
     identifier_values,
 )
@@ -24,7 +24,7 @@ from chartlake.operators.flatten import labelled
 QUASI_IDENTIFIERS = ("patient_sex", "patient_birth_dt", "patient_postal_cd")
 
 
-def value_leaks(bronze: DataFrame, urls: ExtensionUrls = SAMPLE_URLS) -> DataFrame:
+def value_leaks(bronze: DataFrame) -> DataFrame:
     """Per patient and kind of leak, the records in which a clear field gives away a masked one."""
 
     def any_match(hidden: str, clear: str, matches: Callable[[Column, Column], Column]) -> Column:
@@ -45,8 +45,9 @@ def value_leaks(bronze: DataFrame, urls: ExtensionUrls = SAMPLE_URLS) -> DataFra
             "birth_sexes", lambda code: decode(code, BIRTH_SEXES) == F.col("sex")
         ),
     }
+    fields = _compared_fields(configured_urls(bronze.sparkSession))
     return (
-        identified(entry_rows(bronze, _compared_fields(urls), is_record))
+        identified(entry_rows(bronze, fields, is_record))
         .select("patient_id", labelled(leaks, "leak", "occurs"))
         .where("occurs")
         .groupBy("patient_id", "leak")

@@ -61,17 +61,23 @@ def bundle_rows(
 def entry_rows(
     bronze: DataFrame, fields: Mapping[str, Reader], where: Reader | None = None
 ) -> DataFrame:
-    """One row per entry that ``where`` accepts: its bundle, position, patient id and ``fields``."""
+    """One row per entry that ``where`` accepts: its bundle, position, patient id and ``fields``.
+
+    A stored entry table, or some of its resource types, may stand in for ``bronze``.
+    """
     entries = JsonNode("_entries")
     entry = entries.element("_entry")
     columns = [read(entry).alias(name) for name, read in fields.items()]
     wanted = where(entry) if where else F.lit(True)
-    return (
-        _with_entries(bronze, entries)
-        .select(*LOAD_COLUMNS, "patient_id", F.posexplode("_entries").alias("entry_pos", "_entry"))
-        .where(wanted)
-        .select(*LOAD_COLUMNS, "entry_pos", "patient_id", *columns)
-    )
+    if DOCUMENT in bronze.columns:
+        positioned = F.posexplode("_entries").alias("entry_pos", "_entry")
+        rows = _with_entries(bronze, entries).select(*LOAD_COLUMNS, "patient_id", positioned)
+    else:
+        request = F.struct(F.col("request_url").alias("url")).alias("request")
+        stored = F.struct(F.col("full_url").alias("fullUrl"), request, "resource")
+        converted = F.try_variant_get(F.to_variant_object(stored), "$", entry.data_type())
+        rows = evaluate_once(bronze, "_entry", converted)
+    return rows.where(wanted).select(*LOAD_COLUMNS, "entry_pos", "patient_id", *columns)
 
 
 def _with_entries(bronze: DataFrame, entries: JsonNode) -> DataFrame:

@@ -30,6 +30,7 @@ def resource_entries(bronze: DataFrame) -> DataFrame:
 def write_entry_table(bronze: DataFrame, path: str) -> DataFrame:
     """Store ``resource_entries`` in one folder per type, so that a reader skips the other types.
 
+    The patient and condition models accept the result in place of bronze.
     Types that could not name a folder, or are no plain word, share the ``type_folder`` OTHER.
     """
     resource_type = F.col("resource_type")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from chartlake.models.bundles import LOAD_COLUMNS, entry_rows, is_condition, is_record
 from chartlake.models.conditions import condition_fields, per_coding
-from chartlake.models.patient_fields import SAMPLE_URLS, ExtensionUrls
+from chartlake.models.patient_fields import configured_urls
 from chartlake.models.patients import merge_records, record_fields
 from chartlake.workspace import materialize
 
@@ -17,16 +17,13 @@ _ENTRY_COLUMNS = (*LOAD_COLUMNS, "entry_pos", "patient_id")
 
 
 def clinical_entries(
-    bronze: DataFrame,
-    patient_columns: Sequence[str],
-    condition_columns: Sequence[str],
-    urls: ExtensionUrls = SAMPLE_URLS,
+    bronze: DataFrame, patient_columns: Sequence[str], condition_columns: Sequence[str]
 ) -> DataFrame:
     """Records and condition entries side by side, flagged ``is_record`` and ``is_condition``."""
     fields = {
         "is_record": is_record,
         "is_condition": is_condition,
-        **record_fields(patient_columns, urls),
+        **record_fields(patient_columns, configured_urls(bronze.sparkSession)),
         **condition_fields(condition_columns),
     }
     return entry_rows(bronze, fields).where("is_record OR is_condition")
@@ -44,14 +41,10 @@ class Extract:
 
     @classmethod
     def of(
-        cls,
-        bronze: DataFrame,
-        patient_columns: Sequence[str],
-        condition_columns: Sequence[str],
-        urls: ExtensionUrls = SAMPLE_URLS,
+        cls, bronze: DataFrame, patient_columns: Sequence[str], condition_columns: Sequence[str]
     ) -> Extract:
         """Run the pass over ``bronze``."""
-        entries = materialize(clinical_entries(bronze, patient_columns, condition_columns, urls))
+        entries = materialize(clinical_entries(bronze, patient_columns, condition_columns))
         return cls(
             entries.where("is_record").select(*_ENTRY_COLUMNS, *patient_columns),
             entries.where("is_condition").select(

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import getitem
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.functions.codes import decode
@@ -64,6 +64,17 @@ STU3_URLS = ExtensionUrls(
     ),
 )
 
+URLS_SETTING = "spark.chartlake.extensionUrls"
+NAMED_URLS = {"sample": SAMPLE_URLS, "stu3": STU3_URLS}
+
+
+def configured_urls(spark: SparkSession) -> ExtensionUrls:
+    """The extension urls that the session names, which apply wherever none are passed."""
+    name = spark.conf.get(URLS_SETTING, "sample")
+    if name not in NAMED_URLS:
+        raise ValueError(f"{URLS_SETTING} must be one of {tuple(NAMED_URLS)}: {name!r}")
+    return NAMED_URLS[name]
+
 
 def identifier_values(entry: JsonNode, type_text: str) -> Column:
     """The values of the patient's identifiers of one type, with nulls for the other types."""

@@ -9,9 +9,9 @@ from chartlake.functions.projection import Reader
 from chartlake.models.bundles import entry_rows, is_record, load_order
 from chartlake.models.patient_fields import (
     PIVOTED_COLUMNS,
-    SAMPLE_URLS,
     SINGLE_FIELDS,
     ExtensionUrls,
+    configured_urls,
     pivoted_fields,
     present_pivoted,
 )
@@ -53,17 +53,18 @@ PATIENT_COLUMNS = (
 )
 
 
-def record_fields(columns: Sequence[str], urls: ExtensionUrls = SAMPLE_URLS) -> dict[str, Reader]:
+def record_fields(columns: Sequence[str], urls: ExtensionUrls) -> dict[str, Reader]:
     """The readers that take ``columns`` from one record."""
     known = SINGLE_FIELDS | pivoted_fields(urls)
     return {name: known[name] for name in columns}
 
 
 def patient_records(
-    bronze: DataFrame, columns: Sequence[str] = PATIENT_COLUMNS, urls: ExtensionUrls = SAMPLE_URLS
+    bronze: DataFrame, columns: Sequence[str] = PATIENT_COLUMNS, urls: ExtensionUrls | None = None
 ) -> DataFrame:
     """One row per record, before the records of a patient id are merged."""
-    return entry_rows(bronze, record_fields(columns, urls), is_record)
+    fields = record_fields(columns, urls or configured_urls(bronze.sparkSession))
+    return entry_rows(bronze, fields, is_record)
 
 
 def merge_records(records: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def merge_records(records: DataFrame) -> DataFrame:
 
 
 def patients(
-    bronze: DataFrame, columns: Sequence[str] = PATIENT_COLUMNS, urls: ExtensionUrls = SAMPLE_URLS
+    bronze: DataFrame, columns: Sequence[str] = PATIENT_COLUMNS, urls: ExtensionUrls | None = None
 ) -> DataFrame:
     """The patient model, or just some of its ``columns``, which reads less of each document."""
     return merge_records(patient_records(bronze, columns, urls))

@@ -7,38 +7,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.models.conditions import conditions
-from chartlake.models.patient_fields import SAMPLE_URLS, ExtensionUrls
 from chartlake.models.patients import patients
 from chartlake.sources.catalog import Sources, publish_table, publish_view
 
-MODELS: dict[str, Callable[[DataFrame, ExtensionUrls], DataFrame]] = {
-    "patients": lambda bronze, urls: patients(bronze, urls=urls),
-    "conditions": lambda bronze, urls: conditions(bronze),
+MODELS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "patients": patients,
+    "conditions": conditions,
 }
 
 
-def publish_model(
-    sources: Sources, name: str, tables_at: str | None = None, urls: ExtensionUrls = SAMPLE_URLS
-) -> DataFrame:
+def publish_model(sources: Sources, name: str, tables_at: str | None = None) -> DataFrame:
     """Publish a model over the source ``bundles``: a view, or a table under ``tables_at``."""
-    rows = MODELS[name](sources.read("bundles"), urls)
+    rows = MODELS[name](sources.read("bundles"))
     if tables_at:
         return publish_table(rows, name, f"{tables_at}/{name}")
     return publish_view(rows, name)
 
 
 def run_models(
-    sources: Sources,
-    names: Sequence[str] = tuple(MODELS),
-    tables_at: str | None = None,
-    urls: ExtensionUrls = SAMPLE_URLS,
+    sources: Sources, names: Sequence[str] = tuple(MODELS), tables_at: str | None = None
 ) -> DataFrame:
     """Publish the named models, replacing earlier runs, and count what each one holds."""
     if not names or set(names) - set(MODELS):
         raise ValueError(f"cannot run {list(names)}; the models are {list(MODELS)}")
 
     def summary(name: str) -> DataFrame:
-        published = publish_model(sources, name, tables_at, urls)
+        published = publish_model(sources, name, tables_at)
         rows = F.col("count")
         return (
             published.groupBy("patient_id")

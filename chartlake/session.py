@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A reader holds a batch of whole documents, some of them megabytes long.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # Stream batches and iterative jobs repeat more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site per column expression slows the building of wide models.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

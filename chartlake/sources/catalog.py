@@ -9,6 +9,8 @@ from chartlake.sources.bronze import BronzeTable, is_bronze_table
 from chartlake.sources.paths import FILE_STREAM_OPTIONS
 from chartlake.sources.tables import Table, is_table
 
+SOURCE_SETTING = "spark.chartlake.source."
+
 SCHEMAS = {
     "bundles": """bundle_id bigint, source_file string, modified_at timestamp, loaded_at timestamp,
         json_string string""",
@@ -31,8 +33,9 @@ _DOCUMENT_KEYS = {"bundles": "bundle_id", "landing_files": "upload_id"}
 class Sources:
     """Resolves a source's logical name to its rows.
 
-    A source is ``<folder>/<name>.parquet`` unless ``locations`` maps its name to something else:
-    a Parquet path, the path of a stored table, or (without a slash) a table in Spark's catalog.
+    A source is ``<folder>/<name>.parquet``, unless ``locations`` or the session's setting
+    ``spark.chartlake.source.<name>`` points elsewhere: to a Parquet path, to the path of a stored
+    table, or (without a slash) to a table in Spark's catalog.
     """
 
     spark: SparkSession
@@ -43,8 +46,8 @@ class Sources:
         """The path or catalog name behind a logical name."""
         if name not in SCHEMAS:
             raise ValueError(f"unknown source {name!r}; the sources are {sorted(SCHEMAS)}")
-        if name in self.locations:
-            return self.locations[name].rstrip("/")
+        if location := self.locations.get(name) or self.spark.conf.get(SOURCE_SETTING + name, None):
+            return location.rstrip("/")
         if self.folder is None:
             raise ValueError(f"no location is configured for the source {name!r}")
         return f"{self.folder}/{name}.parquet"

@@ -5,12 +5,22 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from chartlake.analytics import sketches
 from chartlake.plans import analytics
 from chartlake.sources.catalog import read_bundles
-from tests.builders import address, bronze_of, bundle, bundle_row, condition, patient, write_tables
+from tests.builders import (
+    address,
+    bronze_of,
+    bundle,
+    bundle_row,
+    condition,
+    day,
+    patient,
+    write_tables,
+)
 from tests.compare import assert_same_rows, query_rows, tuples
 
 
@@ -31,6 +41,17 @@ def test_patient_estimates_stay_within_their_bound(spark, data_dir):
     assert all(abs(estimates[row[:2]] - row[3]) <= max(2, 0.05 * row[3]) for row in exact)
 
 
+def test_patient_estimates_hold_beyond_the_size_of_a_sketch(spark):
+    text = F.replace(F.lit(bundle(condition("ID", "1"))), F.lit("ID"), F.col("id") % 60_000)
+    year = F.when(F.col("id") < 50_000, day(0)).otherwise(day(400))
+    bronze = spark.range(90_000).withColumns(
+        {"bundle_id": F.col("id"), "modified_at": year, "loaded_at": year, "json_string": text}
+    )
+    rows = sketches.estimate_patients(sketches.yearly_patient_sketches(bronze)).collect()
+    estimates = {row.load_year: row.approx_patients for row in rows}
+    assert estimates == pytest.approx({2024: 50_000, 2025: 40_000, None: 60_000}, rel=0.03)
+
+
 def test_sketches_of_separate_loads_merge(spark, odd_dir):
     bronze = read_bundles(spark, odd_dir)
     even, odd = (

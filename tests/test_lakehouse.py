@@ -4,6 +4,7 @@ import pytest
 
 from chartlake import cli
 from chartlake.lakehouse import build_lakehouse
+from chartlake.models.patient_fields import STU3_URLS
 from chartlake.plans import reports
 from chartlake.sources.tables import Table
 from tests.builders import bundle, condition, patient, write_tables
@@ -80,6 +81,15 @@ def test_run_command_stops_at_bad_dates_only_when_strict(command, landing, tmp_p
     assert status == 0 and "ACHE 1" in output
 
 
+def test_jobs_run_on_a_loaded_bronze_table_of_another_feed(command, tmp_path):
+    birthplace = {"url": STU3_URLS.birth_place, "valueAddress": {"city": "Zed"}}
+    (tmp_path / "p.json").write_text(bundle(patient("p", extension=[birthplace])))
+    command("load", tmp_path / "p.json", tmp_path / "bronze")
+    job = ["job", "masked_birthplace_report", tmp_path, "--bundles", tmp_path / "bronze"]
+    assert "ZED" in command(*job, "--urls", "stu3")[1]
+    assert "ZED" not in command(*job)[1]
+
+
 def test_job_command_writes_its_result(spark, command, odd_dir, tmp_path):
     assert "layer_reconciliation" in command("jobs")[1]
     assert command("job", "layer_reconciliation", odd_dir, "--output", tmp_path / "out")[0] == 0

@@ -85,6 +85,13 @@ def test_entry_table_is_split_by_type_and_keeps_whole_resources(spark, tmp_path)
     assert [json.loads(text) for (text,) in resources] == [entry["resource"] for entry in entries]
 
 
+def test_both_models_can_share_the_entry_table(spark, odd_dir, tmp_path):
+    entries = write_entry_table(read_bundles(spark, odd_dir), str(tmp_path))
+    only_patients = entries.where("type_folder = 'PATIENT'")
+    assert_same_rows(patients(only_patients), stated_rows("silver_patients", odd_dir))
+    assert_same_rows(conditions(entries), stated_rows("silver_conditions", odd_dir))
+
+
 def test_entries_of_any_shape_give_a_row(spark):
     rows = resource_entries(bronze_of(spark, bundle(None, 7, [], {"resource": "text"})))
     assert_same_rows(rows.select("entry_pos", "resource_type"), [(n, None) for n in range(4)])

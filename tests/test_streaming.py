@@ -7,13 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from chartlake.cli import JOBS
+from chartlake.incremental.history import StatusHistory
 from chartlake.plans import streams
 from chartlake.sources.bronze import BronzeTable
 from chartlake.sources.catalog import Sources
 from chartlake.sources.stages import stream_folder
 from chartlake.sources.tables import KeyedTable, Table
 from chartlake.streaming import batches, feeds
-from tests.builders import bundle, bundle_row, condition, patient, write_tables
+from tests.builders import arrow_table, bundle, bundle_row, condition, day, patient, write_tables
 from tests.compare import assert_same_rows, source_rows, stated_rows
 from tests.plain_loader import refusal
 
@@ -74,6 +75,30 @@ def test_folder_streams_into_bronze_and_on_into_silver(spark, tmp_path):
     assert_same_rows(current.read().select("patient_id", "records"), [("p", 1), ("q", 1)])
 
 
+def test_a_running_stream_lets_a_late_bundle_move_and_undo_a_change(spark, tmp_path):
+    def deliver(key, status, modified):
+        text = bundle(patient("p"), condition("c", clinicalStatus=status))
+        hidden = arrivals / f".{key}"
+        pq.write_table(arrow_table("bundles", [bundle_row(key, text, modified)]), hidden)
+        hidden.rename(arrivals / f"{key}.parquet")
+        # The first wait may end on a look at the folder that began before the file arrived.
+        for _ in range(2):
+            query.processAllAvailable()
+        return history.changes().select("changed_at", "new_status")
+
+    arrivals, history = tmp_path / "bundles.parquet", StatusHistory(spark, f"{tmp_path}/history")
+    arrivals.mkdir()
+    bundles = Sources(spark, str(tmp_path)).stream("bundles")
+    query = feeds.track_statuses(bundles, history, interval="1 second")
+    try:
+        assert_same_rows(deliver(1, "active", 1), [])
+        assert_same_rows(deliver(2, "resolved", 3), [(day(3), "RESOLVED")])
+        assert_same_rows(deliver(3, "resolved", 2), [(day(2), "RESOLVED")])
+        assert_same_rows(deliver(4, "resolved", 1), [])
+    finally:
+        query.stop()
+
+
 def test_no_clear_value_reaches_the_masked_table_or_its_state(spark, tmp_path):
     folder = write_tables(tmp_path, bundles=[bundle_row(1, bundle(patient("p")))])
     streams.stream_masked_patients(spark, folder, f"{tmp_path}/target")
