@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.masking.policies import PUBLIC_ROLE, Masks
+from chartlake.masking.policies import PUBLIC_ROLE, MaskingPolicy, Masks
 from chartlake.masking.views import mask_by_row
 from chartlake.operators.sequences import Sequences, previous_value
 from chartlake.operators.skew import salted_join
@@ -19,6 +19,7 @@ def reads_with_roles(statements: DataFrame) -> DataFrame:
         .select(
             "statement_id",
             "session_id",
+            "issued_at",
             F.coalesce("current_role", F.lit(PUBLIC_ROLE)).alias("role_name"),
             "patient_id",
         )
@@ -28,7 +29,7 @@ def reads_with_roles(statements: DataFrame) -> DataFrame:
 def answer_reads(statements: DataFrame, patients: DataFrame, masks: Masks) -> DataFrame:
     """Each read with ``found`` and the patient's columns as its role saw them, or else nulls."""
     known = patients.withColumn("found", F.lit(True))
-    reads = reads_with_roles(statements)
+    reads = reads_with_roles(statements).drop("issued_at")
     answers = salted_join(reads, known, ["patient_id"], "statement_id", "left")
     found = F.col("found").isNotNull()
     values = [name for name in patients.columns if name != "patient_id"]
@@ -37,3 +38,21 @@ def answer_reads(statements: DataFrame, patients: DataFrame, masks: Masks) -> Da
         found.alias("found"),
         *(F.when(found, F.col(name)).alias(name) for name in values),
     )
+
+
+def disclosures(
+    statements: DataFrame, patients: DataFrame, column: str, policy: MaskingPolicy
+) -> DataFrame:
+    """Per patient with a value in ``column``, the reads to which ``policy`` showed it clear."""
+    shown = (
+        reads_with_roles(statements)
+        .where(F.col("role_name").isin(*policy.allowed_roles))
+        .groupBy("patient_id")
+        .agg(
+            F.count("*").alias("clear_reads"),
+            F.count_distinct("session_id").alias("sessions"),
+            F.min("issued_at").alias("first_read_at"),
+            F.max("issued_at").alias("last_read_at"),
+        )
+    )
+    return shown.join(patients.where(F.col(column).isNotNull()), "patient_id", "left_semi")

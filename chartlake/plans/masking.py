@@ -10,7 +10,7 @@ from chartlake.masking.policies import (
     patient_masks,
     template_policy,
 )
-from chartlake.masking.sessions import answer_reads
+from chartlake.masking.sessions import answer_reads, disclosures
 from chartlake.masking.views import publish_masked_view, read_as, read_as_each
 from chartlake.models.extract import Extract
 from chartlake.models.patient_fields import IDENTIFIER_TYPES
@@ -116,6 +116,13 @@ def session_role_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_reads(sources.read("session_statements"), ssns, patient_masks())
 
 
+def ssn_disclosures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account to each patient for how often, and when, their ssn was shown in the clear."""
+    sources, column = Sources(spark, data_dir), "patient_ssn"
+    ssns = patients(sources.read("bundles"), [column])
+    return disclosures(sources.read("session_statements"), ssns, column, patient_masks()[column])
+
+
 def masked_value_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find patients whose masked values can be read from fields that stay clear."""
     return audits.value_leaks(read_bundles(spark, data_dir))

@@ -93,6 +93,12 @@ def condition_prevalence_by_city(spark: SparkSession, data_dir: str) -> DataFram
     return population.prevalence_by_city(extract.patients, extract.conditions)
 
 
+def conditions_by_city_of_the_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count patients per code by where they lived when it was first reported, not after a move."""
+    extract = Extract.of(read_bundles(spark, data_dir), ["patient_city"], ["condition_cd"])
+    return population.new_patients_by_city_of_the_time(extract.records, extract.conditions)
+
+
 def conditions_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count patients per code, sex and ten-year band of their age at first onset."""
     extract = Extract.of(

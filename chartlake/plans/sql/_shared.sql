@@ -194,6 +194,13 @@ condition_cases AS (
     WHERE patient_id IS NOT NULL AND condition_id IS NOT NULL AND condition_cd IS NOT NULL
     GROUP BY ALL
 ),
+replayed AS (
+    SELECT statement_id, session_id, issued_at, kind, patient_id,
+        coalesce(last_value(if(kind = 'use_role', role_name, NULL) IGNORE NULLS) OVER (
+            PARTITION BY session_id ORDER BY issued_at, statement_id
+        ), 'PUBLIC') AS role_name
+    FROM (SELECT DISTINCT * FROM session_statements)
+),
 policies AS (
     SELECT DISTINCT ON (upper(policy_name)) * REPLACE (upper(policy_name) AS policy_name)
     FROM (

@@ -6,6 +6,7 @@ WITH affected AS (
 )
 SELECT *,
     patients / city_patients AS prevalence,
-    prevalence * (SELECT count(*) FROM known_patients)
-        / sum(patients) OVER (PARTITION BY condition_cd) AS relative_prevalence
+    prevalence / (
+        sum(patients) OVER (PARTITION BY condition_cd) / (SELECT count(*) FROM known_patients)
+    ) AS relative_prevalence
 FROM affected

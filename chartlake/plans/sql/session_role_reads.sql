@@ -1,10 +1,3 @@
-WITH replayed AS (
-    SELECT statement_id, session_id, kind, patient_id,
-        coalesce(last_value(if(kind = 'use_role', role_name, NULL) IGNORE NULLS) OVER (
-            PARTITION BY session_id ORDER BY issued_at, statement_id
-        ), 'PUBLIC') AS role_name
-    FROM (SELECT DISTINCT * FROM session_statements)
-)
 SELECT statement_id, session_id, role_name, replayed.patient_id,
     known.patient_id IS NOT NULL AS found,
     CASE WHEN found THEN if(role_name = 'SYSADMIN', patient_ssn, '***PII MASKED***') END

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.dates import completed_years
 from chartlake.functions.variants import to_number
+from chartlake.models.bundles import record_recency
 from chartlake.models.conditions import first_onsets, patient_codes
 from chartlake.models.patient_fields import present_pivoted
 from chartlake.models.patients import identified
 from chartlake.operators.choose import most_frequent
+from chartlake.operators.sequences import Sequences, previous_value
 from chartlake.reports.dashboard import described_counts
 
 _DEMOGRAPHIC_GROUP = ("patient_core_race", "patient_core_ethnicity")
@@ -42,6 +44,33 @@ def prevalence_by_city(patients: DataFrame, conditions: DataFrame) -> DataFrame:
     )
 
 
+def new_patients_by_city_of_the_time(records: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Patients per code and the city that they lived in when the code was first reported.
+
+    That is the city of their newest record written up to then; null if there was none yet. Records
+    and first reports are put on one timeline per patient, which needs no range join.
+    """
+    residences = (
+        identified(records)
+        .groupBy("patient_id", "modified_at")
+        .agg(F.max_by(F.struct("patient_city"), record_recency()).alias("residence"))
+    )
+    first_reports = (
+        conditions.dropna(subset=["patient_id", "condition_cd"])
+        .groupBy("patient_id", "condition_cd")
+        .agg(F.min("modified_at").alias("modified_at"))
+    )
+    # A residence has no code, and so comes before the reports of the same instant.
+    events = residences.unionByName(first_reports, allowMissingColumns=True)
+    return (
+        Sequences.of(events, ["patient_id"], ["modified_at", "condition_cd"])
+        .scan(home=previous_value(F.col("residence")))
+        .rows.where(F.col("condition_cd").isNotNull())
+        .groupBy("home.patient_city", "condition_cd")
+        .agg(F.count("*").alias("new_patients"))
+    )
+
+
 def age_bands(patients: DataFrame, conditions: DataFrame, top_band: int = 90) -> DataFrame:
     """Patients per code, sex and decade of age at first onset; null where there is no such age."""
     birth, onset = F.col("patient_birth_dt"), F.col("first_onset")
