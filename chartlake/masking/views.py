@@ -26,7 +26,10 @@ def mask_by_row(rows: DataFrame, masks: Masks, role_column: str) -> DataFrame:
 
 
 def publish_masked_view(rows: DataFrame, masks: Masks, name: str) -> None:
-    """Publish one view that answers according to ``use_role``, and reset the role to PUBLIC."""
+    """Publish one view that answers according to ``use_role``, and reset the role to PUBLIC.
+
+    ``rows`` may come from another view, but not from one of the same ``name``.
+    """
     spark, clear = rows.sparkSession, _quoted(f"{name}_unmasked")
     rows.createOrReplaceTempView(clear)
     use_role(spark, PUBLIC_ROLE)

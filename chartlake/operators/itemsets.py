@@ -104,6 +104,7 @@ def frequent_sets(members: DataFrame, min_groups: int) -> DataFrame:
         # A frequent set with one item more would have that many frequent subsets at this level.
         if frequent.count() < len(levels) + 1:
             break
+        # Against a stored table Spark joins by its true size, and splits a hot set's partition.
         siblings = (
             held.join(frequent, itemset, "left_semi")
             .groupBy("group", "prefix")

@@ -62,10 +62,13 @@ def path_census(bronze: DataFrame) -> DataFrame:
                 occurrences.update(found)
                 bundles.update(distinct.keys())
                 first_seen.update(distinct)
-            rows = [
-                (key[0], key[1], _KINDS[key[2]], count, bundles[key], first_seen[key])
-                for key, count in occurrences.items()
-            ]
+            rows = []
+            for key, count in occurrences.items():
+                resource_type, path, kind = key
+                # JSON may escape half a surrogate pair, which Spark too reads as a question mark.
+                path = path.encode(errors="replace")
+                tallies = count, bundles[key], first_seen[key]
+                rows.append((resource_type, path, _KINDS[kind], *tallies))
             yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_TALLY)))
 
     texts = bronze.withColumns(

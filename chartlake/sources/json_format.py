@@ -70,7 +70,7 @@ def parse_files(files: DataFrame, file_format: JsonFormat = STRICT) -> DataFrame
 
 
 def _with_text(files: DataFrame, file_format: JsonFormat) -> DataFrame:
-    """Add the unpacked bytes as ``raw``, and as ``text`` where they are acceptable UTF-8."""
+    """Add the unpacked bytes as ``text`` where they are acceptable UTF-8."""
     raw = F.col("content")
     if file_format.compression != "none":
         is_packed = F.col("file_name").endswith(".gz") | F.lit(file_format.compression == "gzip")
@@ -80,18 +80,19 @@ def _with_text(files: DataFrame, file_format: JsonFormat) -> DataFrame:
     rows = evaluate_once(files, "raw", raw.cast("string"))
     to_text = F.make_valid_utf8 if file_format.replace_invalid_utf8 else F.try_validate_utf8
     rows = evaluate_once(rows, "text", to_text("raw"))
-    return rows.withColumn("had_bad_utf8", ~F.col("text").eqNullSafe(F.col("raw")))
+    flags = {"unreadable": F.isnull("raw"), "had_bad_utf8": ~F.equal_null("text", "raw")}
+    return rows.withColumns(flags).drop("raw")
 
 
 def _with_documents(rows: DataFrame, file_format: JsonFormat) -> DataFrame:
-    """Add the file's ``texts`` and, element for element, their ``documents`` or nulls."""
+    """Replace ``text`` by its ``texts`` and, element for element, their ``documents`` or nulls."""
     rows = with_parsed(rows, "text", "whole")
     failed = F.col("whole").isNull()
-    texts, documents = F.array("text"), F.array("whole")
+    texts, documents = F.when(F.isnotnull("text"), F.array("text")), F.array("whole")
     if file_format.document_per_line:
         lines = F.filter(F.split("text", "\n"), lambda line: ~json_text.is_blank(line))
         texts = F.when(failed, lines).otherwise(texts)
-    rows = rows.withColumns({"texts": texts, "had_duplicate_key": F.lit(False)})
+    rows = rows.withColumns({"texts": texts, "had_duplicate_key": F.lit(False)}).drop("text")
     reparsed = F.transform("texts", lambda text: json_text.parse_strict(text))
     if file_format.document_per_line:
         documents = F.when(failed, reparsed).otherwise(documents)
@@ -118,11 +119,11 @@ def _all_well_formed() -> Column:
 
 def _refusal() -> Column:
     return (
-        F.when(F.col("raw").isNull(), "UNREADABLE")
-        .when(F.col("text").isNull(), "BAD_UTF8")
+        F.when(F.col("unreadable"), "UNREADABLE")
+        .when(F.col("texts").isNull(), "BAD_UTF8")
         .when(
             _any_unparsed() | (F.array_size("documents") == 0),
-            F.when(json_text.is_blank(F.col("text")), "EMPTY")
+            F.when(F.forall("texts", json_text.is_blank), "EMPTY")
             .when(_all_well_formed(), "DUPLICATE_KEY")
             .otherwise("MALFORMED"),
         )
@@ -135,7 +136,7 @@ def _without_null_fields(rows: DataFrame) -> DataFrame:
     def strings(texts: str) -> Column:
         return json_text.count_strings(F.array_join(texts, " "))
 
-    affected = F.col("reason").isNull() & F.col("text").contains("null")
+    affected = F.col("reason").isNull() & F.exists("texts", lambda text: text.contains("null"))
     stripped = F.when(affected, F.transform("texts", json_text.strip_null_fields))
     rows = evaluate_once(rows, "stripped", stripped.otherwise(F.col("texts")))
     changed = F.col("stripped") != F.col("texts")

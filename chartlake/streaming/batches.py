@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chartlake.session import SMALL_FILE_SETTINGS, is_local, session_settings
@@ -48,13 +48,18 @@ def start_batches(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(**trigger)
-    spark = stream.sparkSession
-    defaults = SMALL_FILE_SETTINGS | ({} if is_local(spark) else _CLUSTER_SETTINGS)
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    with session_settings(spark, unset):
+    with session_settings(stream.sparkSession, _default_settings(stream.sparkSession)):
         return writer.start(checkpointLocation=f"{table.path}/_progress")
 
 
+def _default_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings that a stream starts with where the session has made no choice."""
+    # Spark cannot merge a stream's state partitions, and one machine has no use for 200 of them.
+    local = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = SMALL_FILE_SETTINGS | (local if is_local(spark) else _CLUSTER_SETTINGS)
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop every row whose ``keys`` have been seen, however long ago. Only keys are kept as state.
 

@@ -43,6 +43,11 @@ def test_census_reaches_any_depth(spark):
     )
 
 
+def test_census_survives_half_a_surrogate_pair_in_a_key(spark):
+    census = path_census(bronze_of(spark, '{"entry": [{"resource": {"a\\ud800": 1}}]}'))
+    assert_same_rows(census.select("path", "kind"), [("a?", "number")])
+
+
 def test_schemas_merge_and_fall_back_to_variant(spark):
     resources = [
         {"resourceType": "X", "n": 1, "mixed": [1], "none": None, "OBJECT<VOID>": {"a": True}},
