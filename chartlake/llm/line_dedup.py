@@ -129,29 +129,30 @@ def _total(chars: Column) -> Column:
 
 
 def _judged_runs(sequences: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """The shortest ``run`` that counts from each offset, and whether it starts earlier too."""
+    """Each ``run`` of up to ``min_lines`` lines that counts, and whether it starts earlier too.
 
-    def lines_needed(_: Column, offset: Column) -> Column:
+    A longer repeated run is the union of such runs.
+    """
+
+    def lengths_that_count(_: Column, offset: Column) -> Column:
         available = F.least(F.size("chars") - offset, F.lit(min_lines))
-        enough = F.filter(
+        return F.filter(
             F.sequence(F.lit(1), available),
             lambda n: (n == min_lines) | (_total(F.slice("chars", offset + 1, n)) >= min_chars),
         )
-        return F.get(enough, 0)
-
-    needs = F.posexplode(F.transform("chars", lines_needed)).alias("offset", "lines")
-    starts = sequences.select("sequence", "earliest", needs)
-    ranked = suffix_array(sequences).join(starts, ["sequence", "offset"])
-
-    # A suffix opens an interval unless it shares its whole run with the suffix before it.
-    opens = F.coalesce(F.col("lcp") < F.col("lines"), F.lit(True)).cast("long")
-    intervals = store(
-        with_prefix_sums(ranked, [], ["rank"], opened=opens)
-        .where(F.col("lines").isNotNull())
-        .withColumn("interval", F.col("opened") + opens)
+
+    lengths = F.posexplode(F.transform("chars", lengths_that_count)).alias("offset", "lengths")
+    runs = (
+        suffix_array(sequences)
+        .join(sequences.select("sequence", "earliest", lengths), ["sequence", "offset"])
+        .withColumn("lines", F.explode("lengths"))
     )
+    # Among the runs of one length, each opens an interval unless the suffix before has it too.
+    opens = (F.col("lcp") < F.col("lines")).cast("long")
+    numbered = with_prefix_sums(runs.drop("lengths"), ["lines"], ["rank"], opened=opens)
+    intervals = store(numbered.withColumn("interval", F.col("opened") + opens))
     place = F.struct("earliest", "offset")
-    judged = with_group_values(intervals, ["interval"], "rank", first=F.min(place))
+    judged = with_group_values(intervals, ["lines", "interval"], "rank", first=F.min(place))
     run = F.struct("offset", "lines", (place != F.col("first")).alias("is_copy"))
     return judged.select("sequence", run.alias("run"))
 

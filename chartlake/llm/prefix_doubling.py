@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from chartlake.llm.frames import store, with_prefix_sums
 
+_LOWEST = -(2**63)
+
 
 def suffix_array(sequences: DataFrame) -> DataFrame:
     """Sort all suffixes of (``sequence``, ``symbols``), both non-negative and the first unique.
@@ -28,7 +30,8 @@ def _in_sequence() -> WindowSpec:
 
 def _ahead(column: str, distance: int) -> Column:
     """The column's value at a later offset, or the sequence's terminator."""
-    return F.coalesce(F.lead(column, distance).over(_in_sequence()), -1 - F.col("sequence"))
+    terminator = F.col("sequence") + _LOWEST
+    return F.coalesce(F.lead(column, distance).over(_in_sequence()), terminator)
 
 
 def _sorted_suffixes(sequences: DataFrame) -> DataFrame:
