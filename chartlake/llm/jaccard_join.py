@@ -5,8 +5,8 @@
    its credits on segments that no other set has, has no partner. Most sets end here.
 3. The rest are indexed by their segments and one-deletion neighbourhoods, and each spends its
    credits on the shortest lists.
-4. Each probe is verified against the most typical set of its list. This joins a large group of
-   near copies at a linear cost.
+4. The most typical set of a list leads it, and each set is verified against the leader that it
+   meets most often. This joins a large group of near copies at a linear cost.
 5. Every other pair of a probe and a member of its list is verified, unless it is connected already.
 
 No link that could change a component is skipped, and every link is verified on the words.
@@ -78,10 +78,9 @@ class JaccardJoin:
         contenders = store(texts.join(screened.where(F.size("bands") > 0), "node"))
         entries = _with_leaders(store(_index(contenders, search)))
 
-        nearby = _distinct_pairs(entries.where("is_probe"), "node", "leader")
-        first = _verify(nearby, contenders, search)
+        first = _verify(_likeliest_pairs(entries), contenders, search)
         stars = connected_components(first.where("linked"), "one", "other")
-        remaining = _unconnected_pairs(entries, stars, percent)
+        remaining = _unconnected_pairs(entries.where("is_read"), stars, percent)
         second = _verify(remaining.join(first, ["one", "other"], "left_anti"), contenders, search)
 
         links = stars.union(second.where("linked").select("one", "other"))
@@ -204,12 +203,20 @@ def _with_leaders(entries: DataFrame) -> DataFrame:
     """The entries of the lists in which two sets meet, with the most typical listed one."""
     lists = entries.groupBy("key").agg(
         F.max_by("node", F.when(F.col("is_listed"), F.col("typical"))).alias("leader"),
-        (F.bool_or("is_probe") & (F.min("node") < F.max("node"))).alias("is_read"),
+        F.bool_or("is_probe").alias("is_read"),
+        (F.min("node") < F.max("node")).alias("is_shared"),
     )
-    leaders = store(lists.where(F.col("is_read") & F.col("leader").isNotNull()).drop("is_read"))
+    leaders = store(lists.where(F.col("is_shared") & F.col("leader").isNotNull()).drop("is_shared"))
     return store(entries.drop("typical").join(leaders, "key"))
 
 
+def _likeliest_pairs(entries: DataFrame) -> DataFrame:
+    """Each set with the other set that leads the most of its lists."""
+    meetings = entries.where(F.col("node") != F.col("leader")).groupBy("node", "leader").count()
+    likeliest = meetings.groupBy("node").agg(F.max_by("leader", "count").alias("leader"))
+    return _distinct_pairs(likeliest, "node", "leader")
+
+
 def _distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
     ends = F.least(one, other).alias("one"), F.greatest(one, other).alias("other")
     return rows.where(F.col(one) != F.col(other)).select(*ends).distinct()
