@@ -1,3 +1,10 @@
 """Clinical FHIR bundles on Spark: from staged JSON files to masked models and reports."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Task code travels with each job, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

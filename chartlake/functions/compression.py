@@ -9,8 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def gunzip(content: Column, max_bytes: int) -> Column:
-    """The decompressed bytes; null if the data is broken or unpacks to over ``max_bytes``."""
+def gunzip(content: Column, max_bytes: int | None = None) -> Column:
+    """The decompressed bytes; null if the data is broken.
+
+    Unpacking stops soon after ``max_bytes``, so a longer result is incomplete.
+    """
 
     def unpack(packed: bytes | None) -> bytes | None:
         if not packed:
@@ -20,8 +23,8 @@ def gunzip(content: Column, max_bytes: int) -> Column:
             with gzip.GzipFile(fileobj=io.BytesIO(packed)) as stream:
                 while block := stream.read(io.DEFAULT_BUFFER_SIZE * 8):
                     unpacked += block
-                    if len(unpacked) > max_bytes:
-                        return None
+                    if max_bytes is not None and len(unpacked) > max_bytes:
+                        break
         except (OSError, EOFError, zlib.error):
             return None
         return bytes(unpacked)

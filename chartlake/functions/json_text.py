@@ -6,7 +6,19 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Spark recurses per level of a variant, and overflows its default stack soon after this depth.
+# It offers no setting for the length of a key.
+MAX_DEPTH = 1000
+MAX_KEY_LENGTH = 50_000
+
+_UNLIMITED = str(2**31 - 1)
+_STRICT_SYNTAX = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
+    "maxNestingDepth": str(MAX_DEPTH + 1),
+}
 
 # Possessive quantifiers keep these patterns linear and off the stack for strings of any length.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -23,22 +35,50 @@ def _sealed(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
 
 
-def parse_sealed(text: Column) -> Column:
+def parse_sealed(text: Column, stop_if_too_complex: bool = False) -> Column:
     """A variant array that starts with the parsed ``text``.
 
-    It is null unless ``text`` is exactly one RFC 8259 value without repeated keys.
+    It is null unless ``text`` is exactly one RFC 8259 value without repeated keys. The fast parser
+    also refuses very long strings and numbers, so whatever it refuses is parsed again without
+    those limits.
     """
 
     def is_intact(parsed: Column) -> Column:
         return F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(text)
 
+    unlimited = F.to_variant_object(F.from_json(_sealed(text), "array<variant>", _STRICT_SYNTAX))
+    attempts = [F.try_parse_json(_sealed(text)), unlimited]
+    if stop_if_too_complex:
+        problem = f"over {MAX_DEPTH} levels or {MAX_KEY_LENGTH} characters in a key; its MD5 is "
+        stop = F.raise_error(F.concat(F.lit(f"a document has {problem}"), F.md5(text)))
+        attempts.append(F.when(is_too_complex(text), stop))
     # Filtering a one-element array lets the test and the result share one parse.
-    return F.get(F.filter(F.array(F.try_parse_json(_sealed(text))), is_intact), 0)
+    return F.get(F.filter(F.array(F.coalesce(*attempts)), is_intact), 0)
 
 
-def parse_strict(text: Column, path: str = "$", data_type: str = "variant") -> Column:
+def parse_strict(
+    text: Column, path: str = "$", data_type: str = "variant", stop_if_too_complex: bool = False
+) -> Column:
     """The value at ``path``; null unless ``text`` is one RFC 8259 value without repeated keys."""
-    return F.try_variant_get(parse_sealed(text), "$[0]" + path[1:], data_type)
+    return F.try_variant_get(parse_sealed(text, stop_if_too_complex), "$[0]" + path[1:], data_type)
+
+
+def is_too_complex(text: Column) -> Column:
+    """Whether ``text`` has balanced brackets, but nests too deeply or has too long a key."""
+    brackets = F.regexp_replace(text, rf'(?:{_STRING}|[^"\[\]{{}}]++)++', "")
+
+    def step(levels: Column, bracket: Column) -> Column:
+        level = levels[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.array(level, F.greatest(level, levels[1]))
+
+    keys = F.regexp_extract_all(text, F.lit(rf"({_STRING})\s*+:|{_STRING}"))
+    has_long_key = F.exists(keys, lambda key: F.length(key) > MAX_KEY_LENGTH + 2)
+    return F.aggregate(
+        F.split(brackets, ""),
+        F.lit([0, 0]),
+        step,
+        lambda levels: (levels[0] == 0) & ((levels[1] > MAX_DEPTH) | has_long_key),
+    )
 
 
 def is_well_formed(text: Column) -> Column:
@@ -72,27 +112,9 @@ def count_strings(text: Column) -> Column:
 def keep_last_keys(texts: Column) -> Column:
     """Rewrite an array of well-formed texts so that a repeated key keeps only its last value."""
 
-    # Everything is defined in here so that executors need no copy of this package.
-    class Written(str):
-        """JSON that is already text, which keeps numbers exactly as they were spelled."""
-
-    def write(value: object) -> str:
-        if isinstance(value, list):
-            return "[" + ",".join(map(write, value)) + "]"
-        return value if isinstance(value, Written) else json.dumps(value)
-
-    def write_object(fields: dict) -> Written:
-        members = (f"{json.dumps(key)}:{write(value)}" for key, value in fields.items())
-        return Written("{" + ",".join(members) + "}")
-
-    def rewrite(text: str) -> str | None:
-        try:
-            parsed = json.loads(
-                text, object_hook=write_object, parse_int=Written, parse_float=Written
-            )
-            return write(parsed)
-        except RecursionError:
-            return None
+    def rewrite(text: str) -> str:
+        hooks = {"object_hook": _write_object, "parse_int": _Written, "parse_float": _Written}
+        return _write(json.loads(text, **hooks))
 
     @F.arrow_udf("array<string>")
     def rewrite_batch(batch: pa.Array) -> pa.Array:
@@ -100,3 +122,25 @@ def keep_last_keys(texts: Column) -> Column:
         return pa.array(rewritten, pa.list_(pa.string()))
 
     return rewrite_batch(texts)
+
+
+class _Written(str):
+    """JSON that is already text, which keeps numbers exactly as they were spelled."""
+
+
+def _write_object(fields: dict) -> _Written:
+    members = (f"{json.dumps(key)}:{_write(value)}" for key, value in fields.items())
+    return _Written("{" + ",".join(members) + "}")
+
+
+def _write(value: object) -> str:
+    """A value whose objects are written already. Arrays may nest deeper than Python recurses."""
+    parts, pending = [], [value]
+    while pending:
+        item = pending.pop()
+        if isinstance(item, list):
+            separated = [part for member in reversed(item) for part in (_Written(","), member)]
+            pending += [_Written("]"), *separated[1:], _Written("[")]
+        else:
+            parts.append(item if isinstance(item, _Written) else json.dumps(item))
+    return "".join(parts)

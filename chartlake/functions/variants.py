@@ -13,8 +13,13 @@ _ANY_OBJECT = "map<string,struct<>>"
 
 
 def as_text(value: Column) -> Column:
-    """A variant as text: numbers in plain decimals without trailing zeros, containers as JSON."""
-    plain = F.call_function("format_number", value.try_cast("double"), F.lit(_PLAIN_DECIMAL))
+    """A variant as text: numbers in plain decimals without trailing zeros, containers as JSON.
+
+    A number with an exponent or over 38 digits is held as a double, and is null beyond its range.
+    """
+    number = value.try_cast("double")
+    finite = F.when(F.abs(number) < float("inf"), number)
+    plain = F.call_function("format_number", finite, F.lit(_PLAIN_DECIMAL))
     return F.when(F.schema_of_variant(value) == "DOUBLE", plain).otherwise(value.try_cast("string"))
 
 

@@ -7,6 +7,7 @@ from chartlake.models.bundles import record_recency
 from chartlake.models.conditions import per_coding
 from chartlake.models.extract import clinical_entries
 from chartlake.models.patients import identified
+from chartlake.operators.selection import kept_parts
 from chartlake.operators.skew import restricted_to
 from chartlake.sources.tables import VERSION, Table
 
@@ -25,6 +26,7 @@ class IncrementalReport:
     def __init__(self, spark: SparkSession, path: str, attribute: str):
         self.ledger = Table(spark, f"{path}/ledger")
         self.table = Table(spark, f"{path}/report")
+        self.counted = Table(spark, f"{path}/counted", "bundle_id bigint")
         self._attribute = attribute
         self._groups = [attribute, "condition_desc"]
 
@@ -37,17 +39,17 @@ class IncrementalReport:
         self.ledger.append(self._summarised(bundles), label)
         self._catch_up()
 
-    def refresh(self, bronze: DataFrame) -> DataFrame:
-        """Count in the bundles loaded since the last refresh, and return the groups that changed.
+    def add_new(self, bronze: DataFrame) -> None:
+        """Count in the bundles whose ids no earlier call has met, whenever they were loaded."""
+        self._add_last_recorded(bronze)
+        ids = bronze.select("bundle_id")
+        self.counted.append(ids.join(self.counted.read(), "bundle_id", "left_anti"))
+        self._add_last_recorded(bronze)
 
-        The rows of one ``loaded_at`` must appear in ``bronze`` together, as those of a load do.
-        """
+    def refresh(self, bronze: DataFrame) -> DataFrame:
+        """``add_new``, which also returns the groups that changed."""
         before = self.read() if self.table.exists() else None
-        if self.ledger.exists():
-            (counted_to,) = self.ledger.read().select(F.max(F.unix_micros("loaded_at"))).first()
-            if counted_to is not None:
-                bronze = bronze.where(F.col("loaded_at") > F.timestamp_micros(F.lit(counted_to)))
-        self.add(bronze)
+        self.add_new(bronze)
 
         after = self.read()
         before = after.limit(0) if before is None else before
@@ -67,6 +69,14 @@ class IncrementalReport:
         self.ledger.replace(_folded(self.ledger.read()))
         self._catch_up()
 
+    def _add_last_recorded(self, bronze: DataFrame) -> None:
+        """Count the bundles whose ids were recorded last, also if a stop came in between."""
+        version = self.counted.version()
+        if version and not self.ledger.has(label := f"counted-{version}"):
+            ids = self.counted.read_versioned().where(F.col(VERSION) == version).drop(VERSION)
+            self.ledger.append(list(map(self._summarised, kept_parts(bronze, ids))), label)
+        self._catch_up()
+
     def _summarised(self, bundles: DataFrame) -> DataFrame:
         entries = identified(clinical_entries(bundles, [self._attribute], ["condition_desc"]))
         record = F.struct(record_recency().alias("recency"), F.col(self._attribute).alias("value"))
@@ -112,7 +122,5 @@ class IncrementalReport:
 
 def _folded(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy("patient_id", "condition_desc").agg(
-        F.sum("rows").alias("rows"),
-        F.max("newest").alias("newest"),
-        F.max("loaded_at").alias("loaded_at"),
+        F.sum("rows").alias("rows"), F.max("newest").alias("newest")
     )

@@ -22,6 +22,7 @@ def patients_upsert_newest(
     current = CurrentPatients(spark, target or new_folder(spark, "current-patients"))
     if not current.table.exists():
         current.merge(sources.read("bundles"))
+    current.table.compact_if_fragmented()
     before = current.table.version()
     current.merge(staged_documents(sources.read("landing_files")), staged=True)
     return current.since(before)
@@ -38,6 +39,7 @@ def conditions_upsert_newest(
     current = CurrentConditions(spark, target or new_folder(spark, "current-conditions"))
     if not current.table.exists():
         current.merge(bronze.where(~is_recent))
+    current.table.compact_if_fragmented()
     before = current.table.version()
     current.merge(bronze.where(is_recent))
     return current.since(before)
@@ -61,5 +63,5 @@ def report_incremental_refresh(
     bronze = read_bundles(spark, data_dir)
     report = IncrementalReport(spark, target or new_folder(spark, "city-report"), "patient_city")
     if not report.ledger.exists():
-        report.add(bronze.where(F.col("loaded_at") < first_build_until))
+        report.add_new(bronze.where(F.col("loaded_at") < first_build_until))
     return report.refresh(bronze)

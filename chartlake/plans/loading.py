@@ -1,18 +1,23 @@
 """Jobs that list, check and load staged files, and look after the bronze table.
 
 Every load also stores the files that it skips, with the reason: see ``BronzeTable.quarantine``.
+Run again with the same ``target``, a load adds only new uploads and reports on all given ones.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.functions.json_text import count_fields
 from chartlake.functions.variants import text_at
 from chartlake.models.bundles import describe_documents
 from chartlake.operators.choose import preview
+from chartlake.operators.selection import kept_parts
 from chartlake.sources.allowlists import account_identifiers
 from chartlake.sources.bronze import (
     DOCUMENT,
+    SAME_UPLOAD,
     BronzeTable,
     check_error_mode,
     refused_files,
@@ -25,40 +30,50 @@ from chartlake.sources.tables import Table
 from chartlake.workspace import materialize, new_folder
 
 
-def _loaded(files: DataFrame, target: str | None, file_format: JsonFormat) -> BronzeTable:
-    spark = files.sparkSession
+def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Sources(spark, data_dir).read("landing_files")
+
+
+def _load_and_report(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None,
+    file_format: JsonFormat,
+    report: Callable[[BronzeTable], DataFrame],
+    folder: str | None = None,
+) -> DataFrame:
+    """Load the files that bronze lacks, and return the rows of ``report`` for the given files."""
     bronze = BronzeTable(spark, target or new_folder(spark, "bronze"))
-    bronze.load(files, file_format)
-    return bronze
+    files = bronze.uploads_in(folder) if folder else _staged(spark, data_dir)
+    holds_others = bronze.table.exists()
+    bronze.load_new(files, file_format, identity=SAME_UPLOAD)
+    rows = report(bronze)
+    return rows.join(files.select("upload_id"), "upload_id") if holds_others else rows
 
 
-def _staged(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    return read_folder(spark, folder) if folder else Sources(spark, data_dir).read("landing_files")
+def _described(*columns: Column | str) -> Callable[[BronzeTable], DataFrame]:
+    return lambda bronze: describe_documents(bronze.documents()).select("upload_id", *columns)
 
 
 def stage_directory_listing(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """List the JSON files of each landing area, or of ``folder``, with size, time and checksum."""
-    files = read_folder(spark, folder) if folder else Sources(spark, data_dir).scan("landing_files")
-    return directory_listing(files)
+    return directory_listing(read_folder(spark, folder) if folder else _staged(spark, data_dir))
 
 
 def bronze_load_skip_file(
     spark: SparkSession, data_dir: str, target: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Load the staged files, or those of ``folder``, strictly; tell for each if it was skipped."""
-    bronze = _loaded(_staged(spark, data_dir, folder), target, STRICT)
-    loaded = describe_documents(bronze.documents()).select(
-        "upload_id",
-        F.col("source_file").alias("file_name"),
-        F.lit("LOADED").alias("status"),
-        "root_kind",
-        "patient_id",
-        "entry_count",
-    )
-    skipped = bronze.quarantine().select("upload_id", "file_name", F.lit("SKIPPED").alias("status"))
-    return loaded.unionByName(skipped, allowMissingColumns=True)
+
+    def outcomes(bronze: BronzeTable) -> DataFrame:
+        name, status = F.col("source_file").alias("file_name"), F.lit("LOADED").alias("status")
+        loaded = _described(name, status, "root_kind", "patient_id", "entry_count")(bronze)
+        skipped = bronze.quarantine().selectExpr("upload_id", "file_name", "'SKIPPED' AS status")
+        return loaded.unionByName(skipped, allowMissingColumns=True)
+
+    return _load_and_report(spark, data_dir, target, STRICT, outcomes, folder)
 
 
 def bronze_load_resume(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -86,35 +101,30 @@ def load_strip_outer_array(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Load files that wrap many bundles in an array, as one bronze row per element."""
-    bronze = _loaded(_staged(spark, data_dir), target, JsonFormat(strip_outer_array=True))
-    return describe_documents(bronze.documents()).select(
-        "upload_id", "position", "root_kind", "patient_id", "entry_count"
-    )
+    report = _described("position", "root_kind", "patient_id", "entry_count")
+    return _load_and_report(spark, data_dir, target, JsonFormat(strip_outer_array=True), report)
 
 
 def load_multi_document_files(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Load files with one document per line next to ordinary ones: all of a file or nothing."""
-    bronze = _loaded(_staged(spark, data_dir), target, JsonFormat(document_per_line=True))
-    return describe_documents(bronze.documents()).select(
-        "upload_id", "position", "file_documents", "patient_id", "entry_count"
-    )
+    report = _described("position", "file_documents", "patient_id", "entry_count")
+    return _load_and_report(spark, data_dir, target, JsonFormat(document_per_line=True), report)
 
 
 def load_lenient_format(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load with repeated keys and invalid UTF-8 repaired, and mark the files that needed it."""
     lenient = JsonFormat(replace_invalid_utf8=True, allow_duplicate_keys=True)
-    bronze, document = _loaded(_staged(spark, data_dir), target, lenient), F.col(DOCUMENT)
-    return describe_documents(bronze.documents()).select(
-        "upload_id",
+    report = _described(
         "had_bad_utf8",
         "had_duplicate_key",
         "patient_id",
-        text_at(document, "$.entry[0].resource.name[0].family").alias("family"),
-        text_at(document, "$.entry[0].resource.gender").alias("gender"),
+        text_at(F.col(DOCUMENT), "$.entry[0].resource.name[0].family").alias("family"),
+        text_at(F.col(DOCUMENT), "$.entry[0].resource.gender").alias("gender"),
         "entry_count",
     )
+    return _load_and_report(spark, data_dir, target, lenient, report)
 
 
 def load_strip_null_values(
@@ -122,28 +132,25 @@ def load_strip_null_values(
 ) -> DataFrame:
     """Load documents without their null fields, and show what is left of each."""
     stripping = JsonFormat(strip_null_values=True, keep_text=True)
-    return (
-        _loaded(_staged(spark, data_dir), target, stripping)
-        .documents()
-        .withColumn("document", F.col("content").cast("string"))
-        .withColumn("fields_kept", count_fields(F.col("document")))
-        .select("upload_id", "fields_removed", "fields_kept", "document")
-    )
+    text = F.col("content").cast("string")
+    kept = count_fields(text).alias("fields_kept")
+    report = _described("fields_removed", kept, text.alias("document"))
+    return _load_and_report(spark, data_dir, target, stripping, report)
 
 
 def bronze_preview(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """Show the first bronze rows, unchanged and the same on every run."""
-    return preview(Sources(spark, data_dir).scan("bundles"), "bundle_id", size)
+    return preview(Sources(spark, data_dir).read("bundles"), "bundle_id", size)
 
 
 def bronze_compact_repeats(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Write bronze without the documents loaded more than once, which inflate condition counts."""
-    bronze = Sources(spark, data_dir).scan("bundles")
+    bronze = Sources(spark, data_dir).read("bundles")
     kept = materialize(repeated_documents(bronze))
     compacted = Table(spark, target or new_folder(spark, "compacted-bronze"))
-    compacted.replace(bronze.join(kept, "bundle_id", "left_semi"))
+    compacted.replace(kept_parts(bronze, kept.select("bundle_id")))
     return kept
 
 

@@ -1,18 +1,21 @@
 """The bronze layer: one semi-structured document per row, with the file that it came from."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, VariantType
 
 from chartlake.functions.json_text import parse_strict
-from chartlake.operators.choose import first_per_key
 from chartlake.operators.flatten import unnest, with_parsed
-from chartlake.operators.skew import restricted_to, salted_join
+from chartlake.operators.selection import kept_parts
+from chartlake.operators.skew import salted_join
 from chartlake.sources.json_format import STRICT, JsonFormat, parse_files
 from chartlake.sources.paths import matching_paths
+from chartlake.sources.stages import read_folder
 from chartlake.sources.tables import VERSION, WRITE_FOLDERS, Table
+from chartlake.workspace import materialize
 
 DOCUMENT = "json_string"
 ERROR_MODES = ("skip_file", "abort")
@@ -45,9 +48,13 @@ def holds_variants(bronze: DataFrame) -> bool:
 
 
 def document_at(bronze: DataFrame, path: str = "$", data_type: str = "variant") -> Column:
-    """The value at ``path`` of each document, however stored; null for unparsable ones."""
-    read = F.try_variant_get if holds_variants(bronze) else parse_strict
-    return read(F.col(DOCUMENT), path, data_type)
+    """The value at ``path`` of each document, however stored; null for unparsable ones.
+
+    Text that is beyond the parser stops the job, as it may be a sound bundle.
+    """
+    if holds_variants(bronze):
+        return F.try_variant_get(DOCUMENT, path, data_type)
+    return parse_strict(F.col(DOCUMENT), path, data_type, stop_if_too_complex=True)
 
 
 def document_text(bronze: DataFrame) -> Column:
@@ -96,6 +103,12 @@ class BronzeTable:
         skipped = self.table.read().where(F.col("status") == "SKIPPED")
         return skipped.withColumnRenamed("source_file", "file_name").select(*_QUARANTINE_COLUMNS)
 
+    def uploads_in(self, folder: str) -> DataFrame:
+        """The files of a folder, under the ids that this table knows them by, or later ones."""
+        stored = self.table.read().withColumnRenamed("source_file", "file_name")
+        known = stored.withColumn("upload_id", F.coalesce("upload_id", "bundle_id"))
+        return read_folder(self.table.spark, folder, known=known)
+
     def load(
         self,
         files: DataFrame,
@@ -108,6 +121,13 @@ class BronzeTable:
             check_error_mode(refused_files(files, file_format), on_error)
         self.table.append(_as_table_rows(_checked(files, file_format)), label)
 
+    def load_chosen(
+        self, files: DataFrame, chosen: DataFrame, file_format: JsonFormat = STRICT, label: str = ""
+    ) -> None:
+        """Append the files whose ``upload_id`` is in the stored ``chosen``, without a shuffle."""
+        parts = kept_parts(files, chosen.select("upload_id"))
+        self.table.append([_as_table_rows(_checked(part, file_format)) for part in parts], label)
+
     def load_new(
         self,
         files: DataFrame,
@@ -118,22 +138,27 @@ class BronzeTable:
         """Append one copy of each file that the table lacks, so that a rerun adds nothing.
 
         Known files are not parsed again. Quarantined ones are, as the format may have changed.
+        What to load is settled on names and ids, so no document is shuffled.
         """
-        has_history = self.table.exists()
-        unknown = self._unknown(files, identity) if has_history else files
-        if on_error != "skip_file":
-            check_error_mode(refused_files(unknown, file_format), on_error)
+        if not self.table.exists() and "upload_id" in identity:
+            self.load(files, file_format, on_error)
+            return
+        unknown = materialize(self._unknown(files, identity))
+        doubtful = unknown if on_error != "skip_file" else unknown.where("is_doubtful")
+        parts = kept_parts(files, doubtful.select("upload_id"))
+        refusals = (refused_files(part, file_format).drop("content") for part in parts)
+        refused = reduce(DataFrame.union, map(materialize, refusals))
+        check_error_mode(refused, on_error)
 
         # A refused upload is a group of its own, so it never displaces a sound copy.
-        refused_id = F.when(F.col("reason").isNotNull(), F.col("upload_id"))
-        checked = _checked(unknown, file_format).withColumn("refused_id", refused_id)
-        group = [*identity, "refused_id"]
-        if "upload_id" not in identity:
-            checked = first_per_key(checked, group, "upload_id")
-        if has_history:
-            quarantined = self.quarantine().withColumn("refused_id", F.col("upload_id"))
-            checked = checked.join(quarantined.select(*group), group, "left_anti")
-        self.table.append(_as_table_rows(checked))
+        refused_ids = refused.select("upload_id", F.col("upload_id").alias("refused_id"))
+        chosen = (
+            unknown.join(refused_ids, "upload_id", "left")
+            .where(F.isnull("refused_id") | ~F.col("is_quarantined"))
+            .groupBy(F.struct(*identity), "refused_id")
+            .agg(F.min("upload_id").alias("upload_id"))
+        )
+        self.load_chosen(files, materialize(chosen.select("upload_id")), file_format)
 
     def adopt(self, bundles: DataFrame) -> None:
         """Append the rows of a bronze table of JSON text. Unparsable text stays as bytes."""
@@ -179,10 +204,21 @@ class BronzeTable:
         )
 
     def _unknown(self, files: DataFrame, identity: Sequence[str]) -> DataFrame:
-        """The files that the table lacks, found without touching their content."""
+        """The uploads that the table lacks, found without touching their content.
+
+        One ``is_doubtful`` if its fate depends on whether it parses: it ``is_quarantined``, or
+        another upload has its identity.
+        """
+        uploads = files.select(*dict.fromkeys(["upload_id", *identity]))
         known = self.documents().withColumnRenamed("source_file", "file_name").select(*identity)
-        lacking = salted_join(files, known.distinct(), identity, "upload_id", "left_anti")
-        return restricted_to(files, lacking.select("upload_id"))
+        lacking = uploads.groupBy(*identity).count().join(known.distinct(), [*identity], "left_anti")
+        skipped = self.quarantine().select("upload_id", F.lit(True).alias("is_quarantined"))
+        return (
+            salted_join(uploads, lacking, identity, "upload_id")
+            .join(skipped.distinct(), "upload_id", "left")
+            .fillna(False, ["is_quarantined"])
+            .withColumn("is_doubtful", F.col("is_quarantined") | (F.col("count") > 1))
+        )
 
 
 def _checked(files: DataFrame, file_format: JsonFormat) -> DataFrame:

@@ -1,12 +1,13 @@
 """Logical names for what jobs read and publish, so that no job hard-codes a location."""
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.sources.bronze import BronzeTable, is_bronze_table
-from chartlake.sources.paths import FILE_STREAM_OPTIONS
+from chartlake.sources.paths import FILE_STREAM_OPTIONS, matching_paths, move
 from chartlake.sources.tables import Table, is_table
 
 SOURCE_SETTING = "spark.chartlake.source."
@@ -25,9 +26,6 @@ SCHEMAS = {
         column_name string, policy_name string""",
 }
 
-# The sources whose rows are whole documents, each with its unique column.
-_DOCUMENT_KEYS = {"bundles": "bundle_id", "landing_files": "upload_id"}
-
 
 @dataclass(frozen=True)
 class Sources:
@@ -52,7 +50,7 @@ class Sources:
             raise ValueError(f"no location is configured for the source {name!r}")
         return f"{self.folder}/{name}.parquet"
 
-    def scan(self, name: str) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
         """A source's rows, partitioned as they are stored."""
         location = self.location(name)
         if "/" not in location:
@@ -63,18 +61,6 @@ class Sources:
             return Table(self.spark, location, SCHEMAS[name]).read()
         return self.spark.read.schema(SCHEMAS[name]).parquet(location)
 
-    def read(self, name: str) -> DataFrame:
-        """A source's rows, ready to be parsed.
-
-        Spark sizes splits by compressed bytes, and documents compress so well that a small table
-        would leave most cores idle. Only such a table is spread first; a large one is not shuffled.
-        """
-        rows = self.scan(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        if name in _DOCUMENT_KEYS and rows.rdd.getNumPartitions() * 2 < cores:
-            return rows.repartition(cores, _DOCUMENT_KEYS[name])
-        return rows
-
     def stream(self, name: str) -> DataFrame:
         """A source as a stream of the rows added to it."""
         location = self.location(name)
@@ -101,6 +87,19 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
+def publish_folder(rows: DataFrame, path: str, archive: str) -> DataFrame:
+    """Make ``rows`` the plain Parquet folder at ``path``, which any report tool can open.
+
+    They are written aside first. The folder that they replace moves into ``archive``.
+    """
+    spark, run = rows.sparkSession, f"{archive}/{uuid.uuid4().hex}"
+    rows.write.parquet(f"{run}-new")
+    if matching_paths(spark, path):
+        move(spark, path, f"{run}-replaced")
+    move(spark, f"{run}-new", path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def publish_table(rows: DataFrame, name: str, path: str) -> DataFrame:
     """Store ``rows`` at ``path``, point the external table ``name`` at them, and read it."""
     spark = rows.sparkSession

@@ -24,7 +24,7 @@ class JsonFormat:
         strip_null_values: remove object fields that are null, at every depth.
         strip_outer_array: make each element of an outermost array a document.
         keep_text: keep each file's unpacked and repaired text next to its parsed documents.
-        max_unpacked_bytes: gzip data that unpacks to more is refused as unreadable.
+        max_unpacked_bytes: refuse gzip data that unpacks to more; by default there is no limit.
     """
 
     compression: str = "auto"
@@ -34,7 +34,7 @@ class JsonFormat:
     strip_null_values: bool = False
     strip_outer_array: bool = False
     keep_text: bool = False
-    max_unpacked_bytes: int = 1 << 30
+    max_unpacked_bytes: int | None = None
 
     def __post_init__(self):
         if self.compression not in COMPRESSIONS:
@@ -47,7 +47,8 @@ STRICT = JsonFormat()
 def parse_files(files: DataFrame, file_format: JsonFormat = STRICT) -> DataFrame:
     """Add to each file either all its ``documents`` or the ``reason`` for refusing it whole.
 
-    Reasons are UNREADABLE, BAD_UTF8, EMPTY, MALFORMED and DUPLICATE_KEY. The columns
+    Reasons are UNREADABLE, BAD_UTF8, EMPTY, MALFORMED and DUPLICATE_KEY for faults of the file,
+    TOO_LARGE for the format's own limit, and TOO_COMPLEX for what is beyond the parser. The columns
     ``had_bad_utf8``, ``had_duplicate_key`` and ``fields_removed`` tell what the format's switches
     did to the file. A sound file is parsed once; only the others are examined further.
     """
@@ -71,16 +72,21 @@ def parse_files(files: DataFrame, file_format: JsonFormat = STRICT) -> DataFrame
 
 def _with_text(files: DataFrame, file_format: JsonFormat) -> DataFrame:
     """Add the unpacked bytes as ``text`` where they are acceptable UTF-8."""
-    raw = F.col("content")
+    raw, limit, too_large = F.col("content"), file_format.max_unpacked_bytes, F.lit(False)
     if file_format.compression != "none":
         is_packed = F.col("file_name").endswith(".gz") | F.lit(file_format.compression == "gzip")
         # The inner condition keeps the bytes of plain files from being sent to Python.
-        unpacked = gunzip(F.when(is_packed, raw), file_format.max_unpacked_bytes)
-        raw = F.when(is_packed, unpacked).otherwise(raw)
+        raw = F.when(is_packed, gunzip(F.when(is_packed, raw), limit)).otherwise(raw)
+        if limit is not None:
+            too_large = is_packed & (F.octet_length("raw") > limit)
     rows = evaluate_once(files, "raw", raw.cast("string"))
     to_text = F.make_valid_utf8 if file_format.replace_invalid_utf8 else F.try_validate_utf8
     rows = evaluate_once(rows, "text", to_text("raw"))
-    flags = {"unreadable": F.isnull("raw"), "had_bad_utf8": ~F.equal_null("text", "raw")}
+    flags = {
+        "unreadable": F.isnull("raw"),
+        "too_large": too_large,
+        "had_bad_utf8": ~F.equal_null("text", "raw"),
+    }
     return rows.withColumns(flags).drop("raw")
 
 
@@ -120,11 +126,13 @@ def _all_well_formed() -> Column:
 def _refusal() -> Column:
     return (
         F.when(F.col("unreadable"), "UNREADABLE")
+        .when(F.col("too_large"), "TOO_LARGE")
         .when(F.col("texts").isNull(), "BAD_UTF8")
         .when(
             _any_unparsed() | (F.array_size("documents") == 0),
             F.when(F.forall("texts", json_text.is_blank), "EMPTY")
             .when(_all_well_formed(), "DUPLICATE_KEY")
+            .when(F.exists("texts", json_text.is_too_complex), "TOO_COMPLEX")
             .otherwise("MALFORMED"),
         )
     )

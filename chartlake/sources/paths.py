@@ -1,5 +1,9 @@
 """Paths on whichever file system or object store the session is configured for."""
 
+import os
+import re
+
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 FILE_STREAM_OPTIONS = {
@@ -10,10 +14,11 @@ FILE_STREAM_OPTIONS = {
 }
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` in the absolute form in which Spark reports files."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toString()
+def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system behind a path, and the path within it, for use in Python tasks."""
+    if path.startswith("file:") or "://" not in path:
+        return fs.LocalFileSystem(use_mmap=True), os.path.abspath(re.sub("^file:(//)?", "", path))
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -22,6 +27,20 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Rename a folder to a path that is still free."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, destination)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"cannot move {source} to {destination}")
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has named and made itself."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -4,60 +4,124 @@ Whether they come from a table of uploads or from a folder, files are rows of ``
 ``stage``, ``file_name``, ``modified_at``, ``uploaded_at`` and ``content``.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+from functools import reduce
+from itertools import chain
+
+import pyarrow as pa
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.sources.paths import FILE_STREAM_OPTIONS, qualified
+from chartlake.operators.sequences import Sequences, row_number
+from chartlake.operators.skew import shuffle_partitions
+from chartlake.sources.paths import arrow_location
+from chartlake.workspace import materialize
 
 JSON_SUFFIXES = (".json", ".json.gz")
+FILE_VERSION = ["file_name", "modified_at", "size_bytes"]
+
+_BYTES_PER_TASK = 32 << 20
+_ENTRY = pa.schema(
+    {
+        "file_name": pa.string(),
+        "modified_at": pa.timestamp("us", "UTC"),
+        "size_bytes": pa.int64(),
+        "is_file": pa.bool_(),
+    }
+)
+
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FOLDER_OPTIONS = {
-    "pathGlobFilter": "*{" + ",".join(JSON_SUFFIXES) + "}",
-    "recursiveFileLookup": "true",
-}
+def read_folder(
+    spark: SparkSession, path: str, stage: str = "internal", known: DataFrame | None = None
+) -> DataFrame:
+    """The JSON files now under a local or object-store path, numbered by ``number_uploads``."""
+    return with_content(number_uploads(list_folder(spark, path), known), path, stage)
 
 
-def read_folder(spark: SparkSession, path: str, stage: str = "internal") -> DataFrame:
-    """The JSON files now under a local or object-store path, named relative to it.
+def list_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The relative name, time and size of every JSON file under a path, without opening any.
 
-    Every call lists the folder anew. Spark leaves out files of zero bytes and hidden names.
+    Tasks list one level of folders at a time. Spark's own listing is no use here: it leaves out
+    empty files and names that begin with a dot or an underscore, and gathers all in one process.
     """
-    return _as_uploads(spark.read.load(path, "binaryFile", **_FOLDER_OPTIONS), path, stage)
+    system, base, top = _area(path)
 
+    def entries(found: list[FileInfo]) -> pa.RecordBatch:
+        rows = [
+            dict(zip(_ENTRY.names, (item.path[len(base) + 1 :], item.mtime, item.size, item.is_file)))
+            for item in found
+            if item.type == FileType.Directory or item.is_file and item.path.endswith(JSON_SUFFIXES)
+        ]
+        return pa.RecordBatch.from_pylist(rows, _ENTRY)
 
-def list_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The name, time and size of the files that ``read_folder`` gives, without opening any."""
-    return spark.read.load(path, "binaryFile", **_FOLDER_OPTIONS).select(
-        _relative_name(spark, path),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-    )
+    def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in chain.from_iterable(batch["file_name"].to_pylist() for batch in batches):
+            selector = FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=True)
+            yield entries(system.get_file_info(selector))
 
+    levels = [spark.createDataFrame(pa.table(entries([top])))]
+    while count := (folders := levels[-1].where(~F.col("is_file"))).count():
+        spread = folders.repartition(min(count, shuffle_partitions(folders)))
+        levels.append(materialize(spread.mapInArrow(children, folders.schema)))
+    return reduce(DataFrame.union, levels).where("is_file").select(*FILE_VERSION)
 
-def stream_folder(spark: SparkSession, path: str, stage: str = "internal") -> DataFrame:
-    """The JSON files under a path as a stream, in which each name arrives once."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    return _as_uploads(reader.load(path, **FILE_STREAM_OPTIONS, **_FOLDER_OPTIONS), path, stage)
 
+def number_uploads(listing: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Add an ``upload_id`` to each listed file, and whether it ``is_new``.
+
+    A file version in ``known`` keeps its id, wherever the folder has moved. New ones follow all
+    known ids, in order of time and name, so that a later load never comes before an earlier one.
+    """
+    ids, latest = listing.limit(0).withColumn("upload_id", F.lit(0).cast("bigint")), 0
+    if known is not None:
+        ids = known.groupBy(*FILE_VERSION).agg(F.min("upload_id").alias("upload_id"))
+        (latest,) = known.agg(F.zeroifnull(F.max("upload_id"))).first()
+    matched = listing.join(ids, FILE_VERSION, "left").withColumn("is_new", F.isnull("upload_id"))
+    placed = Sequences.of(matched, ["is_new"], ["modified_at", "file_name"]).scan(place=row_number())
+    upload_id = F.coalesce("upload_id", latest + F.col("place")).alias("upload_id")
+    return materialize(placed.rows.select(upload_id, *FILE_VERSION, "is_new"))
 
-def _relative_name(spark: SparkSession, folder: str) -> Column:
-    prefix = qualified(spark, folder).rstrip("/") + "/"
-    below = F.when(F.col("path").startswith(prefix), F.substr("path", F.lit(len(prefix) + 1)))
-    return below.otherwise(F.substring_index("path", "/", -1)).alias("file_name")
 
+def with_content(uploads: DataFrame, path: str, stage: str = "internal") -> DataFrame:
+    """Numbered files of a folder as uploads. Only files whose ``content`` is used are opened.
 
-def _as_uploads(files: DataFrame, path: str, stage: str) -> DataFrame:
-    return files.select(
-        F.xxhash64("path", "modificationTime", "length").alias("upload_id"),
+    A file that has gone since it was listed has null content.
+    """
+    system, base, _ = _area(path)
+
+    def read(name: str) -> bytes | None:
+        try:
+            with system.open_input_file(f"{base}/{name}") as file:
+                return file.read()
+        except FileNotFoundError:
+            return None
+
+    @F.arrow_udf("binary")
+    def file_content(names: pa.Array) -> pa.Array:
+        return pa.array(map(read, names.to_pylist()), pa.binary())
+
+    (size,) = uploads.agg(F.zeroifnull(F.sum("size_bytes"))).first()
+    tasks = uploads.sparkSession.sparkContext.defaultParallelism + size // _BYTES_PER_TASK
+    return uploads.repartition(tasks, "upload_id").select(
+        "upload_id",
         F.lit(stage).alias("stage"),
-        _relative_name(files.sparkSession, path),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("modificationTime").alias("uploaded_at"),
-        "content",
+        "file_name",
+        "modified_at",
+        F.col("modified_at").alias("uploaded_at"),
+        file_content("file_name").alias("content"),
     )
 
 
+def _area(path: str) -> tuple[FileSystem, str, FileInfo]:
+    """A path's file system, the folder that file names are relative to, and the path itself."""
+    system, location = arrow_location(path.rstrip("/"))
+    top = system.get_file_info(location)
+    if top.type == FileType.NotFound:
+        raise FileNotFoundError(f"there is no landing area at {path}")
+    return system, location.rpartition("/")[0] if top.is_file else location, top
+
+
 def directory_listing(files: DataFrame) -> DataFrame:
     """One row per staged name, describing the upload that replaced all earlier ones."""
     is_json = F.array_contains(

@@ -8,7 +8,6 @@ keeps reading the version that it was made from. A table has one writer at a tim
 import re
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +16,13 @@ from pyspark.sql.types import StructType
 from chartlake.operators.choose import last_per_key
 from chartlake.operators.skew import restricted_to
 from chartlake.session import session_settings
-from chartlake.sources.paths import FILE_STREAM_OPTIONS, matching_paths
+from chartlake.sources.commits import MARKER, VERSION, WRITE, Commit, CommittedAppends
+from chartlake.sources.paths import matching_paths
+from chartlake.workspace import materialize
 
-VERSION = "table_version"
-_WRITE = "table_write"
-_MARKER = "_SUCCESS"
+WRITE_FOLDERS = f"{VERSION}=*/{WRITE}=*"
+WRITES_PER_COMPACTION = 50
 _MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-WRITE_FOLDERS = f"{VERSION}=*/{_WRITE}=*"
-_FOLDER = re.compile(rf"/{VERSION}=(\d+)/{_WRITE}=(replace|append)-([\w-]*)-\w+$")
 
 _WRITE_SETTINGS = {
     # Bundles are read by their whole entry array, which shredding makes slower to write and read.
@@ -36,16 +34,6 @@ _WRITE_SETTINGS = {
 }
 
 
-@dataclass(frozen=True, order=True)
-class Commit:
-    """One finished write."""
-
-    version: int
-    mode: str
-    label: str
-    path: str
-
-
 def is_table(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds a table of this kind, as opposed to plain Parquet files."""
     return bool(matching_paths(spark, f"{path}/{VERSION}=*"))
@@ -59,7 +47,8 @@ class Table:
     """A folder of rows that can be replaced or appended to.
 
     A write may carry a ``label``. One whose label is already committed is skipped, which makes a
-    restarted job or a replayed stream batch harmless.
+    restarted job or a replayed stream batch harmless. A list of rows is written part by part, and
+    committed as one.
     """
 
     def __init__(
@@ -75,15 +64,23 @@ class Table:
         self.path = path.rstrip("/")
         self._schema = self._declared_schema = StructType.fromDDL(schema) if schema else None
         self._partition_by = list(partition_by)
+        self._commits: list[Commit] = []
 
     def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        commits = []
-        for marker in matching_paths(self.spark, f"{self.path}/{WRITE_FOLDERS}/{_MARKER}"):
-            folder = marker.removesuffix(f"/{_MARKER}")
-            version, mode, label = _FOLDER.search(folder).groups()
-            commits.append(Commit(int(version), mode, label, folder))
-        return sorted(commits)
+        """The finished writes, oldest first. Only the first call lists the older ones."""
+        if self._commits:
+            self._commits.pop()
+        else:
+            self._commits = self._finished("*")
+        while newer := self._finished(self._commits[-1].version + 1 if self._commits else 1):
+            self._commits += newer
+        return list(self._commits)
+
+    def superseded(self) -> list[Commit]:
+        """The writes before the last replacement, which only older readers and streams need."""
+        commits = self.commits()
+        base = _base_version(commits)
+        return [commit for commit in commits if commit.version < base]
 
     def version(self) -> int:
         """The number of the latest finished write, 0 before the first."""
@@ -101,12 +98,12 @@ class Table:
         """Whether a write with this label has finished."""
         return any(commit.label == label for commit in self.commits())
 
-    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
+    def replace(self, rows: DataFrame | list[DataFrame], label: str = "") -> DataFrame:
         """Make ``rows`` the table's content, and return them as stored."""
         self._write(rows, "replace", label)
         return self.read()
 
-    def append(self, rows: DataFrame, label: str = "") -> None:
+    def append(self, rows: DataFrame | list[DataFrame], label: str = "") -> None:
         """Add ``rows`` to the table."""
         self._write(rows, "append", label)
 
@@ -114,6 +111,11 @@ class Table:
         """Fold all writes into one, after many small appends."""
         self.replace(self.read())
 
+    def compact_if_fragmented(self) -> None:
+        """Compact once readers have to open ``WRITES_PER_COMPACTION`` writes."""
+        if len(self._live_commits()) >= WRITES_PER_COMPACTION:
+            self.compact()
+
     def read(self) -> DataFrame:
         """The table's current rows."""
         return self.read_versioned().drop(VERSION)
@@ -123,14 +125,13 @@ class Table:
         return self._scan(self._live_commits())
 
     def stream(self) -> DataFrame:
-        """The appended rows as a stream. Compacting the table does not repeat them.
+        """The rows of finished appends as a stream. Compacting the table does not repeat them."""
+        self.spark.dataSource.register(CommittedAppends)
+        return self.spark.readStream.load(self.path, CommittedAppends.name(), self.read().schema)
 
-        Like any file stream it sees files rather than markers: if a writer dies just while Spark
-        moves its finished files into place, those files arrive in addition to the retry's.
-        """
-        reader = self.spark.readStream.options(**FILE_STREAM_OPTIONS, basePath=self.path)
-        appends = f"{self.path}/{VERSION}=*/{_WRITE}=append-*"
-        return reader.schema(self.read().schema).parquet(appends).drop(VERSION, _WRITE)
+    def _finished(self, version: int | str) -> list[Commit]:
+        markers = f"{self.path}/{VERSION}={version}/{WRITE}=*/{MARKER}"
+        return sorted(map(Commit.marked_by, matching_paths(self.spark, markers)))
 
     def _live_commits(self) -> list[Commit]:
         commits = self.commits()
@@ -146,19 +147,21 @@ class Table:
             reader = reader.schema(schema)
         elif not commits:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        return reader.parquet(*(commit.path for commit in commits)).drop(_WRITE)
+        return reader.parquet(*(commit.path for commit in commits)).drop(WRITE)
 
-    def _write(self, rows: DataFrame, mode: str, label: str) -> None:
+    def _write(self, rows: DataFrame | list[DataFrame], mode: str, label: str) -> None:
         if not re.fullmatch(r"[\w-]*", label):
             raise ValueError(f"a label may hold only letters, digits, _ and -: {label!r}")
         if label and self.has(label):
             return
         name = f"{mode}-{label}-{uuid.uuid4().hex[:12]}"
-        folder = f"{self.path}/{VERSION}={self.version() + 1}/{_WRITE}={name}"
-        with session_settings(rows.sparkSession, _WRITE_SETTINGS):
-            writer = rows.write.option(_MARKER_OPTION, "true")
-            writer.parquet(folder, partitionBy=self._partition_by or None)
-        self._schema = self._declared_schema or rows.schema
+        folder = f"{self.path}/{VERSION}={self.version() + 1}/{WRITE}={name}"
+        parts = rows if isinstance(rows, list) else [rows]
+        with session_settings(parts[0].sparkSession, _WRITE_SETTINGS):
+            for part in parts:
+                writer = part.write.option(_MARKER_OPTION, part is parts[-1])
+                writer.parquet(folder, "append", partitionBy=self._partition_by or None)
+        self._schema = self._declared_schema or parts[0].schema
 
 
 class KeyedTable(Table):
@@ -192,7 +195,9 @@ class KeyedTable(Table):
         """Store each key's version of highest ``recency``, unless the stored one is as new."""
         winners = last_per_key(versions, self.keys, recency)
         if self.exists():
-            stored = self.read().select(*self.keys, F.col(recency).alias("_stored"))
+            winners = materialize(winners)
+            matching = self.read_versioned().join(winners.select(*self.keys), self.keys, "left_semi")
+            stored = matching.groupBy(*self.keys).agg(F.max_by(recency, VERSION).alias("_stored"))
             winners = (
                 winners.join(stored, self.keys, "left")
                 .where(F.col("_stored").isNull() | (F.col(recency) > F.col("_stored")))

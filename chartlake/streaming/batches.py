@@ -1,14 +1,14 @@
 """Running a stream into stored tables exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartlake.session import SMALL_FILE_SETTINGS, is_local, session_settings
 from chartlake.sources.tables import Table
+from chartlake.workspace import expiring_steps
 
 # No watermark may drop a late row here, so state keeps growing and must not live on the heap.
 _CLUSTER_SETTINGS = {
@@ -18,6 +18,9 @@ _CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Lets a stream over a stored table go on after it has replayed an unfinished batch.
+_CATCH_UP_SETTINGS = {"spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true"}
+
 BATCHES_PER_COMPACTION = 50
 
 
@@ -42,9 +45,10 @@ def start_batches(
         if table.has(label):
             # The write will be skipped, but Spark saves a batch's state only by computing it.
             batch.write.format("noop").mode("append").save()
-        write(batch, label)
-        if compact and (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-            compact()
+        with expiring_steps(batch.sparkSession):
+            write(batch, label)
+            if compact and (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+                compact()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(**trigger)
@@ -56,22 +60,16 @@ def _default_settings(spark: SparkSession) -> dict[str, str]:
     """The settings that a stream starts with where the session has made no choice."""
     # Spark cannot merge a stream's state partitions, and one machine has no use for 200 of them.
     local = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    defaults = SMALL_FILE_SETTINGS | (local if is_local(spark) else _CLUSTER_SETTINGS)
+    defaults = SMALL_FILE_SETTINGS | _CATCH_UP_SETTINGS
+    defaults |= local if is_local(spark) else _CLUSTER_SETTINGS
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop every row whose ``keys`` have been seen, however long ago. Only keys are kept as state.
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, however late it is repeated; to be run in ``update`` mode.
 
-    Spark's streaming deduplication does not combine before its shuffle, so each task first drops
-    its own repeats. Otherwise all the copies of a hot key would go to one task.
+    Spark's streaming deduplication does not combine before its shuffle, so all copies of a hot row
+    would go to one task. An aggregate does, and a row is new if one batch time is all it has seen.
     """
-    keys = list(keys)
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = batch.select(keys).append_column("_row", pa.array(np.arange(len(batch))))
-            groups = pa.table(numbered).group_by(keys, use_threads=False)
-            yield batch.take(groups.aggregate([("_row", "min")])["_row_min"].combine_chunks())
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
+    seen = stream.withColumn("_at", F.current_timestamp()).groupBy(*stream.columns)
+    return seen.agg((F.min("_at") == F.max("_at")).alias("_is_new")).where("_is_new").drop("_is_new")

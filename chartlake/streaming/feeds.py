@@ -17,10 +17,13 @@ from chartlake.masking.views import mask_for_role
 from chartlake.models.bundles import bundle_rows, is_condition, record_recency
 from chartlake.models.conditions import conditions
 from chartlake.models.patients import identified, patient_records
+from chartlake.operators.skew import restricted_to
 from chartlake.sources.bronze import BronzeTable
 from chartlake.sources.json_format import STRICT, JsonFormat
+from chartlake.sources.stages import list_folder, number_uploads, with_content
 from chartlake.sources.tables import KeyedTable, Table
 from chartlake.streaming.batches import first_arrivals, start_batches
+from chartlake.workspace import materialize
 
 _CONDITION_VERSION = (
     "condition_id",
@@ -31,6 +34,8 @@ _CONDITION_VERSION = (
     "abatement_dttm",
 )
 _MICROS_PER_HOUR = 3_600_000_000
+_ARRIVAL = "upload_id bigint, file_name string, modified_at timestamp, size_bytes bigint"
+_FIRST_UPLOAD = "file struct<name: string, md5: string>, upload_id bigint"
 
 
 def ingest_files(
@@ -40,13 +45,55 @@ def ingest_files(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Load each distinct pair of file name and bytes once, and quarantine the bad ones."""
-    identity = ["file_name", "checksum"]
-    fresh = first_arrivals(files.withColumn("checksum", F.md5("content")), identity)
+    loader = _DistinctLoader(bronze, file_format)
+    return start_batches(files, bronze.table, loader.load, interval)
 
-    def load(batch: DataFrame, label: str) -> None:
-        bronze.load(batch, file_format, label=label)
 
-    return start_batches(fresh, bronze.table, load, interval)
+def ingest_folder(
+    folder: str, bronze: BronzeTable, file_format: JsonFormat = STRICT, interval: str | None = None
+) -> StreamingQuery:
+    """``ingest_files`` for a folder, where a file arrives whenever its time or size has changed.
+
+    Spark's file stream takes each name once, and so would miss a replaced file. Here every tick
+    lists the folder, records the new versions, and opens only those.
+    """
+    spark, loader = bronze.table.spark, _DistinctLoader(bronze, file_format)
+    arrivals = Table(spark, f"{bronze.table.path}/_arrivals", f"{_ARRIVAL}, batch string")
+
+    def look(_: DataFrame, label: str) -> None:
+        arrivals.compact_if_fragmented()
+        new = number_uploads(list_folder(spark, folder), arrivals.read()).where("is_new")
+        if not new.isEmpty():
+            arrivals.append(new.drop("is_new").withColumn("batch", F.lit(label)), label)
+        if arrivals.has(label):
+            loader.load(with_content(arrivals.read().where(F.col("batch") == label), folder), label)
+
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return start_batches(ticks, bronze.table, look, interval)
+
+
+class _DistinctLoader:
+    """Loads the first upload of each file name and checksum, and shuffles nothing but those.
+
+    The choice is stored before the load and under the same label, so a replay repeats it.
+    """
+
+    def __init__(self, bronze: BronzeTable, file_format: JsonFormat):
+        self._bronze, self._format = bronze, file_format
+        path = f"{bronze.table.path}/_first_uploads"
+        self._firsts = Table(bronze.table.spark, path, f"{_FIRST_UPLOAD}, batch string")
+
+    def load(self, files: DataFrame, label: str) -> None:
+        self._firsts.compact_if_fragmented()
+        file = F.struct(F.col("file_name").alias("name"), F.md5("content").alias("md5"))
+        firsts = files.groupBy(file.alias("file")).agg(F.min("upload_id").alias("upload_id"))
+        if self._firsts.exists():
+            firsts = materialize(firsts)
+            known = restricted_to(self._firsts.read(), firsts.select("file"))
+            firsts = firsts.join(known, "file", "left_anti")
+        self._firsts.append(firsts.withColumn("batch", F.lit(label)), label)
+        chosen = self._firsts.read().where(F.col("batch") == label)
+        self._bronze.load_chosen(files, chosen, self._format, label)
 
 
 def append_conditions(
@@ -54,7 +101,8 @@ def append_conditions(
 ) -> StreamingQuery:
     """Append each condition row once; a change of status or dates makes it a new row."""
     rows = conditions(bundles, _CONDITION_VERSION).select("patient_id", *_CONDITION_VERSION)
-    return start_batches(first_arrivals(rows, rows.columns), table, table.append, interval)
+    fresh = first_arrivals(rows)
+    return start_batches(fresh, table, table.append, interval, "update", table.compact)
 
 
 def upsert_masked_patients(

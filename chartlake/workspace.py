@@ -2,14 +2,20 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.session import is_local
+from chartlake.sources.paths import remove_own_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_EXPIRING: ContextVar[list[str]] = ContextVar("expiring_steps")
+
 
 @cache
 def _process_folder() -> tempfile.TemporaryDirectory:
@@ -38,6 +44,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, so that several consumers do not each parse the documents again and a
     lost executor costs no recomputation. Later joins also see the true size of the result.
     """
+    return rows.sparkSession.read.schema(rows.schema).parquet(materialize_at(rows))
+
+
+def materialize_at(rows: DataFrame) -> str:
+    """Write ``rows`` to a new place in the shared folder, and return its path."""
     path = new_folder(rows.sparkSession, "step")
+    _EXPIRING.get([]).append(path)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return path
+
+
+@contextmanager
+def expiring_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove what ``materialize`` stores within a block when it ends, clear identifiers included.
+
+    DataFrames that were built on those steps cannot be used afterwards.
+    """
+    made: list[str] = []
+    token = _EXPIRING.set(made)
+    try:
+        yield
+    finally:
+        _EXPIRING.reset(token)
+        for path in made:
+            remove_own_folder(spark, path)

@@ -99,3 +99,17 @@ def test_report_catches_up_after_a_stop_between_its_writes(spark, odd_dir, tmp_p
     opened().add(loads[2], "c")
     opened().add(loads[1], "b")
     assert_same_rows(opened().read(), stated_rows("stream_condition_sex_counts", odd_dir))
+
+
+def test_a_bundle_counts_whatever_its_load_time_and_after_a_stop(spark, tmp_path, monkeypatch):
+    def stop(*args, **kwargs):
+        raise InterruptedError
+
+    text = bundle(patient("p"), condition("c", "1"))
+    rows = [bundle_row(key, text, loaded=loaded) for key, loaded in enumerate((5, 5, 1))]
+    report = IncrementalReport(spark, str(tmp_path), "patient_sex")
+    report.add_new(bundles_frame(spark, rows[:1]))
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(report.ledger, "append", stop)
+        report.add_new(bundles_frame(spark, rows[:2]))
+    assert_same_rows(report.refresh(bundles_frame(spark, rows)), [("FEMALE", "ACHE 1", 1, 3)])

@@ -9,13 +9,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from chartlake.models.conditions import conditions
 from chartlake.plans import loading, streams
 from chartlake.sources.bronze import BronzeTable, LoadAborted, repeated_documents, staged_documents
 from chartlake.sources.catalog import Sources
 from chartlake.sources.json_format import JsonFormat, parse_files
 from chartlake.sources.stages import directory_listing, list_folder, read_folder
 from tests import plain_loader as plain
-from tests.builders import file_row, files_frame, write_tables
+from tests.builders import bronze_of, bundle, condition, file_row, files_frame, patient, write_tables
 from tests.compare import assert_same_rows, source_rows, tuples
 from tests.odd_tables import GOOD_BYTES, ODD_FILES, mutated_files
 from tests.plain_loader import entry_count, loadable, patient_id, refusal, root_kind
@@ -158,7 +159,7 @@ def test_format_switches_combine(spark):
 def test_oversized_gzip_is_refused_whole(spark):
     files = files_frame(spark, [file_row(1, gzip.compress(b"[]" + b" " * 10**6), "big.json.gz")])
     assert parse_files(files).first().reason is None
-    assert parse_files(files, JsonFormat(max_unpacked_bytes=1000)).first().reason == "UNREADABLE"
+    assert parse_files(files, JsonFormat(max_unpacked_bytes=1000)).first().reason == "TOO_LARGE"
 
 
 def test_unknown_options_are_refused(spark, tmp_path):
@@ -234,7 +235,7 @@ def test_folder_loads_under_the_same_format(spark, empty_dir, tmp_path):
     folder = tmp_path / "landing area" / "daily"
     folder.mkdir(parents=True)
     for name, content, _ in ODD_FILES:
-        if content:
+        if content is not None:
             (folder / name).write_bytes(content)
     area = str(folder.parent)
     bronze = BronzeTable(spark, str(tmp_path / "bronze"))
@@ -246,7 +247,7 @@ def test_folder_loads_under_the_same_format(spark, empty_dir, tmp_path):
         [
             (f"daily/{name}", reason)
             for name, content, reason in ODD_FILES
-            if content and name.endswith((".json", ".json.gz"))
+            if content is not None and name.endswith((".json", ".json.gz"))
         ],
     )
 
@@ -275,3 +276,52 @@ def test_compaction_keeps_whole_rows_and_is_stable(spark, odd_dir, tmp_path):
     assert len(kept) < len(bundles)
     assert_same_rows(compacted, [row.values() for row in bundles if row["bundle_id"] in kept])
     assert repeated_documents(compacted).count() == len(kept)
+
+
+def test_empty_and_hidden_files_are_accounted_for_once(spark, empty_dir, tmp_path):
+    area, target = tmp_path / "area", str(tmp_path / "bronze")
+    (area / "_batch").mkdir(parents=True)
+    names = ["ok.json", "_u.json", ".h.json", "_batch/x.json"]
+    for name in names:
+        (area / name).write_bytes(GOOD_BYTES)
+    (area / "empty.json").touch()
+    for _ in range(2):
+        outcomes = loading.bronze_load_skip_file(spark, empty_dir, target, str(area))
+        assert_same_rows(
+            outcomes.select("file_name", "status"),
+            [("empty.json", "SKIPPED"), *((name, "LOADED") for name in names)],
+        )
+
+
+def test_a_second_load_reports_only_the_given_files(spark, tmp_path_factory, tmp_path):
+    for keys in ((1, 2), (2, 3)):
+        files = [file_row(key, GOOD_BYTES) for key in keys]
+        folder = write_tables(tmp_path_factory.mktemp("files"), landing_files=files)
+        result = loading.load_lenient_format(spark, folder, str(tmp_path))
+        assert_same_rows(result.select("upload_id"), zip(keys))
+    assert BronzeTable(spark, str(tmp_path)).documents().count() == 3
+
+
+def with_extra(value: str) -> str:
+    return bundle(patient("p"), condition("c", "1"))[:-1] + f', "extra": {value}}}'
+
+
+def test_long_and_deep_values_keep_their_bundle(spark):
+    texts = [with_extra(v) for v in (f'"{"x" * 21_000_000}"', "9" * 1001, "[" * 999 + "]" * 999)]
+    assert conditions(bronze_of(spark, *texts)).count() == 3
+    files = files_frame(spark, [file_row(key, text) for key, text in enumerate(texts)])
+    assert conditions(staged_documents(files)).count() == 3
+
+
+@pytest.mark.parametrize("value", ["[" * 1400 + "]" * 1400, f'{{"{"k" * 50_001}": 1}}'], ids=len)
+def test_what_the_parser_cannot_hold_is_reported(spark, value):
+    files = files_frame(spark, [file_row(1, with_extra(value)), file_row(2, "[" * 9000)])
+    assert_same_rows(parse_files(files).select("reason"), [("TOO_COMPLEX",), ("MALFORMED",)])
+    with pytest.raises(Exception, match="a document has over"):
+        conditions(bronze_of(spark, with_extra(value))).collect()
+
+
+def test_repeated_keys_are_repaired_at_any_depth(spark):
+    files = files_frame(spark, [file_row(1, "[" * 990 + '{"a": 1, "a": [2, []]}' + "]" * 990)])
+    documents = staged_documents(files, JsonFormat(allow_duplicate_keys=True))
+    assert documents.select(F.to_json("json_string")).first()[0].strip("[]") == '{"a":[2,[]]}'

@@ -11,7 +11,6 @@ from chartlake.incremental.history import StatusHistory
 from chartlake.plans import streams
 from chartlake.sources.bronze import BronzeTable
 from chartlake.sources.catalog import Sources
-from chartlake.sources.stages import stream_folder
 from chartlake.sources.tables import KeyedTable, Table
 from chartlake.streaming import batches, feeds
 from tests.builders import arrow_table, bundle, bundle_row, condition, day, patient, write_tables
@@ -68,7 +67,7 @@ def test_folder_streams_into_bronze_and_on_into_silver(spark, tmp_path):
     for name in ("p", "q"):
         (landing / f"{name}.json").write_text(bundle(patient(name), condition("c", "1")))
         (landing / f"{name}-cut.json").write_text("{")
-        feeds.ingest_files(stream_folder(spark, str(landing)), bronze).awaitTermination()
+        feeds.ingest_folder(str(landing), bronze).awaitTermination()
         bronze.table.compact()
         documents = Sources(spark, locations={"bundles": bronze.table.path}).stream("bundles")
         feeds.upsert_masked_patients(documents, current).awaitTermination()
@@ -113,3 +112,25 @@ def test_a_cluster_keeps_state_off_the_heap(spark, odd_dir, tmp_path, monkeypatc
     result = streams.stream_silver_conditions(spark, odd_dir, str(tmp_path))
     assert_same_rows(result, stated_rows("stream_silver_conditions", odd_dir))
     assert "RocksDBStateStoreProvider" in (tmp_path / "_progress/offsets/0").read_text()
+
+
+def test_a_replaced_file_is_loaded_once(spark, tmp_path):
+    landing, bronze = tmp_path / "landing", BronzeTable(spark, f"{tmp_path}/bronze")
+    landing.mkdir()
+    for text, loaded in (("[1]", 1), ("[2]", 2), (None, 2), ("[2]", 2)):
+        if text:
+            (landing / "a.json").write_text(text)
+        feeds.ingest_folder(str(landing), bronze).awaitTermination()
+        assert bronze.documents().count() == loaded
+
+
+def test_a_stream_of_a_table_ignores_unfinished_writes(spark, tmp_path):
+    source, copy = Table(spark, f"{tmp_path}/source"), Table(spark, f"{tmp_path}/copy")
+    source.append(spark.range(3))
+    # As left by a writer that died just before its marker.
+    writer = spark.range(3, 5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(f"{source.path}/table_version=2/table_write=append--stopped")
+    for rows in (3, 5):
+        batches.start_batches(source.stream(), copy, copy.append).awaitTermination()
+        assert_same_rows(copy.read(), zip(range(rows)))
+        source.append(spark.range(3, 5))

@@ -1,13 +1,16 @@
 """Stored tables and the shared folder."""
 
+import os
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from chartlake.operators import selection
 from chartlake.session import session_settings
+from chartlake.sources import tables
 from chartlake.sources.tables import KeyedTable, Table
-from chartlake.workspace import materialize, shared_folder
+from chartlake.workspace import expiring_steps, materialize, materialize_at, shared_folder
 from tests.compare import assert_same_rows
 
 
@@ -87,3 +90,31 @@ def test_session_settings_are_put_back(spark):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "3", "made.up": "1"}):
         assert spark.conf.get("made.up") == "1"
     assert spark.conf.getAll == before
+
+
+def test_old_commits_are_listed_once_and_small_writes_get_compacted(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path))
+    for _ in range(4):
+        table.append(spark.range(1))
+    listing = Mock(wraps=tables.matching_paths)
+    monkeypatch.setattr(tables, "matching_paths", listing)
+    monkeypatch.setattr(tables, "WRITES_PER_COMPACTION", 4)
+    table.compact_if_fragmented()
+    assert [commit.version for commit in table.superseded()] == [1, 2, 3, 4]
+    assert not any("table_version=*" in call.args[1] for call in listing.call_args_list)
+
+
+def test_only_the_steps_of_a_block_expire(spark):
+    earlier = materialize_at(spark.range(1))
+    with expiring_steps(spark):
+        assert os.path.exists(own := materialize_at(spark.range(1)))
+    assert os.path.exists(earlier) and not os.path.exists(own)
+
+
+@pytest.mark.parametrize("condition", ["id % 4 = 0", "id % 4 > 0", "id < 0"])
+def test_kept_rows_are_committed_together_from_several_parts(spark, tmp_path, monkeypatch, condition):
+    monkeypatch.setattr(selection, "MAX_BROADCAST_IDS", 4)
+    kept, table = spark.range(40).where(condition), Table(spark, str(tmp_path))
+    parts = selection.kept_parts(spark.range(40), kept)
+    assert_same_rows(table.replace(parts), kept)
+    assert len(parts) <= 3 and table.version() == 1
