@@ -8,8 +8,10 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartlake.lakehouse import build_lakehouse
+from chartlake.lakehouse import RoleMismatch, build_lakehouse
+from chartlake.masking.catalog import ViewCatalog
 from chartlake.masking.policies import PUBLIC_ROLE
+from chartlake.masking.views import read_as
 from chartlake.models.patient_fields import NAMED_URLS, URLS_SETTING
 from chartlake.models.runner import MODELS, run_models
 from chartlake.plans import (
@@ -24,11 +26,12 @@ from chartlake.plans import (
 )
 from chartlake.quality.dates import InvalidDates
 from chartlake.session import build_session, session_settings
-from chartlake.sources.bronze import ERROR_MODES, BronzeTable, LoadAborted
+from chartlake.sources.bronze import ERROR_MODES, SAME_UPLOAD, BronzeTable, LoadAborted
 from chartlake.sources.catalog import SOURCE_SETTING, Sources
 from chartlake.sources.json_format import COMPRESSIONS, JsonFormat
-from chartlake.sources.stages import directory_listing, list_folder, read_folder, stream_folder
-from chartlake.streaming.feeds import ingest_files
+from chartlake.sources.stages import directory_listing, list_folder, read_folder
+from chartlake.streaming.feeds import ingest_folder
+from chartlake.workspace import expiring_steps
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
@@ -53,16 +56,17 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     spark = build_session(args.local, dict(args.set))
     chosen = {URLS_SETTING: args.urls, SOURCE_SETTING + "bundles": args.bundles}
-    try:
-        with session_settings(spark, {key: value for key, value in chosen.items() if value}):
+    settings = {key: value for key, value in chosen.items() if value}
+    with session_settings(spark, settings), expiring_steps(spark):
+        try:
             result = args.handler(spark, args)
-    except (LoadAborted, InvalidDates) as refusal:
-        print(f"stopped: {refusal}", file=sys.stderr)
-        return 1
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.rows, truncate=60)
+        except (LoadAborted, InvalidDates, RoleMismatch) as refusal:
+            print(f"stopped: {refusal}", file=sys.stderr)
+            return 1
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show(args.rows, truncate=60)
     return 0
 
 
@@ -71,7 +75,7 @@ def _takes_target(job: Callable) -> bool:
 
 
 def _file_format(args: argparse.Namespace) -> JsonFormat:
-    return JsonFormat(args.compression, **{name: getattr(args, name) for name in _FORMAT_SWITCHES})
+    return JsonFormat(**{option.name: getattr(args, option.name) for option in fields(JsonFormat)})
 
 
 def _list(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -83,27 +87,32 @@ def _list(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the files of a folder that a bronze table does not have yet."""
-    bronze, files = BronzeTable(spark, args.target), read_folder(spark, args.source)
-    before = bronze.table.version()
-    bronze.load_new(files, _file_format(args), args.on_error)
-    return bronze.outcomes(files, before).groupBy("status").count()
+    bronze = BronzeTable(spark, args.target)
+    files, before = bronze.uploads_in(args.source), bronze.table.version()
+    bronze.load_new(files, _file_format(args), args.on_error, SAME_UPLOAD)
+    return bronze.outcomes(files, before, SAME_UPLOAD).groupBy("status").count()
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Stream the files of a folder into a bronze table, reading only names not seen before."""
-    bronze, files = BronzeTable(spark, args.target), stream_folder(spark, args.source)
-    ingest_files(files, bronze, _file_format(args), args.interval).awaitTermination()
+    """Stream the files of a folder into a bronze table, opening only new and replaced ones."""
+    bronze = BronzeTable(spark, args.target)
+    ingest_folder(args.source, bronze, _file_format(args), args.interval).awaitTermination()
     return bronze.table.read().groupBy("status").count()
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Go from a folder of files to bronze, the masked models and both reports."""
-    built = build_lakehouse(
-        spark, args.source, args.target, args.role, _file_format(args), args.strict_dates
-    )
+    options = _file_format(args), args.strict_dates, args.registry
+    built = build_lakehouse(spark, args.source, args.target, args.role, *options)
     return built.conditions_by_sex.orderBy("patient_count", ascending=False)
 
 
+def _view(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Read a view that an earlier run stored under its target."""
+    ViewCatalog(spark, args.target).open()
+    return read_as(spark, args.name, args.role)
+
+
 def _models(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish silver models by name and count what they hold."""
     return run_models(Sources(spark), args.names, args.target)
@@ -125,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     folder.add_argument("source", help="local or object-store folder of .json and .json.gz files")
     load.add_argument("target", help="folder for the tables")
     load.add_argument("--compression", choices=COMPRESSIONS, default="auto")
+    load.add_argument("--max-unpacked-bytes", type=int, help="refuse gzip data beyond this size")
     for switch in _FORMAT_SWITCHES:
         load.add_argument("--" + switch.replace("_", "-"), action="store_true")
     urls.add_argument("--urls", choices=NAMED_URLS, help="the feed's patient extension urls")
@@ -147,6 +157,11 @@ def _parser() -> argparse.ArgumentParser:
     command = add("run", _run, folder, load, urls)
     command.add_argument("--role", default=PUBLIC_ROLE, help="the role that the patients are for")
     command.add_argument("--strict-dates", action="store_true", help="stop at an invalid date")
+    command.add_argument("--registry", help="folder of stored policies that add to the default masks")
+    command = add("view", _view)
+    command.add_argument("target", help="folder of the run or job that published the view")
+    command.add_argument("name")
+    command.add_argument("--role", default=PUBLIC_ROLE, help="the role that reads the view")
     command = add("models", _models, urls)
     command.add_argument("names", nargs="+", choices=MODELS)
     command.add_argument("--bundles", required=True, help="path (with a slash) or catalog table")

@@ -1,20 +1,32 @@
 """The whole way from staged files to reports, as one restartable run."""
 
+import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartlake.masking.catalog import StoredView, ViewCatalog
+from chartlake.masking.metadata import stored_masks
 from chartlake.masking.policies import PUBLIC_ROLE, patient_masks
 from chartlake.masking.views import mask_for_role
-from chartlake.models.conditions import conditions
-from chartlake.models.patients import patients
+from chartlake.models.conditions import CONDITION_COLUMNS
+from chartlake.models.extract import Extract
+from chartlake.models.patient_fields import IDENTIFIER_TYPES, PIVOTED_COLUMNS, URLS_SETTING
+from chartlake.models.patients import PATIENT_COLUMNS
 from chartlake.quality.dates import date_failures, require_valid_dates
-from chartlake.reports.dashboard import conditions_by
+from chartlake.reports.dashboard import conditions_by_each
 from chartlake.sources.bronze import SAME_UPLOAD, BronzeTable
-from chartlake.sources.catalog import publish_view
+from chartlake.sources.catalog import publish_folder, publish_view
 from chartlake.sources.json_format import STRICT, JsonFormat
-from chartlake.sources.stages import read_folder
 from chartlake.sources.tables import Table
+from chartlake.workspace import expiring_steps
+
+_MODELS = ("patients", "conditions")
+_REPORTS = {"conditions_by_sex": "patient_sex", "conditions_by_city": "patient_city"}
+
+
+class RoleMismatch(Exception):
+    """The target was built for another role, whose view of the patients is stored in it."""
 
 
 @dataclass(frozen=True)
@@ -36,33 +48,54 @@ def build_lakehouse(
     role: str = PUBLIC_ROLE,
     file_format: JsonFormat = STRICT,
     strict_dates: bool = False,
+    registry: str | None = None,
 ) -> Lakehouse:
     """Load a folder or a table of uploads, then rebuild both models and both reports.
 
-    The patients are stored and published as ``role`` may see them. An upload that is already in
-    bronze is not loaded again, so a run can be repeated after a stop at any point. With
-    ``strict_dates``, a value that is no date stops the run before any model is replaced.
+    The patients are stored and published as ``role`` may see them, and a target serves one role
+    for good. The policies stored in the folder ``registry`` add to the default masks. An upload
+    that is already in bronze is not loaded again, so a run can be repeated after a stop at any
+    point. With ``strict_dates``, a value that is no date stops the run before any model changes.
     """
+    _claim(spark, target, role)
+    masks = dict(patient_masks())
+    if registry:
+        masks |= stored_masks(spark, registry, "patients", PATIENT_COLUMNS)
 
-    def store(rows: DataFrame, layer: str, name: str) -> DataFrame:
-        return publish_view(Table(spark, f"{target}/{layer}/{name}").replace(rows), name)
-
-    files = read_folder(spark, source) if isinstance(source, str) else source
     bronze = BronzeTable(spark, f"{target}/bronze")
-    bronze.load_new(files, file_format, identity=SAME_UPLOAD)
-    documents = bronze.documents()
-    if strict_dates:
-        require_valid_dates(date_failures(documents))
-
-    masked = mask_for_role(patients(documents), patient_masks(), role)
-    models = (
-        store(masked, "silver", "patients"),
-        store(conditions(documents), "silver", "conditions"),
-    )
-    return Lakehouse(
-        documents,
-        bronze.quarantine(),
-        *models,
-        store(conditions_by(*models, "patient_sex"), "gold", "conditions_by_sex"),
-        store(conditions_by(*models, "patient_city"), "gold", "conditions_by_city"),
-    )
+    with expiring_steps(spark):
+        files = bronze.uploads_in(source) if isinstance(source, str) else source
+        bronze.load_new(files, file_format, identity=SAME_UPLOAD)
+        documents = bronze.documents()
+        if strict_dates:
+            require_valid_dates(date_failures(documents))
+
+        extract = Extract.of(documents, PATIENT_COLUMNS, CONDITION_COLUMNS)
+        _warn_of_foreign_urls(extract.records)
+        patients = mask_for_role(extract.patients, masks, role)
+        conditions = extract.conditions.select(*CONDITION_COLUMNS, "patient_id")
+        models = [
+            publish_view(Table(spark, f"{target}/silver/{name}").replace(rows), name)
+            for name, rows in zip(_MODELS, (patients, conditions))
+        ]
+        reports = [
+            publish_view(publish_folder(rows, f"{target}/gold/{name}", f"{target}/archive/{name}"), name)
+            for name, rows in zip(_REPORTS, conditions_by_each(*models, [*_REPORTS.values()]))
+        ]
+    return Lakehouse(documents, bronze.quarantine(), *models, *reports)
+
+
+def _claim(spark: SparkSession, target: str, role: str) -> None:
+    """Store the target's views under the role's label, or refuse if another role came first."""
+    catalog, label = ViewCatalog(spark, target), f"role-{role.encode().hex()}"
+    if catalog.table.exists() and not catalog.table.has(label):
+        raise RoleMismatch(f"{target} was built for another role than {role}; use a new target")
+    layers = {"silver": _MODELS, "gold": _REPORTS}
+    catalog.define([StoredView(n, f"{at}/{n}") for at, names in layers.items() for n in names], label)
+
+
+def _warn_of_foreign_urls(records: DataFrame) -> None:
+    from_extensions = [name for name in PIVOTED_COLUMNS if name not in IDENTIFIER_TYPES]
+    if records.dropna("all", subset=from_extensions).isEmpty() and not records.isEmpty():
+        advice = f"name the feed's urls with --urls or {URLS_SETTING}"
+        warnings.warn(f"no patient extension has a known url; {advice}", stacklevel=3)

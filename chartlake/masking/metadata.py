@@ -1,8 +1,9 @@
 """Policies and bindings kept as logs of statements, replayed into what is now in force."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.masking.policies import MaskingPolicy, Masks, PolicyRegistry
@@ -58,6 +59,20 @@ def masks_of_view(
     }
 
 
+def stored_masks(spark: SparkSession, registry: str, view: str, columns: Sequence[str]) -> Masks:
+    """``masks_of_view`` by the policies and bindings stored in the folder ``registry``."""
+    tables = (Table(spark, f"{registry}/{name}").read() for name in ("policies", "bindings"))
+    return masks_of_view(*tables, view, columns)
+
+
+def merge_policies(policies: DataFrame, table: Table) -> None:
+    """Store ``policies`` in place of those with their names. All other stored ones stay."""
+    if table.exists():
+        others = table.read().join(policies, "policy_name", "left_anti")
+        policies = policies.unionByName(others.where(F.isnotnull("policy_name")))
+    table.replace(policies)
+
+
 def load_registry(table: Table) -> PolicyRegistry:
     """The policies stored in ``table``, a short list kept by hand; none if there is no table."""
     rows = table.read().collect() if table.exists() else []
@@ -67,13 +82,18 @@ def load_registry(table: Table) -> PolicyRegistry:
 
 
 def store_registry(registry: PolicyRegistry, table: Table) -> None:
-    """Replace the policies stored in ``table`` by those of ``registry``, which must have one."""
-    policies = [
+    """Merge the policies of ``registry`` that ``table`` lacks or has differently into it."""
+    stored = set(load_registry(table))
+    changed = [p for p in registry if replace(p, name=p.name.upper()) not in stored]
+    rows = [
         F.struct(
             F.lit(policy.name.upper()).alias("policy_name"),
+            F.lit(None).cast("bigint").alias("policy_statement_id"),
             F.lit(list(policy.allowed_roles)).cast("array<string>").alias("allowed_roles"),
             F.lit(policy.replacement).cast("string").alias("replacement"),
+            F.lit(None).cast("bigint").alias("bound_columns"),
         )
-        for policy in registry
+        for policy in changed
     ]
-    table.replace(table.spark.tvf.inline(F.array(*policies)))
+    if rows:
+        merge_policies(table.spark.tvf.inline(F.array(*rows)), table)

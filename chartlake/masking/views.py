@@ -7,10 +7,12 @@ import re
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.masking.policies import PUBLIC_ROLE, MaskingPolicy, Masks
+from chartlake.operators.flatten import labelled
+from chartlake.workspace import materialize_at
 
 ROLE_VARIABLE = "system.session.reader_role"
 
@@ -26,16 +28,41 @@ def mask_by_row(rows: DataFrame, masks: Masks, role_column: str) -> DataFrame:
 
 
 def publish_masked_view(rows: DataFrame, masks: Masks, name: str) -> None:
+    """Store ``rows`` in the shared folder, and publish them with ``publish_masked_files``."""
+    publish_masked_files(rows.sparkSession, materialize_at(rows), masks, name)
+
+
+def publish_masked_files(spark: SparkSession, path: str, masks: Masks, name: str) -> None:
     """Publish one view that answers according to ``use_role``, and reset the role to PUBLIC.
 
-    ``rows`` may come from another view, but not from one of the same ``name``.
+    The view reads the Parquet files at ``path`` directly, so the catalog holds no clear twin.
     """
-    spark, clear = rows.sparkSession, _quoted(f"{name}_unmasked")
-    rows.createOrReplaceTempView(clear)
+    source = f"parquet.{_quoted(path)}"
     use_role(spark, PUBLIC_ROLE)
     # A view defined by SQL text looks the variable up at each read; a DataFrame would freeze it.
-    columns = ", ".join(_projection(rows, masks, ROLE_VARIABLE))
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_quoted(name)} AS SELECT {columns} FROM {clear}")
+    columns = ", ".join(_projection(spark.read.parquet(path), masks, ROLE_VARIABLE))
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_quoted(name)} AS SELECT {columns} FROM {source}")
+
+
+def describe_masks(rows: DataFrame, masks: Masks) -> DataFrame:
+    """Per column of clear ``rows``: its type, its policy if any, and the values that it holds."""
+    by_column = _by_column(masks)
+
+    def described(name: str, data_type: str) -> Column:
+        policy = by_column.get(name.upper())
+        roles = F.lit(policy and list(policy.allowed_roles)).cast("array<string>")
+        return F.struct(
+            F.lit(data_type).alias("data_type"),
+            F.lit(policy and policy.name).cast("string").alias("policy_name"),
+            roles.alias("allowed_roles"),
+            F.lit(policy and policy.replacement).cast("string").alias("replacement"),
+            F.col(name).alias("filled_rows"),
+        )
+
+    counts = rows.agg(F.count("*").alias("_rows"), *(F.count(c).alias(c) for c in rows.columns))
+    columns = {name: described(name, data_type) for name, data_type in rows.dtypes}
+    listed = counts.where(F.col("_rows") > 0).select(labelled(columns, "column_name", "about"))
+    return listed.select("column_name", "about.*")
 
 
 def use_role(spark: SparkSession, role: str) -> None:
@@ -60,8 +87,12 @@ def read_as_each(spark: SparkSession, view: str, roles: Sequence[str]) -> DataFr
     return reduce(DataFrame.unionByName, reads)
 
 
+def _by_column(masks: Masks) -> Masks:
+    return {column.upper(): policy for column, policy in masks.items()}
+
+
 def _projection(rows: DataFrame, masks: Masks, role: str) -> list[str]:
-    by_column = {column.upper(): policy for column, policy in masks.items()}
+    by_column = _by_column(masks)
     return [_shown(_quoted(name), by_column.get(name.upper()), role) for name in rows.columns]
 
 

@@ -3,22 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.masking import audits, metadata
+from chartlake.masking.catalog import StoredView, ViewCatalog
 from chartlake.masking.policies import (
     ADMIN_ROLE,
     PATIENT_BINDINGS,
     PUBLIC_ROLE,
+    Masks,
     patient_masks,
     template_policy,
 )
 from chartlake.masking.sessions import answer_reads, disclosures
-from chartlake.masking.views import publish_masked_view, read_as, read_as_each
+from chartlake.masking.views import describe_masks, publish_masked_view, read_as, read_as_each
 from chartlake.models.extract import Extract
 from chartlake.models.patient_fields import IDENTIFIER_TYPES
 from chartlake.models.patients import PATIENT_COLUMNS, identified, patients
 from chartlake.reports.dashboard import totals_by
 from chartlake.sources.catalog import Sources, read_bundles
 from chartlake.sources.tables import Table
-from chartlake.workspace import materialize, new_folder
+from chartlake.workspace import new_folder
 
 MASKED_VIEW = "masked_patients"
 
@@ -33,8 +35,10 @@ def masked_patients_publish(
     shown = {"patient_mrn", "patient_drivers_license_num", *PATIENT_BINDINGS}
     columns = [name for name in PATIENT_COLUMNS if name in shown]
     table = Table(spark, target or new_folder(spark, "patients"))
-    stored = table.replace(patients(read_bundles(spark, data_dir), columns))
-    publish_masked_view(stored, patient_masks(), MASKED_VIEW)
+    table.replace(patients(read_bundles(spark, data_dir), columns))
+    catalog, views = ViewCatalog(spark, table.path), [StoredView(MASKED_VIEW, masks=patient_masks())]
+    catalog.define(views)
+    catalog.open(views)
     return read_as_each(spark, MASKED_VIEW, roles)
 
 
@@ -55,22 +59,29 @@ def masking_policy_registry(
         metadata.bindings_in_force(sources.read("policy_bindings"))
     )
     policies = metadata.policies_in_force(sources.read("policy_statements"))
-    return Table(spark, f"{target}/policies").replace(
-        metadata.with_bound_columns(policies, bindings)
-    )
+    counted = metadata.with_bound_columns(policies, bindings)
+    metadata.merge_policies(counted, Table(spark, f"{target}/policies"))
+    return counted
+
+
+def masked_view_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe the patient view: the policy that covers each column, and the values it hides."""
+    sources = Sources(spark, data_dir)
+    clear = patients(sources.read("bundles"))
+    return describe_masks(clear, {**patient_masks(), **_masks_in_force(sources, clear.columns)})
+
+
+def _masks_in_force(sources: Sources, columns: list[str]) -> Masks:
+    policies = metadata.policies_in_force(sources.read("policy_statements"))
+    bindings = metadata.bindings_in_force(sources.read("policy_bindings"))
+    return metadata.masks_of_view(policies, bindings, "patients", columns)
 
 
 def masking_by_metadata(spark: SparkSession, data_dir: str, role: str = "ANALYST") -> DataFrame:
     """Read the patients' identifiers as ``role``, masked as the policy tables say today."""
     sources = Sources(spark, data_dir)
     clear = patients(sources.read("bundles"), list(IDENTIFIER_TYPES))
-    masks = metadata.masks_of_view(
-        metadata.policies_in_force(sources.read("policy_statements")),
-        metadata.bindings_in_force(sources.read("policy_bindings")),
-        "patients",
-        list(IDENTIFIER_TYPES),
-    )
-    publish_masked_view(clear, masks, MASKED_VIEW)
+    publish_masked_view(clear, _masks_in_force(sources, list(IDENTIFIER_TYPES)), MASKED_VIEW)
     return read_as(spark, MASKED_VIEW, role)
 
 
@@ -93,7 +104,7 @@ def masking_template_policy(
     metadata.store_registry(registry, stored)
 
     covered = ["patient_drivers_license_num", "patient_passport_num"]
-    clear = materialize(patients(read_bundles(spark, data_dir), ["patient_mrn", *covered]))
+    clear = patients(read_bundles(spark, data_dir), ["patient_mrn", *covered])
     publish_masked_view(clear, registry.bind(dict.fromkeys(covered, policy.name)), MASKED_VIEW)
     return read_as_each(spark, MASKED_VIEW, roles)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chartlake.models.patients import identified
 from chartlake.operators.skew import salted_join
+from chartlake.workspace import materialize
 
 
 class DuplicatePatient(Exception):
@@ -33,6 +34,20 @@ def conditions_by(patients: DataFrame, conditions: DataFrame, attribute: str) ->
     return counts.drop("patients").withColumnRenamed("condition_rows", "patient_count")
 
 
+def conditions_by_each(
+    patients: DataFrame, conditions: DataFrame, attributes: Sequence[str]
+) -> list[DataFrame]:
+    """``conditions_by`` for several attributes, all summed from one stored join."""
+    joint = materialize(
+        described_counts(conditions)
+        .join(patients, "patient_id")
+        .groupBy(*attributes, "condition_desc")
+        .agg(F.sum("condition_rows").alias("rows"))
+    )
+    total = F.sum("rows").alias("patient_count")
+    return [joint.groupBy(attribute, "condition_desc").agg(total) for attribute in attributes]
+
+
 def conditions_by_sex(patients: DataFrame, conditions: DataFrame) -> DataFrame:
     """``conditions_by`` sex, largest first."""
     counts = conditions_by(patients, conditions, "patient_sex")
@@ -73,6 +88,7 @@ def patient_conditions(patients: DataFrame, conditions: DataFrame, spread_by: st
     ``spread_by`` names a column of ``conditions`` by which a hot patient's rows can be spread.
     Raises ``DuplicatePatient`` if the join would multiply rows.
     """
+    patients = materialize(patients)
     repeated = patients.groupBy("patient_id").count().where(F.col("count") > 1).first()
     if repeated:
         raise DuplicatePatient(f"{repeated['patient_id']} occurs {repeated['count']} times")

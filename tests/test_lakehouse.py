@@ -1,13 +1,19 @@
 """The run from files to reports, called as a function and from the command line."""
 
+import os
+import shutil
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from chartlake import cli
-from chartlake.lakehouse import build_lakehouse
+from chartlake.lakehouse import RoleMismatch, build_lakehouse
 from chartlake.models.patient_fields import STU3_URLS
-from chartlake.plans import reports
+from chartlake.plans import masking, reports
+from chartlake.reports.dashboard import DuplicatePatient, patient_conditions
 from chartlake.sources.tables import Table
-from tests.builders import bundle, condition, patient, write_tables
+from tests.builders import address, bundle, condition, day, patient, write_tables
 from tests.compare import assert_same_rows, query_rows, stated_rows
 from tests.plain_loader import as_bundle_rows
 
@@ -97,3 +103,44 @@ def test_job_command_writes_its_result(spark, command, odd_dir, tmp_path):
     assert_same_rows(written, stated_rows("layer_reconciliation", odd_dir))
     with pytest.raises(SystemExit):
         command("job", "layer_reconciliation", odd_dir, "--target", tmp_path)
+
+
+def test_later_loads_and_a_moved_folder_keep_the_first_record(spark, landing, tmp_path):
+    build_lakehouse(spark, landing, f"{tmp_path}/lake")
+    moved = Path(shutil.copytree(landing, tmp_path / "moved"))
+    for number in range(6):
+        (moved / f"{number}.json").write_text(bundle(patient("p", address=[address("Later")])))
+        os.utime(moved / f"{number}.json", (0, 0))
+
+    built = build_lakehouse(spark, str(moved), f"{tmp_path}/lake")
+    assert (built.bronze.count(), built.skipped_files.count()) == (7, 1)
+    plain = pq.read_table(tmp_path / "lake/gold/conditions_by_city")
+    assert_same_rows(plain, [("ALBY", "ACHE 1", 1)])
+
+
+def test_a_run_takes_stored_policies_and_serves_one_role(spark, command, landing, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        policy_statements=[(1, day(1), "dates", "replace", ["SYSADMIN"], "some day")],
+        policy_bindings=[(1, day(1), "patients", "patient_birth_dt", "dates")],
+    )
+    masking.masking_policy_registry(spark, folder, f"{tmp_path}/registry")
+    assert command("run", landing, tmp_path / "lake", "--registry", tmp_path / "registry")[0] == 0
+    spark.catalog.dropTempView("patients")
+    shown = command("view", tmp_path / "lake", "patients")[1]
+    assert "some day" in shown and "ssn-of-p" not in shown
+    with pytest.raises(RoleMismatch):
+        build_lakehouse(spark, landing, f"{tmp_path}/lake", "SYSADMIN")
+
+
+def test_a_run_warns_when_no_extension_url_matches(spark, tmp_path):
+    birthplace = {"url": STU3_URLS.birth_place, "valueAddress": {"city": "Zed"}}
+    (tmp_path / "p.json").write_text(bundle(patient("p", extension=[birthplace])))
+    with pytest.warns(UserWarning, match="--urls"):
+        build_lakehouse(spark, f"{tmp_path}/p.json", f"{tmp_path}/lake")
+
+
+def test_a_repeated_patient_stops_the_relationship(spark):
+    rows = spark.createDataFrame([("p", 1), ("p", 2)], "patient_id string, bundle_id bigint")
+    with pytest.raises(DuplicatePatient, match="p occurs 2 times"):
+        patient_conditions(rows.select("patient_id"), rows, "bundle_id")

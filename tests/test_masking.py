@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from chartlake.masking import metadata, policies, views
+from chartlake.masking.catalog import ViewCatalog
 from chartlake.masking.policies import MaskingPolicy, PolicyRegistry, template_policy
 from chartlake.plans import masking
 from chartlake.sources.tables import Table
@@ -98,3 +99,36 @@ def test_a_stored_policy_of_the_templates_name_is_kept(spark, odd_dir, tmp_path)
     reads = masking.masking_template_policy(spark, odd_dir, str(tmp_path), "db", "main")
     assert_same_rows(reads.select("patient_passport_num").distinct(), [("closed",)])
     assert set(metadata.load_registry(table)) == set(registry) and len(set(registry)) == 4
+
+
+def test_a_later_session_opens_the_view_and_finds_no_clear_twin(spark, odd_dir, tmp_path):
+    first, later = spark.newSession(), spark.newSession()
+    masking.masked_patients_publish(first, odd_dir, str(tmp_path))
+    ViewCatalog(later, str(tmp_path)).open()
+    for session in (first, later):
+        listed = [table.name for table in session.catalog.listTables() if table.isTemporary]
+        assert listed == [masking.MASKED_VIEW]
+        assert "ssn-of" not in str(session.table(masking.MASKED_VIEW).select("patient_ssn").collect())
+    assert "ssn-of" in str(views.read_as(later, masking.MASKED_VIEW, "SYSADMIN").collect())
+
+
+def test_the_registry_jobs_keep_each_others_policies(spark, odd_dir, tmp_path):
+    jobs = [masking.masking_policy_registry, masking.masking_template_policy]
+    template = ("CLINICAL.SILVER.MASK_IDENTIFIER", None, ["SYSADMIN"], "***MASKED***", None)
+    expected = [*masking.masking_policy_registry(spark, odd_dir).collect(), template]
+    for order, target in ((jobs, f"{tmp_path}/a"), (jobs[::-1], f"{tmp_path}/b")):
+        for job in order:
+            job(spark, odd_dir, target)
+        assert_same_rows(Table(spark, f"{target}/policies").read(), expected)
+
+
+def test_each_column_is_described_with_its_policy(spark, people, odd_dir):
+    assert_same_rows(
+        views.describe_masks(people, {"SSN": policies.PII_POLICY}),
+        [
+            ("id", "int", None, None, None, 2),
+            ("ssn", "string", "mask_pii", ["SYSADMIN"], "***PII MASKED***", 1),
+        ],
+    )
+    described = {row[0]: row.policy_name for row in masking.masked_view_columns(spark, odd_dir).collect()}
+    assert len(described) == 33 and described["patient_mrn"] == "OPEN"
