@@ -1,21 +1,23 @@
 """Discovering the structure of documents that come without a schema."""
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterator
+from decimal import Decimal
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.models.bundles import bundle_rows
+from chartlake.operators.flatten import evaluate_once
 from chartlake.sources.bronze import document_text
 
 _KINDS = {
     dict: "object",
     list: "array",
     str: "string",
-    float: "number",
+    Decimal: "number",
     bool: "boolean",
     type(None): "null",
 }
@@ -28,60 +30,18 @@ _TALLY_DDL = """resource_type string, path string, kind string,
 
 # Succeeds where an even number of backticks follows, that is, outside of a quoted field name.
 _UNQUOTED = r"(?=(?:[^`]*+`[^`]*+`)*+[^`]*+\z)"
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"|[][{}]')
 
 
 def path_census(bronze: DataFrame) -> DataFrame:
     """Count every path and kind of value per resource type, at any depth.
 
-    Spark's expressions cannot recurse, so the walk is Python. Spark still decides what parses and
-    what type an entry has, and each batch of documents sends only its tallies to the shuffle.
+    Spark's expressions cannot recurse, so Python parses and walks each document, once. Each batch
+    of documents sends only its tallies to the shuffle.
     """
-
-    def paths_below(resource: dict) -> list[tuple[str, type]]:
-        values = list(resource.items())
-        for path, value in values:
-            if type(value) is dict:
-                values.extend([(f"{path}.{key}", item) for key, item in value.items()])
-            elif type(value) is list:
-                values.extend([(f"{path}[]", item) for item in value])
-        return [(path, type(value)) for path, value in values]
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            occurrences, bundles, first_seen = Counter(), Counter(), {}
-            latest_first = batch.sort_by([("micros", "descending")])
-            for bundle in latest_first.to_pylist():
-                entries = json.loads(bundle["text"], parse_int=float)["entry"]
-                found = [
-                    (resource_type, *path)
-                    for resource_type, entry in zip(bundle["types"], entries)
-                    if type(entry) is dict and type(entry.get("resource")) is dict
-                    for path in paths_below(entry["resource"])
-                ]
-                distinct = dict.fromkeys(found, bundle["micros"])
-                occurrences.update(found)
-                bundles.update(distinct.keys())
-                first_seen.update(distinct)
-            rows = []
-            for key, count in occurrences.items():
-                resource_type, path, kind = key
-                # JSON may escape half a surrogate pair, which Spark too reads as a question mark.
-                path = path.encode(errors="replace")
-                tallies = count, bundles[key], first_seen[key]
-                rows.append((resource_type, path, _KINDS[kind], *tallies))
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_TALLY)))
-
-    texts = bronze.withColumns(
-        {"text": document_text(bronze), "micros": F.unix_micros("modified_at")}
-    )
-    types = {
-        "types": lambda entries: entries.map(lambda item: item["resource"]["resourceType"].upper())
-    }
     return (
-        bundle_rows(texts, types, keep=("text", "micros"))
-        .where(F.col("types").isNotNull())
-        .select("text", "micros", "types")
-        .mapInArrow(tally, _TALLY_DDL)
+        bronze.select(document_text(bronze).alias("text"), F.unix_micros("modified_at").alias("micros"))
+        .mapInArrow(_tally, _TALLY_DDL)
         .groupBy("resource_type", "path", "kind")
         .agg(
             F.sum("occurrences").alias("occurrences"),
@@ -91,16 +51,105 @@ def path_census(bronze: DataFrame) -> DataFrame:
     )
 
 
-def inferred_schemas(entries: DataFrame) -> DataFrame:
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        occurrences, bundles, first_seen = Counter(), Counter(), {}
+        for bundle in batch.sort_by([("micros", "descending")]).to_pylist():
+            found = [key for resource in _resources(bundle["text"]) for key in _paths(resource)]
+            distinct = dict.fromkeys(found, bundle["micros"])
+            occurrences.update(found)
+            bundles.update(distinct.keys())
+            first_seen.update(distinct)
+        rows = []
+        for key, count in occurrences.items():
+            # JSON may escape half a surrogate pair, which Spark too reads as a question mark.
+            names = (name and name.encode(errors="replace") for name in key[:2])
+            rows.append((*names, _KINDS[key[2]], count, bundles[key], first_seen[key]))
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_TALLY)))
+
+
+def _resources(text: str | None) -> list[dict]:
+    """The resource objects of a bundle; none unless it is strict JSON without repeated keys."""
+
+    def unique(pairs: list[tuple]) -> dict:
+        return fields if len(fields := dict(pairs)) == len(pairs) else refuse("a repeated key")
+
+    def refuse(what: str) -> None:
+        raise ValueError(what)
+
+    numbers = {"parse_int": Decimal, "parse_float": Decimal, "parse_constant": refuse}
+    try:
+        document = json.loads(text or "", object_pairs_hook=unique, **numbers)
+    except ValueError:
+        return []
+    entries = document.get("entry") if type(document) is dict else None
+    if type(entries) is not list:
+        return []
+    resources = (entry.get("resource") for entry in entries if type(entry) is dict)
+    return [resource for resource in resources if type(resource) is dict]
+
+
+def _paths(resource: dict) -> list[tuple[str | None, str, type]]:
+    """The upper-cased resource type, path and Python type of every value below a resource."""
+    name = resource.get("resourceType")
+    resource_type = None if name is None else (name if type(name) is str else _json(name)).upper()
+    values = list(resource.items())
+    for path, value in values:
+        if type(value) is dict:
+            values.extend([(f"{path}.{key}", item) for key, item in value.items()])
+        elif type(value) is list:
+            values.extend([(f"{path}[]", item) for item in value])
+    return [(resource_type, path, type(value)) for path, value in values]
+
+
+def _json(value: object) -> str:
+    """Compact JSON with sorted keys and plain numbers, as ``variants.as_text`` writes it."""
+    if type(value) is dict:
+        return "{" + ",".join(f"{_json(key)}:{_json(value[key])}" for key in sorted(value)) + "}"
+    if type(value) is list:
+        return "[" + ",".join(map(_json, value)) + "]"
+    if type(value) is Decimal:
+        return f"{value.normalize():f}"
+    return json.dumps(value, ensure_ascii=False)
+
+
+def inferred_schemas(entries: DataFrame, typed_depth: int = 64) -> DataFrame:
     """One merged schema per resource type, as a type that ``try_variant_get`` accepts.
 
-    A field that is always null, or that comes in conflicting shapes, is typed VARIANT.
+    A field that is always null, or that comes in conflicting shapes, is typed VARIANT. So is a
+    container below ``typed_depth`` levels, since Spark's types cannot nest without limit. A
+    projection on the schema loses nothing either way.
     """
-    merged = F.schema_of_variant_agg("resource")
+    merged = F.schema_of_variant_agg("shape")
     merged = F.regexp_replace(merged, rf"\bOBJECT<{_UNQUOTED}", "STRUCT<")
     merged = F.regexp_replace(merged, rf"\bVOID(?=[,>]){_UNQUOTED}", "VARIANT")
+    objects = entries.where(F.try_variant_get("resource", "$", "struct<>").isNotNull())
+    rows = evaluate_once(objects, "text", F.to_json("resource"))
+    may_be_deep = F.regexp_count("text", F.lit(r"[\[{]")) > typed_depth
+    stand_ins = _stand_ins(F.when(may_be_deep, F.col("text")), typed_depth)
+    shapes = F.coalesce(F.transform(stand_ins, lambda text: F.parse_json(text)), F.array("resource"))
     return (
-        entries.where(F.try_variant_get("resource", "$", "struct<>").isNotNull())
+        rows.select("resource_type", F.posexplode_outer(shapes).alias("pos", "shape"))
         .groupBy("resource_type")
-        .agg(F.count("*").alias("resources"), merged.alias("schema_ddl"))
+        .agg(F.count_if(F.col("pos") == 0).alias("resources"), merged.alias("schema_ddl"))
     )
+
+
+def _stand_ins(text: Column, typed_depth: int) -> Column:
+    """Two copies of a deep document whose lowest containers conflict in shape; else null."""
+
+    def cut(document: str) -> list[str] | None:
+        kept, start, depth = [], 0, 0
+        for token in _STRING_OR_BRACKET.finditer(document):
+            if token[0] in "[{" and (depth := depth + 1) == typed_depth + 1:
+                kept.append(document[start : token.start()])
+            elif token[0] in "]}" and (depth := depth - 1) == typed_depth:
+                start = token.end()
+        return [empty.join([*kept, document[start:]]) for empty in ("[]", "{}")] if kept else None
+
+    @F.arrow_udf("array<string>")
+    def shallow_copies(documents: pa.Array) -> pa.Array:
+        copies = [document and cut(document) for document in documents.to_pylist()]
+        return pa.array(copies, pa.list_(pa.string()))
+
+    return shallow_copies(text)

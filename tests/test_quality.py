@@ -79,3 +79,17 @@ def test_projecting_on_an_inferred_schema_loses_nothing(spark, data_dir):
     pairs = pairs.where(F.col("a").startswith("{")).collect()
     assert len(pairs) == sum(row.resources for row in schemas)
     assert all(without_nulls(whole) == without_nulls(typed) for whole, typed in pairs)
+
+
+@pytest.mark.parametrize("levels", [500, 990])
+def test_what_is_too_deep_for_a_type_stays_a_variant(spark, levels):
+    deep = '{"entry": [{"resource": ' + '{"a": ' * levels + '"}"' + "}" * levels + "}]}"
+    bronze = bronze_of(spark, deep, bundle({"resource": {"b": 1}}))
+    (row,) = inferred_schemas(resource_entries(bronze)).collect()
+    assert row.resources == 2
+    assert row.schema_ddl == "STRUCT<a: " * 64 + "VARIANT" + ">" * 63 + ", b: BIGINT>"
+
+
+def test_a_number_beyond_a_double_has_no_text(spark):
+    entries = resource_entries(bronze_of(spark, '{"entry": [{"fullUrl": 1e400}, {"fullUrl": 1e3}]}'))
+    assert_same_rows(entries.select("full_url"), [(None,), ("1000",)])

@@ -11,6 +11,8 @@ from chartlake.models.conditions import conditions
 from chartlake.models.entries import patient_addresses, sibling_combinations
 from chartlake.models.extract import Extract, clinical_entries
 from chartlake.models.patients import identified, patients
+from chartlake.operators import selection
+from chartlake.plans import loading, reports, streams
 from chartlake.quality.dates import date_failures
 from chartlake.quality.relationships import layer_counts
 from chartlake.quality.shapes import path_census
@@ -18,11 +20,12 @@ from chartlake.quality.values import value_conflicts
 from chartlake.reports import course, dashboard
 from chartlake.sources.bronze import staged_documents
 from chartlake.sources.catalog import Sources
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture
 def bronze(spark, odd_dir):
-    return Sources(spark, odd_dir).scan("bundles")
+    return Sources(spark, odd_dir).read("bundles")
 
 
 @pytest.fixture
@@ -44,7 +47,6 @@ def plan(capsys):
         (date_failures, 0),
         (lambda bronze: identified(patients(bronze)), 1),
         (value_leaks, 1),
-        (path_census, 1),
         (value_conflicts, 2),
         (common_city_conditions, 2),
         (layer_counts, 3),
@@ -58,7 +60,7 @@ def test_documents_are_parsed_once(bronze, plan, build, shuffles):
 
 
 def test_a_load_parses_once_and_does_not_shuffle(spark, odd_dir, plan):
-    text = plan(staged_documents(Sources(spark, odd_dir).scan("landing_files")))
+    text = plan(staged_documents(Sources(spark, odd_dir).read("landing_files")))
     assert (text.count("parseJson"), text.count("ArrowEvalPython")) == (1, 1)
     assert "Exchange" not in text
 
@@ -73,3 +75,25 @@ def test_reports_read_the_extract_and_not_the_documents(bronze, plan):
     extract = Extract.of(bronze, ["patient_sex"], ["condition_desc"])
     text = plan(dashboard.conditions_by_sex(extract.patients, extract.conditions))
     assert not re.search("json_string|Python|Cartesian|NestedLoop", text)
+
+
+def test_the_census_parses_only_in_its_walk(bronze, plan):
+    text = plan(path_census(bronze))
+    assert (text.count("parseJson"), text.count("MapInArrow"), text.count("Exchange")) == (0, 1, 1)
+
+
+@pytest.mark.parametrize(
+    "job", [loading.bronze_load_resume, loading.bronze_compact_repeats, streams.stream_bronze_ingest]
+)
+def test_chosen_documents_pass_no_shuffle(spark, odd_dir, written_plans, monkeypatch, job):
+    expected = job(spark, odd_dir).collect()
+    written_plans.clear()
+    monkeypatch.setattr(selection, "MAX_BROADCAST_IDS", 8)
+    assert_same_rows(job(spark, odd_dir).collect(), expected)
+    assert "BroadcastHashJoin" in written_plans[-1]
+    assert not re.search(r"\bExchange", written_plans[-1])
+
+
+def test_a_run_reads_the_loaded_documents_once(spark, odd_dir, written_plans):
+    reports.files_to_report_run(spark, odd_dir)
+    assert len(re.findall(r"FileScan parquet \[[^\]]*json_string", "".join(written_plans))) == 1
