@@ -1,25 +1,24 @@
-"""Patients' codes as feature vectors of fixed width.
-
-Codes are hashed into ``DIMENSIONS`` slots. That bounds a patient's vector and every model learned
-from it, whatever the number of codes, and gives unseen codes a place.
-"""
+"""Patients' codes as sparse feature vectors, with one dimension per code."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.models.conditions import patient_codes
+from chartlake.operators.sequences import Sequences, row_number
+from chartlake.operators.skew import salted_join
+from chartlake.workspace import materialize
 
-DIMENSIONS = 1 << 14
 
+def code_slots(conditions: DataFrame) -> tuple[DataFrame, int]:
+    """Per patient id with a code, its ``code_count`` and sorted ``slots``; and the slot count.
 
-def code_slots(conditions: DataFrame) -> DataFrame:
-    """Per patient id with a code: the exact ``code_count`` and the sorted ``slots`` it fills."""
-    slot = F.pmod(F.xxhash64("condition_cd"), DIMENSIONS).cast("int")
-    return (
-        patient_codes(conditions)
-        .groupBy("patient_id")
-        .agg(
-            F.count("*").cast("int").alias("code_count"),
-            F.sort_array(F.collect_set(slot)).alias("slots"),
-        )
+    A code's slot is its place among all codes, so no two codes share one.
+    """
+    pairs = materialize(patient_codes(conditions))
+    codes = Sequences.of(pairs.select("condition_cd").distinct(), [], ["condition_cd"])
+    placed = salted_join(pairs, codes.scan(place=row_number()).rows, ["condition_cd"], "patient_id")
+    vectors = placed.groupBy("patient_id").agg(
+        F.count("*").cast("int").alias("code_count"),
+        F.sort_array(F.collect_list((F.col("place") - 1).cast("int"))).alias("slots"),
     )
+    return vectors, codes.rows.count()

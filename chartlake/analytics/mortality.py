@@ -1,12 +1,14 @@
 """A model of which patients are recorded as deceased, from age, sex and conditions."""
 
+import warnings
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.analytics.features import DIMENSIONS, code_slots
+from chartlake.analytics.features import code_slots
 from chartlake.models.bundles import load_order
 from chartlake.models.patients import identified
 from chartlake.workspace import materialize
@@ -17,8 +19,8 @@ RECORD_COLUMNS = ("patient_birth_dt", "patient_sex", "patient_death_dt")
 _TYPICAL_BIRTH_YEAR = 1970
 # The weight of the L2 penalty against the summed loss, so that it fades as the data grows.
 _PRIOR_STRENGTH = 2.0
-# Later passes refine only the weights of rare codes, and barely move the ranking.
-_MAX_PASSES = 25
+# Fitting ends when the loss has converged. This only stops a fit that never does.
+_SAFETY_PASSES = 1000
 
 
 def score_held_out(records: DataFrame, conditions: DataFrame, held_out: Column) -> DataFrame:
@@ -26,23 +28,27 @@ def score_held_out(records: DataFrame, conditions: DataFrame, held_out: Column)
 
     Where training shows only one outcome, or none, the risk is the smoothed share of deaths.
     """
-    examples = _vectorized(materialize(_examples(records, conditions)))
+    slots, codes = code_slots(conditions)
+    examples = _vectorized(materialize(_patients(records).join(slots, "patient_id", "left")), codes)
     training, scored = examples.where(~held_out), examples.where(held_out)
     size, deaths = training.agg(F.count("*"), F.count_if("died")).first()
     if 0 < deaths < size:
         # Standardising would lift the penalty from rare codes, which need it most.
         learner = LogisticRegression(
-            regParam=_PRIOR_STRENGTH / size, standardization=False, maxIter=_MAX_PASSES
+            regParam=_PRIOR_STRENGTH / size, standardization=False, maxIter=_SAFETY_PASSES
         )
-        scored = learner.fit(training).transform(scored)
+        model = learner.fit(training)
+        if model.summary.totalIterations >= _SAFETY_PASSES:
+            warnings.warn(f"the model has not converged in {_SAFETY_PASSES} passes", stacklevel=2)
+        scored = model.transform(scored)
         risk = vector_to_array("probability")[1]
     else:
         risk = F.lit((deaths + 1) / (size + 2))
     return scored.select("patient_id", "died", risk.alias("risk"))
 
 
-def _examples(records: DataFrame, conditions: DataFrame) -> DataFrame:
-    patients = (
+def _patients(records: DataFrame) -> DataFrame:
+    return (
         identified(records)
         .groupBy("patient_id")
         .agg(
@@ -51,10 +57,9 @@ def _examples(records: DataFrame, conditions: DataFrame) -> DataFrame:
             F.min_by("patient_sex", load_order()).alias("sex"),
         )
     )
-    return patients.join(code_slots(conditions), "patient_id", "left")
 
 
-def _vectorized(examples: DataFrame) -> DataFrame:
+def _vectorized(examples: DataFrame, codes: int) -> DataFrame:
     inputs = {
         "decades_older": F.zeroifnull((_TYPICAL_BIRTH_YEAR - F.col("birth_year")) / 10),
         "birth_unknown": F.isnull("birth_year"),
@@ -65,10 +70,10 @@ def _vectorized(examples: DataFrame) -> DataFrame:
     rows = examples.withColumns(
         {
             **inputs,
-            "slots": F.coalesce("slots", F.array().cast("array<int>")),
+            "slots": F.coalesce(F.col("slots").cast("array<string>"), F.array(F.lit("no code"))),
             "label": F.col("died").cast("double"),
         }
     )
-    codes = HashingTF(numFeatures=DIMENSIONS, binary=True, inputCol="slots", outputCol="codes")
+    counter = CountVectorizer(vocabSize=codes + 1, inputCol="slots", outputCol="codes")
     assembler = VectorAssembler(inputCols=[*inputs, "codes"], outputCol="features")
-    return assembler.transform(codes.transform(rows))
+    return assembler.transform(counter.fit(rows).transform(rows))

@@ -2,7 +2,7 @@
 
 Random starting points do badly on vectors this sparse, and MLlib's k-means takes no others. So
 this one starts from the commonest codes, which also makes it repeatable. A pass is one scan of the
-stored vectors; only the centres, ``segments`` by ``DIMENSIONS`` numbers, leave the executors.
+stored vectors; only the centres, a number per segment and code, leave the executors.
 """
 
 import numpy as np
@@ -10,24 +10,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.analytics.features import DIMENSIONS, code_slots
+from chartlake.analytics.features import code_slots
 from chartlake.workspace import materialize
 
 
 def condition_segments(
-    conditions: DataFrame, segments: int = 8, max_passes: int = 20, min_gain: float = 1e-3
+    conditions: DataFrame, segments: int = 8, min_gain: float = 1e-3
 ) -> DataFrame:
     """Each patient id with a code, its ``code_count`` and its ``segment``.
 
-    Passes end once the mean squared distance to the centres falls by less than ``min_gain``.
+    Passes end once the mean squared distance to the centres falls by no more than ``min_gain``.
+    That distance is at most 1 and never rises, so they need no other limit.
     """
-    vectors = materialize(code_slots(conditions))
-    centres, explained = _seeds(vectors, segments), 0.0
-    for _ in range(max_passes):
-        explained_before = explained
-        centres, explained = _recentred(vectors, centres)
-        if explained - explained_before < min_gain:
-            break
+    vectors, codes = code_slots(conditions)
+    vectors = materialize(vectors)
+    centres, explained, gain = _seeds(vectors, codes, segments), 0.0, np.inf
+    while gain > min_gain:
+        centres, explained_now = _recentred(vectors, centres)
+        explained, gain = explained_now, explained_now - explained
     return vectors.select("patient_id", "code_count", _nearest(centres).alias("segment"))
 
 
@@ -35,7 +35,7 @@ def _weight() -> Column:
     return 1 / F.sqrt(F.array_size("slots"))
 
 
-def _seeds(vectors: DataFrame, segments: int) -> np.ndarray:
+def _seeds(vectors: DataFrame, codes: int, segments: int) -> np.ndarray:
     """One centre along each of the weightiest slots, and one at the origin for everyone else."""
     weightiest = (
         vectors.select(F.explode("slots").alias("slot"), _weight().alias("weight"))
@@ -44,7 +44,7 @@ def _seeds(vectors: DataFrame, segments: int) -> np.ndarray:
         .orderBy(F.desc("total"), "slot")
         .take(segments - 1)
     )
-    centres = np.zeros((DIMENSIONS, segments))
+    centres = np.zeros((codes, segments))
     for segment, seed in enumerate(weightiest):
         centres[seed.slot, segment] = seed.mean
     return centres

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartlake.analytics import sketches
+from chartlake.analytics.features import code_slots
 from chartlake.plans import analytics
 from chartlake.sources.catalog import read_bundles
 from tests.builders import (
@@ -115,17 +116,25 @@ def test_common_pairs_when_the_summary_overflows(like_a_cluster):
     assert_common_pairs(sketches.common_city_conditions(bronze, one_in=100), exact, 100)
 
 
-def test_mortality_risk_ranks_held_out_patients(spark, sample_dir):
-    rows = tuples(analytics.mortality_risk_model(spark, sample_dir))
+def test_every_code_has_a_slot_of_its_own(spark):
+    pairs = spark.range(20_000).selectExpr("string(id % 2) AS patient_id", "string(id) AS condition_cd")
+    vectors, codes = code_slots(pairs)
+    assert sorted(slot for row in vectors.collect() for slot in row.slots) == list(range(codes))
+
+
+@pytest.mark.parametrize(("tables", "least"), [("sample_dir", 0.75), ("large_dir", 0.85)])
+def test_mortality_risk_ranks_held_out_patients(spark, request, tables, least):
+    folder = request.getfixturevalue(tables)
+    rows = tuples(analytics.mortality_risk_model(spark, folder))
     query = """
         SELECT patient_id, count(death) > 0 FROM records
         WHERE patient_id[-1] IN ('0', '1', '2', '3') GROUP BY ALL
     """
-    assert_same_rows([row[:2] for row in rows], query_rows(query, sample_dir))
+    assert_same_rows([row[:2] for row in rows], query_rows(query, folder))
     died, risk = (np.array([row[column] for row in rows]) for column in (1, 2))
     assert ((0 <= risk) & (risk <= 1)).all()
     area_under_curve = (np.sign(risk[died][:, None] - risk[~died]).mean() + 1) / 2
-    assert area_under_curve > 0.75
+    assert area_under_curve > least
 
 
 def test_held_out_outcomes_do_not_affect_the_risks(spark, tmp_path_factory):
@@ -149,6 +158,7 @@ def test_held_out_outcomes_do_not_affect_the_risks(spark, tmp_path_factory):
     assert tuples(risks([], None)) == [(0.5,)] * 3
 
 
+@pytest.mark.parametrize("data_dir", ["sample", "odd", "large"], indirect=True)
 def test_segments_explain_the_code_sets(spark, data_dir):
     query = "SELECT patient_id, list_sort(list(condition_cd)) FROM patient_codes GROUP BY ALL"
     codes = {key: tuple(values) for key, values in query_rows(query, data_dir)}
