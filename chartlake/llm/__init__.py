@@ -3,10 +3,3 @@
 Nothing else in the library imports this subpackage. ``jobs`` applies each operator to a folder of
 tables.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with the job, so executors need no installed copy of the subpackage.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

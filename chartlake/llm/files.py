@@ -1,20 +1,12 @@
-"""Files that tasks write and read themselves, in a folder that all executors share."""
+"""Files that tasks write themselves, in a folder that all executors share."""
 
-import os
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyarrow import fs
 
-
-def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system behind a Spark path, and the path within it."""
-    if path.startswith("file:") or "://" not in path:
-        return fs.LocalFileSystem(use_mmap=True), os.path.abspath(re.sub("^file:(//)?", "", path))
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+from chartlake.sources.paths import arrow_location
 
 
 @contextmanager
@@ -23,7 +15,7 @@ def new_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
 
     A lost task leaves a hidden draft at most, and its retry writes the same name.
     """
-    system, root = locate(folder)
+    system, root = arrow_location(folder)
     system.create_dir(root)
     draft = f"{root}/.{name}.{uuid.uuid4().hex}"
     with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as sink:

@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from chartlake.llm.arrays import list_array
-from chartlake.llm.files import locate, new_file
+from chartlake.llm.files import new_file
 from chartlake.llm.frames import bound_batches, freeing_shuffles
 from chartlake.llm.pieces import PieceEncoder, may_cut, tokenizable
 from chartlake.operators.skew import shuffle_partitions
+from chartlake.sources.paths import arrow_location
 
 _INDEX = "_index"
 _PIECES_PER_CALL = 2048
@@ -115,7 +116,7 @@ class TokenSequences:
     """Random access to a folder's sequences, for a training loop. Local files are mapped."""
 
     def __init__(self, folder: str):
-        system, root = locate(folder)
+        system, root = arrow_location(folder)
         self._folder = folder
         self._index = pq.read_table(f"{root}/{_INDEX}", filesystem=system).sort_by("part")
         self._ends = np.cumsum(self._index["sequences"].to_numpy())
@@ -145,7 +146,7 @@ def _file_schema(id_type: pa.DataType, sequence_length: int) -> pa.Schema:
 
 
 def _open(folder: str, name: str) -> pa.ipc.RecordBatchFileReader:
-    system, root = locate(folder)
+    system, root = arrow_location(folder)
     return pa.ipc.open_file(system.open_input_file(f"{root}/{name}"))
 
 

@@ -18,10 +18,11 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.llm.files import locate, new_file
+from chartlake.llm.files import new_file
 from chartlake.llm.frames import bound_batches, freeing_shuffles, store
 from chartlake.llm.warc_format import Record, compressed_record, parse_records
 from chartlake.operators.skew import salted_join, shuffle_partitions, with_group_values
+from chartlake.sources.paths import arrow_location
 
 _MANIFEST = "_manifest"
 _ANSWER_TYPES = ("response", "revisit", "resource")
@@ -99,7 +100,7 @@ def read_records(archives: DataFrame, with_payload: bool = True) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-            system, location = locate(path)
+            system, location = arrow_location(path)
             try:
                 with io.BufferedReader(system.open_input_stream(location), 1 << 20) as stream:
                     yield from _record_batches(path, parse_records(stream), with_payload)
