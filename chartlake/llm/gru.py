@@ -75,8 +75,9 @@ class Network(NamedTuple):
             at_gates, gradient.recurrent[direction] = self._unroll(
                 direction, traces[direction], from_readout
             )
-            one_hot = np.eye(PADDING + 1, dtype=errors.dtype)[windows[order].ravel()]
-            gradient.inputs[direction] = one_hot.T @ at_gates.reshape(3, len(one_hot), -1)
+            symbols = np.unique(windows)
+            one_hot = (symbols[:, None] == windows[order].ravel()).astype(errors.dtype)
+            gradient.inputs[direction][:, symbols] = one_hot @ at_gates.reshape(3, windows.size, -1)
         return gradient
 
     def _run(self, direction: int, windows: np.ndarray) -> Iterator[_Step]:

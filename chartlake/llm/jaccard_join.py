@@ -115,7 +115,7 @@ class JaccardJoin:
     def survivors(self) -> DataFrame:
         """The given rows, of which each group keeps one with its smallest id."""
         key = unused_name(self.docs)
-        keepers = self.nodes.where((F.col("content") == F.col("keeper.content")) & (F.col("size") > 0))
+        keepers = self.nodes.where("content = keeper.content AND size > 0")
         kept = (
             self.docs.withColumn(key, fingerprint(_content(), "doc_id"))
             .dropDuplicates([key])
@@ -158,8 +158,9 @@ def _screen(texts: DataFrame, search: _Search) -> DataFrame:
         lists = list_array(bands[contested], offsets)
         return pa.table({"node": block["node"], "size": sizes, "bands": lists})
 
+    schema = "node long, size long, bands array<long>"
     blocks = Blocks.of(texts.select("node", "text"), search.block_bytes)
-    return blocks.with_census(signatures, contested_bands, "node long, size long, bands array<long>")
+    return blocks.with_census(signatures, contested_bands, schema)
 
 
 def _index(contenders: DataFrame, search: _Search) -> DataFrame:

@@ -114,9 +114,8 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without its later copies of line runs, and what it lost."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     lines = F.zeroifnull(F.regexp_count("text", F.lit("\n")) + 1).cast("long")
-    removed = F.aggregate(
-        "deleted_runs", F.lit(0), lambda total, run: total + run["last_line"] - run["first_line"] + 1
-    )
+    lengths = F.transform("deleted_runs", lambda run: run["last_line"] - run["first_line"] + 1)
+    removed = F.aggregate(lengths, F.lit(0), lambda total, length: total + length)
     return delete_repeated_lines(docs.withColumn("n_lines", lines)).select(
         "doc_id", "n_lines", removed.cast("long").alias("n_removed"), "deleted_runs", "text"
     )

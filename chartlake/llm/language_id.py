@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.llm.arrays import bytes_of, flat, owners_of, ranges
-from chartlake.llm.frames import bound_batches, unused_name
+from chartlake.llm.frames import bound_batches, store, unused_name
 from chartlake.llm.gru import Adam, Network, cut_windows
 
 UNDETERMINED = "und"
@@ -31,11 +31,13 @@ _DRAWS = 1 << 62
 class Training:
     """How a model is fitted.
 
-    At most ``texts_per_language`` distinct texts of each language, chosen by hash, each give one
-    excerpt of ``excerpt_bytes`` from a hashed place. Only these excerpts leave the cluster.
+    The sample has at most ``sample_texts`` distinct texts, shared evenly among the commonest
+    ``max_languages`` languages. They are chosen by hash, and each gives one excerpt of
+    ``excerpt_bytes`` from a hashed place. Only these excerpts leave the executors.
     """
 
-    texts_per_language: int = 2000
+    sample_texts: int = 8192
+    max_languages: int = 256
     excerpt_bytes: int = 1024
     hidden_units: int = 16
     steps: int = 200
@@ -126,20 +128,21 @@ def _excerpts(labelled: DataFrame, training: Training) -> pa.Table:
         F.col("text").cast("binary"),
         F.pmod(F.xxhash64(F.lit(training.seed), "text"), F.lit(_DRAWS)).alias("draw"),
     )
-    # Thinning to about twice the bound keeps a frequent language from filling one task.
-    share = 2 * training.texts_per_language / F.approx_count_distinct("draw")
-    shares = texts.groupBy("lang").agg(share.alias("share"))
+    counts = texts.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
+    languages = store(counts.orderBy(F.desc("texts"), "lang").limit(training.max_languages))
+    quota = training.sample_texts // max(1, languages.count())
+
     spare = F.greatest(F.length("text") - training.excerpt_bytes, F.lit(0))
     start = (F.col("draw") % (spare + 1) + 1).cast("int")
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    # The shares have one row per output of the network.
+    # Thinning to about twice the quota keeps a frequent language from filling one task.
     return (
-        texts.join(F.broadcast(shares), "lang")
-        .where(F.col("draw") / _DRAWS < F.col("share"))
+        texts.join(F.broadcast(languages), "lang")
+        .where(F.col("draw") / _DRAWS < 2 * quota / F.col("texts"))
         .select("lang", "draw", F.substring("text", start, training.excerpt_bytes).alias("excerpt"))
         .distinct()
         .withColumn("place", place)
-        .where(F.col("place") <= training.texts_per_language)
+        .where(F.col("place") <= quota)
         .toArrow()
         .sort_by([("lang", "ascending"), ("place", "ascending")])
     )

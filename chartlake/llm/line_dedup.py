@@ -96,13 +96,14 @@ def _stretches(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     repeated = store_numbered(lines.groupBy("hash").count().where(F.col("count") > 1), "symbol")
 
     in_document = Window.partitionBy(*_DOCUMENT).orderBy("index")
-    members = F.col("members")
-    place = F.struct(F.col("doc_id").isNull().alias("last"), *_DOCUMENT, members[0]["index"].alias("index"))
+    member, members = F.struct("index", "number", "symbol", "chars"), F.col("members")
+    start = members[0]["index"].alias("index")
+    place = F.struct(F.col("doc_id").isNull().alias("last"), *_DOCUMENT, start)
     return (
         salted_join(lines, repeated.drop("count"), ["hash"], "doc_id")
         .withColumn("stretch", F.col("index") - F.dense_rank().over(in_document))
         .groupBy(*_DOCUMENT, "stretch")
-        .agg(F.sort_array(F.collect_set(F.struct("index", "number", "symbol", "chars"))).alias("members"))
+        .agg(F.sort_array(F.collect_set(member)).alias("members"))
         .where((F.size(members) >= min_lines) | (_total(members["chars"]) >= min_chars))
         .select(
             place.alias("place"),
@@ -118,8 +119,8 @@ def _written_lines(lines: Column) -> Column:
     """The lines that are not blank, each as its ``number``, ``hash`` and ``chars``."""
 
     def described(line: Column, number: Column) -> Column:
-        facts = number.alias("number"), fingerprint(line).alias("hash"), F.length(line).alias("chars")
-        return F.when(line.rlike(WORD), F.struct(*facts))
+        facts = fingerprint(line).alias("hash"), F.length(line).alias("chars")
+        return F.when(line.rlike(WORD), F.struct(number.alias("number"), *facts))
 
     return F.array_compact(F.transform(lines, described))
 

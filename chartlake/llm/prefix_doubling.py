@@ -83,8 +83,8 @@ def _with_lcp(suffixes: DataFrame) -> DataFrame:
     prior = suffixes.select((F.col("rank") + 1).alias("rank"), F.struct("*").alias("prior"))
     neighbours = suffixes.join(prior, "rank").where(F.col("symbol") == F.col("prior.symbol"))
     reducible = F.coalesce(F.col("preceding") == F.col("prior.preceding"), F.lit(False))
-    step = F.explode(F.sequence(F.lit(1), F.least("depth", "prior.depth") - 1))
-    steps = neighbours.where(~reducible).select("rank", "sequence", "offset", "prior", step.alias("step"))
+    step = F.explode(F.sequence(F.lit(1), F.least("depth", "prior.depth") - 1)).alias("step")
+    steps = neighbours.where(~reducible).select("rank", "sequence", "offset", "prior", step)
 
     def place(prefix: str) -> Column:
         offset = F.col(f"{prefix}offset") + F.col("step")

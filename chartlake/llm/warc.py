@@ -174,14 +174,14 @@ def archived_pages(captures: DataFrame) -> DataFrame:
             "capture_id",
         )
     )
-    responses = pages.where(F.col("record_type") == "response")
+    responses = pages.where("record_type = 'response'")
     originals = responses.select(
         F.col("capture_id").alias("original"),
         F.col("page_id").alias("refers_to"),
         "payload_bytes",
         "payload_digest",
     )
-    revisits = pages.where(F.col("record_type") == "revisit").drop("payload_bytes", "payload_digest")
+    revisits = pages.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
     resolved = salted_join(revisits, originals, ["original"], "capture_id", "left")
     return responses.unionByName(resolved, allowMissingColumns=True).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "target_uri"
@@ -224,8 +224,8 @@ def _transaction(row: dict, date: str) -> bytes:
         return compressed_record(fields, block)
 
     def companion(kind: str, content_type: str, text: str) -> bytes:
-        record_id = _record_id(row, capture, date, kind)
-        return record(kind, record_id, content_type, text.encode(), {"WARC-Concurrent-To": answer_id})
+        link = {"WARC-Concurrent-To": answer_id}
+        return record(kind, _record_id(row, capture, date, kind), content_type, text.encode(), link)
 
     about = {"WARC-Payload-Digest": f"sha1:{base64.b32encode(bytes.fromhex(row['sha1'])).decode()}"}
     message = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"

@@ -70,7 +70,8 @@ def test_a_large_group_of_near_copies_costs_linear_work(spark):
     original = words(rng, 150)
     rows = [(i, " ".join(edited(rng, original, 1))) for i in range(600)]
     rows += [(0, rows[0][1]), (700, "short"), (701, None), (701, None), (702, " ")]
-    join = JaccardJoin.of(spark.createDataFrame(rows, "doc_id long, text string"), block_bytes=50_000)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    join = JaccardJoin.of(docs, block_bytes=50_000)
 
     assert join.verified.count() < 8 * 600
     assert_same_rows(join.survivors(), [rows[0], *rows[-4:]])
@@ -102,7 +103,7 @@ def test_any_allocation_finds_a_partner_at_the_threshold(union, percent, rng):
     strangers = defaultdict(lambda: [rng.choice([0, 0, 5, 50]), rng.choice([0, 0, 3])])
 
     def count(keys):
-        return np.array([np.add([n[key] for n in lengths], strangers[key]) for key in keys.tolist()])
+        return np.array([np.add([n[k] for n in lengths], strangers[k]) for k in keys.tolist()])
 
     entries = parts.entries(np.array([0, scheme.credits(sizes)[1]]), count)
     listed = entries.keys[entries.is_listed & (entries.parts == 0)]

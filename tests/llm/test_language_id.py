@@ -11,7 +11,7 @@ from chartlake.llm.language_id import Training, fit_languages, identify_language
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, prose, sample_rows, write_table
 
-QUICK = Training(texts_per_language=20, steps=40, batch_size=32, unrolled_bytes=32)
+QUICK = Training(sample_texts=60, steps=40, batch_size=32, unrolled_bytes=32)
 
 
 def labelled_rows() -> list[tuple]:
@@ -31,7 +31,8 @@ def test_backpropagation_equals_finite_differences():
     windows[4:, 0] = PADDING
 
     def loss():
-        return -np.log(network.probabilities(windows)[:, labels, range(3)][windows != PADDING]).mean()
+        of_labels = network.probabilities(windows)[:, labels, range(3)]
+        return -np.log(of_labels[windows != PADDING]).mean()
 
     for weights, gradient in zip(network, network.gradients(windows, labels)):
         nudge = rng.normal(scale=1e-6, size=weights.shape)

@@ -41,7 +41,8 @@ def test_suffix_and_lcp_arrays_equal_a_plain_sort(like_a_cluster):
     rng = random.Random(1)
     lists = [rng.choices(range(3), k=rng.randint(1, 12)) for _ in range(25)]
     lists += [[1] * 11, [0, 1] * 6, [0, 1] * 6, []]
-    sequences = like_a_cluster.createDataFrame(enumerate(lists), "sequence long, symbols array<long>")
+    schema = "sequence long, symbols array<long>"
+    sequences = like_a_cluster.createDataFrame(enumerate(lists), schema)
 
     order = sorted((own[i:], n, i) for n, own in enumerate(lists) for i in range(len(own)))
     before = [[], *(suffix for suffix, _, _ in order)]

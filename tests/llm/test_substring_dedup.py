@@ -13,6 +13,8 @@ from chartlake.llm.substring_dedup import remove_repeated_substrings
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, prose, sample_rows, write_table
 
+PATTERNS = st.sampled_from([b"\0", b"a", b"ab", b"\xff\0b"])
+
 
 def brute_force(rows: list[tuple], length: int) -> list[tuple]:
     docs = [(row[0], (row[1] or "").encode()) for row in rows]
@@ -49,10 +51,7 @@ def test_the_cover_covers_every_difference():
 
 
 @settings(deadline=None, database=None)
-@given(
-    st.lists(st.tuples(st.sampled_from([b"\0", b"a", b"ab", b"\xff\0b"]), st.integers(1, 70)), max_size=6),
-    st.integers(5, 300),
-)
+@given(st.lists(st.tuples(PATTERNS, st.integers(1, 70)), max_size=6), st.integers(5, 300))
 def test_buckets_make_up_the_suffix_array(repeats, bucket_size):
     text = b"".join(part * times for part, times in repeats)
     sorter = SuffixSorter(np.frombuffer(text, np.uint8))

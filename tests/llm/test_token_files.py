@@ -48,7 +48,7 @@ def test_sequences_are_read_in_place(spark, tmp_path, length):
     allocated = pa.total_allocated_bytes()
     views = list(sequences)
     assert pa.total_allocated_bytes() <= allocated
-    assert {(len(ids), len(mask), ids.flags.owndata) for ids, mask in views} == {(length, length, False)}
+    assert all(len(ids) == len(mask) == length and not ids.flags.owndata for ids, mask in views)
     real = np.concatenate([ids[mask.to_pylist()] for ids, mask in views])
     assert real.tolist() == [token for _, _, ids in laid_out(rows) for token in ids]
 

@@ -17,7 +17,7 @@ PAGES = [
     (None, "http://a.example/none", "<p>same</p>"),
     (2, None, None),
     (3, "", ""),
-    (-4, "http://b.example/é x\r\nWARC-Type: forged", "é\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n"),
+    (-4, "http://b.example/é \r\nWARC-Type: x", "é\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n"),
     (5, "http://b.example/long", "long " * 500_000),
 ]
 
