@@ -157,7 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add("run", _run, folder, load, urls)
     command.add_argument("--role", default=PUBLIC_ROLE, help="the role that the patients are for")
     command.add_argument("--strict-dates", action="store_true", help="stop at an invalid date")
-    command.add_argument("--registry", help="folder of stored policies that add to the default masks")
+    command.add_argument("--registry", help="folder of stored policies for further masks")
     command = add("view", _view)
     command.add_argument("target", help="folder of the run or job that published the view")
     command.add_argument("name")

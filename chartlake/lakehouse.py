@@ -78,10 +78,10 @@ def build_lakehouse(
             publish_view(Table(spark, f"{target}/silver/{name}").replace(rows), name)
             for name, rows in zip(_MODELS, (patients, conditions))
         ]
-        reports = [
-            publish_view(publish_folder(rows, f"{target}/gold/{name}", f"{target}/archive/{name}"), name)
-            for name, rows in zip(_REPORTS, conditions_by_each(*models, [*_REPORTS.values()]))
-        ]
+        reports = []
+        for name, rows in zip(_REPORTS, conditions_by_each(*models, [*_REPORTS.values()])):
+            stored = publish_folder(rows, f"{target}/gold/{name}", f"{target}/archive/{name}")
+            reports.append(publish_view(stored, name))
     return Lakehouse(documents, bronze.quarantine(), *models, *reports)
 
 
@@ -91,7 +91,8 @@ def _claim(spark: SparkSession, target: str, role: str) -> None:
     if catalog.table.exists() and not catalog.table.has(label):
         raise RoleMismatch(f"{target} was built for another role than {role}; use a new target")
     layers = {"silver": _MODELS, "gold": _REPORTS}
-    catalog.define([StoredView(n, f"{at}/{n}") for at, names in layers.items() for n in names], label)
+    views = [StoredView(name, f"{layer}/{name}") for layer in layers for name in layers[layer]]
+    catalog.define(views, label)
 
 
 def _warn_of_foreign_urls(records: DataFrame) -> None:

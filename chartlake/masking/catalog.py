@@ -51,7 +51,8 @@ class ViewCatalog:
         for view in self.views() if views is None else views:
             folder = f"{self._target}/{view.location}"
             commits = Table(spark, folder).commits()
-            publish_masked_files(spark, commits[-1].path if commits else folder, view.masks, view.name)
+            current = commits[-1].path if commits else folder
+            publish_masked_files(spark, current, view.masks, view.name)
 
 
 def _masks(stored: str) -> Masks:

@@ -13,7 +13,13 @@ from chartlake.masking.policies import (
     template_policy,
 )
 from chartlake.masking.sessions import answer_reads, disclosures
-from chartlake.masking.views import describe_masks, publish_masked_view, read_as, read_as_each
+from chartlake.masking.views import (
+    describe_masks,
+    mask_for_role,
+    publish_masked_view,
+    read_as,
+    read_as_each,
+)
 from chartlake.models.extract import Extract
 from chartlake.models.patient_fields import IDENTIFIER_TYPES
 from chartlake.models.patients import PATIENT_COLUMNS, identified, patients
@@ -36,7 +42,8 @@ def masked_patients_publish(
     columns = [name for name in PATIENT_COLUMNS if name in shown]
     table = Table(spark, target or new_folder(spark, "patients"))
     table.replace(patients(read_bundles(spark, data_dir), columns))
-    catalog, views = ViewCatalog(spark, table.path), [StoredView(MASKED_VIEW, masks=patient_masks())]
+    catalog = ViewCatalog(spark, table.path)
+    views = [StoredView(MASKED_VIEW, masks=patient_masks())]
     catalog.define(views)
     catalog.open(views)
     return read_as_each(spark, MASKED_VIEW, roles)
@@ -46,8 +53,8 @@ def masked_patients_preview(
     spark: SparkSession, data_dir: str, role: str = PUBLIC_ROLE, size: int = 5
 ) -> DataFrame:
     """Show the first patients, with all their columns, as ``role`` sees the masked view."""
-    publish_masked_view(patients(read_bundles(spark, data_dir)), patient_masks(), MASKED_VIEW)
-    return identified(read_as(spark, MASKED_VIEW, role)).orderBy("patient_id").limit(size)
+    first = identified(patients(read_bundles(spark, data_dir))).orderBy("patient_id").limit(size)
+    return mask_for_role(first, patient_masks(), role)
 
 
 def masking_policy_registry(

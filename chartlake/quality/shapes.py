@@ -40,7 +40,8 @@ def path_census(bronze: DataFrame) -> DataFrame:
     of documents sends only its tallies to the shuffle.
     """
     return (
-        bronze.select(document_text(bronze).alias("text"), F.unix_micros("modified_at").alias("micros"))
+        bronze.select(document_text(bronze), F.unix_micros("modified_at"))
+        .toDF("text", "micros")
         .mapInArrow(_tally, _TALLY_DDL)
         .groupBy("resource_type", "path", "kind")
         .agg(
@@ -127,7 +128,7 @@ def inferred_schemas(entries: DataFrame, typed_depth: int = 64) -> DataFrame:
     rows = evaluate_once(objects, "text", F.to_json("resource"))
     may_be_deep = F.regexp_count("text", F.lit(r"[\[{]")) > typed_depth
     stand_ins = _stand_ins(F.when(may_be_deep, F.col("text")), typed_depth)
-    shapes = F.coalesce(F.transform(stand_ins, lambda text: F.parse_json(text)), F.array("resource"))
+    shapes = F.coalesce(F.transform(stand_ins, F.parse_json), F.array("resource"))
     return (
         rows.select("resource_type", F.posexplode_outer(shapes).alias("pos", "shape"))
         .groupBy("resource_type")

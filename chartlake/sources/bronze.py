@@ -211,7 +211,8 @@ class BronzeTable:
         """
         uploads = files.select(*dict.fromkeys(["upload_id", *identity]))
         known = self.documents().withColumnRenamed("source_file", "file_name").select(*identity)
-        lacking = uploads.groupBy(*identity).count().join(known.distinct(), [*identity], "left_anti")
+        counts = uploads.groupBy(*identity).count()
+        lacking = counts.join(known.distinct(), list(identity), "left_anti")
         skipped = self.quarantine().select("upload_id", F.lit(True).alias("is_quarantined"))
         return (
             salted_join(uploads, lacking, identity, "upload_id")

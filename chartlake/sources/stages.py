@@ -49,11 +49,11 @@ def list_folder(spark: SparkSession, path: str) -> DataFrame:
 
     def entries(found: list[FileInfo]) -> pa.RecordBatch:
         rows = [
-            dict(zip(_ENTRY.names, (item.path[len(base) + 1 :], item.mtime, item.size, item.is_file)))
+            (item.path[len(base) + 1 :], item.mtime, item.size, item.is_file)
             for item in found
             if item.type == FileType.Directory or item.is_file and item.path.endswith(JSON_SUFFIXES)
         ]
-        return pa.RecordBatch.from_pylist(rows, _ENTRY)
+        return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_ENTRY)))
 
     def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for folder in chain.from_iterable(batch["file_name"].to_pylist() for batch in batches):
@@ -78,9 +78,10 @@ def number_uploads(listing: DataFrame, known: DataFrame | None = None) -> DataFr
         ids = known.groupBy(*FILE_VERSION).agg(F.min("upload_id").alias("upload_id"))
         (latest,) = known.agg(F.zeroifnull(F.max("upload_id"))).first()
     matched = listing.join(ids, FILE_VERSION, "left").withColumn("is_new", F.isnull("upload_id"))
-    placed = Sequences.of(matched, ["is_new"], ["modified_at", "file_name"]).scan(place=row_number())
+    in_order = Sequences.of(matched, ["is_new"], ["modified_at", "file_name"])
+    placed = in_order.scan(place=row_number()).rows
     upload_id = F.coalesce("upload_id", latest + F.col("place")).alias("upload_id")
-    return materialize(placed.rows.select(upload_id, *FILE_VERSION, "is_new"))
+    return materialize(placed.select(upload_id, *FILE_VERSION, "is_new"))
 
 
 def with_content(uploads: DataFrame, path: str, stage: str = "internal") -> DataFrame:

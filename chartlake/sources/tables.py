@@ -196,7 +196,8 @@ class KeyedTable(Table):
         winners = last_per_key(versions, self.keys, recency)
         if self.exists():
             winners = materialize(winners)
-            matching = self.read_versioned().join(winners.select(*self.keys), self.keys, "left_semi")
+            incoming = winners.select(*self.keys)
+            matching = self.read_versioned().join(incoming, self.keys, "left_semi")
             stored = matching.groupBy(*self.keys).agg(F.max_by(recency, VERSION).alias("_stored"))
             winners = (
                 winners.join(stored, self.keys, "left")

@@ -72,4 +72,5 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     would go to one task. An aggregate does, and a row is new if one batch time is all it has seen.
     """
     seen = stream.withColumn("_at", F.current_timestamp()).groupBy(*stream.columns)
-    return seen.agg((F.min("_at") == F.max("_at")).alias("_is_new")).where("_is_new").drop("_is_new")
+    is_new = (F.min("_at") == F.max("_at")).alias("_is_new")
+    return seen.agg(is_new).where("_is_new").drop("_is_new")

@@ -117,8 +117,8 @@ def test_common_pairs_when_the_summary_overflows(like_a_cluster):
 
 
 def test_every_code_has_a_slot_of_its_own(spark):
-    pairs = spark.range(20_000).selectExpr("string(id % 2) AS patient_id", "string(id) AS condition_cd")
-    vectors, codes = code_slots(pairs)
+    pairs = spark.range(20_000).selectExpr("string(id % 2)", "string(id)")
+    vectors, codes = code_slots(pairs.toDF("patient_id", "condition_cd"))
     assert sorted(slot for row in vectors.collect() for slot in row.slots) == list(range(codes))
 
 

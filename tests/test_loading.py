@@ -16,7 +16,15 @@ from chartlake.sources.catalog import Sources
 from chartlake.sources.json_format import JsonFormat, parse_files
 from chartlake.sources.stages import directory_listing, list_folder, read_folder
 from tests import plain_loader as plain
-from tests.builders import bronze_of, bundle, condition, file_row, files_frame, patient, write_tables
+from tests.builders import (
+    bronze_of,
+    bundle,
+    condition,
+    file_row,
+    files_frame,
+    patient,
+    write_tables,
+)
 from tests.compare import assert_same_rows, source_rows, tuples
 from tests.odd_tables import GOOD_BYTES, ODD_FILES, mutated_files
 from tests.plain_loader import entry_count, loadable, patient_id, refusal, root_kind

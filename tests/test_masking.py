@@ -108,7 +108,7 @@ def test_a_later_session_opens_the_view_and_finds_no_clear_twin(spark, odd_dir,
     for session in (first, later):
         listed = [table.name for table in session.catalog.listTables() if table.isTemporary]
         assert listed == [masking.MASKED_VIEW]
-        assert "ssn-of" not in str(session.table(masking.MASKED_VIEW).select("patient_ssn").collect())
+        assert "ssn-of" not in str(session.table(listed[0]).select("patient_ssn").collect())
     assert "ssn-of" in str(views.read_as(later, masking.MASKED_VIEW, "SYSADMIN").collect())
 
 
@@ -130,5 +130,6 @@ def test_each_column_is_described_with_its_policy(spark, people, odd_dir):
             ("ssn", "string", "mask_pii", ["SYSADMIN"], "***PII MASKED***", 1),
         ],
     )
-    described = {row[0]: row.policy_name for row in masking.masked_view_columns(spark, odd_dir).collect()}
+    columns = masking.masked_view_columns(spark, odd_dir)
+    described = dict(columns.select("column_name", "policy_name").collect())
     assert len(described) == 33 and described["patient_mrn"] == "OPEN"

@@ -91,5 +91,5 @@ def test_what_is_too_deep_for_a_type_stays_a_variant(spark, levels):
 
 
 def test_a_number_beyond_a_double_has_no_text(spark):
-    entries = resource_entries(bronze_of(spark, '{"entry": [{"fullUrl": 1e400}, {"fullUrl": 1e3}]}'))
-    assert_same_rows(entries.select("full_url"), [(None,), ("1000",)])
+    bronze = bronze_of(spark, '{"entry": [{"fullUrl": 1e400}, {"fullUrl": 1e3}]}')
+    assert_same_rows(resource_entries(bronze).select("full_url"), [(None,), ("1000",)])

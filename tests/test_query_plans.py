@@ -83,7 +83,8 @@ def test_the_census_parses_only_in_its_walk(bronze, plan):
 
 
 @pytest.mark.parametrize(
-    "job", [loading.bronze_load_resume, loading.bronze_compact_repeats, streams.stream_bronze_ingest]
+    "job",
+    [loading.bronze_load_resume, loading.bronze_compact_repeats, streams.stream_bronze_ingest],
 )
 def test_chosen_documents_pass_no_shuffle(spark, odd_dir, written_plans, monkeypatch, job):
     expected = job(spark, odd_dir).collect()

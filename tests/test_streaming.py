@@ -128,9 +128,10 @@ def test_a_stream_of_a_table_ignores_unfinished_writes(spark, tmp_path):
     source, copy = Table(spark, f"{tmp_path}/source"), Table(spark, f"{tmp_path}/copy")
     source.append(spark.range(3))
     # As left by a writer that died just before its marker.
-    writer = spark.range(3, 5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    rows = spark.range(3, 5)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     writer.parquet(f"{source.path}/table_version=2/table_write=append--stopped")
-    for rows in (3, 5):
+    for count in (3, 5):
         batches.start_batches(source.stream(), copy, copy.append).awaitTermination()
-        assert_same_rows(copy.read(), zip(range(rows)))
-        source.append(spark.range(3, 5))
+        assert_same_rows(copy.read(), zip(range(count)))
+        source.append(rows)

@@ -112,7 +112,7 @@ def test_only_the_steps_of_a_block_expire(spark):
 
 
 @pytest.mark.parametrize("condition", ["id % 4 = 0", "id % 4 > 0", "id < 0"])
-def test_kept_rows_are_committed_together_from_several_parts(spark, tmp_path, monkeypatch, condition):
+def test_several_parts_are_committed_together(spark, tmp_path, monkeypatch, condition):
     monkeypatch.setattr(selection, "MAX_BROADCAST_IDS", 4)
     kept, table = spark.range(40).where(condition), Table(spark, str(tmp_path))
     parts = selection.kept_parts(spark.range(40), kept)
