@@ -32,8 +32,8 @@ _BATCH_BYTES = 4 << 20
 
 _RECORD = pa.schema(
     {
-        "archive": pa.string(),
         "record_id": pa.string(),
+        "archive": pa.string(),
         "record_type": pa.string(),
         "target_uri": pa.string(),
         "date": pa.string(),
@@ -119,8 +119,10 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     metadata may reach its response through the request. A record that links to nothing present is
     a capture of its own, with the other parts null or empty. A record that comes twice counts once.
     Further requests and records of other types are listed under ``others``.
+
+    Links are resolved on ids alone, and a response's payload is shuffled once.
     """
-    records = store(records.dropDuplicates(["record_id"]))
+    records = store(records)
     kind = F.col("record_type")
     level = F.when(kind.isin(*_ANSWER_TYPES), 0).when(kind == "request", 1).otherwise(2)
     levels = records.select("record_id", "concurrent_to", level.alias("level"))
@@ -141,12 +143,15 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     )
 
     def gathered(condition: Column) -> Column:
-        return F.sort_array(F.collect_list(F.when(condition, F.struct(*records.columns))))
+        found = F.sort_array(F.collect_set(F.when(condition, F.struct(*records.columns))))
+        ids = found["record_id"]
+        return F.filter(found, lambda record, i: ~record["record_id"].eqNullSafe(F.get(ids, i - 1)))
 
     requests, is_metadata = gathered(level == 1), kind.eqNullSafe("metadata")
     further_requests = F.slice(requests, 2, F.size(requests))
+    companions = records.where(level > 0).join(roots, "record_id", "left")
     return (
-        records.join(roots, "record_id", "left")
+        companions.unionByName(records.where(level == 0), allowMissingColumns=True)
         .groupBy(F.coalesce("root", "record_id").alias("capture_id"))
         .agg(
             F.get(requests, 0).alias("request"),
