@@ -7,13 +7,14 @@ last return the columns of ``documents``; any further column is dropped. No rows
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.llm.frames import WORD, store
+from chartlake.llm.frames import WORD, freeing_shuffles
 from chartlake.llm.jaccard_join import JaccardJoin
 from chartlake.llm.jobs import SOURCE_WEIGHTS, WORD_TOKENIZER, read_table, with_bpe_checksums
 from chartlake.llm.language_id import UNDETERMINED, fit_languages, identify_languages
 from chartlake.llm.line_dedup import delete_repeated_lines
 from chartlake.llm.mixing import Mix, cycled_weights
 from chartlake.llm.pieces import tokenizer_file
+from chartlake.workspace import expiring_steps, new_folder
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.5
@@ -63,8 +64,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each stage reads its predecessor's Parquet."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = new_folder(spark, name)
+        with expiring_steps(spark), freeing_shuffles(spark):
+            stage(spark, docs, sf_dir).write.parquet(result)
+        docs = spark.read.parquet(result)
     return docs
 
 
