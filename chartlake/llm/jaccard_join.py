@@ -8,6 +8,7 @@
 4. The most typical set of a list leads it, and each set is verified against the leader that it
    meets most often. This joins a large group of near copies at a linear cost.
 5. Every other pair of a probe and a member of its list is verified, unless it is connected already.
+   A crowded list, as of many copies just below the threshold, is first divided by rare shingles.
 
 No link that could change a component is skipped, and every link is verified on the words.
 """
@@ -22,24 +23,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.llm.arrays import list_array, offsets_of
+from chartlake.llm.arrays import list_array, offsets_of, owners_of, ranges
 from chartlake.llm.census import Blocks, SharedKeys
 from chartlake.llm.frames import (
-    TILE,
     WORD,
     component_minimums,
     fingerprint,
     store,
     store_numbered,
-    tiled,
     unused_name,
 )
+from chartlake.llm.inverted_lists import likeliest_pairs, unconnected_pairs, unsettled, with_leaders
 from chartlake.llm.partition_signatures import WHOLE, Bands, Partitions
 from chartlake.llm.shingles import Shingles
 from chartlake.operators.components import connected_components
-from chartlake.operators.skew import salted_join, shuffle_partitions
+from chartlake.operators.skew import salted_join, shuffle_partitions, with_group_values
 
-_TILE_ENTRIES = 256
+_ENTRY = "key long, node long, size long, reach long, is_listed boolean, is_probe boolean"
 _BYTES_PER_WORD = 6
 
 
@@ -59,11 +59,17 @@ class JaccardJoin:
 
     @classmethod
     def of(
-        cls, docs: DataFrame, width: int = 5, percent: int = 80, block_bytes: int = 2 << 20
+        cls,
+        docs: DataFrame,
+        width: int = 5,
+        percent: int = 80,
+        block_bytes: int = 2 << 20,
+        crowded_length: int = 16,
     ) -> JaccardJoin:
         """Link documents where 100 * intersection >= ``percent`` * union.
 
-        A task holds ``block_bytes`` of text, or one longer document.
+        The sizes do not change the result. A task holds ``block_bytes`` of text, or one longer
+        document, and a list of more than ``crowded_length`` entries is divided.
         """
         if width < 1:
             raise ValueError("a shingle needs at least one word")
@@ -76,11 +82,14 @@ class JaccardJoin:
         )
         screened = store(_screen(texts, search))
         contenders = store(texts.join(screened.where(F.size("bands") > 0), "node"))
-        entries = _with_leaders(store(_index(contenders, search)))
+        entries = with_leaders(store(_index(contenders, search)))
 
-        first = _verify(_likeliest_pairs(entries), contenders, search)
+        first = _verify(likeliest_pairs(entries), contenders, search)
         stars = connected_components(first.where("linked"), "one", "other")
-        remaining = _unconnected_pairs(entries.where("is_read"), stars, percent)
+        lists = unsettled(entries.where("is_read"), stars)
+        is_crowded = F.col("length") > crowded_length
+        divided = store(_rarest_shingles(lists.where(is_crowded), contenders, search))
+        remaining = unconnected_pairs(lists.where(~is_crowded).union(unsettled(divided, stars)))
         second = _verify(remaining.join(first, ["one", "other"], "left_anti"), contenders, search)
 
         links = stars.union(second.where("linked").select("one", "other"))
@@ -189,87 +198,65 @@ def _index(contenders: DataFrame, search: _Search) -> DataFrame:
                 "key": entries.keys,
                 "node": nodes[entries.parts],
                 "size": sizes[entries.parts],
-                "typical": typical[entries.parts],
+                "reach": scheme.largest_partner(sizes)[entries.parts],
                 "is_listed": entries.is_listed,
                 "is_probe": entries.is_probe,
+                "typical": typical[entries.parts],
             }
         )
 
-    schema = "key long, node long, size long, typical double, is_listed boolean, is_probe boolean"
     blocks = Blocks.of(contenders.select("node", "size", "bands", "text"), search.block_bytes)
-    return blocks.with_census(signatures, list_entries, schema, kinds=2)
-
-
-def _with_leaders(entries: DataFrame) -> DataFrame:
-    """The entries of the lists in which two sets meet, with the most typical listed one."""
-    lists = entries.groupBy("key").agg(
-        F.max_by("node", F.when(F.col("is_listed"), F.col("typical"))).alias("leader"),
-        F.bool_or("is_probe").alias("is_read"),
-        (F.min("node") < F.max("node")).alias("is_shared"),
-    )
-    leaders = store(lists.where(F.col("is_shared") & F.col("leader").isNotNull()).drop("is_shared"))
-    return store(entries.drop("typical").join(leaders, "key"))
-
-
-def _likeliest_pairs(entries: DataFrame) -> DataFrame:
-    """Each set with the other set that leads the most of its lists."""
-    meetings = entries.where(F.col("node") != F.col("leader")).groupBy("node", "leader").count()
-    likeliest = meetings.groupBy("node").agg(F.max_by("leader", "count").alias("leader"))
-    return _distinct_pairs(likeliest, "node", "leader")
-
+    return blocks.with_census(signatures, list_entries, f"{_ENTRY}, typical double", kinds=2)
 
-def _distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
-    ends = F.least(one, other).alias("one"), F.greatest(one, other).alias("other")
-    return rows.where(F.col(one) != F.col(other)).select(*ends).distinct()
 
+def _rarest_shingles(crowded: DataFrame, contenders: DataFrame, search: _Search) -> DataFrame:
+    """Entries that divide the crowded lists further, by the rarest shingles of their sets.
 
-def _unconnected_pairs(entries: DataFrame, stars: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a probe and a smaller listed set that lie in different components.
-
-    At least one of the two is outside the largest component of the list. Only those outsiders are
-    paired with the list, so the members of a large group are never paired with each other.
+    With all sets in one order, rarest first, two of them can share only what lies from their first
+    common shingle on. A copy with too many edits begins with shingles that hardly any other has.
     """
-    labelled = entries.join(stars, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    entry = F.struct("node", "size", "root", "is_listed", "is_probe")
-    members, majority = F.sum("count"), F.max("count")
-    mixed = store(
-        labelled.groupBy("key", "root")
-        .count()
-        .groupBy("key")
-        .agg(
-            F.max_by("root", "count").alias("main"),
-            F.ceil((members - majority) / _TILE_ENTRIES).alias("row_slices"),
-            F.ceil(members / _TILE_ENTRIES).alias("column_slices"),
-        )
-        .where(F.col("row_slices") > 0)
-    )
-    everyone = store(labelled.join(mixed, "key"))
-    outsiders, everyone = tiled(everyone.where(F.col("root") != F.col("main")), everyone, "node")
-    met = outsiders.select("key", *TILE, entry.alias("a")).join(
-        everyone.select("key", *TILE, entry.alias("b")), ["key", *TILE]
-    )
+    percent = search.scheme.percent
 
-    def finds(probe: Column, listed: Column) -> Column:
-        fits = (listed["size"] <= probe["size"]) & (100 * listed["size"] >= percent * probe["size"])
-        return probe["is_probe"] & listed["is_listed"] & fits
+    def shingles(block: pa.Table) -> list[np.ndarray]:
+        return [Shingles.of(block["text"], search.width).hashed_sets().members]
 
-    a, b = F.col("a"), F.col("b")
-    candidates = met.where((a["root"] != b["root"]) & (finds(a, b) | finds(b, a)))
-    return _distinct_pairs(candidates, "a.node", "b.node")
+    def list_entries(block: pa.Table, shared: SharedKeys) -> pa.Table:
+        sets = Shingles.of(block["text"], search.width).hashed_sets()
+        rows, counts = owners_of(sets.sizes), shared.count(sets.members)[:, 0]
+        order = np.argsort(rows << 32 | counts, kind="stable")
+        sizes = sets.sizes[rows]
+        reach = (sizes - ranges(0, sets.sizes)) * (100 + percent) // percent - sizes
+        is_listed = block["is_listed"].to_numpy()[rows] & (reach >= sizes)
+        is_probe = block["is_probe"].to_numpy()[rows] & (100 * reach >= percent * sizes)
+        entries = {
+            "key": sets.members[order].view(np.int64),
+            "node": block["node"].to_numpy()[rows],
+            "size": sizes,
+            "reach": reach,
+            "is_listed": is_listed,
+            "is_probe": is_probe,
+        }
+        return pa.table(entries).filter((is_listed | is_probe) & (counts[order] > 0))
+
+    roles = crowded.groupBy("node").agg(*(F.bool_or(r).alias(r) for r in ("is_listed", "is_probe")))
+    crowd = store(contenders.select("node", "text").join(roles, "node"))
+    return Blocks.of(crowd, search.block_bytes).with_census(shingles, list_entries, _ENTRY)
 
 
 def _verify(pairs: DataFrame, contenders: DataFrame, search: _Search) -> DataFrame:
     """Add each pair's ``intersection`` and ``union``, and whether it is ``linked``.
 
-    Pairs are dealt over a square grid by their two ends, and a tile gets each of its texts once.
+    Pairs are dealt over a square grid by their two ends, so that close pairs share their texts. A
+    square that is too full, as along a hot node's row, is split. A tile gets each text once.
     """
     pairs = store(pairs)
-    uses = pairs.groupBy(F.col("one").alias("node")).count().join(contenders, "node")
-    words = 2 * (uses.agg(F.sum(F.col("count") * F.col("size"))).first()[0] or 0)
-    tiles = max(shuffle_partitions(pairs), words * _BYTES_PER_WORD / search.block_bytes)
-    side = ceil(sqrt(tiles))
-    tile = F.pmod(F.xxhash64("one"), side) * side + F.pmod(F.xxhash64("other"), side)
-    pairs = pairs.withColumn("tile", tile)
+    blocks = F.ceil(2 * _BYTES_PER_WORD * F.sum("size") / search.block_bytes)
+    side = ceil(sqrt(max(shuffle_partitions(pairs), pairs.agg(blocks).first()[0] or 0)))
+    square = F.pmod(F.xxhash64("one"), side) * side + F.pmod(F.xxhash64("other"), side)
+    placed = pairs.withColumns({"square": square, "draw": F.xxhash64("one", "other")})
+    pairs = with_group_values(placed, ["square"], "draw", tiles=blocks).select(
+        "one", "other", F.xxhash64("square", F.pmod("draw", "tiles")).alias("tile")
+    )
     needed = pairs.select("tile", F.explode(F.array("one", "other")).alias("node")).distinct()
     texts = needed.join(contenders.select("node", "text"), "node").toDF("node", "tile", "text")
 

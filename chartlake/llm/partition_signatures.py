@@ -38,7 +38,7 @@ class Bands:
         self.percent = percent
         starts = [1]
         while starts[-1] <= _LARGEST_SET:
-            reach = self._largest_partner(self._largest_partner(starts[-1]))
+            reach = self.largest_partner(self.largest_partner(starts[-1]))
             starts.append(max(reach, starts[-1] * 3 // 2) + 1)
         self._starts = np.array(starts)
         self._tops = self._starts[1:] - 1
@@ -51,16 +51,17 @@ class Bands:
 
     def is_guest(self, sizes: np.ndarray) -> np.ndarray:
         """Whether a set can have a partner in the next band."""
-        return self.home(self._largest_partner(sizes)) > self.home(sizes)
+        return self.home(self.largest_partner(sizes)) > self.home(sizes)
 
     def credits(self, sizes: np.ndarray, bands: np.ndarray | None = None) -> np.ndarray:
         """One more than a set can differ from a partner in a band, or else from a smaller one."""
         partners = sizes
         if bands is not None:
-            partners = np.minimum(self._largest_partner(sizes), self._tops[bands])
+            partners = np.minimum(self.largest_partner(sizes), self._tops[bands])
         return (sizes + partners) * (100 - self.percent) // (100 + self.percent) + 1
 
-    def _largest_partner(self, size):
+    def largest_partner(self, size: np.ndarray | int) -> np.ndarray | int:
+        """The largest set that can be similar to one of this size."""
         return size * 100 // self.percent
 
 

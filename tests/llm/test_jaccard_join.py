@@ -80,6 +80,19 @@ def test_a_large_group_of_near_copies_costs_linear_work(spark):
         assert (link.intersection, link.union) == (len(a & b), len(a | b))
 
 
+def test_a_crowd_around_the_threshold_is_exact_without_all_pairs(spark):
+    rng = random.Random(10)
+    texts = [words(rng, 120)]
+    for _ in range(500):
+        source = texts[0] if rng.random() < 0.7 else rng.choice(texts)
+        texts.append(edited(rng, source[: rng.choice([None, None, None, -12])], rng.randint(1, 5)))
+    rows = list(enumerate(map(" ".join, texts)))
+    join = JaccardJoin.of(spark.createDataFrame(rows, "doc_id long, text string"), crowded_length=0)
+
+    assert_same_rows(join.components(), brute_force(rows))
+    assert join.verified.count() < 20 * len(rows)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]], ids=["no rows", "no words"])
 def test_nothing_to_compare(spark, tmp_path, rows):
     result = jobs.similar_documents(spark, write_table(tmp_path, "documents", rows))
