@@ -1,6 +1,6 @@
 """A report of conditions by a patient attribute that is updated instead of recomputed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.models.bundles import record_recency
@@ -8,7 +8,7 @@ from chartlake.models.conditions import per_coding
 from chartlake.models.extract import clinical_entries
 from chartlake.models.patients import identified
 from chartlake.operators.selection import kept_parts
-from chartlake.operators.skew import restricted_to
+from chartlake.operators.skew import restricted_to, with_group_values
 from chartlake.sources.tables import VERSION, Table
 
 
@@ -109,11 +109,10 @@ class IncrementalReport:
             F.sum(F.when(is_counted, -F.col("rows"))).alias("withdrawn"),
             F.max(F.when(is_counted, F.col("newest"))).alias("newest_counted"),
         )
-        patient = Window.partitionBy("patient_id")
-        records = {name: F.max(name).over(patient) for name in ("newest", "newest_counted")}
-        signed = F.stack(F.lit(2), "newest", "added", "newest_counted", "withdrawn")
+        records = {"now": F.max("newest"), "before": F.max("newest_counted")}
+        signed = F.stack(F.lit(2), "now", "added", "before", "withdrawn")
         return (
-            per_description.withColumns(records)
+            with_group_values(per_description, ["patient_id"], "condition_desc", **records)
             .select("condition_desc", signed.alias("record", "patient_count"))
             .dropna(subset=["record", "patient_count"])
             .select(F.col("record.value").alias(self._attribute), "condition_desc", "patient_count")

@@ -12,6 +12,7 @@ from chartlake.operators.skew import salted_join, shuffle_partitions, with_group
 from chartlake.workspace import materialize
 
 _MAX_SET_ASIDE = 16
+_STRIP_ITEMS = 64
 
 
 def frequent_pairs(members: DataFrame, min_groups: int, block_size: int = 64) -> DataFrame:
@@ -117,9 +118,16 @@ def frequent_sets(members: DataFrame, min_groups: int) -> DataFrame:
 
 
 def _extended(siblings: DataFrame) -> DataFrame:
-    """Move each of the sorted ``items`` into the prefix, and follow it by each later one."""
-    later = F.slice("items", F.col("index") + 2, F.array_size("items"))
-    return siblings.select("*", F.posexplode("items").alias("index", "last")).select(
+    """Move each of the sorted ``items`` into the prefix, and follow it by each later one.
+
+    A wide group is shared out in strips first, so that no task expands all its pairs.
+    """
+    starts = F.sequence(F.lit(1), F.array_size("items"), F.lit(_STRIP_ITEMS))
+    strips = siblings.withColumn("start", F.explode(starts))
+    strips = strips.repartition(shuffle_partitions(siblings), "group", "prefix", "start")
+    own = F.slice("items", F.col("start"), _STRIP_ITEMS)
+    later = F.slice("items", F.col("start") + F.col("index") + 1, F.array_size("items"))
+    return strips.select("*", F.posexplode(own).alias("index", "last")).select(
         "group",
         F.array_append("prefix", F.col("last")).alias("prefix"),
         F.explode(later).alias("item"),

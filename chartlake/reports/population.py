@@ -1,6 +1,6 @@
 """Reports about who is affected: by place, age and demographic group."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.dates import completed_years
@@ -11,6 +11,7 @@ from chartlake.models.patient_fields import present_pivoted
 from chartlake.models.patients import identified
 from chartlake.operators.choose import most_frequent
 from chartlake.operators.sequences import Sequences, previous_value
+from chartlake.operators.skew import with_group_values
 from chartlake.reports.dashboard import described_counts
 
 _DEMOGRAPHIC_GROUP = ("patient_core_race", "patient_core_ethnicity")
@@ -25,13 +26,14 @@ def prevalence_by_city(patients: DataFrame, conditions: DataFrame) -> DataFrame:
     cities = residents.groupBy(F.col("patient_city").alias("city")).agg(
         F.count("*").alias("city_patients")
     )
-    affected = (
+    counts = (
         patient_codes(conditions)
         .join(residents, "patient_id")
         .groupBy("patient_city", "condition_cd")
         .agg(F.count("*").alias("patients"))
-        .withColumn("everywhere", F.sum("patients").over(Window.partitionBy("condition_cd")))
     )
+    everywhere = F.sum("patients")
+    affected = with_group_values(counts, ["condition_cd"], "patient_city", everywhere=everywhere)
     prevalence = F.col("patients") / F.col("city_patients")
     overall = F.col("everywhere") / cities.select(F.sum("city_patients")).scalar()
     return affected.join(cities, F.col("patient_city").eqNullSafe(F.col("city"))).select(
