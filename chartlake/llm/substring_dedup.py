@@ -38,6 +38,7 @@ from chartlake.llm.census import Blocks, SharedKeys
 from chartlake.llm.difference_cover import SuffixSorter
 
 _HASHED_AT_ONCE = 1 << 15
+_WINDOWS_AT_ONCE = 1 << 17
 _SHIPMENT = "shard long, block long, doc_ids binary, starts binary, windows binary, text binary"
 _VERDICT = "block long, starts binary, windows binary"
 _RESULT = """doc_id long, n_bytes long, removed array<struct<start: long, end: long>>,
@@ -96,7 +97,7 @@ class _Segments(NamedTuple):
     windows: np.ndarray
     anchors: np.ndarray
 
-    def select(self, rows: np.ndarray) -> _Segments:
+    def select(self, rows: np.ndarray | slice) -> _Segments:
         return _Segments(*(column[rows] for column in self))
 
     def followed_by(self, other: _Segments) -> _Segments:
@@ -138,19 +139,11 @@ class _Block:
         counts = shared.count(segments.anchors)[:, 0]
         segments, copies = self._combine(segments.select(counts > 1))
         hot = shared.count(segments.anchors)[:, 0] > hot_segments
-        spread, more_copies = self._combine(self._single_windows(segments.select(hot)))
-        segments = segments.select(~hot).followed_by(spread)
-
-        block = self.rows["block"][0].as_py()
-        parcels = [_shipment(block, block, copies.followed_by(more_copies), b"")]
-        targets = segments.anchors % shards
-        order = np.argsort(targets, kind="stable")
-        firsts = np.flatnonzero(changes(targets[order]))
-        compressor = zstandard.ZstdCompressor(level=1)
-        for rows in np.split(order, firsts)[1:]:
-            part = segments.select(rows)
-            text = compressor.compress(b"".join(self._texts(part)))
-            parcels.append(_shipment(int(targets[rows[0]]), block, part, text))
+        parcels = self._parcels(segments.select(~hot), copies, shards)
+        windows = self._single_windows(segments.select(hot))
+        for first in range(0, len(windows.starts), _WINDOWS_AT_ONCE):
+            some = windows.select(slice(first, first + _WINDOWS_AT_ONCE))
+            parcels += self._parcels(*self._combine(some), shards)
         return pa.Table.from_pylist(parcels)
 
     def without(self, verdicts: pa.Table) -> pa.Table:
@@ -203,6 +196,18 @@ class _Block:
         is_new = changes(anchors)
         return places[is_new], scramble(anchors[is_new])
 
+    def _parcels(self, segments: _Segments, copies: _Segments, shards: int) -> list[dict]:
+        block = self.rows["block"][0].as_py()
+        parcels = [_shipment(block, block, copies, b"")]
+        targets = segments.anchors % shards
+        order = np.argsort(targets, kind="stable")
+        compressor = zstandard.ZstdCompressor(level=1)
+        for rows in np.split(order, np.flatnonzero(changes(targets[order])))[1:]:
+            part = segments.select(rows)
+            text = compressor.compress(b"".join(self._texts(part)))
+            parcels.append(_shipment(int(targets[rows[0]]), block, part, text))
+        return parcels
+
     def _single_windows(self, segments: _Segments) -> _Segments:
         starts = ranges(segments.starts, segments.windows)
         doc_ids = np.repeat(segments.doc_ids, segments.windows)
