@@ -6,7 +6,7 @@ apply. The merging is done by ``pair_index``, for all new words of a partition's
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from chartlake.llm.arrays import binary_array, list_array, offsets_of
-from chartlake.llm.frames import bound_batches
+from chartlake.llm.arrays import list_array, offsets_of
+from chartlake.llm.frames import bound_batches, unused_name
 from chartlake.llm.pair_index import MergeRules, merge_words
-from chartlake.llm.pieces import PieceEncoder, may_cut, tokenizable
+from chartlake.llm.pieces import PieceEncoder, may_cut, packed, tokenizable
 
 _UNKNOWN = -1
 _UNSUPPORTED_MODEL_OPTIONS = (
@@ -41,18 +41,8 @@ def encode(
     added token becomes its id. Rows are independent of each other, and other columns pass through;
     one named ``output`` is replaced.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    model, cut = _Model(json.loads(definition)), may_cut(definition)
-
-    @F.arrow_udf("array<int>")
-    def bpe_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = PieceEncoder(model.encode_pieces, cut)
-        for texts in batches:
-            yield list_array(*encoder(texts))
-
-    bound_batches(rows.sparkSession)
-    # Unless told so, the optimiser would encode again for each later use of the ids.
-    return rows.withColumn(output, bpe_ids.asNondeterministic()(tokenizable(text)))
+    ids = _encoded(rows, text, tokenizer_path, "array<int>", lambda lists: lists)
+    return rows.withColumn(output, ids)
 
 
 def decode(ids: Column, tokenizer_path: str) -> Column:
@@ -61,32 +51,52 @@ def decode(ids: Column, tokenizer_path: str) -> Column:
     Without a decoder in the file, tokens are joined by spaces. Null and unknown ids are skipped,
     and a null array gives an empty text.
     """
-    spec = json.loads(Path(tokenizer_path).read_text(encoding="utf-8"))
-    spellings, separator = _spellings(spec)
+    decoder = _Decoder(tokenizer_path)
 
     @F.arrow_udf("string")
     def bpe_text(lists: pa.Array) -> pa.Array:
-        found = lists.flatten().fill_null(_UNKNOWN).to_numpy()
-        found = np.where((found >= 0) & (found < len(spellings)), found, len(spellings) - 1)
-        tokens = spellings.take(found)
-        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        if tokens.null_count:
-            offsets = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[offsets]
-        texts = pc.binary_join(list_array(tokens.drop_null(), offsets), separator).to_pylist()
-        return pa.array([text.decode("utf-8", "replace") for text in texts], pa.string())
+        return decoder.texts(lists)
 
     return bpe_text(ids)
 
 
-def packed_ids(ids: Column) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers, ready for a checksum."""
+def round_trip(rows: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
+    """``encode`` and then ``decode`` in one Python worker, which halves a task's memory.
 
-    @F.arrow_udf("binary")
-    def little_endian(lists: pa.Array) -> pa.Array:
-        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        return binary_array(lists.flatten().to_numpy().astype("<u4"), offsets).cast(pa.binary())
+    Adds or replaces ``token_ids``, the same as little-endian 32-bit integers in ``packed_ids``, and
+    the ``decoded`` text.
+    """
+    decoder = _Decoder(tokenizer_path)
+    names = ["token_ids", "packed_ids", "decoded"]
+
+    def both_ways(lists: pa.ListArray) -> pa.StructArray:
+        return pa.StructArray.from_arrays([lists, packed(lists), decoder.texts(lists)], names)
 
-    return little_endian(ids)
+    result, schema = unused_name(rows), "token_ids array<int>, packed_ids binary, decoded string"
+    rows = rows.withColumn(result, _encoded(rows, text, tokenizer_path, schema, both_ways))
+    return rows.withColumns({name: F.col(result)[name] for name in names}).drop(result)
+
+
+def _encoded(
+    rows: DataFrame,
+    text: str,
+    tokenizer_path: str,
+    data_type: str,
+    finish: Callable[[pa.ListArray], pa.Array],
+) -> Column:
+    """What ``finish`` makes of the ids of each batch of texts."""
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    model, cut = _Model(json.loads(definition)), may_cut(definition)
+
+    @F.arrow_udf(data_type)
+    def bpe_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = PieceEncoder(model.encode_pieces, cut)
+        for texts in batches:
+            yield finish(list_array(*encoder(texts)))
+
+    bound_batches(rows.sparkSession)
+    # Unless told so, the optimiser would encode again for each later use of the result.
+    return bpe_ids.asNondeterministic()(tokenizable(text))
 
 
 class _Model:
@@ -161,20 +171,33 @@ def _character_ids(vocabulary: dict[str, int], suffix: str) -> np.ndarray:
     return ids
 
 
-def _spellings(spec: dict) -> tuple[pa.BinaryArray, bytes]:
-    """The bytes that each id decodes to, followed by one null, and the bytes between tokens."""
-    decoder = spec["decoder"] and spec["decoder"]["type"]
-    if decoder not in (None, "ByteLevel"):
-        raise ValueError(f"unsupported decoder: {decoder}")
-    tokens = {i: token for token, i in spec["model"]["vocab"].items()}
-    tokens |= {token["id"]: token["content"] for token in spec["added_tokens"]}
-    alphabet = _byte_alphabet() if decoder else {}
-
-    spellings = [None] * (max(tokens, default=0) + 2)
-    for i, token in tokens.items():
-        in_alphabet = all(character in alphabet for character in token)
-        spellings[i] = bytes(map(alphabet.get, token)) if in_alphabet else token.encode()
-    return pa.array(spellings, pa.binary()), b"" if decoder else b" "
+class _Decoder:
+    """The bytes that each id stands for. A last, null entry serves all that are no id."""
+
+    def __init__(self, tokenizer_path: str):
+        spec = json.loads(Path(tokenizer_path).read_text(encoding="utf-8"))
+        kind = spec["decoder"] and spec["decoder"]["type"]
+        if kind not in (None, "ByteLevel"):
+            raise ValueError(f"unsupported decoder: {kind}")
+        tokens = {i: token for token, i in spec["model"]["vocab"].items()}
+        tokens |= {token["id"]: token["content"] for token in spec["added_tokens"]}
+        alphabet = _byte_alphabet() if kind else {}
+
+        spellings = [None] * (max(tokens, default=0) + 2)
+        for i, token in tokens.items():
+            in_alphabet = all(character in alphabet for character in token)
+            spellings[i] = bytes(map(alphabet.get, token)) if in_alphabet else token.encode()
+        self._spellings = pa.array(spellings, pa.binary())
+        self._separator = b"" if kind else b" "
+
+    def texts(self, lists: pa.Array) -> pa.StringArray:
+        ids, no_id = lists.flatten().fill_null(_UNKNOWN).to_numpy(), len(self._spellings) - 1
+        tokens = self._spellings.take(np.where((ids >= 0) & (ids < no_id), ids, no_id))
+        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        if tokens.null_count:
+            offsets = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[offsets]
+        joined = pc.binary_join(list_array(tokens.drop_null(), offsets), self._separator)
+        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
 
 def _byte_alphabet() -> dict[str, int]:

@@ -56,14 +56,12 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_bpe_checksums(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``token_ids``, their number, and the SHA-256 of the ids and of their decoded text."""
-    ids = F.col("token_ids")
-    return bpe.encode(docs, tokenizer_path).withColumns(
-        {
-            "n_tokens": F.size(ids).cast("long"),
-            "ids_sha256": F.sha2(bpe.packed_ids(ids), 256),
-            "decoded_sha256": F.sha2(bpe.decode(ids, tokenizer_path), 256),
-        }
-    )
+    checksums = {
+        "n_tokens": F.size("token_ids").cast("long"),
+        "ids_sha256": F.sha2("packed_ids", 256),
+        "decoded_sha256": F.sha2("decoded", 256),
+    }
+    return bpe.round_trip(docs, tokenizer_path).withColumns(checksums).drop("packed_ids", "decoded")
 
 
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,11 +95,11 @@ def token_sequences(spark: SparkSession, folder: str) -> DataFrame:
     target = new_folder(spark, "tokens")
     docs = read_table(spark, folder, "documents")
     token_files.write_token_files(docs, target, tokenizer_file(BYTE_TOKENIZER), end_id=0)
-    return token_files.read_documents(spark, target).select(
+    return token_files.read_documents(spark, target, as_bytes=True).select(
         "doc_id",
         "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.crc32(bpe.packed_ids(F.col("token_ids"))).alias("ids_crc32"),
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
     )
 
 

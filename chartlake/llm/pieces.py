@@ -46,6 +46,12 @@ def tokenizable(text: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(text).cast("string"), F.lit("")))
 
 
+def packed(lists: pa.ListArray) -> pa.BinaryArray:
+    """Each list of ids as little-endian unsigned 32-bit integers."""
+    ids = lists.values.to_numpy().astype("<u4")
+    return binary_array(ids, lists.offsets.to_numpy()).cast(pa.binary())
+
+
 def may_cut(definition: str) -> bool:
     """Whether a tokenizer, given as JSON, encodes a text like its pieces one after another."""
     spec = json.loads(definition)

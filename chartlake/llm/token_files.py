@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 from chartlake.llm.arrays import list_array
 from chartlake.llm.files import new_file
 from chartlake.llm.frames import bound_batches, freeing_shuffles
-from chartlake.llm.pieces import PieceEncoder, may_cut, tokenizable
+from chartlake.llm.pieces import PieceEncoder, may_cut, packed, tokenizable
 from chartlake.operators.skew import shuffle_partitions
 from chartlake.sources.paths import arrow_location
 
@@ -94,22 +94,26 @@ def write_token_files(
         written.withColumns(before).write.parquet(f"{folder}/{_INDEX}")
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+def read_documents(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
     """The documents in a folder's files: ``doc_id``, ``start`` and ``token_ids``.
 
     ``start`` counts the ids of all earlier documents, without padding. The end id is included.
+    With ``as_bytes``, the ids come as little-endian 32-bit integers instead of as an array.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             reader = _open(folder, entry["file"])
             sequences = map(reader.get_batch, range(reader.num_record_batches))
-            yield from _unpack(sequences, entry["first_token"])
+            for found in _unpack(sequences, entry["first_token"]):
+                ids = packed(found["token_ids"]) if as_bytes else found["token_ids"]
+                yield found.set_column(2, "token_ids", ids)
 
     bound_batches(spark)
     index = spark.read.parquet(f"{folder}/{_INDEX}").select("file", "first_token")
     spread = index.repartition(max(1, index.count()))
-    return spread.mapInArrow(read, "doc_id long, start long, token_ids array<int>")
+    id_type = "binary" if as_bytes else "array<int>"
+    return spread.mapInArrow(read, f"doc_id long, start long, token_ids {id_type}")
 
 
 class TokenSequences:
