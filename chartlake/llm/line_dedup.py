@@ -70,6 +70,8 @@ def delete_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int =
     """
     spans = F.sort_array(F.collect_list(F.struct("first_line", "last_line"))).alias("spans")
     found = store(repeated_line_runs(docs, min_lines, min_chars).groupBy(*_DOCUMENT).agg(spans))
+    # The findings grow with the corpus, so they are not broadcast; a hash join sorts no text.
+    found = found.hint("shuffle_hash")
     rows, name = look_up(docs, found, doc_id=F.col("doc_id"), version=F.xxhash64("text"))
     spans, lines = F.col(name)["spans"], unused_name(rows)
 
