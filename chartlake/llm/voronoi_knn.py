@@ -15,7 +15,7 @@ the join then is a blockwise scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import isqrt
 
@@ -145,7 +145,9 @@ class _Sphere:
         return unit_rows(matrix_of(vectors, self.width + 1))
 
 
-def _in_cells(points: DataFrame, lift, pivots: np.ndarray) -> DataFrame:
+def _in_cells(
+    points: DataFrame, lift: Callable[[pa.Array], np.ndarray], pivots: np.ndarray
+) -> DataFrame:
     """Add each point's ``cell`` and its ``distance`` from that cell's pivot."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

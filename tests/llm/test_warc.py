@@ -10,6 +10,7 @@ from chartlake.llm.warc_format import compressed_record, parse_records
 from tests.compare import assert_same_rows
 from tests.llm.corpus import write_table
 
+# Made up; one page imitates record headers on purpose.
 PAGES = [
     (1, "http://a.example/1", "<p>same</p>"),
     (9, "http://a.example/9", "<p>same</p>"),
