@@ -96,13 +96,13 @@ class PieceEncoder:
         cuts = _cuts(data, offsets) if self._cut else np.unique(offsets)
         known = len(self._pieces)
         coded = pa.concat_arrays([self._pieces, binary_array(data, cuts)]).dictionary_encode()
-        self._pieces = coded.dictionary
 
-        ids, counts = self._encode_pieces(self._pieces[known:].cast(pa.large_string()).to_pylist())
+        new_pieces = coded.dictionary[known:].cast(pa.large_string()).to_pylist()
+        ids, counts = self._encode_pieces(new_pieces)
         new_ids = binary_array(ids.astype(np.int32), offsets_of(counts))
-        self._ids = pa.concat_arrays([self._ids, new_ids])
-        packed, piece_offsets = bytes_of(self._ids.take(coded.indices[known:]))
-        return packed.view(np.int32), piece_offsets[np.searchsorted(cuts, offsets)] // 4
+        self._pieces, self._ids = coded.dictionary, pa.concat_arrays([self._ids, new_ids])
+        found, piece_offsets = bytes_of(self._ids.take(coded.indices[known:]))
+        return found.view(np.int32), piece_offsets[np.searchsorted(cuts, offsets)] // 4
 
     def _forget(self) -> None:
         self._pieces = self._ids = pa.array([], pa.large_binary())

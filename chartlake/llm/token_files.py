@@ -58,11 +58,15 @@ def write_token_files(
     cut = may_cut(definition)
     largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     schema = _file_schema(pa.uint16() if largest_id < 1 << 16 else pa.uint32(), sequence_length)
+    # A worker keeps a broadcast's value between its tasks, and with it the pieces it has encoded.
+    worker_state = docs.sparkSession.sparkContext.broadcast({})
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        encoder = PieceEncoder(_library_encoder(definition), cut)
+        if "encoder" not in worker_state.value:
+            worker_state.value["encoder"] = PieceEncoder(_library_encoder(definition), cut)
+        encoder = worker_state.value["encoder"]
         part = TaskContext.get().partitionId()
         name = f"part-{part:06d}.arrow"
         with new_file(folder, name) as sink, pa.ipc.new_file(sink, schema) as writer:
