@@ -87,12 +87,11 @@ class Network(NamedTuple):
             gates, recalled = inputs.take(symbols, axis=1), state @ recurrent
             sigmoids, candidate = gates[:_CANDIDATE], gates[_CANDIDATE]
             sigmoids += recalled[:_CANDIDATE]
-            sigmoids *= 0.5
-            np.tanh(sigmoids, out=sigmoids)
-            sigmoids += 1
-            sigmoids *= 0.5
+            _sigmoid(sigmoids)
             candidate += gates[_RESET] * recalled[_CANDIDATE]
-            np.tanh(candidate, out=candidate)
+            # This is tanh, which numpy computes at twice the cost of an exponential.
+            _sigmoid(candidate, scale=2)
+            candidate -= 1
             before, state = state, state + gates[_UPDATE] * (candidate - state)
             yield _Step(before, gates, recalled[_CANDIDATE], state)
 
@@ -123,6 +122,15 @@ class Network(NamedTuple):
         return scores
 
 
+def _sigmoid(values: np.ndarray, scale: int = 1) -> None:
+    """Replace each x by ``scale * sigmoid(scale * x)``."""
+    values *= -scale
+    with np.errstate(over="ignore"):
+        np.exp(values, out=values)
+    values += 1
+    np.divide(scale, values, out=values)
+
+
 def cut_windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
     """The network's input for ``width`` bytes from each start on, padded from its end on."""
     places = starts + np.arange(width)[:, None]
