@@ -68,12 +68,17 @@ URLS_SETTING = "spark.chartlake.extensionUrls"
 NAMED_URLS = {"sample": SAMPLE_URLS, "stu3": STU3_URLS}
 
 
-def configured_urls(spark: SparkSession) -> ExtensionUrls:
-    """The extension urls that the session names, which apply wherever none are passed."""
+def configured_url_set(spark: SparkSession) -> str:
+    """Which of the ``NAMED_URLS`` the session has chosen."""
     name = spark.conf.get(URLS_SETTING, "sample")
     if name not in NAMED_URLS:
         raise ValueError(f"{URLS_SETTING} must be one of {tuple(NAMED_URLS)}: {name!r}")
-    return NAMED_URLS[name]
+    return name
+
+
+def configured_urls(spark: SparkSession) -> ExtensionUrls:
+    """The extension urls that the session names, which apply wherever none are passed."""
+    return NAMED_URLS[configured_url_set(spark)]
 
 
 def identifier_values(entry: JsonNode, type_text: str) -> Column:

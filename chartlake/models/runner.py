@@ -3,17 +3,26 @@
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.models.conditions import conditions
+from chartlake.models.events import clinical_events
 from chartlake.models.patients import patients
-from chartlake.sources.catalog import Sources, publish_table, publish_view
+from chartlake.quality.extensions import warn_of_foreign_urls
+from chartlake.sources.catalog import SCHEMAS, Sources, publish_table, publish_view
 
 MODELS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "patients": patients,
     "conditions": conditions,
+    "clinical_events": clinical_events,
 }
+CORE_MODELS = ("patients", "conditions")
+
+
+def model_types(spark: SparkSession, name: str) -> list[tuple[str, str]]:
+    """The names and types of a model's columns as it is published. No document is read."""
+    return MODELS[name](spark.createDataFrame([], SCHEMAS["bundles"])).dtypes
 
 
 def publish_model(sources: Sources, name: str, tables_at: str | None = None) -> DataFrame:
@@ -25,11 +34,13 @@ def publish_model(sources: Sources, name: str, tables_at: str | None = None) ->
 
 
 def run_models(
-    sources: Sources, names: Sequence[str] = tuple(MODELS), tables_at: str | None = None
+    sources: Sources, names: Sequence[str] = CORE_MODELS, tables_at: str | None = None
 ) -> DataFrame:
     """Publish the named models, replacing earlier runs, and count what each one holds."""
     if not names or set(names) - set(MODELS):
         raise ValueError(f"cannot run {list(names)}; the models are {list(MODELS)}")
+    if "patients" in names:
+        warn_of_foreign_urls(sources.read("bundles"))
 
     def summary(name: str) -> DataFrame:
         published = publish_model(sources, name, tables_at)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartlake.models.conditions import CONDITION_COLUMNS, conditions
 from chartlake.models.entries import resource_entries
 from chartlake.models.extract import Extract
-from chartlake.quality import dates, relationships, shapes, values
+from chartlake.quality import dates, extensions, relationships, shapes, values
 from chartlake.sources.catalog import read_bundles
 from chartlake.sources.tables import Table
 from chartlake.workspace import new_folder
@@ -65,6 +65,11 @@ def patient_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.field_profile(read_bundles(spark, data_dir))
 
 
+def extension_url_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the patients' extension urls with those that the patient model is set to read."""
+    return extensions.url_coverage(read_bundles(spark, data_dir))
+
+
 def condition_code_dictionary(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.models import entries
 from chartlake.models.conditions import labelled_codings
-from chartlake.models.runner import MODELS, publish_model, run_models
+from chartlake.models.runner import CORE_MODELS, publish_model, run_models
 from chartlake.sources.catalog import Sources, read_bundles
 from chartlake.workspace import new_folder
 
@@ -21,11 +21,16 @@ def silver_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_model(Sources(spark, data_dir), "conditions")
 
 
+def silver_clinical_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish visits, observations, procedures, vaccines and allergies as ``clinical_events``."""
+    return publish_model(Sources(spark, data_dir), "clinical_events")
+
+
 def silver_model_run(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    models: Sequence[str] = tuple(MODELS),
+    models: Sequence[str] = CORE_MODELS,
 ) -> DataFrame:
     """Publish the named models, as tables if there is a ``target``, and count what they hold."""
     return run_models(Sources(spark, data_dir), models, tables_at=target)

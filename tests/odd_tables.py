@@ -78,7 +78,7 @@ def odd_tables() -> dict[str, list[tuple]]:
     dice = random.Random(7)
     bundles = _bundles(dice)
     return {
-        "bundles": bundles,
+        "bundles": bundles + _event_bundles(len(bundles)),
         "landing_files": _landing_files(dice, bundles),
         "session_statements": _session_statements(dice),
         "account_allowlists": _allowlists(),
@@ -133,6 +133,30 @@ def _bundles(dice: random.Random) -> list[tuple]:
     return rows
 
 
+def _event_bundles(first_id: int) -> list[tuple]:
+    """Bundles whose events carry the fields of all event types, so that a wrong path shows."""
+    dice = random.Random(13)
+    types = ["Encounter", "observation", "PROCEDURE", "Immunization", "AllergyIntolerance", "Goal"]
+
+    def event(url: str) -> dict:
+        dates = ["effectiveDateTime", "performedDateTime", "date", "assertedDate"]
+        resource = {
+            "resourceType": dice.choice(types),
+            "class": {"code": "amb", "display": "Hôpital"},
+            "code": {"coding": [{"code": "007", "display": "Pulse "}, {"code": "second"}]},
+            "vaccineCode": {"coding": [{"code": 8, "display": "Jab"}]},
+            "period": {"start": dice.choice(_DATES)},
+            **{name: dice.choice(_DATES) for name in dates},
+            "status": "final",
+            "clinicalStatus": "active",
+            "valueQuantity": {"value": dice.choice([7, -0.25, 1e30, "7", True]), "unit": "mmHg"},
+        }
+        return _damaged(dice, {"fullUrl": url, "resource": resource})
+
+    texts = [bundle(*(event(f"e{number}") for number in range(20))) for _ in range(8)]
+    return [bundle_row(number, text) for number, text in enumerate(texts, first_id)]
+
+
 def _random_bundle(dice: random.Random) -> str:
     patient_id = _IDS[0] if dice.random() < 1 / 3 else dice.choice(_IDS)
     entries = [_random_patient(dice, patient_id)]
