@@ -5,6 +5,7 @@ Run again with the same ``target``, a load adds only new uploads and reports on
 """
 
 from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +27,9 @@ from chartlake.sources.bronze import (
 from chartlake.sources.catalog import Sources
 from chartlake.sources.json_format import STRICT, JsonFormat
 from chartlake.sources.stages import directory_listing, read_folder
+from chartlake.sources.sync import sync_folder, sync_history, upload_files
 from chartlake.sources.tables import Table
-from chartlake.workspace import materialize, new_folder
+from chartlake.workspace import expiring_steps, materialize, new_folder
 
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +89,26 @@ def bronze_load_resume(spark: SparkSession, data_dir: str, target: str | None =
     return bronze.outcomes(files, before)
 
 
+def landing_folder_sync(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    first_run_at: datetime = datetime(2025, 1, 16, tzinfo=UTC),
+) -> DataFrame:
+    """Upload the staged files to real folders, and load what is new or replaced, run by run.
+
+    The first run follows the uploads made before ``first_run_at``, and the next one the rest.
+    """
+    target = target or new_folder(spark, "landing")
+    bronze, area = BronzeTable(spark, f"{target}/bronze"), f"{target}/landing"
+    files, is_early = _staged(spark, data_dir), F.col("uploaded_at") < first_run_at
+    for arriving in [~is_early] if bronze.table.exists() else [is_early, ~is_early]:
+        with expiring_steps(spark):
+            upload_files(files.where(arriving), area)
+            sync_folder(bronze, area)
+    return sync_history(bronze, text_at(F.col(DOCUMENT), "$.entry[0].fullUrl").alias("patient_id"))
+
+
 def load_validation_report(
     spark: SparkSession, data_dir: str, target: str | None = None, on_error: str = "skip_file"
 ) -> DataFrame:

@@ -161,11 +161,15 @@ class BronzeTable:
         self.load_chosen(files, materialize(chosen.select("upload_id")), file_format)
 
     def adopt(self, bundles: DataFrame) -> None:
-        """Append the rows of a bronze table of JSON text. Unparsable text stays as bytes."""
-        rows = with_parsed(bundles, DOCUMENT, "parsed")
-        unparsed = F.when(F.col("parsed").isNull(), F.col(DOCUMENT).cast("binary"))
-        columns = {DOCUMENT: F.col("parsed"), "content": unparsed, "status": F.lit("LOADED")}
-        self.table.append(_conformed(rows.withColumns(columns)))
+        """Append the rows of a bronze table of JSON text whose ``bundle_id`` this table lacks.
+
+        Unparsable text stays as bytes. No document is shuffled.
+        """
+        parts = [bundles]
+        if self.table.exists():
+            lacking = bundles.select("bundle_id").join(self.documents(), "bundle_id", "left_anti")
+            parts = kept_parts(bundles, materialize(lacking))
+        self.table.append([_adopted(part) for part in parts])
 
     def outcomes(
         self, files: DataFrame, version_before: int, identity: Sequence[str] = SAME_VERSION
@@ -251,6 +255,13 @@ def _as_table_rows(checked: DataFrame) -> DataFrame:
     return _conformed(rows)
 
 
+def _adopted(bundles: DataFrame) -> DataFrame:
+    rows = with_parsed(bundles, DOCUMENT, "parsed")
+    unparsed = F.when(F.col("parsed").isNull(), F.col(DOCUMENT).cast("binary"))
+    columns = {DOCUMENT: F.col("parsed"), "content": unparsed, "status": F.lit("LOADED")}
+    return _conformed(rows.withColumns(columns))
+
+
 def _loaded(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("status") == "LOADED").drop("status", "reason")
 
