@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartlake.lakehouse import RoleMismatch, build_lakehouse
 from chartlake.masking.catalog import ViewCatalog
 from chartlake.masking.policies import PUBLIC_ROLE
+from chartlake.masking.settings import Binding, MaskSettings
 from chartlake.masking.views import read_as
 from chartlake.models.patient_fields import NAMED_URLS, URLS_SETTING
 from chartlake.models.runner import MODELS, run_models
@@ -24,12 +25,14 @@ from chartlake.plans import (
     silver,
     streams,
 )
+from chartlake.publishing import export_tables, store_model_views
 from chartlake.quality.dates import InvalidDates
 from chartlake.session import build_session, session_settings
 from chartlake.sources.bronze import ERROR_MODES, SAME_UPLOAD, BronzeTable, LoadAborted
 from chartlake.sources.catalog import SOURCE_SETTING, Sources
 from chartlake.sources.json_format import COMPRESSIONS, JsonFormat
 from chartlake.sources.stages import directory_listing, list_folder, read_folder
+from chartlake.sources.sync import sync_folder, sync_history
 from chartlake.streaming.feeds import ingest_folder
 from chartlake.workspace import expiring_steps
 
@@ -78,6 +81,11 @@ def _file_format(args: argparse.Namespace) -> JsonFormat:
     return JsonFormat(**{option.name: getattr(args, option.name) for option in fields(JsonFormat)})
 
 
+def _mask_settings(args: argparse.Namespace) -> MaskSettings:
+    bindings = [Binding(*names) for names in args.bind]
+    return MaskSettings(args.registry, bindings, with_defaults=not args.no_default_masks)
+
+
 def _list(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """List the JSON files in a folder with their size and time."""
     if args.checksums:
@@ -93,6 +101,14 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return bronze.outcomes(files, before, SAME_UPLOAD).groupBy("status").count()
 
 
+def _sync(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load the files of a folder whose bytes have changed, whatever their times say."""
+    bronze = BronzeTable(spark, args.target)
+    run = sync_folder(bronze, args.source, _file_format(args))
+    history = sync_history(bronze)
+    return history.where(history.run_no == run).groupBy("arrival", "status").count()
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Stream the files of a folder into a bronze table, opening only new and replaced ones."""
     bronze = BronzeTable(spark, args.target)
@@ -102,17 +118,30 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Go from a folder of files to bronze, the masked models and both reports."""
-    options = _file_format(args), args.strict_dates, args.registry
+    options = _file_format(args), args.strict_dates, _mask_settings(args)
     built = build_lakehouse(spark, args.source, args.target, args.role, *options)
     return built.conditions_by_sex.orderBy("patient_count", ascending=False)
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store both models as masked views of a bronze table, for any later session."""
+    return store_model_views(spark, args.target, _mask_settings(args)).table.read()
+
+
 def _view(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Read a view that an earlier run stored under its target."""
-    ViewCatalog(spark, args.target).open()
+    catalog = ViewCatalog(spark, args.target)
+    catalog.open(view for view in catalog.views() if view.name.upper() == args.name.upper())
     return read_as(spark, args.name, args.role)
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write the masked models and both reports as plain Parquet folders for a report tool."""
+    bronze = Sources(spark).read("bundles")
+    exported = export_tables(bronze, args.target, args.role, _mask_settings(args))
+    return exported["conditions_by_sex"].orderBy("patient_count", ascending=False)
+
+
 def _models(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish silver models by name and count what they hold."""
     return run_models(Sources(spark), args.names, args.target)
@@ -124,7 +153,7 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common, folder, load, urls = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    common, folder, load, urls, masks = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     common.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     common.add_argument(
         "--set", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="for Spark"
@@ -138,6 +167,16 @@ def _parser() -> argparse.ArgumentParser:
     for switch in _FORMAT_SWITCHES:
         load.add_argument("--" + switch.replace("_", "-"), action="store_true")
     urls.add_argument("--urls", choices=NAMED_URLS, help="the feed's patient extension urls")
+    masks.add_argument("--registry", help="folder of stored policies and bindings")
+    masks.add_argument(
+        "--bind",
+        nargs=3,
+        action="append",
+        default=[],
+        metavar=("VIEW", "COLUMN", "POLICY"),
+        help="mask a further column",
+    )
+    masks.add_argument("--no-default-masks", action="store_true", help="use only those two")
 
     parser = argparse.ArgumentParser(prog="chartlake", description=__doc__)
     parser.set_defaults(urls=None, bundles=None)
@@ -152,12 +191,18 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--checksums", action="store_true", help="also read each file for its MD5")
     command = add("load", _load, folder, load)
     command.add_argument("--on-error", choices=ERROR_MODES, default="skip_file")
+    add("sync", _sync, folder, load)
     command = add("watch", _watch, folder, load)
     command.add_argument("--interval", help='keep running, and look every "5 minutes" or so')
-    command = add("run", _run, folder, load, urls)
+    command = add("run", _run, folder, load, urls, masks)
     command.add_argument("--role", default=PUBLIC_ROLE, help="the role that the patients are for")
     command.add_argument("--strict-dates", action="store_true", help="stop at an invalid date")
-    command.add_argument("--registry", help="folder of stored policies for further masks")
+    command = add("export", _export, urls, masks)
+    command.add_argument("target", help="folder for the four tables")
+    command.add_argument("--bundles", required=True, help="path (with a slash) or catalog table")
+    command.add_argument("--role", default=PUBLIC_ROLE, help="the role that the tables are for")
+    command = add("publish", _publish, urls, masks)
+    command.add_argument("target", help="folder whose table bronze the views read")
     command = add("view", _view)
     command.add_argument("target", help="folder of the run or job that published the view")
     command.add_argument("name")

@@ -1,29 +1,22 @@
 """The whole way from staged files to reports, as one restartable run."""
 
-import warnings
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.masking.catalog import StoredView, ViewCatalog
-from chartlake.masking.metadata import stored_masks
-from chartlake.masking.policies import PUBLIC_ROLE, patient_masks
-from chartlake.masking.views import mask_for_role
-from chartlake.models.conditions import CONDITION_COLUMNS
-from chartlake.models.extract import Extract
-from chartlake.models.patient_fields import IDENTIFIER_TYPES, PIVOTED_COLUMNS, URLS_SETTING
-from chartlake.models.patients import PATIENT_COLUMNS
+from chartlake.masking.policies import PUBLIC_ROLE, Masks
+from chartlake.masking.settings import DEFAULT_MASKS, MaskSettings
+from chartlake.publishing import MODEL_COLUMNS, REPORTS, ReportingModel, gold_reports, model_masks
 from chartlake.quality.dates import date_failures, require_valid_dates
-from chartlake.reports.dashboard import conditions_by_each
 from chartlake.sources.bronze import SAME_UPLOAD, BronzeTable
 from chartlake.sources.catalog import publish_folder, publish_view
 from chartlake.sources.json_format import STRICT, JsonFormat
 from chartlake.sources.tables import Table
 from chartlake.workspace import expiring_steps
 
-_MODELS = ("patients", "conditions")
-_REPORTS = {"conditions_by_sex": "patient_sex", "conditions_by_city": "patient_city"}
-
 
 class RoleMismatch(Exception):
     """The target was built for another role, whose view of the patients is stored in it."""
@@ -31,7 +24,7 @@ class RoleMismatch(Exception):
 
 @dataclass(frozen=True)
 class Lakehouse:
-    """The tables that a run leaves under its target, as they were stored."""
+    """The tables that a run leaves for one role, as stored, and the masks of its models."""
 
     bronze: DataFrame
     skipped_files: DataFrame
@@ -39,6 +32,7 @@ class Lakehouse:
     conditions: DataFrame
     conditions_by_sex: DataFrame
     conditions_by_city: DataFrame
+    masks: Mapping[str, Masks]
 
 
 def build_lakehouse(
@@ -48,41 +42,76 @@ def build_lakehouse(
     role: str = PUBLIC_ROLE,
     file_format: JsonFormat = STRICT,
     strict_dates: bool = False,
-    registry: str | None = None,
+    masking: MaskSettings = DEFAULT_MASKS,
 ) -> Lakehouse:
     """Load a folder or a table of uploads, then rebuild both models and both reports.
 
-    The patients are stored and published as ``role`` may see them, and a target serves one role
-    for good. The policies stored in the folder ``registry`` add to the default masks. An upload
-    that is already in bronze is not loaded again, so a run can be repeated after a stop at any
-    point. With ``strict_dates``, a value that is no date stops the run before any model changes.
+    Everything but bronze is stored and published as ``role`` may see it under ``masking``, and a
+    target serves one role for good. An upload that is already in bronze is not loaded again, so a
+    run can be repeated after a stop at any point. With ``strict_dates``, a value that is no date
+    stops the run before any model changes.
+    """
+    return _build(spark, source, target, {role: target}, file_format, strict_dates, masking)[role]
+
+
+def build_for_roles(
+    spark: SparkSession,
+    source: str | DataFrame,
+    target: str,
+    roles: Sequence[str],
+    file_format: JsonFormat = STRICT,
+    strict_dates: bool = False,
+    masking: MaskSettings = DEFAULT_MASKS,
+) -> dict[str, Lakehouse]:
+    """``build_lakehouse`` for several roles, from one load and one pass over the documents.
+
+    Each role's tables and views lie in ``target/roles/<role>``, which can be granted on its own.
+    The session is left with the views of the last role.
     """
-    _claim(spark, target, role)
-    masks = dict(patient_masks())
-    if registry:
-        masks |= stored_masks(spark, registry, "patients", PATIENT_COLUMNS)
+    if unfit := [role for role in roles if not re.fullmatch(r"[\w-]+", role)]:
+        raise ValueError(f"a role's folder may hold only letters, digits, _ and -: {unfit}")
+    folders = {role: f"{target}/roles/{role}" for role in roles}
+    return _build(spark, source, target, folders, file_format, strict_dates, masking)
+
+
+def _build(
+    spark: SparkSession,
+    source: str | DataFrame,
+    target: str,
+    folders: Mapping[str, str],
+    file_format: JsonFormat,
+    strict_dates: bool,
+    masking: MaskSettings,
+) -> dict[str, Lakehouse]:
+    for role, folder in folders.items():
+        _claim(spark, folder, role)
+    masks = model_masks(spark, masking)
 
     bronze = BronzeTable(spark, f"{target}/bronze")
     with expiring_steps(spark):
         files = bronze.uploads_in(source) if isinstance(source, str) else source
         bronze.load_new(files, file_format, identity=SAME_UPLOAD)
-        documents = bronze.documents()
+        documents, skipped = bronze.documents(), bronze.quarantine()
         if strict_dates:
             require_valid_dates(date_failures(documents))
 
-        extract = Extract.of(documents, PATIENT_COLUMNS, CONDITION_COLUMNS)
-        _warn_of_foreign_urls(extract.records)
-        patients = mask_for_role(extract.patients, masks, role)
-        conditions = extract.conditions.select(*CONDITION_COLUMNS, "patient_id")
-        models = [
-            publish_view(Table(spark, f"{target}/silver/{name}").replace(rows), name)
-            for name, rows in zip(_MODELS, (patients, conditions))
-        ]
-        reports = []
-        for name, rows in zip(_REPORTS, conditions_by_each(*models, [*_REPORTS.values()])):
-            stored = publish_folder(rows, f"{target}/gold/{name}", f"{target}/archive/{name}")
-            reports.append(publish_view(stored, name))
-    return Lakehouse(documents, bronze.quarantine(), *models, *reports)
+        model, built = ReportingModel.of(documents, masks), {}
+        for role, folder in folders.items():
+            tables = _publish(spark, model.seen_by(role), folder)
+            built[role] = Lakehouse(documents, skipped, **tables, masks=masks)
+    return built
+
+
+def _publish(
+    spark: SparkSession, models: Mapping[str, DataFrame], folder: str
+) -> dict[str, DataFrame]:
+    """Store masked models and the reports made from them, and publish each under its name."""
+    tables = {
+        name: Table(spark, f"{folder}/silver/{name}").replace(rows) for name, rows in models.items()
+    }
+    for name, rows in gold_reports(**tables).items():
+        tables[name] = publish_folder(rows, f"{folder}/gold/{name}", f"{folder}/archive/{name}")
+    return {name: publish_view(rows, name) for name, rows in tables.items()}
 
 
 def _claim(spark: SparkSession, target: str, role: str) -> None:
@@ -90,13 +119,6 @@ def _claim(spark: SparkSession, target: str, role: str) -> None:
     catalog, label = ViewCatalog(spark, target), f"role-{role.encode().hex()}"
     if catalog.table.exists() and not catalog.table.has(label):
         raise RoleMismatch(f"{target} was built for another role than {role}; use a new target")
-    layers = {"silver": _MODELS, "gold": _REPORTS}
+    layers = {"silver": MODEL_COLUMNS, "gold": REPORTS}
     views = [StoredView(name, f"{layer}/{name}") for layer in layers for name in layers[layer]]
     catalog.define(views, label)
-
-
-def _warn_of_foreign_urls(records: DataFrame) -> None:
-    from_extensions = [name for name in PIVOTED_COLUMNS if name not in IDENTIFIER_TYPES]
-    if records.dropna("all", subset=from_extensions).isEmpty() and not records.isEmpty():
-        advice = f"name the feed's urls with --urls or {URLS_SETTING}"
-        warnings.warn(f"no patient extension has a known url; {advice}", stacklevel=3)

@@ -10,49 +10,78 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from chartlake.masking.policies import MaskingPolicy, Masks
-from chartlake.masking.views import publish_masked_files
+from chartlake.masking.views import publish_masked_files, publish_masked_view
+from chartlake.models.patient_fields import URLS_SETTING
+from chartlake.models.runner import MODELS
+from chartlake.session import session_settings
+from chartlake.sources.bronze import BronzeTable
+from chartlake.sources.catalog import publish_view
 from chartlake.sources.tables import Table
 
+_SCHEMA = "name string, location string, masks string, model string, urls string"
+
 
 @dataclass(frozen=True)
 class StoredView:
-    """A view of the table or Parquet folder at ``location``, which is relative to the target."""
+    """A view of the table or Parquet folder at ``location``, which is relative to the target.
+
+    With a ``model``, that is a bronze table, and the view is this silver model of its documents,
+    read with the extension urls named ``urls``.
+    """
 
     name: str
     location: str = ""
     masks: Masks = field(default_factory=dict)
+    model: str = ""
+    urls: str = ""
 
 
 class ViewCatalog:
     """The views of one target folder."""
 
     def __init__(self, spark: SparkSession, target: str):
-        self.table = Table(spark, f"{target}/_views", "name string, location string, masks string")
+        self.table = Table(spark, f"{target}/_views", _SCHEMA)
         self._target = target
 
     def define(self, views: Iterable[StoredView], label: str = "") -> None:
-        """Replace the target's views, unless that has been done under this ``label``."""
+        """Store views in place of those with their names, unless done under this ``label``."""
+        by_name = {view.name: view for view in (*self.views(), *views)}
         rows = [
-            {**vars(view), "masks": json.dumps(dict(view.masks), default=astuple)} for view in views
+            {**vars(view), "masks": json.dumps(dict(view.masks), default=astuple)}
+            for view in by_name.values()
         ]
         definitions = self.table.spark.createDataFrame(pa.Table.from_pylist(rows))
         self.table.replace(definitions.coalesce(1), label)
 
     def views(self) -> list[StoredView]:
         """The stored definitions, of which there are a handful."""
-        return [
-            StoredView(row.name, row.location, _masks(row.masks))
-            for row in self.table.read().collect()
-        ]
+        rows = self.table.read().fillna("").collect() if self.table.exists() else []
+        return [StoredView(**row.asDict() | {"masks": _masks(row.masks)}) for row in rows]
 
     def open(self, views: Iterable[StoredView] | None = None) -> None:
-        """Publish the stored views, or the given ones, over the current rows of their tables."""
+        """Publish the stored views, or the given ones, over the current rows of their tables.
+
+        Open them again to see later loads. A masked model is computed now, into the shared folder,
+        since a view that follows the role at each read could otherwise only rest on a clear view.
+        """
         spark = self.table.spark
         for view in self.views() if views is None else views:
             folder = f"{self._target}/{view.location}"
-            commits = Table(spark, folder).commits()
-            current = commits[-1].path if commits else folder
-            publish_masked_files(spark, current, view.masks, view.name)
+            if view.model:
+                _open_model(BronzeTable(spark, folder), view)
+            else:
+                commits = Table(spark, folder).commits()
+                current = commits[-1].path if commits else folder
+                publish_masked_files(spark, current, view.masks, view.name)
+
+
+def _open_model(bronze: BronzeTable, view: StoredView) -> None:
+    with session_settings(bronze.table.spark, {URLS_SETTING: view.urls}):
+        rows = MODELS[view.model](bronze.documents())
+    if view.masks:
+        publish_masked_view(rows, view.masks, view.name)
+    else:
+        publish_view(rows, view.name)
 
 
 def _masks(stored: str) -> Masks:

@@ -1,9 +1,10 @@
 """Policies and bindings kept as logs of statements, replayed into what is now in force."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.masking.policies import MaskingPolicy, Masks, PolicyRegistry
@@ -28,12 +29,53 @@ def policies_in_force(statements: DataFrame) -> DataFrame:
     )
 
 
-def bindings_in_force(bindings: DataFrame) -> DataFrame:
-    """The upper-cased view, column and policy of each column whose last binding names a policy."""
-    names = ["view_name", "column_name", "policy_name"]
-    folded = bindings.withColumns({name: F.upper(name) for name in names})
-    latest = last_per_key(folded, names[:2], F.struct("bound_at", "binding_id"))
-    return latest.where(F.col("policy_name").isNotNull()).select(*names)
+def bindings_in_force(bindings: DataFrame, fold: Callable[[str], Column] = F.upper) -> DataFrame:
+    """The view, column and upper-cased policy of each column whose last binding names a policy.
+
+    ``fold`` brings the names of views and columns into one case.
+    """
+    keys = ["view_name", "column_name"]
+    folded = bindings.withColumns({name: fold(name) for name in keys})
+    latest = last_per_key(folded, keys, F.struct("bound_at", "binding_id"))
+    bound = latest.where(F.col("policy_name").isNotNull())
+    return bound.select(*keys, F.upper("policy_name").alias("policy_name"))
+
+
+def describe_views(
+    views: Mapping[str, Sequence[tuple[str, str]]], statements: DataFrame, bindings: DataFrame
+) -> DataFrame:
+    """Each column of ``views`` (names and types) with its policy, and each binding that misses.
+
+    A column is CLEAR, MASKED or under an UNKNOWN_POLICY. A binding of a view or column that does
+    not exist is STRAY: it protects nothing, and often stands for a misspelt name.
+    """
+    columns = [
+        {"view_name": view, "column_name": name, "column_pos": position, "data_type": data_type}
+        for view, types in views.items()
+        for position, (name, data_type) in enumerate(types)
+    ]
+    keys = ["view_name", "column_name"]
+    status = (
+        F.when(F.isnull("column_pos"), "STRAY")
+        .when(F.isnull("policy_name"), "CLEAR")
+        .when(F.isnull("policy_statement_id"), "UNKNOWN_POLICY")
+        .otherwise("MASKED")
+    )
+    return (
+        bindings.sparkSession.createDataFrame(pa.Table.from_pylist(columns))
+        .withColumns({name: F.lower(name) for name in keys})
+        .join(bindings_in_force(bindings, F.lower), keys, "full")
+        .join(policies_in_force(statements), "policy_name", "left")
+        .select(
+            *keys,
+            F.col("column_pos").cast("int"),
+            "data_type",
+            status.alias("status"),
+            "policy_name",
+            "allowed_roles",
+            "replacement",
+        )
+    )
 
 
 def with_bound_columns(policies: DataFrame, bindings: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Applying masks: for one role, for a role per row, or in a view that follows the session's role.
 
 A mask replaces the column itself, so later filters, joins and groupings see only what the role may.
+Every role gets the same schema: masked text is the replacement, and any other masked value is null.
 """
 
 import re
@@ -10,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlake.functions.variants import as_text
 from chartlake.masking.policies import PUBLIC_ROLE, MaskingPolicy, Masks
 from chartlake.operators.flatten import labelled
 from chartlake.workspace import materialize_at
@@ -65,6 +67,18 @@ def describe_masks(rows: DataFrame, masks: Masks) -> DataFrame:
     return listed.select("column_name", "about.*")
 
 
+def shown_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``row_count`` of each ``value`` that each of ``columns`` shows, as text, null too."""
+    types = dict(rows.dtypes)
+
+    def text(name: str) -> Column:
+        is_double = types[name] == "double"
+        return as_text(F.col(name).cast("variant")) if is_double else F.col(name).cast("string")
+
+    cells = rows.select(labelled({name: text(name) for name in columns}, "column_name", "value"))
+    return cells.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
+
+
 def use_role(spark: SparkSession, role: str) -> None:
     """Make ``role`` the one under which this session reads masked views from now on."""
     spark.sql(f"DECLARE OR REPLACE VARIABLE {ROLE_VARIABLE} STRING DEFAULT {_literal(role)}")
@@ -93,16 +107,20 @@ def _by_column(masks: Masks) -> Masks:
 
 def _projection(rows: DataFrame, masks: Masks, role: str) -> list[str]:
     by_column = _by_column(masks)
-    return [_shown(_quoted(name), by_column.get(name.upper()), role) for name in rows.columns]
+    return [
+        _shown(_quoted(name), data_type, by_column.get(name.upper()), role)
+        for name, data_type in rows.dtypes
+    ]
 
 
-def _shown(column: str, policy: MaskingPolicy | None, role: str) -> str:
-    """The SQL for one column. A masked column is text, since its replacement is."""
+def _shown(column: str, data_type: str, policy: MaskingPolicy | None, role: str) -> str:
+    """The SQL for one column, which keeps its type: only text can show the replacement."""
     if policy is None:
         return column
     roles = ", ".join(map(_literal, policy.allowed_roles))
     allowed = f"{role} IN ({roles})" if roles else "false"
-    return f"if({allowed}, CAST({column} AS STRING), {_literal(policy.replacement)}) AS {column}"
+    hidden = _literal(policy.replacement) if data_type == "string" else "NULL"
+    return f"if({allowed}, {column}, {hidden}) AS {column}"
 
 
 def _quoted(name: str) -> str:

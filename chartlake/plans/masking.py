@@ -1,7 +1,13 @@
 """Jobs that publish masked views, and that check what the masks hide."""
 
+from collections.abc import Sequence
+from datetime import UTC, datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chartlake.lakehouse import build_for_roles
 from chartlake.masking import audits, metadata
 from chartlake.masking.catalog import StoredView, ViewCatalog
 from chartlake.masking.policies import (
@@ -13,22 +19,28 @@ from chartlake.masking.policies import (
     template_policy,
 )
 from chartlake.masking.sessions import answer_reads, disclosures
+from chartlake.masking.settings import Binding, MaskSettings
 from chartlake.masking.views import (
     describe_masks,
     mask_for_role,
     publish_masked_view,
     read_as,
     read_as_each,
+    shown_values,
 )
 from chartlake.models.extract import Extract
 from chartlake.models.patient_fields import IDENTIFIER_TYPES
 from chartlake.models.patients import PATIENT_COLUMNS, identified, patients
+from chartlake.models.runner import CORE_MODELS, model_types
+from chartlake.publishing import store_model_views
 from chartlake.reports.dashboard import totals_by
+from chartlake.sources.bronze import BronzeTable
 from chartlake.sources.catalog import Sources, read_bundles
 from chartlake.sources.tables import Table
-from chartlake.workspace import new_folder
+from chartlake.workspace import expiring_steps, new_folder
 
 MASKED_VIEW = "masked_patients"
+BIRTH_DATE_BINDING = Binding("patients", "patient_birth_dt", "MASK_HEALTH")
 
 
 def masked_patients_publish(
@@ -49,6 +61,39 @@ def masked_patients_publish(
     return read_as_each(spark, MASKED_VIEW, roles)
 
 
+def stored_views_reopen(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    roles: tuple[str, ...] = (ADMIN_ROLE, PUBLIC_ROLE),
+    published_at: datetime = datetime(2024, 7, 1, tzinfo=UTC),
+) -> DataFrame:
+    """Store both silver views and their masks, load more, and read them from a new session.
+
+    The views are defined when bronze holds the bundles loaded before ``published_at``. The result
+    gives each patient's ssn, as each role sees it, and the number of their condition rows.
+    """
+    bundles, target = read_bundles(spark, data_dir), target or new_folder(spark, "views")
+    bronze, result = BronzeTable(spark, f"{target}/bronze"), new_folder(spark, "view-reads")
+    with expiring_steps(spark):
+        if not ViewCatalog(spark, target).table.exists():
+            bronze.adopt(bundles.where(F.col("loaded_at") < published_at))
+            store_model_views(spark, target)
+        bronze.adopt(bundles)
+
+        reader = spark.newSession()
+        ViewCatalog(reader, target).open()
+        counts = reader.table("conditions").groupBy("patient_id").count()
+        seen = (
+            identified(read_as_each(reader, "patients", roles))
+            .join(counts, "patient_id", "left")
+            .withColumn("condition_rows", F.zeroifnull("count"))
+            .select("role_name", "patient_id", "patient_ssn", "condition_rows")
+        )
+        seen.write.parquet(result)
+    return spark.read.parquet(result)
+
+
 def masked_patients_preview(
     spark: SparkSession, data_dir: str, role: str = PUBLIC_ROLE, size: int = 5
 ) -> DataFrame:
@@ -71,6 +116,39 @@ def masking_policy_registry(
     return counted
 
 
+def policy_driven_run(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    roles: tuple[str, ...] = (ADMIN_ROLE, "ANALYST"),
+    bindings: Sequence[Binding] = (BIRTH_DATE_BINDING,),
+) -> DataFrame:
+    """Run from files to reports under the stored policies, and count what each role then sees.
+
+    The only masks are those of the policy tables and of the further ``bindings``. The result has
+    one row per role, bound column and value shown there.
+    """
+    target = target or new_folder(spark, "lakehouse")
+    masking = MaskSettings(f"{target}/registry", bindings, with_defaults=False)
+    masking_policy_registry(spark, data_dir, masking.registry)
+    files = Sources(spark, data_dir).read("landing_files")
+    shown = (
+        shown_values(getattr(built, view), list(masks)).select(F.lit(role), F.lit(view), "*")
+        for role, built in build_for_roles(spark, files, target, roles, masking=masking).items()
+        for view, masks in built.masks.items()
+        if masks
+    )
+    schema = "role_name string, view_name string, column_name string, value string, row_count long"
+    return reduce(DataFrame.union, shown, spark.createDataFrame([], schema).limit(0))
+
+
+def masked_view_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe both views column by column with their policies, and show stray bindings."""
+    sources, views = Sources(spark, data_dir), {n: model_types(spark, n) for n in CORE_MODELS}
+    statements, bindings = sources.read("policy_statements"), sources.read("policy_bindings")
+    return metadata.describe_views(views, statements, bindings)
+
+
 def masked_view_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the patient view: the policy that covers each column, and the values it hides."""
     sources = Sources(spark, data_dir)

@@ -1,6 +1,6 @@
 """Jobs that compute the gold reports."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +10,10 @@ from chartlake.masking.policies import PUBLIC_ROLE
 from chartlake.models.conditions import CASE_COLUMNS, conditions
 from chartlake.models.extract import Extract
 from chartlake.models.patients import patient_records
+from chartlake.publishing import export_tables
 from chartlake.reports import course, dashboard, population
 from chartlake.sources.catalog import Sources, read_bundles
+from chartlake.sources.paths import matching_paths
 from chartlake.sources.tables import Table
 from chartlake.workspace import new_folder
 
@@ -55,9 +57,30 @@ def files_to_report_run(
     """Run everything from staged files to the reports by sex and by city, and return both."""
     files = Sources(spark, data_dir).read("landing_files")
     built = build_lakehouse(spark, files, target or new_folder(spark, "lakehouse"), role)
-    by_sex = built.conditions_by_sex.select(F.lit("by_sex"), "*")
-    by_city = built.conditions_by_city.select(F.lit("by_city"), "*")
-    return by_sex.union(by_city).toDF("report", "group_value", "condition_desc", "patient_count")
+    return _both_reports(built.conditions_by_sex, built.conditions_by_city)
+
+
+def report_tables_export(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    role: str = PUBLIC_ROLE,
+    first_export_at: datetime = datetime(2024, 10, 1, tzinfo=UTC),
+) -> DataFrame:
+    """Export the masked models and both reports as plain Parquet; return what a reader finds.
+
+    A new target first gets the bundles loaded before ``first_export_at``, and is then refreshed.
+    """
+    bundles, target = read_bundles(spark, data_dir), target or new_folder(spark, "export")
+    if not matching_paths(spark, f"{target}/patients"):
+        export_tables(bundles.where(F.col("loaded_at") < first_export_at), target, role)
+    exported = export_tables(bundles, target, role)
+    return _both_reports(exported["conditions_by_sex"], exported["conditions_by_city"])
+
+
+def _both_reports(by_sex: DataFrame, by_city: DataFrame) -> DataFrame:
+    both = by_sex.select(F.lit("by_sex"), "*").union(by_city.select(F.lit("by_city"), "*"))
+    return both.toDF("report", "group_value", "condition_desc", "patient_count")
 
 
 def report_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,17 +122,33 @@ def test_a_run_takes_stored_policies_and_serves_one_role(spark, command, landing
     folder = write_tables(
         tmp_path,
         policy_statements=[(1, day(1), "dates", "replace", ["SYSADMIN"], "some day")],
-        policy_bindings=[(1, day(1), "patients", "patient_birth_dt", "dates")],
+        policy_bindings=[
+            (1, day(1), "patients", "patient_birth_dt", "dates"),
+            (2, day(1), "patients", "patient_deceased_ind", "dates"),
+        ],
     )
+    Path(landing, "q.json").write_text(bundle(patient("q", birthDate="1975-05-06")))
     masking.masking_policy_registry(spark, folder, f"{tmp_path}/registry")
     assert command("run", landing, tmp_path / "lake", "--registry", tmp_path / "registry")[0] == 0
     spark.catalog.dropTempView("patients")
     shown = command("view", tmp_path / "lake", "patients")[1]
-    assert "some day" in shown and "ssn-of-p" not in shown
+    assert "some day" in shown and "ssn-of-p" not in shown and "1975-05-06" not in shown
     with pytest.raises(RoleMismatch):
         build_lakehouse(spark, landing, f"{tmp_path}/lake", "SYSADMIN")
 
 
+def test_commands_sync_publish_and_export(command, landing, tmp_path):
+    lake, bind = tmp_path / "lake", ["--bind", "patients", "patient_city", "mask_pii"]
+    assert "NEW" in command("sync", landing, lake / "bronze")[1]
+    assert "NEW" not in command("sync", landing, lake / "bronze")[1]
+    assert command("publish", lake, *bind)[0] == 0
+    assert "ALBY" not in command("view", lake, "patients")[1]
+    assert "ALBY" in command("view", lake, "patients", "--role", "SYSADMIN")[1]
+    assert "ACHE 1" in command("export", tmp_path / "out", "--bundles", lake / "bronze", *bind)[1]
+    report = pq.read_table(tmp_path / "out/conditions_by_city")
+    assert_same_rows(report, [("***PII MASKED***", "ACHE 1", 1)])
+
+
 def test_a_run_warns_when_no_extension_url_matches(spark, tmp_path):
     birthplace = {"url": STU3_URLS.birth_place, "valueAddress": {"city": "Zed"}}
     (tmp_path / "p.json").write_text(bundle(patient("p", extension=[birthplace])))

@@ -47,11 +47,12 @@ def test_one_view_follows_the_role_of_the_session(spark, people):
     assert matches() == 0
 
 
-def test_a_column_of_another_type_can_be_masked(spark):
+def test_a_masked_column_of_another_type_keeps_it_and_is_null(spark):
     rows = spark.createDataFrame([(date(1980, 1, 2),)], "born date")
     masks = {"born": policies.HEALTH_DATA_POLICY}
-    assert views.mask_for_role(rows, masks, "SYSADMIN").first().born == "1980-01-02"
-    assert views.mask_for_role(rows, masks, "PUBLIC").first().born == "***PII MASKED***"
+    for role, shown in (("SYSADMIN", date(1980, 1, 2)), ("PUBLIC", None)):
+        seen = views.mask_for_role(rows, masks, role)
+        assert (seen.dtypes, seen.first().born) == (rows.dtypes, shown)
 
 
 def test_registry_replaces_or_keeps():
