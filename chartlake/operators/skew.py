@@ -2,8 +2,8 @@
 
 Rows are salted by a column that varies within a key, and the other side is copied only to the
 salts that its key really uses. An ordinary key is copied once or twice and a hot key to every
-partition, without a search for hot keys and without a broadcast. Salts are hashes of the data,
-so a retried task gives the same ones. ``rows`` is read twice: pass a stored table.
+partition; only ``hot_key_join`` searches for hot keys first. Salts are hashes of the data, so a
+retried task gives the same ones. ``rows`` is read more than once: pass a stored table.
 """
 
 from collections.abc import Sequence
@@ -50,6 +50,25 @@ def salted_join(
     return salted.join(other.join(salts_in_use, list(keys)), [*keys, _SALT], how).drop(_SALT)
 
 
+def hot_key_join(rows: DataFrame, other: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """``rows.join(other, key)``, salting only the keys that a count shows to be hot.
+
+    A key is hot if it has more rows than an even partition. There are fewer such keys than
+    partitions, which bounds their broadcast. Prefer this to ``salted_join`` where ``other`` is
+    wide, since an ordinary key's row is then shuffled once and not copied.
+    """
+    partitions, total = shuffle_partitions(rows), rows.count()
+    shares = F.col("count") * partitions / max(total, 1)
+    salts = F.ceil(shares * _SALTS_PER_PARTITION).alias(_SALT)
+    hot = F.broadcast(materialize(rows.groupBy(key).count().where(shares > 1).select(key, salts)))
+
+    count = F.coalesce(_SALT, F.lit(1))
+    one, every = F.pmod(F.xxhash64(spread_by), count), F.explode(F.sequence(F.lit(0), count - 1))
+    salted = rows.join(hot, key, "left").withColumn(_SALT, one)
+    copied = other.join(hot, key, "left").withColumn(_SALT, every)
+    return salted.join(copied, [key, _SALT]).drop(_SALT)
+
+
 def with_group_values(
     rows: DataFrame, keys: Sequence[str], spread_by: str, **aggregates: Column
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.models.patients import identified
-from chartlake.operators.skew import salted_join
+from chartlake.operators.skew import hot_key_join
 from chartlake.workspace import materialize
 
 
@@ -92,7 +92,7 @@ def patient_conditions(patients: DataFrame, conditions: DataFrame, spread_by: st
     repeated = patients.groupBy("patient_id").count().where(F.col("count") > 1).first()
     if repeated:
         raise DuplicatePatient(f"{repeated['patient_id']} occurs {repeated['count']} times")
-    return salted_join(conditions, patients, ["patient_id"], spread_by)
+    return hot_key_join(conditions, patients, "patient_id", spread_by)
 
 
 def totals_by(patients: DataFrame, conditions: DataFrame, groups: Sequence[str]) -> DataFrame:

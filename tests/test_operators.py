@@ -13,7 +13,7 @@ from chartlake.operators.flatten import flatten
 from chartlake.operators.itemsets import frequent_pairs, frequent_sets
 from chartlake.operators.sequences import Sequences, next_value, previous_value, row_number
 from chartlake.operators.similarity import similar_pairs
-from chartlake.operators.skew import salted_join, with_group_values
+from chartlake.operators.skew import hot_key_join, salted_join, with_group_values
 from chartlake.workspace import materialize
 from tests.compare import assert_same_rows
 
@@ -55,6 +55,14 @@ def test_salted_join_equals_the_plain_join(spark, skewed, how):
     assert_same_rows(salted_join(rows, other, ["key"], "id", how), rows.join(other, "key", how))
 
 
+def test_hot_key_join_equals_the_plain_join_and_spreads_the_hot_key(spark, skewed):
+    rows = skewed.withColumn("key", F.nullif("key", F.lit(5)))
+    other = spark.range(80).selectExpr("nullif(id % 60, 7) AS key", "id AS other_id")
+    joined = hot_key_join(rows, other, "key", "id")
+    assert_same_rows(joined, rows.join(other, "key"))
+    assert largest_share(joined) < 0.35 < 0.5 < largest_share(rows.join(other, "key"))
+
+
 def test_salting_spreads_the_hot_key(spark, skewed):
     other = spark.range(97).toDF("key")
     assert largest_share(skewed.join(other, "key")) > 0.5
