@@ -123,7 +123,7 @@ def upsert_masked_patients(
             F.count("*").alias("records"),
         )
         .select("patient_id", "patient_mrn", "newest.*", "records")
-        .withColumns({column: F.lit(None) for column in masks})
+        .withColumns({column: F.lit(None).cast("string") for column in masks})
     )
     public = mask_for_role(patients, masks, PUBLIC_ROLE)
     return start_batches(public, table, table.upsert, interval, "update", table.compact)
