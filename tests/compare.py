@@ -56,7 +56,9 @@ def assert_same_rows(actual, expected) -> None:
 
 def _comparable(value):
     if isinstance(value, float):
-        return float(f"{value:.12g}")
+        # A mean of short decimals can lie exactly on a rounding tie, where the order of a sum would
+        # decide. The factor moves the boundary off such numbers and leaves the precision as it is.
+        return float(f"{value * (1 + 2**-45):.12g}")
     if isinstance(value, datetime):
         return value.astimezone(UTC)
     if isinstance(value, dict):
