@@ -27,7 +27,10 @@ def model_types(spark: SparkSession, name: str) -> list[tuple[str, str]]:
 
 def publish_model(sources: Sources, name: str, tables_at: str | None = None) -> DataFrame:
     """Publish a model over the source ``bundles``: a view, or a table under ``tables_at``."""
-    rows = MODELS[name](sources.read("bundles"))
+    bronze = sources.read("bundles")
+    if name == "patients":
+        warn_of_foreign_urls(bronze)
+    rows = MODELS[name](bronze)
     if tables_at:
         return publish_table(rows, name, f"{tables_at}/{name}")
     return publish_view(rows, name)
@@ -39,8 +42,6 @@ def run_models(
     """Publish the named models, replacing earlier runs, and count what each one holds."""
     if not names or set(names) - set(MODELS):
         raise ValueError(f"cannot run {list(names)}; the models are {list(MODELS)}")
-    if "patients" in names:
-        warn_of_foreign_urls(sources.read("bundles"))
 
     def summary(name: str) -> DataFrame:
         published = publish_model(sources, name, tables_at)

@@ -45,13 +45,15 @@ def flatten(rows: DataFrame, variant: str, path: str = "$", outer: bool = False)
     return rows.lateralJoin(explode(container))
 
 
-def with_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
+def with_parsed(
+    rows: DataFrame, text: str, name: str, stop_if_too_complex: bool = False
+) -> DataFrame:
     """Add the strictly parsed ``text`` column as a variant, or null.
 
     This equals ``parse_strict`` and is faster for whole documents: a path lookup rebuilds the
     value that it returns, while an explode hands it over as it is.
     """
-    sealed = evaluate_once(rows, "_sealed", parse_sealed(F.col(text)))
+    sealed = evaluate_once(rows, "_sealed", parse_sealed(F.col(text), stop_if_too_complex))
     first = flatten(sealed, "_sealed", outer=True).where(F.zeroifnull("pos") == 0)
     return first.select(*rows.columns, F.col("value").alias(name))
 

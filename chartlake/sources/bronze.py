@@ -163,7 +163,8 @@ class BronzeTable:
     def adopt(self, bundles: DataFrame) -> None:
         """Append the rows of a bronze table of JSON text whose ``bundle_id`` this table lacks.
 
-        Unparsable text stays as bytes. No document is shuffled.
+        Unparsable text stays as bytes. Text that is beyond the parser stops the job, as it may be a
+        sound bundle. No document is shuffled.
         """
         parts = [bundles]
         if self.table.exists():
@@ -256,7 +257,7 @@ def _as_table_rows(checked: DataFrame) -> DataFrame:
 
 
 def _adopted(bundles: DataFrame) -> DataFrame:
-    rows = with_parsed(bundles, DOCUMENT, "parsed")
+    rows = with_parsed(bundles, DOCUMENT, "parsed", stop_if_too_complex=True)
     unparsed = F.when(F.col("parsed").isNull(), F.col(DOCUMENT).cast("binary"))
     columns = {DOCUMENT: F.col("parsed"), "content": unparsed, "status": F.lit("LOADED")}
     return _conformed(rows.withColumns(columns))

@@ -30,10 +30,11 @@ def test_coverage_follows_the_configured_urls(spark):
     )
 
 
-def test_a_model_run_warns_when_no_expected_url_occurs(spark, tmp_path):
+@pytest.mark.parametrize("job", [silver.silver_patients, silver.silver_model_run])
+def test_a_model_run_warns_when_no_expected_url_occurs(spark, tmp_path, job):
     foreign = bundle(patient("p", extension=[{"url": STU3_URLS.race}, {}]))
     with pytest.warns(UserWarning, match="--urls"):
-        silver.silver_model_run(spark, write_tables(tmp_path, bundles=[bundle_row(1, foreign)]))
+        job(spark, write_tables(tmp_path, bundles=[bundle_row(1, foreign)]))
 
 
 def test_one_expected_url_or_no_patient_gives_no_warning(spark):

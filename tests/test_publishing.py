@@ -88,6 +88,13 @@ def test_stored_views_keep_their_masks_and_urls_and_show_later_loads(spark, tmp_
     assert_same_rows(later.sql(query), [(name, "ZED", date(2021, 3, 4)) for name in "pq"])
 
 
+def test_a_bundle_beyond_the_parser_is_not_adopted_without_its_entries(spark, tmp_path):
+    bronze = BronzeTable(spark, str(tmp_path))
+    with pytest.raises(Exception, match="over 1000 levels"):
+        bronze.adopt(bronze_of(spark, "[" * 1200 + "]" * 1200))
+    assert not bronze.table.exists()
+
+
 def test_a_plain_reader_finds_only_the_latest_export(spark, tmp_path):
     export_tables(bronze_of(spark, bundle(patient("p"), condition("c", "1"))), str(tmp_path))
     export_tables(bronze_of(spark, bundle(patient("q"), condition("d", "2"))), str(tmp_path))
