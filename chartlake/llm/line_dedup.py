@@ -24,11 +24,11 @@ from chartlake.operators.skew import salted_join, with_group_values
 _DOCUMENT = ("doc_id", "version")
 
 
-def repeated_line_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 200) -> DataFrame:
+def repeated_line_runs(docs: DataFrame, min_lines: int = 1, min_chars: int = 200) -> DataFrame:
     """The maximal spans of lines that only repeat earlier runs.
 
-    A run of consecutive lines counts if it has ``min_lines`` lines or ``min_chars`` characters, so
-    a lone short line is left alone. It is a later copy if the same lines also start in a document
+    A run of consecutive lines counts if it has ``min_lines`` lines or ``min_chars`` characters; by
+    default every single line does. It is a later copy if the same lines also start in a document
     with a smaller id, or earlier in its own. Lines end at LF and are compared exactly; blank lines
     neither count nor interrupt a run. Runs are judged on the input, not on what is left.
 
@@ -62,7 +62,7 @@ def repeated_line_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 200
     return _merged(spans)
 
 
-def delete_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 200) -> DataFrame:
+def delete_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 200) -> DataFrame:
     """``docs`` without the lines of ``repeated_line_runs``, which are listed in ``deleted_runs``.
 
     Every row stays. A text that loses all its lines becomes empty, and a null one stays null. Other
@@ -132,16 +132,17 @@ def _total(chars: Column) -> Column:
 
 
 def _judged_runs(sequences: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """Each ``run`` of up to ``min_lines`` lines that counts, and whether it starts earlier too.
+    """Each short ``run`` that counts, and whether it starts earlier too.
 
-    A longer repeated run is the union of such runs.
+    A longer repeated run is the union of those of up to ``min_lines`` lines. Pairs are always
+    judged, since they cover the blank lines within a run.
     """
 
     def lengths_that_count(_: Column, offset: Column) -> Column:
-        available = F.least(F.size("chars") - offset, F.lit(min_lines))
+        available = F.least(F.size("chars") - offset, F.lit(max(min_lines, 2)))
         return F.filter(
             F.sequence(F.lit(1), available),
-            lambda n: (n == min_lines) | (_total(F.slice("chars", offset + 1, n)) >= min_chars),
+            lambda n: (n >= min_lines) | (_total(F.slice("chars", offset + 1, n)) >= min_chars),
         )
 
     lengths = F.posexplode(F.transform("chars", lengths_that_count)).alias("offset", "lengths")

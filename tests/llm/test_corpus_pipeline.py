@@ -43,5 +43,13 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     )
 
 
+def test_a_lone_short_line_is_dropped_from_later_documents(spark, tmp_path):
+    rows = [(1, "one\nShare this page"), (2, "two\nShare this page\nend"), (3, "Share this page")]
+    folder = write_table(tmp_path, "documents", rows)
+    docs = jobs.read_table(spark, folder, "documents")
+    result = corpus_pipeline.drop_repeated_lines(spark, docs, folder)
+    assert_same_rows(result.select("doc_id", "text"), [rows[0], (2, "two\nend")])
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_table(tmp_path, "documents", [])).collect() == []

@@ -10,7 +10,7 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, sample_rows, write_table
 
 
-def brute_force(rows: list[tuple], min_lines: int = 2, min_chars: int = 200) -> list[tuple]:
+def brute_force(rows: list[tuple], min_lines: int = 1, min_chars: int = 200) -> list[tuple]:
     """Delete every run that counts and was seen before; no two texts may share an id."""
     seen, cleaned = set(), {}
     for doc_id, text in sorted({row[:2] for row in rows}, key=lambda r: (r[0] is None, r[0])):
@@ -61,6 +61,20 @@ def test_job_equals_brute_force(spark, sample_dir, tmp_path):
     assert_same_rows(result.select("doc_id", "n_removed", "text"), brute_force(rows))
 
 
+def test_a_short_line_shared_by_many_documents_stays_once(spark, tmp_path):
+    rows = [(i, f"before {i}\nShare this page\nafter {i}") for i in range(300)]
+    result = jobs.repeated_lines(spark, write_table(tmp_path, "documents", rows))
+    later = [(i, 1, f"before {i}\nafter {i}") for i in range(1, 300)]
+    assert_same_rows(result.select("doc_id", "n_removed", "text"), [(0, 0, rows[0][1]), *later])
+
+
+def test_a_chosen_run_length_equals_brute_force(spark, sample_dir, tmp_path):
+    rows = sample_rows(sample_dir, "documents") + planted()
+    docs = jobs.read_table(spark, write_table(tmp_path, "documents", rows), "documents")
+    expected = [(doc_id, text) for doc_id, _, text in brute_force(rows, min_lines=2)]
+    assert_same_rows(delete_repeated_lines(docs, min_lines=2).select("doc_id", "text"), expected)
+
+
 def test_runs_are_maximal_and_other_columns_pass(spark, tmp_path):
     rows = [(2, "new\na\nb\n\nc\nd\nmine\nb\nc\nend"), (1, "a\nb\nc\nd")]
     docs = jobs.read_table(spark, write_table(tmp_path, "documents", rows), "documents")
