@@ -23,6 +23,7 @@ from chartlake.llm.frames import bound_batches, freeing_shuffles, store
 from chartlake.llm.warc_format import Record, compressed_record, parse_records
 from chartlake.operators.skew import salted_join, shuffle_partitions, with_group_values
 from chartlake.sources.paths import arrow_location
+from chartlake.workspace import expiring_steps
 
 _MANIFEST = "_manifest"
 _ANSWER_TYPES = ("response", "revisit", "resource")
@@ -78,8 +79,8 @@ def write_archives(
 
     spark = pages.sparkSession
     bound_batches(spark)
-    written = _planned_captures(pages, min_revisit_bytes).mapInArrow(write, "path string")
-    with freeing_shuffles(spark):
+    with expiring_steps(spark), freeing_shuffles(spark):
+        written = _planned_captures(pages, min_revisit_bytes).mapInArrow(write, "path string")
         written.write.parquet(f"{folder}/{_MANIFEST}")
     return spark.read.parquet(f"{folder}/{_MANIFEST}")
 
@@ -120,12 +121,13 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     a capture of its own, with the other parts null or empty. A record that comes twice counts once.
     Further requests and records of other types are listed under ``others``.
 
-    Links are resolved on ids alone, and a response's payload is shuffled once.
+    Links are resolved on ids alone, and a response's payload is shuffled once. To spare a stored
+    copy of those payloads, ``records`` is evaluated twice; it must give the same rows both times.
     """
-    records = store(records)
     kind = F.col("record_type")
     level = F.when(kind.isin(*_ANSWER_TYPES), 0).when(kind == "request", 1).otherwise(2)
-    levels = records.select("record_id", "concurrent_to", level.alias("level"))
+    companion = F.when(level > 0, F.struct(*records.columns)).alias("companion")
+    levels = store(records.select("record_id", "concurrent_to", level.alias("level"), companion))
 
     named = levels.select(F.col("record_id").alias("other"), F.col("level").alias("other_level"))
     links = levels.withColumn("other", F.explode("concurrent_to")).join(named, "other")
@@ -149,7 +151,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     requests, is_metadata = gathered(level == 1), kind.eqNullSafe("metadata")
     further_requests = F.slice(requests, 2, F.size(requests))
-    companions = records.where(level > 0).join(roots, "record_id", "left")
+    companions = levels.where("level > 0").select("companion.*").join(roots, "record_id", "left")
     return (
         companions.unionByName(records.where(level == 0), allowMissingColumns=True)
         .groupBy(F.coalesce("root", "record_id").alias("capture_id"))
@@ -165,13 +167,16 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 def archived_pages(captures: DataFrame) -> DataFrame:
     """What the captures of ``write_archives`` say about each page.
 
-    A revisit takes its payload's size and digest, and ``refers_to``, from the response it names.
+    Size and digest are those of the assembled payload; for records read without payloads, those
+    measured while reading. A revisit takes both, and ``refers_to``, from the response it names.
     """
+    payload = F.col("response.payload")
     page_id = F.regexp_extract(F.get("metadata", 0)["head"], r"page-id: (-?\d+)", 1)
     pages = store(
         captures.select(
             page_id.try_cast("long").alias("page_id"),
-            "response.payload_bytes",
+            F.coalesce(F.length(payload), "response.payload_bytes").alias("payload_bytes"),
+            F.sha1(payload).alias("sha1"),
             "response.payload_digest",
             "response.record_type",
             F.col("response.refers_to").alias("original"),
@@ -179,6 +184,7 @@ def archived_pages(captures: DataFrame) -> DataFrame:
             "capture_id",
         )
     )
+    pages = pages.withColumn("payload_digest", F.coalesce(_base32(F.col("sha1")), "payload_digest"))
     responses = pages.where("record_type = 'response'")
     originals = responses.select(
         F.col("capture_id").alias("original"),
@@ -193,6 +199,15 @@ def archived_pages(captures: DataFrame) -> DataFrame:
     )
 
 
+def _base32(sha1: Column) -> Column:
+    """A hexadecimal SHA-1 in base32, converted 40 bits at a time."""
+    groups = (F.conv(F.substring(sha1, start, 10), 16, 32) for start in range(1, 41, 10))
+    digits = F.concat(*(F.lpad(group, 8, "0") for group in groups))
+    return F.translate(
+        digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+    )
+
+
 def _planned_captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """A row per capture to write. One without a ``payload`` revisits its ``original``.
 

@@ -4,6 +4,7 @@ import hashlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from chartlake.llm import jobs, warc
 from chartlake.llm.warc_format import compressed_record, parse_records
@@ -42,6 +43,18 @@ def test_pages_come_back_from_the_archives(like_a_cluster, tmp_path, pages):
     assert_same_rows(result.drop("target_uri"), expected_pages(pages))
 
 
+def test_sizes_and_digests_come_from_the_assembled_payloads(spark, tmp_path, monkeypatch):
+    assemble = warc.assemble_captures
+
+    def without_measurements(records):
+        blank = {"payload_bytes": F.lit(-1).cast("long"), "payload_digest": F.lit("")}
+        return assemble(records.withColumns(blank))
+
+    monkeypatch.setattr(warc, "assemble_captures", without_measurements)
+    result = jobs.warc_captures(spark, write_table(tmp_path, "pages", PAGES))
+    assert_same_rows(result.drop("target_uri"), expected_pages(PAGES))
+
+
 def test_small_payloads_are_all_responses_and_files_roll_over(spark, tmp_path):
     pages = jobs.read_table(spark, write_table(tmp_path, "pages", PAGES), "pages")
     folder = str(tmp_path / "out dir")
