@@ -24,6 +24,7 @@ UNDETERMINED = "und"
 _LETTER = r"\p{L}"
 _WINDOW_BYTES = 128
 _WINDOWS_AT_ONCE = 1024
+_SCORES_AT_ONCE = 1 << 23
 _DRAWS = 1 << 62
 
 
@@ -31,13 +32,12 @@ _DRAWS = 1 << 62
 class Training:
     """How a model is fitted.
 
-    The sample has at most ``sample_texts`` distinct texts, shared evenly among the commonest
-    ``max_languages`` languages. They are chosen by hash, and each gives one excerpt of
+    The sample has at most ``sample_texts`` distinct texts, shared evenly among all labelled
+    languages, with at least one for each. They are chosen by hash, and each gives one excerpt of
     ``excerpt_bytes`` from a hashed place. Only these excerpts leave the executors.
     """
 
     sample_texts: int = 8192
-    max_languages: int = 256
     excerpt_bytes: int = 1024
     hidden_units: int = 16
     steps: int = 200
@@ -71,8 +71,11 @@ class LanguageModel:
         texts = owners_of(counts)
         starts = offsets[texts] + ranges(0, counts) * _WINDOW_BYTES
         totals = np.zeros((len(sizes), len(self.languages)))
-        for first in range(0, len(texts), _WINDOWS_AT_ONCE):
-            part = slice(first, first + _WINDOWS_AT_ONCE)
+        # Every byte gets a score per language, so many languages leave room for fewer windows.
+        room = _SCORES_AT_ONCE // (_WINDOW_BYTES * len(self.languages))
+        at_once = max(1, min(_WINDOWS_AT_ONCE, room))
+        for first in range(0, len(texts), at_once):
+            part = slice(first, first + at_once)
             windows = cut_windows(data, starts[part], offsets[texts[part] + 1], _WINDOW_BYTES)
             np.add.at(totals, texts[part], self.network.probabilities(windows).sum(axis=0).T)
         return totals / sizes[:, None]
@@ -81,7 +84,8 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn ``lang`` from ``text``. Rows without a language or without a letter teach nothing.
 
-    The model depends on the distinct rows, not on their order, partitioning or repetition.
+    The model depends on the distinct rows, not on their order, partitioning or repetition. More
+    languages than ``training.sample_texts`` are an error, since each needs a text in the sample.
     """
     sample = _excerpts(labelled, training)
     coded = flat(sample["lang"]).dictionary_encode()
@@ -128,17 +132,25 @@ def _excerpts(labelled: DataFrame, training: Training) -> pa.Table:
         F.col("text").cast("binary"),
         F.pmod(F.xxhash64(F.lit(training.seed), "text"), F.lit(_DRAWS)).alias("draw"),
     )
-    counts = texts.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
-    languages = store(counts.orderBy(F.desc("texts"), "lang").limit(training.max_languages))
-    quota = training.sample_texts // max(1, languages.count())
+    facts = F.approx_count_distinct("draw").alias("texts"), F.min("draw").alias("first_draw")
+    languages = store(texts.groupBy("lang").agg(*facts))
+    n_languages = languages.count()
+    if n_languages > training.sample_texts:
+        raise ValueError(
+            f"a sample of {training.sample_texts} texts cannot serve {n_languages} languages; "
+            "raise sample_texts"
+        )
+    quota = training.sample_texts // max(1, n_languages)
 
     spare = F.greatest(F.length("text") - training.excerpt_bytes, F.lit(0))
     start = (F.col("draw") % (spare + 1) + 1).cast("int")
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    # Thinning to about twice the quota keeps a frequent language from filling one task.
+    # Thinning to about twice the quota keeps a frequent language from filling one task. With a
+    # small quota it could by chance take all of a language's texts, so the first always stays.
+    is_drawn = F.col("draw") / _DRAWS < 2 * quota / F.col("texts")
     return (
         texts.join(F.broadcast(languages), "lang")
-        .where(F.col("draw") / _DRAWS < 2 * quota / F.col("texts"))
+        .where(is_drawn | (F.col("draw") == F.col("first_draw")))
         .select("lang", "draw", F.substring("text", start, training.excerpt_bytes).alias("excerpt"))
         .distinct()
         .withColumn("place", place)

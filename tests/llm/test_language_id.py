@@ -1,5 +1,6 @@
 import random
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +80,26 @@ def test_order_repeats_and_unlabelled_rows_do_not_change_the_model(spark, model)
     assert all(map(np.array_equal, other.network, model.network))
 
 
+@pytest.mark.parametrize("sample_texts", [300, 8192], ids=["one text each", "room for all"])
+def test_every_labelled_language_is_in_the_model(spark, sample_texts):
+    names = tuple(f"l{number:03d}" for number in range(300))
+    rows = [(f"{name} text {number}", name) for name in names for number in range(20)]
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    model = fit_languages(labelled, replace(QUICK, sample_texts=sample_texts))
+    assert model.languages == names
+
+    texts = pa.array([text for text, _ in rows[::20]])
+    scores = model.predict(texts).field("score").to_pylist()
+    assert min(scores) >= 1 / len(names)
+    assert scores[-1] == pytest.approx(model.predict(texts[-1:])[0]["score"].as_py(), abs=1e-4)
+
+
+def test_more_languages_than_sampled_texts_is_an_error(spark):
+    labelled = spark.createDataFrame(labelled_rows(), "text string, lang string")
+    with pytest.raises(ValueError, match="cannot serve 3 languages"):
+        fit_languages(labelled, replace(QUICK, sample_texts=2))
+
+
 @pytest.mark.parametrize(
     ("rows", "expected"),
     [
