@@ -22,6 +22,7 @@ JSON_SUFFIXES = (".json", ".json.gz")
 FILE_VERSION = ["file_name", "modified_at", "size_bytes"]
 
 _BYTES_PER_TASK = 32 << 20
+_ENTRIES_PER_BATCH = 10_000
 _ENTRY = pa.schema(
     {
         "file_name": pa.string(),
@@ -58,7 +59,9 @@ def list_folder(spark: SparkSession, path: str) -> DataFrame:
     def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for folder in chain.from_iterable(batch["file_name"].to_pylist() for batch in batches):
             selector = FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=True)
-            yield entries(system.get_file_info(selector))
+            found = system.get_file_info(selector)
+            for first in range(0, len(found), _ENTRIES_PER_BATCH):
+                yield entries(found[first : first + _ENTRIES_PER_BATCH])
 
     levels = [spark.createDataFrame(pa.table(entries([top])))]
     while count := (folders := levels[-1].where(~F.col("is_file"))).count():

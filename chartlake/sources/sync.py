@@ -6,6 +6,7 @@ area may be moved or copied, and it is its own load history, so a run is all-or-
 
 import uuid
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -26,7 +27,10 @@ _LOOKS_ESCAPED = "%(?=25|2F|00|2E)"
 
 
 def upload_files(files: DataFrame, area: str) -> None:
-    """Write the latest JSON upload of each stage and name to ``area/stage/name``, byte for byte.
+    """Write the latest JSON upload of each stage and name to ``area/stage``, byte for byte.
+
+    Names are hashed over 256 subfolders, so that many tasks can list a stage. A file that already
+    lies directly in its stage's folder is replaced there.
 
     Uploads are chosen by their ids, so no content is shuffled. A file gets its name only when it
     is complete. No name leads out of its folder; one too long for the file system stops the job.
@@ -35,19 +39,23 @@ def upload_files(files: DataFrame, area: str) -> None:
     system.create_dir(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        create_once = cache(system.create_dir)
         for batch in batches:
-            for stage in batch["stage"].unique():
-                system.create_dir(f"{root}/{stage}")
-            for stage, name, content in zip(*batch.columns):
-                draft = f"{root}/{stage}/.{uuid.uuid4().hex}.part"
+            for stage, bucket, name, content in zip(*batch.columns):
+                folder = f"{root}/{stage}".rstrip("/")
+                if not system.get_file_info(f"{folder}/{name}").is_file:
+                    folder = f"{folder}/{bucket}"
+                    create_once(folder)
+                draft = f"{folder}/.{uuid.uuid4().hex}.part"
                 with system.open_output_stream(draft, compression=None) as file:
                     file.write(content.as_buffer())
-                system.move(draft, f"{root}/{stage}/{name}")
+                system.move(draft, f"{folder}/{name}")
             yield batch.select(["stage"])
 
     stage, name = _escaped("stage", "/\0."), _escaped("file_name", "/\0")
     for part in kept_parts(files, materialize(directory_listing(files).select("upload_id"))):
-        written = part.select(stage, name, "content").mapInArrow(write, "stage string")
+        placed = part.select(stage, _bucket(name).alias("bucket"), name, "content")
+        written = placed.mapInArrow(write, "stage string")
         written.write.save(format="noop", mode="append")
 
 
@@ -79,7 +87,8 @@ def sync_history(bronze: BronzeTable, *details: Column) -> DataFrame:
     ``details`` are further columns, computed from the file's first bronze row. A run's number is
     the version of the table that it wrote, so compacting the table merges the runs before it.
     """
-    stage, name = (F.regexp_extract("source_file", "(?s)(?:([^/]*)/)?(.*)", n) for n in (1, 2))
+    path = _without_bucket(F.col("source_file"))
+    stage, name = (F.regexp_extract(path, "(?s)(?:([^/]*)/)?(.*)", n) for n in (1, 2))
     files = bronze.table.read_versioned().where(F.zeroifnull("position") == 0)
     described = files.select(
         F.col(VERSION).alias("run_no"),
@@ -102,6 +111,19 @@ def _unchanged(listing: DataFrame, known: DataFrame, area: str) -> DataFrame:
     return checksums.join(known, checksums.columns, "left_semi")
 
 
+def _bucket(name: Column) -> Column:
+    """The subfolder of a stage that an upload of this escaped name goes to."""
+    return F.concat(F.lit("bucket-"), F.substring(F.md5(name), 1, 2))
+
+
+def _without_bucket(path: Column) -> Column:
+    """A path without its last folder if that is its file's bucket; other folders are kept."""
+    name = F.substring_index(path, "/", -1)
+    ending = F.concat_ws("/", _bucket(name), name)
+    shortened = F.concat(F.left(path, F.length(path) - F.length(ending)), name)
+    return F.when(F.substring_index(path, "/", -2) == ending, shortened).otherwise(path)
+
+
 def _escaped(column: str, characters: str) -> Column:
     text = F.regexp_replace(column, _LOOKS_ESCAPED, "%25")
     for character in characters:

@@ -3,9 +3,11 @@
 import hashlib
 import os
 import shutil
+from collections import Counter
 from datetime import UTC, datetime
 
 from chartlake.plans import loading
+from chartlake.sources import stages
 from chartlake.sources.bronze import BronzeTable
 from chartlake.sources.sync import sync_folder, sync_history
 from tests.builders import bundle, file_row, patient, write_tables
@@ -60,7 +62,33 @@ def test_odd_names_stay_in_their_folder_and_a_rerun_adds_nothing(spark, tmp_path
         history = loading.landing_folder_sync(spark, folder, str(target))
         assert_same_rows(history, plain_history(folder))
     assert sorted(path.name for path in target.iterdir()) == ["bronze", "landing"]
-    assert len(list((target / "landing/internal").iterdir())) == len(names)
+    stored = list((target / "landing/internal").glob("*/*"))
+    assert len(stored) == len(names) and all(path.is_file() for path in stored)
+
+
+def test_uploads_are_spread_over_folders_and_keep_their_names(spark, tmp_path):
+    rows = [file_row(n, f"[{n}]", f"{n}.json", uploaded=EARLY) for n in range(300)]
+    folder, target = write_tables(tmp_path, landing_files=rows), tmp_path / "lake"
+    stage = target / "landing/internal"
+    stage.mkdir(parents=True)
+    (stage / "0.json").write_text("[]")
+
+    assert_same_rows(loading.landing_folder_sync(spark, folder, str(target)), plain_history(folder))
+    sizes = Counter(path.parent for path in stage.rglob("*.json"))
+    assert sizes.total() == len(rows) and max(sizes.values()) < 10
+    assert (stage / "0.json").read_text() == "[0]"
+
+
+def test_a_folder_of_several_batches_is_taken_whole_under_its_name(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stages, "_ENTRIES_PER_BATCH", 2)
+    area, bronze = tmp_path / "area", BronzeTable(spark, f"{tmp_path}/bronze")
+    names = [f"bucket-00/{n}.json" for n in range(5)]
+    for folder in ("bucket-00", "empty"):
+        (area / "internal" / folder).mkdir(parents=True)
+    for name in names:
+        (area / "internal" / name).write_text("{}")
+    sync_folder(bronze, str(area))
+    assert_same_rows(sync_history(bronze).select("file_name"), zip(names))
 
 
 def test_bytes_decide_and_neither_times_nor_the_path(spark, tmp_path):
