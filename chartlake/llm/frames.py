@@ -1,6 +1,6 @@
 """DataFrame steps that several operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,7 @@ from chartlake.operators.components import connected_components
 from chartlake.operators.sequences import Scan, Sequences
 from chartlake.operators.skew import with_group_values
 from chartlake.session import session_settings
-from chartlake.workspace import materialize
+from chartlake.workspace import expiring_steps, materialize, new_step
 
 WORD = r"[^\x20\x09-\x0D]+"
 TILE = ("row_slice", "column_slice")
@@ -36,6 +36,15 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def store_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """``store`` what ``build`` returns, and remove the steps that it stored on the way."""
+    path = new_step(spark)
+    with expiring_steps(spark), freeing_shuffles(spark):
+        rows = build()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def store_numbered(rows: DataFrame, name: str) -> DataFrame:
     """``store``, with a unique number for each row. Storing is what keeps the numbers stable."""
     return store(rows.withColumn(name, F.monotonically_increasing_id()))

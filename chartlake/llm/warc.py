@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.llm.files import new_file
-from chartlake.llm.frames import bound_batches, freeing_shuffles, store
+from chartlake.llm.frames import bound_batches, freeing_shuffles, store, store_outcome
 from chartlake.llm.warc_format import Record, compressed_record, parse_records
 from chartlake.operators.skew import salted_join, shuffle_partitions, with_group_values
 from chartlake.sources.paths import arrow_location
@@ -121,28 +121,13 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     a capture of its own, with the other parts null or empty. A record that comes twice counts once.
     Further requests and records of other types are listed under ``others``.
 
-    Links are resolved on ids alone, and a response's payload is shuffled once. To spare a stored
-    copy of those payloads, ``records`` is evaluated twice; it must give the same rows both times.
+    Links are resolved first, on ids alone, and the files of those joins are removed before the
+    responses' payloads are shuffled, once. To spare a stored copy of those payloads, ``records`` is
+    evaluated twice; it must give the same rows both times.
     """
     kind = F.col("record_type")
     level = F.when(kind.isin(*_ANSWER_TYPES), 0).when(kind == "request", 1).otherwise(2)
-    companion = F.when(level > 0, F.struct(*records.columns)).alias("companion")
-    levels = store(records.select("record_id", "concurrent_to", level.alias("level"), companion))
-
-    named = levels.select(F.col("record_id").alias("other"), F.col("level").alias("other_level"))
-    links = levels.withColumn("other", F.explode("concurrent_to")).join(named, "other")
-    ends = (
-        F.struct("level", F.col("record_id").alias("id")),
-        F.struct(F.col("other_level").alias("level"), F.col("other").alias("id")),
-    )
-    parents = store(
-        links.where(F.col("level") != F.col("other_level"))
-        .groupBy(F.greatest(*ends)["id"].alias("record_id"))
-        .agg(F.min(F.least(*ends))["id"].alias("parent"))
-    )
-    roots = parents.join(parents.toDF("parent", "grandparent"), "parent", "left").select(
-        "record_id", F.coalesce("grandparent", "parent").alias("root")
-    )
+    companions = store_outcome(records.sparkSession, lambda: _rooted_companions(records, level))
 
     def gathered(condition: Column) -> Column:
         found = F.sort_array(F.collect_set(F.when(condition, F.struct(*records.columns))))
@@ -151,7 +136,6 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     requests, is_metadata = gathered(level == 1), kind.eqNullSafe("metadata")
     further_requests = F.slice(requests, 2, F.size(requests))
-    companions = levels.where("level > 0").select("companion.*").join(roots, "record_id", "left")
     return (
         companions.unionByName(records.where(level == 0), allowMissingColumns=True)
         .groupBy(F.coalesce("root", "record_id").alias("capture_id"))
@@ -199,6 +183,33 @@ def archived_pages(captures: DataFrame) -> DataFrame:
     )
 
 
+def _rooted_companions(records: DataFrame, level: Column) -> DataFrame:
+    """The records above ``level`` 0, each with the ``root`` that its links lead down to, or null.
+
+    Those of one capture come side by side, where the ids and the uri that they share compress.
+    """
+    companion = F.when(level > 0, F.struct(*records.columns)).alias("companion")
+    levels = store(records.select("record_id", "concurrent_to", level.alias("level"), companion))
+
+    named = levels.select(F.col("record_id").alias("other"), F.col("level").alias("other_level"))
+    links = levels.withColumn("other", F.explode("concurrent_to")).join(named, "other")
+    ends = (
+        F.struct("level", F.col("record_id").alias("id")),
+        F.struct(F.col("other_level").alias("level"), F.col("other").alias("id")),
+    )
+    parents = store(
+        links.where(F.col("level") != F.col("other_level"))
+        .groupBy(F.greatest(*ends)["id"].alias("record_id"))
+        .agg(F.min(F.least(*ends))["id"].alias("parent"))
+    )
+    roots = parents.join(parents.toDF("parent", "grandparent"), "parent", "left").select(
+        "record_id", F.coalesce("grandparent", "parent").alias("root")
+    )
+    companions = levels.where("level > 0").select("companion.*").join(roots, "record_id", "left")
+    capture_id = F.coalesce("root", "record_id")
+    return companions.repartition(capture_id).sortWithinPartitions(capture_id)
+
+
 def _base32(sha1: Column) -> Column:
     """A hexadecimal SHA-1 in base32, converted 40 bits at a time."""
     groups = (F.conv(F.substring(sha1, start, 10), 16, 32) for start in range(1, 41, 10))

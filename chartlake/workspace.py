@@ -38,6 +38,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def new_step(spark: SparkSession) -> str:
+    """A new path in the shared folder that expires with the current block of ``expiring_steps``."""
+    path = new_folder(spark, "step")
+    _EXPIRING.get([]).append(path)
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
@@ -49,8 +56,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_at(rows: DataFrame) -> str:
     """Write ``rows`` to a new place in the shared folder, and return its path."""
-    path = new_folder(rows.sparkSession, "step")
-    _EXPIRING.get([]).append(path)
+    path = new_step(rows.sparkSession)
     rows.write.parquet(path)
     return path
 

@@ -6,6 +6,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
+from chartlake import workspace
 from chartlake.llm import jobs, warc
 from chartlake.llm.warc_format import compressed_record, parse_records
 from tests.compare import assert_same_rows
@@ -55,6 +56,25 @@ def test_sizes_and_digests_come_from_the_assembled_payloads(spark, tmp_path, mon
     assert_same_rows(result.drop("target_uri"), expected_pages(PAGES))
 
 
+def test_link_resolution_is_off_the_disk_before_payloads_are_shuffled(
+    like_a_cluster, tmp_path, monkeypatch
+):
+    spark, shared = like_a_cluster, tmp_path / "shared"
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(shared))
+    pages = jobs.read_table(spark, write_table(tmp_path, "pages", PAGES), "pages")
+    records = warc.read_records(warc.write_archives(pages, str(tmp_path / "archives")))
+
+    with workspace.expiring_steps(spark):
+        captures = warc.assemble_captures(records)
+        plan = captures._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+        assert len(list(shared.iterdir())) == 1
+
+        payloads = captures.where("response.record_type = 'response'").select("response.payload")
+        assert_same_rows(payloads, list({((html or "").encode(),) for _, _, html in PAGES}))
+    assert list(shared.iterdir()) == []
+
+
 def test_small_payloads_are_all_responses_and_files_roll_over(spark, tmp_path):
     pages = jobs.read_table(spark, write_table(tmp_path, "pages", PAGES), "pages")
     folder = str(tmp_path / "out dir")
