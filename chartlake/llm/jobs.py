warc_captures: fetch payloads after assembling captures

Symptom: Reading archives back sent every response body through a shuffle, only to group it with its request and metadata.
Evidence: On 0.14 GB of pages, that one exchange wrote 188 of the job's 481 shuffled MB.
Fix: The new read_captures links and groups the records without those bodies, then sends each capture to the task that streams its file, where it gets its whole payload. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 368 -> 364 s, shuffle 0.58 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.50 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 1162 -> 1114 s, shuffle 6.38 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 5.01 -> 5.06 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 0.6 GB of input CPU 338 -> 348 s, shuffle 0.28 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.25 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -32,7 +32,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def warc_captures(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, equal ones as revisits, and report each from its assembled capture."""
     archives = warc.write_archives(read_table(spark, folder, "pages"), new_folder(spark, "warc"))
-    return warc.archived_pages(warc.assemble_captures(warc.read_records(archives)))
+    return warc.archived_pages(warc.read_captures(archives))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,15 +8,17 @@ any order and in different files, so they are assembled by joins.
 import base64
 import hashlib
 import io
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from datetime import UTC, datetime
 from itertools import chain, count
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chartlake.llm.files import new_file
 from chartlake.llm.frames import bound_batches, freeing_shuffles, store, store_outcome
@@ -44,6 +46,7 @@ _RECORD = pa.schema(
         "payload_bytes": pa.int64(),
         "payload_digest": pa.string(),
         "payload": pa.binary(),
+        "position": pa.int64(),
     }
 )
 
@@ -91,26 +94,56 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.load(folder, "binaryFile", **options).select("path")
 
 
-def read_records(archives: DataFrame, with_payload: bool = True) -> DataFrame:
+def read_records(
+    archives: DataFrame, with_payload: bool = True, defer_answers: bool = False
+) -> DataFrame:
     """One row per record of the files in the column ``path``; each is streamed by one task.
 
     ``head`` is the block's HTTP head or named fields. ``payload_bytes`` and ``payload_digest``
     (SHA-1 in base32) are measured on the rest, which is returned too if ``with_payload``. A damaged
     file stops the job with its name.
+
+    With ``defer_answers``, a response, revisit or resource leaves its payload in the file, and the
+    further column ``position`` gives its number among the file's records instead.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-            system, location = arrow_location(path)
-            try:
-                with io.BufferedReader(system.open_input_stream(location), 1 << 20) as stream:
-                    yield from _record_batches(path, parse_records(stream), with_payload)
-            except (ValueError, OSError) as error:
-                raise ValueError(f"cannot read the archive {path}: {error}") from error
+            yield from _record_batches(path, with_payload, defer_answers)
 
     schema = archives.sparkSession.createDataFrame(_RECORD.empty_table()).schema
     paths = archives.select("path").repartitionByRange(shuffle_partitions(archives), "path")
-    return paths.mapInArrow(read, schema)
+    records = paths.mapInArrow(read, schema)
+    return records if defer_answers else records.drop("position")
+
+
+def read_captures(archives: DataFrame) -> DataFrame:
+    """The rows of ``assemble_captures(read_records(archives))``, with far less to shuffle.
+
+    The responses' payloads are most of an archive. Captures are assembled first, and then sent to
+    the task that streams their response's file again, where they get their whole payloads.
+    """
+    bound_batches(archives.sparkSession)
+    # The second read deals the files out like the first; a hash would give some tasks several.
+    records = read_records(archives, defer_answers=True).withColumn("task", F.spark_partition_id())
+    task = F.coalesce("response.task", F.hash("capture_id"))
+    captures = (
+        assemble_captures(records)
+        .repartitionById(shuffle_partitions(archives), task)
+        .sortWithinPartitions("response.archive", "response.position")
+    )
+
+    def unplaced(record: Column) -> Column:
+        return record.dropFields("position", "task")
+
+    schema = StructType(list(captures.schema)).add("payload", "binary")
+    return captures.mapInArrow(_with_payloads, schema).select(
+        "capture_id",
+        unplaced(F.col("request")).alias("request"),
+        unplaced(F.col("response")).withField("payload", F.col("payload")).alias("response"),
+        F.transform("metadata", unplaced).alias("metadata"),
+        F.transform("others", unplaced).alias("others"),
+    )
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
@@ -123,25 +156,34 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     Links are resolved first, on ids alone, and the files of those joins are removed before the
     responses' payloads are shuffled, once. To spare a stored copy of those payloads, ``records`` is
-    evaluated twice; it must give the same rows both times.
+    evaluated twice; it must give the same rows both times. Records whose answers are deferred, as
+    in ``read_captures``, lack those payloads and are evaluated once.
     """
     kind = F.col("record_type")
     level = F.when(kind.isin(*_ANSWER_TYPES), 0).when(kind == "request", 1).otherwise(2)
-    companions = store_outcome(records.sparkSession, lambda: _rooted_companions(records, level))
+    is_deferred = "position" in records.columns
+    if is_deferred:
+        records = store(records)
+
+    def rooted() -> DataFrame:
+        stored = records if is_deferred else store(_with_bare_answers(records, level))
+        return _rooted_companions(stored, level)
 
     def gathered(condition: Column) -> Column:
         found = F.sort_array(F.collect_set(F.when(condition, F.struct(*records.columns))))
         ids = found["record_id"]
         return F.filter(found, lambda record, i: ~record["record_id"].eqNullSafe(F.get(ids, i - 1)))
 
+    companions = store_outcome(records.sparkSession, rooted)
     requests, is_metadata = gathered(level == 1), kind.eqNullSafe("metadata")
     further_requests = F.slice(requests, 2, F.size(requests))
+    is_answer = (level == 0) & F.col("record_id").isNotNull()
     return (
         companions.unionByName(records.where(level == 0), allowMissingColumns=True)
         .groupBy(F.coalesce("root", "record_id").alias("capture_id"))
         .agg(
             F.get(requests, 0).alias("request"),
-            F.get(gathered(level == 0), 0).alias("response"),
+            F.min(F.when(is_answer, F.struct(*records.columns))).alias("response"),
             gathered(is_metadata).alias("metadata"),
             F.concat(further_requests, gathered((level == 2) & ~is_metadata)).alias("others"),
         )
@@ -183,14 +225,19 @@ def archived_pages(captures: DataFrame) -> DataFrame:
     )
 
 
+def _with_bare_answers(records: DataFrame, level: Column) -> DataFrame:
+    """``records``, of which those at ``level`` 0 keep only what it takes to follow links."""
+    others = records.drop("record_id", "record_type", "concurrent_to").columns
+    return records.withColumns({name: F.when(level > 0, F.col(name)) for name in others})
+
+
 def _rooted_companions(records: DataFrame, level: Column) -> DataFrame:
     """The records above ``level`` 0, each with the ``root`` that its links lead down to, or null.
 
     Those of one capture come side by side, where the ids and the uri that they share compress.
+    ``records`` is read more than once: pass a stored table.
     """
-    companion = F.when(level > 0, F.struct(*records.columns)).alias("companion")
-    levels = store(records.select("record_id", "concurrent_to", level.alias("level"), companion))
-
+    levels = records.select("record_id", "concurrent_to", level.alias("level"))
     named = levels.select(F.col("record_id").alias("other"), F.col("level").alias("other_level"))
     links = levels.withColumn("other", F.explode("concurrent_to")).join(named, "other")
     ends = (
@@ -205,7 +252,7 @@ def _rooted_companions(records: DataFrame, level: Column) -> DataFrame:
     roots = parents.join(parents.toDF("parent", "grandparent"), "parent", "left").select(
         "record_id", F.coalesce("grandparent", "parent").alias("root")
     )
-    companions = levels.where("level > 0").select("companion.*").join(roots, "record_id", "left")
+    companions = records.where(level > 0).join(roots, "record_id", "left")
     capture_id = F.coalesce("root", "record_id")
     return companions.repartition(capture_id).sortWithinPartitions(capture_id)
 
@@ -291,19 +338,30 @@ def _record_id(row: dict, capture: dict, date: str, role: str) -> str:
     return f"<urn:uuid:{'-'.join(groups)}>"
 
 
-def _record_batches(
-    path: str, records: Iterable[Record], with_payload: bool
-) -> Iterator[pa.RecordBatch]:
+def _numbered_records(path: str) -> Iterator[tuple[int, str, Record]]:
+    """A file's records, each with its number and its id, which is made up where it has none."""
+    system, location = arrow_location(path)
+    try:
+        with io.BufferedReader(system.open_input_stream(location), 1 << 20) as stream:
+            for number, record in enumerate(parse_records(stream)):
+                yield number, record.fields.get("warc-record-id") or f"{path}#{number}", record
+    except (ValueError, OSError) as error:
+        raise ValueError(f"cannot read the archive {path}: {error}") from error
+
+
+def _record_batches(path: str, with_payload: bool, defer_answers: bool) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for number, record in enumerate(records):
+    for number, record_id, record in _numbered_records(path):
         field = record.fields.get
         head, payload = record.head_and_payload()
         has_payload = payload or field("warc-type") in ("response", "resource")
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode() if has_payload else None
+        is_wanted = has_payload and with_payload
+        is_deferred = is_wanted and defer_answers and field("warc-type") in _ANSWER_TYPES
         rows.append(
             {
                 "archive": path,
-                "record_id": field("warc-record-id") or f"{path}#{number}",
+                "record_id": record_id,
                 "record_type": field("warc-type"),
                 "target_uri": field("warc-target-uri"),
                 "date": field("warc-date"),
@@ -312,7 +370,8 @@ def _record_batches(
                 "head": head.decode("utf-8", "replace"),
                 "payload_bytes": len(payload) if has_payload else None,
                 "payload_digest": digest,
-                "payload": payload if has_payload and with_payload else None,
+                "payload": payload if is_wanted and not is_deferred else None,
+                "position": number if is_deferred else None,
             }
         )
         size += len(record.block) + sum(map(len, record.fields.values()))
@@ -320,3 +379,34 @@ def _record_batches(
             yield pa.RecordBatch.from_pylist(rows, _RECORD)
             rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, _RECORD)
+
+
+def _with_payloads(captures: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each response's deferred ``payload`` to captures that come by file and position."""
+    open_path, records = None, iter(())
+    for batch in captures:
+        names = ("archive", "position", "record_id")
+        places = zip(*(pc.struct_field(batch["response"], name).to_pylist() for name in names))
+        payloads, size = [], 0
+        for end, (path, position, record_id) in enumerate(places, 1):
+            if position is None:
+                payloads.append(None)
+            else:
+                if path != open_path:
+                    open_path, records = path, _numbered_records(path)
+                payloads.append(_payload_at(records, path, position, record_id))
+                size += len(payloads[-1])
+            if size >= _BATCH_BYTES or end == len(batch):
+                done, fetched = batch[end - len(payloads) : end], pa.array(payloads, pa.binary())
+                yield pa.record_batch([*done.columns, fetched], [*done.schema.names, "payload"])
+                payloads, size = [], 0
+
+
+def _payload_at(
+    records: Iterator[tuple[int, str, Record]], path: str, position: int, record_id: str
+) -> bytes:
+    """Read on to the record at ``position``, which must still be the one with this id."""
+    for number, found_id, record in records:
+        if (number, found_id) == (position, record_id):
+            return record.head_and_payload()[1]
+    raise ValueError(f"the archive {path} has changed since its records were read")

@@ -3,6 +3,7 @@ import gzip
 import hashlib
 import io
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +26,11 @@ PAGES = [
 ]
 
 
+def made_up_record(kind, name, *named, block=b""):
+    fields = {"WARC-Type": kind, "WARC-Record-ID": name, "WARC-Concurrent-To": " ".join(named)}
+    return compressed_record({key: value for key, value in fields.items() if value}, block)
+
+
 def expected_pages(pages):
     rows, answered = [], set()
     for page_id, _, html in pages:
@@ -75,6 +81,68 @@ def test_link_resolution_is_off_the_disk_before_payloads_are_shuffled(
     assert list(shared.iterdir()) == []
 
 
+def test_the_job_assembles_captures_without_shuffling_payloads(
+    spark, tmp_path, monkeypatch, written_plans
+):
+    assemble, shuffled = warc.assemble_captures, []
+
+    def recording(records):
+        shuffled.extend(row.payload for row in records.select("payload").collect())
+        return assemble(records)
+
+    monkeypatch.setattr(warc, "assemble_captures", recording)
+    result = jobs.warc_captures(spark, write_table(tmp_path, "pages", PAGES))
+    assert_same_rows(result.drop("target_uri"), expected_pages(PAGES))
+    assert [payload is None for payload in shuffled] == [True] * 3 * len(PAGES)
+    # The archives are written once and read twice.
+    assert "".join(written_plans).count("MapInArrow") == 3
+
+
+def test_captures_of_odd_files_get_the_payloads_of_their_records(like_a_cluster, tmp_path):
+    spark, record = like_a_cluster, made_up_record
+    files = [
+        [record("request", "q1", "r1", block=b"posted"), record("conversion", "c", block=b"text")],
+        [record("response", "r2", block=b"longer"), record("response", "r2", block=b"short")],
+        [record("response", "r3", block=b"x" * (5 << 20)), record("response", "r1", block=b"one")],
+        [record("response", "r1", block=b"1"), *[record("resource", "r4", block=b"same")] * 3],
+        [record("response", None, block=b"no id"), record(None, "u", "r1", block=b"no type")],
+        [record("revisit", "v1"), record("revisit", "v2", block=b"cut"), record("response", "r5")],
+        [record("metadata", "m", "q1", block=b"notes"), record("request", "q2", "missing")],
+        *([record("resource", f"s{number}", block=b"%d" % number)] for number in range(8)),
+        [],
+    ]
+    for number, records in enumerate(files):
+        (tmp_path / f"{number:02d}.warc").write_bytes(gzip.decompress(b"".join(records)))
+    listed = warc.list_archives(spark, str(tmp_path))
+    archives = listed.union(listed)
+
+    captures = warc.read_captures(archives)
+    expected = warc.assemble_captures(warc.read_records(archives))
+    assert captures.dtypes == expected.dtypes
+    assert_same_rows(captures, expected)
+    payloads = dict(captures.select("capture_id", "response.payload").collect())
+    chosen = [payloads[name] for name in ("r1", "r2", "r4", "r5", "v1", "v2", "q2")]
+    assert chosen == [b"one", b"short", b"same", b"", None, b"cut", None]
+
+
+def test_fetched_payloads_come_in_batches_of_bounded_size(tmp_path):
+    path, blocks = tmp_path / "a.warc.gz", [bytes([number]) * (2 << 20) for number in range(5)]
+    path.write_bytes(b"".join(made_up_record("response", "r", block=block) for block in blocks))
+    places = [{"archive": str(path), "position": i, "record_id": "r"} for i in range(len(blocks))]
+
+    batches = warc._with_payloads(iter([pa.record_batch({"response": places})]))
+    fetched = [batch["payload"].to_pylist() for batch in batches]
+    assert fetched == [blocks[:2], blocks[2:4], blocks[4:]]
+
+
+def test_a_file_replaced_between_the_two_reads_is_an_error(spark, tmp_path):
+    (tmp_path / "a.warc.gz").write_bytes(made_up_record("response", "r1", block=b"first"))
+    captures = warc.read_captures(warc.list_archives(spark, str(tmp_path)))
+    (tmp_path / "a.warc.gz").write_bytes(made_up_record("response", "r2", block=b"other"))
+    with pytest.raises(Exception, match="a.warc.gz has changed"):
+        captures.collect()
+
+
 def test_small_payloads_are_all_responses_and_files_roll_over(spark, tmp_path):
     pages = jobs.read_table(spark, write_table(tmp_path, "pages", PAGES), "pages")
     folder = str(tmp_path / "out dir")
