warc_captures: resolve record links in fewer shuffles

Symptom: Following WARC-Concurrent-To links moved the same record ids through one shuffle after another.
Evidence: On 0.14 GB of pages, link resolution wrote 86 MB in eight shuffles; the stored parents were read and shuffled twice, and their join once more.
Fix: Join the records to their parent and then to their grandparent in one plan. Both joins reuse the shuffle that finds the parents, and the second replaces the closing repartition.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 368 -> 364 s, shuffle 0.58 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.50 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 1162 -> 1114 s, shuffle 6.38 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 5.01 -> 5.06 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 0.6 GB of input CPU 338 -> 348 s, shuffle 0.28 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.25 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -232,9 +232,9 @@ def _with_bare_answers(records: DataFrame, level: Column) -> DataFrame:
 
 
 def _rooted_companions(records: DataFrame, level: Column) -> DataFrame:
-    """The records above ``level`` 0, each with the ``root`` that its links lead down to, or null.
+    """The records above ``level`` 0, each with the ``root`` that its links lead down to.
 
-    Those of one capture come side by side, where the ids and the uri that they share compress.
+    Those of one parent come side by side, where the ids and the uri that they share compress.
     ``records`` is read more than once: pass a stored table.
     """
     levels = records.select("record_id", "concurrent_to", level.alias("level"))
@@ -244,17 +244,20 @@ def _rooted_companions(records: DataFrame, level: Column) -> DataFrame:
         F.struct("level", F.col("record_id").alias("id")),
         F.struct(F.col("other_level").alias("level"), F.col("other").alias("id")),
     )
-    parents = store(
+    parents = (
         links.where(F.col("level") != F.col("other_level"))
         .groupBy(F.greatest(*ends)["id"].alias("record_id"))
         .agg(F.min(F.least(*ends))["id"].alias("parent"))
     )
-    roots = parents.join(parents.toDF("parent", "grandparent"), "parent", "left").select(
-        "record_id", F.coalesce("grandparent", "parent").alias("root")
+    # Both joins reuse the shuffle that finds the parents. An unlinked record is its own root, so
+    # such records do not meet in one task under a null key.
+    return (
+        records.where(level > 0)
+        .join(parents.toDF("record_id", "root"), "record_id", "left")
+        .withColumn("root", F.coalesce("root", "record_id"))
+        .join(parents.toDF("root", "lower_root"), "root", "left")
+        .select(*records.columns, F.coalesce("lower_root", "root").alias("root"))
     )
-    companions = records.where(level > 0).join(roots, "record_id", "left")
-    capture_id = F.coalesce("root", "record_id")
-    return companions.repartition(capture_id).sortWithinPartitions(capture_id)
 
 
 def _base32(sha1: Column) -> Column:

@@ -185,6 +185,52 @@ def test_links_are_followed_in_either_direction_and_across_files(spark, tmp_path
     )
 
 
+def test_links_are_resolved_in_five_shuffles(like_a_cluster, tmp_path, monkeypatch):
+    built = []
+
+    def unstored(_, build):
+        built.append(build())
+        return built[-1]
+
+    monkeypatch.setattr(warc, "store_outcome", unstored)
+    linked = [("response", "r"), ("request", "q", "r"), ("metadata", "m", "q")]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(made_up_record(*record) for record in linked))
+    warc.read_captures(warc.list_archives(like_a_cluster, str(tmp_path)))
+
+    (companions,) = built
+    assert {row.record_id: row.root for row in companions.collect()} == {"q": "r", "m": "r"}
+    plan = companions._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
+    assert plan.count("Generate explode") == plan.count("ReusedExchange") == 1
+    assert plan.count("- Exchange") == 5
+
+
+def test_null_and_repeated_ids_keep_their_captures(like_a_cluster):
+    rows = [
+        ("r", "response", None),
+        ("r", "response", None),
+        # One id in two roles: what names it follows the request's link.
+        ("both", "response", []),
+        ("both", "request", ["r"]),
+        ("m", "metadata", ["both", None]),
+        ("loop", "metadata", ["loop", "m"]),
+        ("untyped", None, ["r"]),
+        (None, "response", []),
+        (None, "request", ["r"]),
+    ]
+    schema = "record_id string, record_type string, concurrent_to array<string>"
+    captures = warc.assemble_captures(like_a_cluster.createDataFrame(rows, schema))
+    parts = [f"{part}.record_id" for part in ("request", "metadata", "others")]
+    assert_same_rows(
+        captures.select("capture_id", "response.record_type", *parts).collect(),
+        [
+            ("r", "response", "both", ["m"], ["untyped"]),
+            ("both", "response", None, [], []),
+            ("loop", None, None, ["loop"], []),
+            (None, None, None, [], []),
+        ],
+    )
+
+
 def test_folded_and_repeated_fields_are_joined():
     text = b"WARC/1.0\r\nA: one\r\n two\r\na: three\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
     (record,) = parse_records(io.BytesIO(text))
