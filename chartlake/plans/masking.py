@@ -79,6 +79,8 @@ def stored_views_reopen(
         if not ViewCatalog(spark, target).table.exists():
             bronze.adopt(bundles.where(F.col("loaded_at") < published_at))
             store_model_views(spark, target)
+            # Bronze holds the earlier rows now, so the next load's scans may skip them.
+            bundles = bundles.where((F.col("loaded_at") >= published_at) | F.isnull("loaded_at"))
         bronze.adopt(bundles)
 
         reader = spark.newSession()

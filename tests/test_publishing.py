@@ -1,5 +1,6 @@
 """Runs for several roles, stored views and exports. All patients are made up for the tests."""
 
+import re
 from collections import Counter
 from datetime import date
 
@@ -17,7 +18,16 @@ from chartlake.plans import masking, sql
 from chartlake.publishing import export_tables, store_model_views
 from chartlake.session import session_settings
 from chartlake.sources.bronze import BronzeTable
-from tests.builders import bronze_of, bundle, condition, day, file_row, patient, write_tables
+from tests.builders import (
+    bronze_of,
+    bundle,
+    bundle_row,
+    condition,
+    day,
+    file_row,
+    patient,
+    write_tables,
+)
 from tests.compare import assert_same_rows, query_rows, run_sql
 from tests.plain_loader import as_bundle_rows
 
@@ -88,6 +98,44 @@ def test_stored_views_keep_their_masks_and_urls_and_show_later_loads(spark, tmp_
     assert_same_rows(later.sql(query), [(name, "ZED", date(2021, 3, 4)) for name in "pq"])
 
 
+def reads_of(**condition_rows):
+    return [
+        (role, name, ssn, count)
+        for name, count in condition_rows.items()
+        for role, ssn in (("SYSADMIN", f"ssn-of-{name}"), ("PUBLIC", PII_REPLACEMENT))
+    ]
+
+
+def test_each_load_under_stored_views_scans_only_its_own_period(spark, tmp_path, written_plans):
+    text = bundle(patient("p"), condition("c", "1"))
+    folder = write_tables(tmp_path, bundles=[bundle_row(1, text, 0), bundle_row(2, text, 300)])
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert_same_rows(masking.stored_views_reopen(spark, folder), reads_of(p=2))
+
+    plans = "".join(written_plans)
+    first, second = re.findall(r"PushedFilters: (.*), ReadSchema: .*json_string:string", plans)
+    assert "LessThan(loaded_at" in first
+    assert "GreaterThanOrEqual(loaded_at" in second
+
+
+def test_stored_views_take_odd_rows_and_a_rerun_adds_what_is_missing(spark, tmp_path):
+    def row(bundle_id, name, loaded_at):
+        text = name and bundle(patient(name), condition("c", "1"))
+        return bundle_id, "a.json", day(0), loaded_at, text
+
+    def run(rows):
+        folder = write_tables(tmp_path, bundles=rows)
+        return masking.stored_views_reopen(spark, folder, f"{tmp_path}/lake", published_at=day(5))
+
+    early = [row(1, "twice", day(1))] * 2 + [row(None, "no_id", day(1)), row(2, None, day(1))]
+    later = [row(3, "on_the_dot", day(5)), row(4, "undated", None), *[row(5, "late", day(9))] * 2]
+    passed_over = [row(1, "known_id", day(9)), row(None, "late_without_id", day(9))]
+    rows, expected = early + later + passed_over, reads_of(twice=2, no_id=1)
+    expected += reads_of(on_the_dot=1, undated=1, late=2)
+    assert_same_rows(run(rows), expected)
+    assert_same_rows(run([*rows, row(6, "backdated", day(1))]), expected + reads_of(backdated=1))
+
+
 def test_a_bundle_beyond_the_parser_is_not_adopted_without_its_entries(spark, tmp_path):
     bronze = BronzeTable(spark, str(tmp_path))
     with pytest.raises(Exception, match="over 1000 levels"):
