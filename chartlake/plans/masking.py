@@ -71,10 +71,11 @@ def stored_views_reopen(
     """Store both silver views and their masks, load more, and read them from a new session.
 
     The views are defined when bronze holds the bundles loaded before ``published_at``. The result
-    gives each patient's ssn, as each role sees it, and the number of their condition rows.
+    gives each patient's ssn, as each role sees it, and the number of their condition rows. It
+    reads the opened views, whose clear patients expire with the caller's ``expiring_steps``.
     """
     bundles, target = read_bundles(spark, data_dir), target or new_folder(spark, "views")
-    bronze, result = BronzeTable(spark, f"{target}/bronze"), new_folder(spark, "view-reads")
+    bronze = BronzeTable(spark, f"{target}/bronze")
     with expiring_steps(spark):
         if not ViewCatalog(spark, target).table.exists():
             bronze.adopt(bundles.where(F.col("loaded_at") < published_at))
@@ -83,17 +84,17 @@ def stored_views_reopen(
             bundles = bundles.where((F.col("loaded_at") >= published_at) | F.isnull("loaded_at"))
         bronze.adopt(bundles)
 
-        reader = spark.newSession()
-        ViewCatalog(reader, target).open()
-        counts = reader.table("conditions").groupBy("patient_id").count()
-        seen = (
-            identified(read_as_each(reader, "patients", roles))
-            .join(counts, "patient_id", "left")
-            .withColumn("condition_rows", F.zeroifnull("count"))
-            .select("role_name", "patient_id", "patient_ssn", "condition_rows")
-        )
-        seen.write.parquet(result)
-    return spark.read.parquet(result)
+    reader = spark.newSession()
+    ViewCatalog(reader, target).open()
+    counts = reader.table("conditions").groupBy("patient_id").count()
+    seen = (
+        identified(read_as_each(reader, "patients", roles))
+        .join(counts, "patient_id", "left")
+        .withColumn("condition_rows", F.zeroifnull("count"))
+        .select("role_name", "patient_id", "patient_ssn", "condition_rows")
+    )
+    # A union belongs to the session of its left side, which hands the rows back to the caller's.
+    return spark.createDataFrame([], seen.schema).limit(0).union(seen)
 
 
 def masked_patients_preview(

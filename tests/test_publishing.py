@@ -7,6 +7,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
+from chartlake import workspace
 from chartlake.lakehouse import build_for_roles
 from chartlake.masking.catalog import ViewCatalog
 from chartlake.masking.policies import PII_REPLACEMENT
@@ -136,6 +137,22 @@ def test_stored_views_take_odd_rows_and_a_rerun_adds_what_is_missing(spark, tmp_
     assert_same_rows(run([*rows, row(6, "backdated", day(1))]), expected + reads_of(backdated=1))
 
 
+def test_what_the_roles_read_from_stored_views_is_not_stored_again(spark, tmp_path, monkeypatch):
+    shared = tmp_path / "shared"
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(shared))
+    text = bundle(patient("p"), condition("c", "1"))
+    folder = write_tables(tmp_path, bundles=[bundle_row(1, text)])
+
+    with workspace.expiring_steps(spark):
+        seen = masking.stored_views_reopen(spark, folder, f"{tmp_path}/lake")
+        assert [len(pq.ParquetDataset(step).schema) for step in shared.iterdir()] == [33]
+        assert seen.sparkSession is spark
+        for role in ("SYSADMIN", "PUBLIC"):
+            use_role(spark, role)
+            assert_same_rows(seen.select("*"), reads_of(p=1))
+    assert list(shared.iterdir()) == []
+
+
 def test_a_bundle_beyond_the_parser_is_not_adopted_without_its_entries(spark, tmp_path):
     bronze = BronzeTable(spark, str(tmp_path))
     with pytest.raises(Exception, match="over 1000 levels"):
