@@ -64,7 +64,8 @@ def url_coverage(bronze: DataFrame) -> DataFrame:
 def warn_of_foreign_urls(bronze: DataFrame) -> None:
     """Warn if there are Patient entries and none has an expected url. Reading stops at a match."""
     lists, expected = _url_lists(bronze), list(astuple(configured_urls(bronze.sparkSession)))
-    if lists.where(F.arrays_overlap("urls", F.lit(expected))).isEmpty() and not lists.isEmpty():
+    # `take` starts with one partition and widens only as needed; `isEmpty` opens every one.
+    if not lists.where(F.arrays_overlap("urls", F.lit(expected))).take(1) and lists.take(1):
         advice = f"name the feed's urls with --urls or {URLS_SETTING}"
         warnings.warn(f"no patient extension has a known url; {advice}", stacklevel=2)
 

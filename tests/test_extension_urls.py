@@ -43,3 +43,20 @@ def test_one_expected_url_or_no_patient_gives_no_warning(spark):
         warn_of_foreign_urls(bronze_of(spark, bundle()))
         valueless = patient("p", extension=[{}, {"url": SAMPLE_URLS.race}])
         warn_of_foreign_urls(bronze_of(spark, bundle(valueless)))
+
+
+@pytest.mark.filterwarnings("error:no patient extension")
+def test_the_search_for_an_expected_url_reads_only_as_far_as_a_match(spark):
+    known, foreign = bundle(patient("p")), bundle(patient("q", extension=[{"url": STU3_URLS.race}]))
+    warn_of_foreign_urls(bronze_of(spark, None, *[foreign] * 6, known))
+
+    context, group = spark.sparkContext, "early-match"
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        warn_of_foreign_urls(bronze_of(spark, known, *[foreign] * 7))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    (job,) = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    assert [tracker.getStageInfo(stage).numTasks for stage in job.stageIds] == [1]
